@@ -1,0 +1,102 @@
+"""Versioned keyed serving tables for user lookups.
+
+A serving table is a folder of immutable versions (``v=000001``, ...) plus a
+small append-only ``_log`` table of committed version numbers. A writer
+builds a complete new version from the current one and the new rows, writes
+it to a fresh folder, and only then appends its number to the log. Readers
+take the highest logged version, so they see the previous or the new
+complete version, never a mix. A write whose content equals the current
+version is skipped, so a rerun on the same input changes nothing.
+
+This assumes one writer per table at a time. Old versions are kept for
+readers still using them; pruning them is an operational task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ServingTable:
+    """A keyed table stored as immutable versions under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], group_keys: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.group_keys = list(group_keys) or list(keys)
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.path}/_log"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:06d}"
+
+    def current_version(self) -> int | None:
+        """Highest committed version, or None for a table never written."""
+        try:
+            row = self.spark.read.parquet(self._log_path).agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The rows of a committed version (default: the current one)."""
+        v = self.current_version() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(self._version_path(v))
+
+    def lookup(self, **key: str) -> DataFrame:
+        """Rows of the current version matching the given key values."""
+        df = self.read()
+        if df is None:
+            raise LookupError(f"serving table {self.path} has no committed version")
+        for name, value in key.items():
+            df = df.where(F.col(name) == value)
+        return df
+
+    def _commit(self, rows: DataFrame, version: int | None) -> int:
+        # The candidate is written once to the next version folder, then compared
+        # from its files with the current version. Only a changed candidate is
+        # logged; an unlogged folder is invisible and is overwritten next time.
+        new_version = (version or 0) + 1
+        target = self._version_path(new_version)
+        # Cluster the version by its lookup keys so each file covers a narrow key range.
+        rows.repartitionByRange(*self.group_keys).sortWithinPartitions(*self.keys).write.mode(
+            "overwrite"
+        ).parquet(target)
+        if version is not None:
+            candidate = self.spark.read.parquet(target)
+            current = self.read(version).select(*candidate.columns)
+            if candidate.exceptAll(current).isEmpty() and current.exceptAll(candidate).isEmpty():
+                return version
+        log_row = self.spark.range(1).select(
+            F.lit(new_version).alias("version"), F.current_timestamp().alias("committed_at")
+        )
+        log_row.coalesce(1).write.mode("append").parquet(self._log_path)
+        return new_version
+
+    def replace_all(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table; returns the committed version."""
+        return self._commit(rows, self.current_version())
+
+    def replace_groups(self, rows: DataFrame) -> int:
+        """Replace every group present in ``rows`` by its new rows.
+
+        Groups absent from ``rows`` keep their stored rows untouched, and
+        members that dropped out of a replaced group disappear.
+        """
+        version = self.current_version()
+        if version is None:
+            return self._commit(rows, None)
+        current = self.read(version)
+        touched = rows.select(*self.group_keys).distinct()
+        kept = current.join(touched, self.group_keys, "left_anti")
+        merged = kept.unionByName(rows.select(*current.columns))
+        return self._commit(merged, version)
