@@ -23,8 +23,12 @@ from contrail.operators.endpoints import airport_endpoints
 from contrail.operators.metrics import late_pct, on_time_pct, on_time_ratio
 from contrail.operators.ranking import top_n, top_n_per_group
 from contrail.plans import sqltext as q
-from contrail.session import work_path
-from contrail.sinks.serving import ServingTable
+from contrail.plans.stores import (
+    CARRIERS_BY_ORIGIN_TABLE,
+    CARRIERS_BY_ROUTE_TABLE,
+    DESTINATIONS_BY_ORIGIN_TABLE,
+    serving_table,
+)
 from contrail.sources.tables import read_ontime
 
 
@@ -235,23 +239,6 @@ def count_distinct_keys(ontime: DataFrame) -> DataFrame:
 # Jobs over the landed tables
 # --------------------------------------------------------------------------
 
-CARRIERS_BY_ORIGIN_TABLE = "t1g2q1"
-DESTINATIONS_BY_ORIGIN_TABLE = "t1g2q2"
-CARRIERS_BY_ROUTE_TABLE = "t1g2q3"
-
-
-def serving_table(spark: SparkSession, tables_dir: str, name: str) -> ServingTable:
-    """The serving table ``name`` kept for the landed tables in ``tables_dir``."""
-    layouts = {
-        CARRIERS_BY_ORIGIN_TABLE: (["origin", "carrier"], ["origin"]),
-        DESTINATIONS_BY_ORIGIN_TABLE: (["origin", "dest"], ["origin"]),
-        CARRIERS_BY_ROUTE_TABLE: (["origin", "dest", "carrier"], ["origin", "dest"]),
-        "t1g3q2": (["flight_date", "first_leg_origin", "first_leg_dest", "second_leg_dest"], ["flight_date", "first_leg_origin", "first_leg_dest", "second_leg_dest"]),
-    }
-    keys, groups = layouts[name]
-    return ServingTable(spark, work_path(spark, "serving", tables_dir, name), keys, groups)
-
-
 def completed_flights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return completed_flights(read_ontime(spark, tables_dir))
 
