@@ -14,7 +14,13 @@ from contrail.operators.cleaning import FLIGHTS_COLUMNS, QUARANTINE_COLUMNS, qua
 from contrail.plans import sqltext as q
 from contrail.session import work_path
 from contrail.sinks.text import write_table
-from contrail.sources.tables import read_ontime
+from contrail.sources.archives import audit_archives, parse_ontime_lines, read_archive_lines
+from contrail.sources.tables import ARCHIVES, read_ontime, read_table
+
+ARCHIVE_FLIGHT_COLUMNS = (
+    "path", "flight_date", "unique_carrier", "airline_id", "carrier", "flight_num", "origin", "dest",
+    "crs_dep_time", "dep_del15", "arr_delay", "arr_delay_minutes", "arr_del15", "cancelled", "diverted",
+)
 
 DEDUP_COLUMNS = (
     "flight_date", "unique_carrier", "airline_id", "carrier", "tail_num", "flight_num", "origin",
@@ -75,6 +81,26 @@ def ontime_late_loads_by_month(ontime: DataFrame, late_days: int = 60) -> DataFr
     )
 
 
+def ingest_ontime_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn every readable zip delivery into typed flight rows, written by year.
+
+    Unreadable archives are skipped and written to the audit table of
+    failed deliveries.
+    """
+    archives = read_table(spark, tables_dir, ARCHIVES)
+    rows = parse_ontime_lines(read_archive_lines(archives))
+    path = work_path(spark, "tables", tables_dir, "archive_flights")
+    write_table(rows.withColumn("year", F.year("flight_date")), path, partition_by=["year"])
+    failed = audit_archives(archives).where(~F.col("ok"))
+    write_table(failed, work_path(spark, "tables", tables_dir, "archive_failures"))
+    return spark.read.parquet(path).select(*ARCHIVE_FLIGHT_COLUMNS)
+
+
+def audit_ontime_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered archive: readable or not, its CSV members and record lines."""
+    return audit_archives(read_table(spark, tables_dir, ARCHIVES))
+
+
 def deduplicate_ontime_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicate_ontime(read_ontime(spark, tables_dir))
 
