@@ -19,6 +19,16 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
+
+
+def _comparable(df: DataFrame) -> DataFrame:
+    """Maps become sorted entry arrays, so set operations can compare versions."""
+    cols = [
+        F.array_sort(F.map_entries(F.col(f.name))).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
 
 
 class ServingTable:
@@ -72,8 +82,8 @@ class ServingTable:
             "overwrite"
         ).parquet(target)
         if version is not None:
-            candidate = self.spark.read.parquet(target)
-            current = self.read(version).select(*candidate.columns)
+            candidate = _comparable(self.spark.read.parquet(target))
+            current = _comparable(self.read(version)).select(*candidate.columns)
             if candidate.exceptAll(current).isEmpty() and current.exceptAll(candidate).isEmpty():
                 return version
         log_row = self.spark.range(1).select(

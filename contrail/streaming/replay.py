@@ -1,0 +1,53 @@
+"""Replay a landed table into a file topic, delivery by delivery.
+
+A backfill of a streaming job over history: the table is cut into
+``deliveries`` consecutive ranges of an ordering column (offsets or load
+times), each published as new files, and the streaming job is run to
+completion (``availableNow``) after each delivery, as a periodic deployment
+would be. Every run after the first restarts the query from its checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from contrail.streaming.topics import FileTopic
+
+
+def delivery_bounds(rows: DataFrame, order: Column, deliveries: int) -> list[tuple[float, float]]:
+    """Equal-width ranges of a numeric ordering expression covering all rows."""
+    lo, hi = rows.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return []
+    width = (hi - lo) / deliveries if hi > lo else 1
+    bounds = [lo + i * width for i in range(deliveries)] + [hi]
+    return [(bounds[i], bounds[i + 1]) for i in range(deliveries)]
+
+
+def replay(
+    rows: DataFrame,
+    topic: FileTopic,
+    order: Column,
+    start: Callable[[], StreamingQuery],
+    deliveries: int = 3,
+) -> int:
+    """Publish ``rows`` in ``deliveries`` ordered parts, running ``start()`` after each.
+
+    Returns the number of query runs (each a stop and a restart).
+    """
+    ranges = delivery_bounds(rows, order, deliveries)
+    runs = 0
+    for i, (lo, hi) in enumerate(ranges):
+        last = i == len(ranges) - 1
+        part = rows.where((order >= lo) & ((order <= hi) if last else (order < hi)))
+        topic.publish(part)
+        query = start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        runs += 1
+    return runs
