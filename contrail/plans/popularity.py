@@ -126,25 +126,31 @@ def _empirical_cdf(positive: DataFrame) -> DataFrame:
 
 
 def fit_popularity_lognormal(markets: DataFrame) -> DataFrame:
-    """Log-normal fit of positive totals (mu, population sigma of ln totals) and its KS distance."""
+    """Log-normal fit of positive totals (mu, population sigma of ln totals) and its KS distance.
+
+    The two parameters enter the distance as scalar subqueries, so the
+    per-total work stays distributed.
+    """
     positive = airport_totals(markets).where(F.col("passengers") > 0)
     params = positive.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.ln("passengers")).alias("mu"),
         F.stddev_pop(F.ln("passengers")).alias("sigma"),
     )
-    ecdf = _empirical_cdf(positive)
-    # params is a single row: joining it to every distinct total is a broadcast of one row.
-    scored = ecdf.join(F.broadcast(params), how="left").where(F.col("sigma") > 0)
-    model = normal_cdf((F.ln("passengers") - F.col("mu")) / F.col("sigma"))
-    gaps = scored.select(
-        F.greatest(F.abs(F.col("ecdf_at") - model), F.abs(F.col("ecdf_below") - model)).alias("gap")
-    ).agg(F.max("gap").alias("ks"))
-    return params.join(F.broadcast(gaps), how="left").select(
+    mu = params.select("mu").scalar()
+    sigma = params.select("sigma").scalar()
+    model = normal_cdf((F.ln("passengers") - mu) / sigma)
+    gaps = (
+        _empirical_cdf(positive)
+        .where(sigma > 0)
+        .select(F.greatest(F.abs(F.col("ecdf_at") - model), F.abs(F.col("ecdf_below") - model)).alias("gap"))
+    )
+    ks = gaps.agg(F.max("gap")).scalar()
+    return params.select(
         F.col("n").cast("bigint").alias("n"),
         "mu",
-        F.when(F.col("n") >= 1, F.col("sigma")).alias("sigma"),
-        F.when((F.col("n") >= 2) & (F.col("sigma") > 0), F.col("ks")).alias("ks"),
+        "sigma",
+        F.when((F.col("n") >= 2) & (F.col("sigma") > 0), ks).alias("ks"),
     )
 
 
@@ -165,32 +171,29 @@ def choose_popularity_distribution(markets: DataFrame) -> DataFrame:
     """
     positive = airport_totals(markets).where(F.col("passengers") > 0)
     fits = fit_popularity_distribution(markets)
-    zipf = fits.where(F.col("model") == "zipf").select(
-        F.col("slope").alias("zb"), F.col("intercept").alias("za"), F.col("r2").alias("zr2")
-    )
-    expo = fits.where(F.col("model") == "exponential").select(
-        F.col("slope").alias("eb"), F.col("intercept").alias("ea"), F.col("r2").alias("er2")
-    )
-    logn = fit_popularity_lognormal(markets).select(F.col("n"), "mu", "sigma", F.col("ks").alias("lks"))
-    params = zipf.join(expo, how="inner").join(logn, how="inner")
-    ecdf = _empirical_cdf(positive)
+    zipf = fits.where(F.col("model") == "zipf")
+    expo = fits.where(F.col("model") == "exponential")
+    za, zb = zipf.select("intercept").scalar(), zipf.select("slope").scalar()
+    ea, eb = expo.select("intercept").scalar(), expo.select("slope").scalar()
+    n = zipf.select("n").scalar()
+    logn = fit_popularity_lognormal(markets)
     lt = F.ln("passengers")
-    zipf_cdf = _clip01(1 - F.exp((lt - F.col("za")) / F.col("zb")) / F.col("n"))
-    expo_cdf = _clip01(1 - ((lt - F.col("ea")) / F.col("eb")) / F.col("n"))
+    zipf_cdf = _clip01(1 - F.exp((lt - za) / zb) / n)
+    expo_cdf = _clip01(1 - ((lt - ea) / eb) / n)
 
     def gap(model):
         return F.greatest(F.abs(F.col("ecdf_at") - model), F.abs(F.col("ecdf_below") - model))
 
-    scored = ecdf.join(F.broadcast(params), how="inner").agg(
-        F.max(gap(zipf_cdf)).alias("zks"), F.max(gap(expo_cdf)).alias("eks")
-    )
-    summary = scored.join(F.broadcast(params), how="inner")
-    laws = summary.select(
+    scored = _empirical_cdf(positive).agg(F.max(gap(zipf_cdf)).alias("zks"), F.max(gap(expo_cdf)).alias("eks"))
+    laws = scored.select(
         F.inline(
             F.array(
-                F.struct(F.lit("zipf").alias("model"), F.col("zks").alias("ks"), F.col("zr2").alias("r2"), F.col("n").alias("n")),
-                F.struct(F.lit("exponential").alias("model"), F.col("eks").alias("ks"), F.col("er2").alias("r2"), F.col("n").alias("n")),
-                F.struct(F.lit("lognormal").alias("model"), F.col("lks").alias("ks"), F.lit(None).cast("double").alias("r2"), F.col("n").alias("n")),
+                F.struct(F.lit("zipf").alias("model"), F.col("zks").alias("ks"),
+                         zipf.select("r2").scalar().alias("r2"), n.alias("n")),
+                F.struct(F.lit("exponential").alias("model"), F.col("eks").alias("ks"),
+                         expo.select("r2").scalar().alias("r2"), n.alias("n")),
+                F.struct(F.lit("lognormal").alias("model"), logn.select("ks").scalar().alias("ks"),
+                         F.lit(None).cast("double").alias("r2"), n.alias("n")),
             )
         )
     )
