@@ -17,7 +17,11 @@ from contrail.sources.tables import read_ontime
 
 def route_network_components(ontime: DataFrame) -> DataFrame:
     """Per airport, its component (smallest code reachable over links in either direction) and size."""
-    edges = ontime.select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct()
+    edges = (
+        ontime.select(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .distinct()
+    )
     comps = connected_components(edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(F.col("node").alias("airport"), "component", "size")

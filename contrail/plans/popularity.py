@@ -43,7 +43,11 @@ def airport_totals(markets: DataFrame) -> DataFrame:
 
     Rows whose passengers do not read as a number are dropped first.
     """
-    typed = typed_markets(markets).where(F.col("passengers").isNotNull())
+    typed = markets.select(
+        decimal_long("passengers").alias("passengers"),
+        normalise_code("origin").alias("origin"),
+        normalise_code("dest").alias("dest"),
+    ).where(F.col("passengers").isNotNull())
     ends = airport_endpoints(typed, "origin", "dest", weight="passengers")
     return ends.groupBy("airport").agg(F.sum("weight").cast("bigint").alias("passengers"))
 
@@ -75,20 +79,31 @@ def fit_popularity_distribution(markets: DataFrame) -> DataFrame:
     """Least-squares fits of ln(total) on ln(rank) (Zipf) and on rank (exponential).
 
     Both fits come from one aggregation over the ranked totals; r2 is the
-    squared correlation; with fewer than two airports the numbers are null.
+    squared correlation; with fewer than two airports, or a constant total,
+    the undefined numbers are null.
     """
     ranked = _ranked_positive(markets).select(
         F.ln("passengers").alias("y"), F.ln("rank").alias("x_log"), F.col("rank").cast("double").alias("x")
     )
     enough = F.count(F.lit(1)) >= 2
+
+    def ols(x: str):
+        # Least squares from population moments; a zero variance gives null, never an error.
+        slope = F.try_divide(F.covar_pop(x, "y"), F.var_pop(x))
+        intercept = F.avg("y") - slope * F.avg(x)
+        r2 = F.try_divide(F.pow(F.covar_pop(x, "y"), 2), F.var_pop(x) * F.var_pop("y"))
+        return [F.when(enough, e) for e in (slope, intercept, r2)]
+
+    zs, zi, zr = ols("x_log")
+    es, ei, er = ols("x")
     fits = ranked.agg(
         F.count(F.lit(1)).alias("n"),
-        F.when(enough, F.regr_slope("y", "x_log")).alias("zipf_slope"),
-        F.when(enough, F.regr_intercept("y", "x_log")).alias("zipf_intercept"),
-        F.when(enough, F.pow(F.corr("x_log", "y"), 2)).alias("zipf_r2"),
-        F.when(enough, F.regr_slope("y", "x")).alias("exp_slope"),
-        F.when(enough, F.regr_intercept("y", "x")).alias("exp_intercept"),
-        F.when(enough, F.pow(F.corr("x", "y"), 2)).alias("exp_r2"),
+        zs.alias("zipf_slope"),
+        zi.alias("zipf_intercept"),
+        zr.alias("zipf_r2"),
+        es.alias("exp_slope"),
+        ei.alias("exp_intercept"),
+        er.alias("exp_r2"),
     )
     return fits.select(
         F.inline(

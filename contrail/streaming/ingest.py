@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.cleaning import FLIGHTS_COLUMNS, quarantined_rows, typed_flights
-from contrail.plans.exports import stream_extract
+from contrail.plans.exports import EXPORT_STREAM_EXTRACT_SQL, stream_extract
 from contrail.session import work_path
 from contrail.sinks.text import write_lines
 from contrail.sources.tables import ONTIME, read_ontime, read_table
@@ -72,3 +72,7 @@ def publish_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "topics", tables_dir, "flight_messages")
     write_lines(stream_extract(read_ontime(spark, tables_dir)), path)
     return spark.read.text(path)
+
+
+# Reference SQL (DuckDB): the published messages are the stream extract of completed flights.
+PUBLISH_FLIGHT_MESSAGES_SQL = EXPORT_STREAM_EXTRACT_SQL.replace(" AS line ", " AS value ")
