@@ -30,13 +30,14 @@ def is_decimal_text(col: Column | str) -> Column:
     return _c(col).rlike(DECIMAL_TEXT)
 
 
-def _integer_part(col: Column) -> Column:
-    # Sign, a guard zero, then the digits before the point: "-7.00" -> "-07",
-    # ".5" -> "0", "+12.9" -> "+012". Truncation toward zero is exact on text.
-    return F.concat(
-        F.regexp_extract(col, r"^([+-]?)", 1),
-        F.lit("0"),
-        F.regexp_extract(col, r"^[+-]?([0-9]*)", 1),
+def _truncated(col: Column, typ: str) -> Column:
+    # Truncation toward zero is exact on the text: keep what precedes the
+    # point ("-7.00" -> "-7", "+12.9" -> "+12"). An empty or sign-only
+    # integer part (".5", "-.5") is zero; too many digits overflow to null.
+    whole = F.substring_index(col, ".", 1)
+    return F.when(
+        is_decimal_text(col),
+        F.when(whole.isin("", "+", "-"), F.lit(0).cast(typ)).otherwise(whole.try_cast(typ)),
     )
 
 
@@ -46,14 +47,12 @@ def decimal_int(col: Column | str) -> Column:
     ``1.00`` -> 1, ``1`` -> 1, ``-7.00`` -> -7, ``n/a``/empty/null -> null.
     Values beyond 32 bits are null.
     """
-    c = _c(col)
-    return F.when(is_decimal_text(c), _integer_part(c).try_cast("int"))
+    return _truncated(_c(col), "int")
 
 
 def decimal_long(col: Column | str) -> Column:
     """As :func:`decimal_int`, as a 64-bit integer (passenger counts and sums)."""
-    c = _c(col)
-    return F.when(is_decimal_text(c), _integer_part(c).try_cast("bigint"))
+    return _truncated(_c(col), "bigint")
 
 
 def int_text(col: Column | str) -> Column:

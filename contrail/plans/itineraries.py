@@ -16,6 +16,7 @@ from contrail.operators.joins import connect_legs
 from contrail.operators.ranking import best_per_group
 from contrail.plans import sqltext as q
 from contrail.plans.stores import ITINERARIES_TABLE, serving_table
+from contrail.session import shared_dir
 from contrail.sources.tables import read_ontime
 
 ITINERARY_COLUMNS = (
@@ -30,7 +31,11 @@ ITINERARY_KEYS = ("flight_date", "first_leg_origin", "first_leg_dest", "second_l
 def itinerary_legs(ontime: DataFrame, year: int | None = 2008) -> DataFrame:
     """Completed flights usable as legs: real date (in ``year``), valid hhmm and a known arrival delay."""
     legs = completed(ontime).where(
-        F.col("t_flight_date").isNotNull() & F.col("t_hhmm").isNotNull() & F.col("t_arr_delay").isNotNull()
+        F.col("t_flight_date").isNotNull()
+        & F.col("t_hhmm").isNotNull()
+        & F.col("t_arr_delay").isNotNull()
+        & F.col("origin").isNotNull()
+        & F.col("dest").isNotNull()
     )
     if year is not None:
         start, end = f"{year}-01-01", f"{year + 1}-01-01"
@@ -46,13 +51,26 @@ def itinerary_legs(ontime: DataFrame, year: int | None = 2008) -> DataFrame:
     )
 
 
-def _best_legs(legs: DataFrame, prefix: str) -> DataFrame:
+def best_legs(legs: DataFrame, cutoff: int = 1200) -> DataFrame:
+    """The best morning and the best afternoon leg per (date, origin, dest).
+
+    Both halves are ranked by one window partitioned by (date, origin, dest,
+    half), so the flights are scanned and shuffled once for both sides of
+    the later join. Order: least delay, then departure time, carrier and
+    flight number as an integer.
+    """
+    halves = legs.where(F.col("dep") != cutoff).withColumn("morning", F.col("dep") < cutoff)
     order = [
         F.asc("delay"), F.asc("dep"), F.asc("carrier"),
         F.asc_nulls_last(F.col("flight_num").try_cast("int")), F.asc("flight_num"),
     ]
-    best = best_per_group(legs, ["date", "origin", "dest"], order)
-    return best.select(*[F.col(c).alias(f"{prefix}{c}") for c in best.columns])
+    return best_per_group(halves, ["date", "origin", "dest", "morning"], order)
+
+
+def _side(best: DataFrame, morning: bool, cutoff: int, prefix: str) -> DataFrame:
+    half = best.where(F.col("morning") == F.lit(morning))
+    cols = ["date", "origin", "dest", "carrier", "flight_num", "dep", "delay"]
+    return half.select(*[F.col(c).alias(f"{prefix}{c}") for c in cols])
 
 
 def best_two_leg_itineraries(
@@ -64,9 +82,12 @@ def best_two_leg_itineraries(
     after it; Z may equal X. Dates are written ``dd/MM/yyyy`` and departure
     times as four digits.
     """
-    legs = itinerary_legs(ontime, year)
-    first = _best_legs(legs.where(F.col("dep") < cutoff), "a_")
-    second = _best_legs(legs.where(F.col("dep") > cutoff), "b_")
+    # Both join sides read the best legs; a reliable checkpoint in the shared
+    # folder computes them once (one scan and one shuffle of the flights).
+    shared_dir(ontime.sparkSession)
+    best = best_legs(itinerary_legs(ontime, year), cutoff).checkpoint(eager=True)
+    first = _side(best, True, cutoff, "a_")
+    second = _side(best, False, cutoff, "b_")
     pairs = connect_legs(first, second, stopover_days)
     return pairs.select(
         F.date_format("a_date", "dd/MM/yyyy").alias("flight_date"),

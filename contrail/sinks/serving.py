@@ -5,8 +5,10 @@ small append-only ``_log`` table of committed version numbers. A writer
 builds a complete new version from the current one and the new rows, writes
 it to a fresh folder, and only then appends its number to the log. Readers
 take the highest logged version, so they see the previous or the new
-complete version, never a mix. A write whose content equals the current
-version is skipped, so a rerun on the same input changes nothing.
+complete version, never a mix. Each logged version carries a content
+digest (row count and the sum of 64-bit row hashes); a write whose digest
+equals the current version's is not logged, so a rerun on the same input
+changes nothing, and no comparison ever shuffles the table.
 
 This assumes one writer per table at a time. Old versions are kept for
 readers still using them; pruning them is an operational task.
@@ -71,23 +73,39 @@ class ServingTable:
             df = df.where(F.col(name) == value)
         return df
 
+    def _fingerprint(self, df: DataFrame) -> tuple[int, int]:
+        """Order-independent content digest: row count and the exact sum of row hashes."""
+        digest = _comparable(df).select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h"))
+        row = digest.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("h"), F.lit(0)).alias("s")).first()
+        return int(row["n"]), int(row["s"])
+
+    def _logged_fingerprint(self, version: int) -> tuple[int, int] | None:
+        log = self.spark.read.option("mergeSchema", "true").parquet(self._log_path)
+        if "digest" not in log.columns:
+            return None
+        row = log.where(F.col("version") == version).select("rows", "digest").first()
+        return None if row is None or row["digest"] is None else (int(row["rows"]), int(row["digest"]))
+
     def _commit(self, rows: DataFrame, version: int | None) -> int:
-        # The candidate is written once to the next version folder, then compared
-        # from its files with the current version. Only a changed candidate is
-        # logged; an unlogged folder is invisible and is overwritten next time.
+        # The candidate is written once to the next version folder and digested
+        # from its files. Only a candidate whose digest differs from the current
+        # version's is logged; an unlogged folder is invisible and is
+        # overwritten by the next attempt.
         new_version = (version or 0) + 1
         target = self._version_path(new_version)
-        # Cluster the version by its lookup keys so each file covers a narrow key range.
-        rows.repartitionByRange(*self.group_keys).sortWithinPartitions(*self.keys).write.mode(
+        # Hash-cluster the version by its groups and sort each file by key, so a
+        # group lives in one file and lookups skip row groups by key statistics.
+        rows.repartition(*self.group_keys).sortWithinPartitions(*self.keys).write.mode(
             "overwrite"
         ).parquet(target)
-        if version is not None:
-            candidate = _comparable(self.spark.read.parquet(target))
-            current = _comparable(self.read(version)).select(*candidate.columns)
-            if candidate.exceptAll(current).isEmpty() and current.exceptAll(candidate).isEmpty():
-                return version
+        fingerprint = self._fingerprint(self.spark.read.parquet(target))
+        if version is not None and self._logged_fingerprint(version) == fingerprint:
+            return version
         log_row = self.spark.range(1).select(
-            F.lit(new_version).alias("version"), F.current_timestamp().alias("committed_at")
+            F.lit(new_version).alias("version"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(fingerprint[0]).cast("bigint").alias("rows"),
+            F.lit(str(fingerprint[1])).cast("decimal(38,0)").alias("digest"),
         )
         log_row.coalesce(1).write.mode("append").parquet(self._log_path)
         return new_version

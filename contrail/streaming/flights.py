@@ -21,7 +21,7 @@ from contrail.streaming.replay import replay
 from contrail.streaming.state import BatchSnapshots
 from contrail.streaming.topics import FileTopic
 
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 class _Run:
@@ -33,7 +33,7 @@ class _Run:
         self.checkpoint = f"{self.dir}/checkpoint"
 
     def stream(self) -> DataFrame:
-        return self.topic.read_stream(self.spark, max_files_per_trigger=2)
+        return self.topic.read_stream(self.spark, max_files_per_trigger=4)
 
     def table(self, name: str, keys: list[str], groups: list[str] | None = None) -> ServingTable:
         return ServingTable(self.spark, f"{self.dir}/{name}", keys, groups or keys)
