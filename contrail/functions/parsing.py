@@ -1,6 +1,7 @@
 """Parsing and formatting expressions for text fields as landed.
 
-All flight fields arrive as text. These helpers turn them into typed columns
+All flight fields arrive as text. Patterns end in ``\z`` (the very end of the
+text), because ``$`` would also accept a trailing line break. These helpers turn them into typed columns
 with built-in Spark expressions only, so they stay inside whole-stage code
 generation and never raise under ANSI mode: anything that does not parse
 becomes null.
@@ -12,13 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal number text: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A strict calendar date written yyyy-MM-dd.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+YMD_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A strict calendar date written dd/MM/yyyy.
-DMY_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DMY_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+# Only digits.
+DIGITS_TEXT = r"^[0-9]+\z"
 # A scheduled time hhmm: one to four digits.
-HHMM_TEXT = r"^[0-9]{1,4}$"
+HHMM_TEXT = r"^[0-9]{1,4}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -75,7 +78,7 @@ def strict_date_dmy(col: Column | str) -> Column:
 def digits_int(col: Column | str) -> Column:
     """Integer value of a text made only of digits; null if it has other characters."""
     c = _c(col)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(DIGITS_TEXT), c.try_cast("int"))
 
 
 def valid_hhmm(col: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.parsing import decimal_int, decimal_long, split_on_delimiters
+from contrail.functions.parsing import DIGITS_TEXT, decimal_int, decimal_long, split_on_delimiters
 
 # Tab-separated layout of the punctuality extract read by the batch rankings.
 PUNCTUALITY_LAYOUT = (
@@ -52,7 +52,7 @@ def read_tokenized(
     """
     lines = spark_or_lines.read.text(path) if path is not None else spark_or_lines
     tokens = lines.select(split_on_delimiters("value", delimiters).alias("t"))
-    ok = (F.size("t") >= 3) & F.get("t", 0).rlike("^[0-9]+$")
+    ok = (F.size("t") >= 3) & F.get("t", 0).rlike(DIGITS_TEXT)
     return tokens.where(ok).select(
         F.get("t", 0).try_cast("bigint").alias("passengers"),
         F.upper(F.get("t", 1)).alias("origin"),
