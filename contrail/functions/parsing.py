@@ -1,7 +1,7 @@
 """Parsing and formatting expressions for text fields as landed.
 
-All flight fields arrive as text. Patterns end in ``\z`` (the very end of the
-text), because ``$`` would also accept a trailing line break. These helpers turn them into typed columns
+All flight fields arrive as text. Patterns end in ``\\z`` (the very end of
+the text), because ``$`` would also accept a trailing line break. These helpers turn them into typed columns
 with built-in Spark expressions only, so they stay inside whole-stage code
 generation and never raise under ANSI mode: anything that does not parse
 becomes null.
