@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "carrier_on_time_by_month": punctuality.carrier_on_time_by_month_job,
     "route_delay_summary": punctuality.route_delay_summary_job,
     "count_distinct_keys": punctuality.count_distinct_keys_job,
+    "route_on_time_by_month": punctuality.route_on_time_by_month_job,
     # Popularity
     "airport_popularity": popularity.airport_popularity_job,
     "popularity_rank_frequency": popularity.popularity_rank_frequency_job,
@@ -47,6 +48,7 @@ JOBS: dict[str, Job] = {
     "top_airports_by_market_rows": popularity.top_airports_by_market_rows_job,
     # Itineraries and serving
     "best_two_leg_itineraries": itineraries.best_two_leg_itineraries_job,
+    "hub_connection_counts": itineraries.hub_connection_counts_job,
     "refresh_serving_tables": serving.refresh_serving_tables,
     "answer_ranking_lookups": serving.answer_ranking_lookups_job,
     "answer_itinerary_lookups": serving.answer_itinerary_lookups_job,

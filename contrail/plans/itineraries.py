@@ -106,6 +106,43 @@ def best_two_leg_itineraries(
     )
 
 
+def hub_connection_counts(
+    ontime: DataFrame, year: int | None = 2008, stopover_days: int = 2, cutoff: int = 1200
+) -> DataFrame:
+    """Per connecting airport and first-leg day, how many itineraries the search yields.
+
+    inbound_routes counts origins with a morning leg into the airport that
+    day, outbound_routes destinations with an afternoon leg out of it
+    ``stopover_days`` later; their product is the number of itineraries
+    through it. Both sides are counted by aggregation, so no pair is ever
+    built. The sum of ``itineraries`` equals the row count of
+    :func:`best_two_leg_itineraries`; the largest values show where the
+    itinerary join and its serving table are heaviest.
+    """
+    legs = itinerary_legs(ontime, year)
+    inbound = (
+        legs.where(F.col("dep") < cutoff)
+        .groupBy(F.col("dest").alias("airport"), F.col("date").alias("flight_date"))
+        .agg(F.count_distinct("origin").alias("inbound_routes"))
+    )
+    outbound = (
+        legs.where(F.col("dep") > cutoff)
+        .groupBy(F.col("origin").alias("airport"), F.date_sub("date", stopover_days).alias("flight_date"))
+        .agg(F.count_distinct("dest").alias("outbound_routes"))
+    )
+    return inbound.join(outbound, ["airport", "flight_date"]).select(
+        "airport",
+        "flight_date",
+        "inbound_routes",
+        "outbound_routes",
+        (F.col("inbound_routes") * F.col("outbound_routes")).alias("itineraries"),
+    )
+
+
+def hub_connection_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hub_connection_counts(read_ontime(spark, tables_dir))
+
+
 def best_two_leg_itineraries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the 2008 itineraries and store them keyed by date and the three airports."""
     rows = best_two_leg_itineraries(read_ontime(spark, tables_dir))
@@ -128,6 +165,13 @@ ranked AS (
 a AS (SELECT * FROM ranked WHERE rn = 1 AND dep < 1200),
 b AS (SELECT * FROM ranked WHERE rn = 1 AND dep > 1200)"""
 
+HUB_CONNECTION_COUNTS_SQL = f"""{_LEGS},
+i AS (SELECT dest AS airport, date AS flight_date, COUNT(*) AS inbound_routes FROM a GROUP BY 1, 2),
+o AS (SELECT origin AS airport, CAST(date - 2 AS DATE) AS flight_date, COUNT(*) AS outbound_routes FROM b GROUP BY 1, 2)
+SELECT i.airport, i.flight_date, inbound_routes, outbound_routes, inbound_routes * outbound_routes AS itineraries
+FROM i JOIN o ON i.airport = o.airport AND i.flight_date = o.flight_date
+"""
+
 BEST_TWO_LEG_ITINERARIES_SQL = f"""{_LEGS}
 SELECT strftime(a.date, '%d/%m/%Y') AS flight_date, a.origin AS first_leg_origin, a.dest AS first_leg_dest,
        b.dest AS second_leg_dest, a.carrier AS first_leg_carrier, lpad(CAST(a.dep AS VARCHAR), 4, '0') AS first_leg_departure_time,

@@ -188,6 +188,20 @@ def carrier_on_time_by_month(ontime: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("flights"), on_time_ratio("t_arr_del15").alias("on_time_ratio"))
 
 
+def route_on_time_by_month(ontime: DataFrame) -> DataFrame:
+    """Completed flights, on-time arrival ratio and mean arrival delay per route and month.
+
+    The month-by-month trend of each directed route; months are ``yyyy-MM``
+    of the flight date (rows without a real date are left out).
+    """
+    flights = completed(ontime).where(F.col("t_flight_date").isNotNull())
+    return flights.groupBy("origin", "dest", F.date_format("t_flight_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        on_time_ratio("t_arr_del15").alias("on_time_ratio"),
+        F.avg("t_arr_delay").alias("mean_arr_delay"),
+    )
+
+
 def route_delay_summary(ontime: DataFrame) -> DataFrame:
     """Scheduled, cancelled, diverted, completed and on-time flights and arrival delay per route."""
     t = typed_view(ontime)
@@ -307,6 +321,10 @@ def route_delay_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_delay_summary(read_ontime(spark, tables_dir))
 
 
+def route_on_time_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_on_time_by_month(read_ontime(spark, tables_dir))
+
+
 def count_distinct_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_distinct_keys(read_ontime(spark, tables_dir))
 
@@ -430,6 +448,12 @@ SELECT origin, dest, COUNT(*) AS scheduled,
 FROM u GROUP BY origin, dest
 """
 
+ROUTE_ON_TIME_BY_MONTH_SQL = f"""
+SELECT origin, dest, strftime(t_flight_date, '%Y-%m') AS month, COUNT(*) AS flights,
+       1 - AVG(t_arr_del15) AS on_time_ratio, AVG(t_arr_delay) AS mean_arr_delay
+FROM ({COMPLETED}) WHERE t_flight_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 COUNT_DISTINCT_KEYS_SQL = """
 SELECT (SELECT COUNT(DISTINCT a) FROM (SELECT origin AS a FROM ontime UNION ALL SELECT dest FROM ontime)) AS airports,
        (SELECT COUNT(DISTINCT unique_carrier) FROM ontime) AS carriers,

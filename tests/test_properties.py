@@ -260,3 +260,11 @@ def test_delay_models_beat_constant_baselines(spark, medium_dir):
 def test_markets_loaded_with_wide_totals(spark, small_dir):
     totals = popularity.airport_totals(read_markets(spark, small_dir))
     assert dict(totals.dtypes)["passengers"] == "bigint"
+
+
+def test_hub_connection_counts_sum_to_itineraries(spark, small_dir):
+    from contrail.plans.itineraries import best_two_leg_itineraries, hub_connection_counts
+
+    ontime = read_ontime(spark, small_dir)
+    total = hub_connection_counts(ontime).agg(F.sum("itineraries")).first()[0] or 0
+    assert total == best_two_leg_itineraries(ontime).count()

@@ -25,6 +25,8 @@ BATCH = [
     (punctuality.carrier_on_time_by_month_job, punctuality.CARRIER_ON_TIME_BY_MONTH_SQL),
     (punctuality.route_delay_summary_job, punctuality.ROUTE_DELAY_SUMMARY_SQL),
     (punctuality.count_distinct_keys_job, punctuality.COUNT_DISTINCT_KEYS_SQL),
+    (punctuality.route_on_time_by_month_job, punctuality.ROUTE_ON_TIME_BY_MONTH_SQL),
+    (itineraries.hub_connection_counts_job, itineraries.HUB_CONNECTION_COUNTS_SQL),
     (popularity.load_markets_job, popularity.LOAD_MARKETS_SQL),
     (popularity.airport_popularity_job, popularity.AIRPORT_POPULARITY_SQL),
     (popularity.popularity_rank_frequency_job, popularity.POPULARITY_RANK_FREQUENCY_SQL),
