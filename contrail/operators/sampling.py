@@ -18,6 +18,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import shared_dir
+
+# Largest number of strata whose thresholds are broadcast to every task.
+MAX_BROADCAST_STRATA = 100_000
+
 
 def row_uniform(df: DataFrame, seed: int) -> Column:
     """A uniform value in [0, 1) per row from a seeded hash of all its columns."""
@@ -44,12 +49,16 @@ def stratified_sample(
         F.greatest(F.lit(0.0), p + g2 - F.sqrt(g2 * g2 + F.lit(3.0) * g2 * p)).alias("_lo"),
         F.round(n * p).cast("bigint").alias("_k"),
     )
-    # One row per stratum: small, and the join lets adaptive execution broadcast it.
-    tagged = keyed.join(bounds, stratum)
+    # One row per stratum, computed once; broadcast only when its size is
+    # checked to be small, else the join is left to adaptive execution.
+    shared_dir(df.sparkSession)
+    bounds = bounds.checkpoint(eager=True)
+    small = bounds.count() <= MAX_BROADCAST_STRATA
+    tagged = keyed.join(F.broadcast(bounds) if small else bounds, stratum)
     accepted = tagged.where(F.col("_u") < F.col("_lo"))
     waitlist = tagged.where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
     taken = accepted.groupBy(stratum).agg(F.count(F.lit(1)).alias("_taken"))
-    ranked = waitlist.join(taken, stratum, "left").withColumn(
+    ranked = waitlist.join(F.broadcast(taken) if small else taken, stratum, "left").withColumn(
         "_r", F.row_number().over(Window.partitionBy(stratum).orderBy("_u"))
     )
     filled = ranked.where(F.col("_r") <= F.col("_k") - F.coalesce(F.col("_taken"), F.lit(0)))

@@ -160,10 +160,15 @@ class IncrementalCarrierRanking:
     """Per-airport carrier ranking kept current from newly loaded rows.
 
     It stores running sums per (origin, carrier) and the ranking, both as
-    serving tables, and the load time it has applied rows through. An update
-    aggregates only the new rows, adds them to the stored sums of the origins
-    they touch, and re-ranks and replaces only those origins' groups; the
-    history is never re-read.
+    serving tables, and a progress log of (load time applied through, sums
+    version). An update aggregates only the new rows, adds them to the sums
+    of the origins they touch, and re-ranks and replaces only those origins'
+    groups; the history is never re-read.
+
+    Every attempt starts from the sums version recorded with the last
+    progress mark, and progress is recorded last, so a job lost half-way is
+    simply redone: it rebuilds the same sums, commits nothing new if they
+    are already stored, and never counts a row twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -172,39 +177,47 @@ class IncrementalCarrierRanking:
         self.ranking = ServingTable(spark, f"{path}/ranking", ["origin", "carrier"], ["origin"])
         self.progress_path = f"{path}/_progress"
 
-    def applied_through(self) -> str | None:
-        """Load time (text, microseconds) through which rows have been applied."""
+    def progress(self) -> tuple[str, int] | None:
+        """(load time applied through, as text with microseconds; sums version) or None."""
         try:
-            row = self.spark.read.parquet(self.progress_path).agg(F.max("loaded_through")).first()
+            log = self.spark.read.option("mergeSchema", "true").parquet(self.progress_path)
         except AnalysisException:
             return None
-        return None if row is None else row[0]
+        if "sums_version" not in log.columns:
+            return None
+        log = log.where(F.col("sums_version").isNotNull())
+        row = log.orderBy(F.desc("loaded_through"), F.desc("sums_version")).select("loaded_through", "sums_version").first()
+        return None if row is None else (row["loaded_through"], int(row["sums_version"]))
 
     def apply(self, new_rows: DataFrame) -> None:
         """Fold rows loaded after the recorded progress into the sums and ranking."""
-        through = self.applied_through()
-        if through is not None:
+        mark = self.progress()
+        base = None
+        if mark is not None:
+            through, base = mark
             new_rows = new_rows.where(F.col("loaded_at") > F.lit(through).cast("timestamp_ntz"))
         delta = carrier_origin_sums(new_rows)
         touched = delta.select("origin").distinct()
-        current = self.sums.read()
-        if current is None:
-            merged = delta
+        if base is None:
+            # No progress yet: both tables start from these rows alone.
+            version = self.sums.replace_all(delta)
+            self.ranking.replace_all(rank_carrier_sums(self.sums.read(version)))
         else:
-            old = current.join(touched, "origin", "left_semi")
+            old = self.sums.read(base).join(touched, "origin", "left_semi")
             merged = (
                 old.unionByName(delta)
                 .groupBy("origin", "carrier")
                 .agg(F.sum("flights").alias("flights"), F.sum("late").alias("late"))
             )
-        self.sums.replace_groups(merged)
-        stored = self.sums.read()
-        self.ranking.replace_groups(rank_carrier_sums(stored.join(touched, "origin", "left_semi")))
-        # Progress is recorded last: a job lost before this point is simply redone.
-        mark = new_rows.agg(F.max("loaded_at").alias("m")).where(F.col("m").isNotNull()).select(
-            F.date_format("m", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded_through")
+            version = self.sums.replace_groups(merged, base_version=base)
+            stored = self.sums.read(version)
+            self.ranking.replace_groups(rank_carrier_sums(stored.join(touched, "origin", "left_semi")))
+        newest = new_rows.agg(F.max("loaded_at").alias("m")).where(F.col("m").isNotNull())
+        mark_row = newest.select(
+            F.date_format("m", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded_through"),
+            F.lit(version).cast("bigint").alias("sums_version"),
         )
-        mark.coalesce(1).write.mode("append").parquet(self.progress_path)
+        mark_row.coalesce(1).write.mode("append").parquet(self.progress_path)
 
 
 def incremental_refresh_top_carriers_by_origin(
@@ -213,7 +226,7 @@ def incremental_refresh_top_carriers_by_origin(
     """Build the ranking from rows loaded before ``cutoff``, then fold in the later loads."""
     ontime = read_ontime(spark, tables_dir)
     state = IncrementalCarrierRanking(spark, work_path(spark, "incremental", tables_dir, "carriers_by_origin"))
-    if state.applied_through() is None:
+    if state.progress() is None:
         state.apply(ontime.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
     state.apply(ontime)
     return state.ranking.read()

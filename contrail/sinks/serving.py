@@ -114,16 +114,20 @@ class ServingTable:
         """Make ``rows`` the whole table; returns the committed version."""
         return self._commit(rows, self.current_version())
 
-    def replace_groups(self, rows: DataFrame) -> int:
+    def replace_groups(self, rows: DataFrame, base_version: int | None = None) -> int:
         """Replace every group present in ``rows`` by its new rows.
 
         Groups absent from ``rows`` keep their stored rows untouched, and
-        members that dropped out of a replaced group disappear.
+        members that dropped out of a replaced group disappear. The new
+        version is built from ``base_version`` when given (a writer that
+        must be repeatable bases every attempt on the same version), else
+        from the current one.
         """
         version = self.current_version()
-        if version is None:
-            return self._commit(rows, None)
-        current = self.read(version)
+        base = version if base_version is None else base_version
+        if base is None:
+            return self._commit(rows, version)
+        current = self.read(base)
         touched = rows.select(*self.group_keys).distinct()
         kept = current.join(touched, self.group_keys, "left_anti")
         merged = kept.unionByName(rows.select(*current.columns))

@@ -98,14 +98,28 @@ def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """Archives spread over at least as many tasks as the session runs at once.
+
+    Opening archives is CPU work per archive; a landed table with few
+    splits (one large file) would otherwise open them all in one task. An
+    input that already has enough splits is left as it is.
+    """
+    parallelism = archives.sparkSession.sparkContext.defaultParallelism
+    selected = archives.select("path", "content")
+    if selected.rdd.getNumPartitions() >= parallelism:
+        return selected
+    return selected.repartition(parallelism, "path")
+
+
 def read_archive_lines(archives: DataFrame) -> DataFrame:
     """(path, line) for every record line of every CSV member of readable archives."""
-    return archives.select("path", "content").mapInPandas(_lines_of_archives, LINES_SCHEMA)
+    return spread_archives(archives).mapInPandas(_lines_of_archives, LINES_SCHEMA)
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
     """One row per archive: readable, its CSV members and its record lines."""
-    return archives.select("path", "content").mapInPandas(_audit_batches, AUDIT_SCHEMA)
+    return spread_archives(archives).mapInPandas(_audit_batches, AUDIT_SCHEMA)
 
 
 def read_archive_directory(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:

@@ -268,3 +268,29 @@ def test_hub_connection_counts_sum_to_itineraries(spark, small_dir):
     ontime = read_ontime(spark, small_dir)
     total = hub_connection_counts(ontime).agg(F.sum("itineraries")).first()[0] or 0
     assert total == best_two_leg_itineraries(ontime).count()
+
+
+def test_incremental_ranking_survives_a_lost_run(spark, small_dir):
+    import tempfile
+
+    from contrail.plans.punctuality import top_carriers_by_origin
+    from contrail.plans.serving import IncrementalCarrierRanking, carrier_origin_sums
+
+    ontime = read_ontime(spark, small_dir)
+    cutoff = F.lit("2008-10-01 00:00:00").cast("timestamp_ntz")
+    state = IncrementalCarrierRanking(spark, tempfile.mkdtemp(prefix="incremental-"))
+    state.apply(ontime.where(F.col("loaded_at") < cutoff))
+    # A run that updated the sums and was lost before recording its progress.
+    through, base = state.progress()
+    newer = ontime.where(F.col("loaded_at") > F.lit(through).cast("timestamp_ntz"))
+    partial = carrier_origin_sums(newer).unionByName(state.sums.read(base)).groupBy("origin", "carrier").agg(
+        F.sum("flights").alias("flights"), F.sum("late").alias("late")
+    )
+    state.sums.replace_groups(partial, base_version=base)
+    state.apply(ontime)
+    state.apply(ontime)
+    expected = sorted(map(tuple, top_carriers_by_origin(ontime).collect()))
+    assert sorted(map(tuple, state.ranking.read().select("origin", "carrier", "on_time_pct", "rank").collect())) == expected
+    sums = {(r["origin"], r["carrier"]): r["flights"] for r in state.sums.read().collect()}
+    exact = {(r["origin"], r["carrier"]): r["flights"] for r in carrier_origin_sums(ontime).collect()}
+    assert sums == exact
