@@ -44,25 +44,26 @@ def top_airports_by_flights(ontime: DataFrame, n: int = 10) -> DataFrame:
     return top_n(counts, [F.desc("flights"), F.desc("airport")], n).select("airport", "flights", "rank")
 
 
-def top_carriers_on_time(ontime: DataFrame, n: int = 10) -> DataFrame:
+def top_carriers_on_time(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> DataFrame:
     """The ``n`` carriers with the highest on-time arrival percentage, all rows.
 
     A carrier with only null flags has a null percentage and ranks last.
+    ``carrier_col`` names the carrier identity (airline id by default).
     """
-    typed = typed_view(ontime).select(F.col("airline_id").alias("carrier"), "t_arr_del15")
+    typed = typed_view(ontime).select(F.col(carrier_col).alias("carrier"), "t_arr_del15")
     scores = typed.groupBy("carrier").agg(on_time_pct("t_arr_del15").alias("on_time_pct"))
     return top_n(scores, [F.desc_nulls_last("on_time_pct"), F.asc("carrier")], n).select(
         "carrier", "on_time_pct", "rank"
     )
 
 
-def most_delayed_carriers(ontime: DataFrame, n: int = 10) -> DataFrame:
+def most_delayed_carriers(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> DataFrame:
     """The ``n`` carriers with the highest integer percentage of late arrivals.
 
     Rows without an arrival flag are discarded first; no completed-flight
     filter applies.
     """
-    typed = typed_view(ontime).select(F.col("airline_id").alias("carrier"), "t_arr_del15")
+    typed = typed_view(ontime).select(F.col(carrier_col).alias("carrier"), "t_arr_del15")
     scores = (
         typed.where(F.col("t_arr_del15").isNotNull())
         .groupBy("carrier")
@@ -87,11 +88,11 @@ def rank_weekdays(ontime: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def top_carriers_by_origin(ontime: DataFrame, n: int = 10) -> DataFrame:
+def top_carriers_by_origin(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> DataFrame:
     """Per origin, the ``n`` carriers with the best on-time departure percentage."""
     scores = (
         completed(ontime)
-        .groupBy("origin", F.col("airline_id").alias("carrier"))
+        .groupBy("origin", F.col(carrier_col).alias("carrier"))
         .agg(on_time_pct("t_dep_del15").alias("on_time_pct"))
     )
     ranked = top_n_per_group(scores, ["origin"], [F.desc("on_time_pct"), F.asc("carrier")], n)
@@ -105,11 +106,11 @@ def top_destinations_by_origin(ontime: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("origin", "dest", "on_time_pct", "rank")
 
 
-def top_carriers_by_route(ontime: DataFrame, n: int = 10) -> DataFrame:
+def top_carriers_by_route(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> DataFrame:
     """Per directed route, the ``n`` carriers with the best on-time arrival percentage."""
     scores = (
         completed(ontime)
-        .groupBy("origin", "dest", F.col("airline_id").alias("carrier"))
+        .groupBy("origin", "dest", F.col(carrier_col).alias("carrier"))
         .agg(on_time_pct("t_arr_del15").alias("on_time_pct"))
     )
     ranked = top_n_per_group(scores, ["origin", "dest"], [F.desc("on_time_pct"), F.asc("carrier")], n)
