@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import completed
-from contrail.session import work_path
+from contrail.session import spread, work_path
 from contrail.sources.tables import read_ontime
 
 SPLIT_DATE = "2008-10-01"
@@ -43,7 +43,9 @@ def model_rows(ontime: DataFrame) -> DataFrame:
 
 
 def _features() -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexers = [
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
+    ]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -58,10 +60,17 @@ def train_late_arrival(train: DataFrame, reg: float = 0.003) -> PipelineModel:
     alike; standardising would inflate rare airports and overfit them.
     """
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=100
+        featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, standardization=False,
+        maxIter=30, tol=1e-7,
     )
     data = train.where(F.col("arr_del15").isin(0, 1)).withColumn("label", F.col("arr_del15").cast("double"))
-    return Pipeline(stages=[*_features(), lr]).fit(data)
+    # Each optimiser step is a pass over the data: spread it over all cores and
+    # keep it cached for the length of the fit.
+    data = spread(data).persist()
+    try:
+        return Pipeline(stages=[*_features(), lr]).fit(data)
+    finally:
+        data.unpersist()
 
 
 class MedianDelayModel:

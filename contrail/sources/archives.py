@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import decimal_int, strict_date
+from contrail.session import spread
 
 LINES_SCHEMA = "path string, line string"
 AUDIT_SCHEMA = "path string, ok boolean, csv_members int, records bigint"
@@ -105,11 +106,7 @@ def spread_archives(archives: DataFrame) -> DataFrame:
     splits (one large file) would otherwise open them all in one task. An
     input that already has enough splits is left as it is.
     """
-    parallelism = archives.sparkSession.sparkContext.defaultParallelism
-    selected = archives.select("path", "content")
-    if selected.rdd.getNumPartitions() >= parallelism:
-        return selected
-    return selected.repartition(parallelism, "path")
+    return spread(archives.select("path", "content"), "path")
 
 
 def read_archive_lines(archives: DataFrame) -> DataFrame:
