@@ -18,8 +18,11 @@ CHECKPOINT_EVERY = 5
 
 
 def _persist_state(df: DataFrame) -> DataFrame:
+    # The state is small next to the flights (nodes or node pairs); a few
+    # partitions per core keep each step's tasks from being mostly empty.
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(parallelism).checkpoint(eager=True)
 
 
 def undirected_links(edges: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ class _Run:
         self.topic = FileTopic(f"{self.dir}/topic", self.rows.schema)
         self.checkpoint = f"{self.dir}/checkpoint"
 
+    @property
+    def trigger(self) -> dict:
+        """Run until caught up, with running state over the session's parallelism."""
+        return {"available_now": True, "state_partitions": self.spark.sparkContext.defaultParallelism}
+
     def stream(self) -> DataFrame:
         return self.topic.read_stream(self.spark, max_files_per_trigger=4)
 
@@ -45,7 +50,7 @@ class _Run:
 def stream_parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages as typed rows, after a replay with restarts."""
     run = _Run(spark, tables_dir, "parse_messages")
-    run.replay(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint))
+    run.replay(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint, **run.trigger))
     return spark.read.parquet(f"{run.dir}/parsed").select(
         "topic_partition", "msg_offset", "unique_carrier", "airline_id", "origin", "dest", "dep_del15", "arr_del15"
     )
@@ -54,21 +59,21 @@ def stream_parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damaged messages kept apart for inspection."""
     run = _Run(spark, tables_dir, "bad_messages")
-    run.replay(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint))
+    run.replay(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint, **run.trigger))
     return spark.read.parquet(f"{run.dir}/damaged").select("topic_partition", "msg_offset", "value")
 
 
 def stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, tables_dir, "top_airports")
     table = run.table("top_airports", ["airport"])
-    run.replay(lambda: jobs.start_top_airports(run.stream(), table, run.checkpoint))
+    run.replay(lambda: jobs.start_top_airports(run.stream(), table, run.checkpoint, **run.trigger))
     return table.read()
 
 
 def stream_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, tables_dir, "top_carriers")
     table = run.table("top_carriers", ["carrier"])
-    run.replay(lambda: jobs.start_top_carriers(run.stream(), table, run.checkpoint))
+    run.replay(lambda: jobs.start_top_carriers(run.stream(), table, run.checkpoint, **run.trigger))
     return table.read()
 
 
@@ -76,7 +81,9 @@ def _group_board(spark, tables_dir, name, table_name, group, member, flag, map_n
     run = _Run(spark, tables_dir, name)
     table = run.table(table_name, group)
     run.replay(
-        lambda: jobs.start_group_leaderboard(run.stream(), table, run.checkpoint, group, member, flag, map_name)
+        lambda: jobs.start_group_leaderboard(
+            run.stream(), table, run.checkpoint, group, member, flag, map_name, **run.trigger
+        )
     )
     return table.read().select(*group, map_name)
 
@@ -108,21 +115,21 @@ def stream_top_carriers_by_route_departure(spark: SparkSession, tables_dir: str)
 def stream_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, tables_dir, "distinct_keys")
     table = run.table("distinct_keys", ["messages"])
-    run.replay(lambda: jobs.start_distinct_keys(run.stream(), table, run.checkpoint))
+    run.replay(lambda: jobs.start_distinct_keys(run.stream(), table, run.checkpoint, **run.trigger))
     return table.read().select("messages", "airports", "carriers", "routes")
 
 
 def stream_flights_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, tables_dir, "flights_by_route")
     table = run.table("flights_by_route", ["origin", "dest"])
-    run.replay(lambda: jobs.start_flights_by_route(run.stream(), table, run.checkpoint))
+    run.replay(lambda: jobs.start_flights_by_route(run.stream(), table, run.checkpoint, **run.trigger))
     return table.read().select("origin", "dest", "flights", "late_arrivals")
 
 
 def approx_stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, tables_dir, "approx_top_airports")
     snapshots = BatchSnapshots(spark, f"{run.dir}/summary")
-    run.replay(lambda: jobs.start_approx_top_airports(run.stream(), snapshots, run.checkpoint))
+    run.replay(lambda: jobs.start_approx_top_airports(run.stream(), snapshots, run.checkpoint, **run.trigger))
     return jobs.approx_top_airports(snapshots)
 
 

@@ -56,7 +56,10 @@ def ingest_ontime_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
 
     def start() -> StreamingQuery:
         stream = topic.read_stream(spark, max_files_per_trigger=2)
-        return start_ontime_ingest(stream, flights, quarantine, f"{run_dir}/checkpoint")
+        return start_ontime_ingest(
+            stream, flights, quarantine, f"{run_dir}/checkpoint",
+            state_partitions=spark.sparkContext.defaultParallelism,
+        )
 
     replay(rows, topic, F.unix_micros(F.col("loaded_at").cast("timestamp")), start, deliveries=3)
     return spark.read.parquet(flights).select(*FLIGHTS_COLUMNS)

@@ -41,12 +41,28 @@ def _start(
     available_now: bool = True,
     processing_time: str = "10 seconds",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start a ``foreachBatch`` query.
+
+    ``state_partitions`` sets how many partitions the running state is
+    spread over; a new query fixes it in its checkpoint, and a restarted
+    query keeps the number it started with. It only applies at start, so
+    the session setting is changed just for the call and then restored.
+    """
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # --------------------------------------------------------------------------
