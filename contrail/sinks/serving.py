@@ -11,7 +11,10 @@ equals the current version's is not logged, so a rerun on the same input
 changes nothing, and no comparison ever shuffles the table.
 
 This assumes one writer per table at a time. Old versions are kept for
-readers still using them; pruning them is an operational task.
+readers still using them; a writer refreshing a table every micro-batch
+can ask to delete the versions it committed itself once enough newer ones
+exist (``keep_versions``). Reads of the log skip pruned versions, because
+only logged versions newer than the pruned ones are ever read.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from contrail.sinks.files import delete_tree
+
 
 def _comparable(df: DataFrame) -> DataFrame:
     """Maps become sorted entry arrays, so set operations can compare versions."""
@@ -36,11 +41,23 @@ def _comparable(df: DataFrame) -> DataFrame:
 class ServingTable:
     """A keyed table stored as immutable versions under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], group_keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        group_keys: Sequence[str] = (),
+        keep_versions: int | None = None,
+    ):
+        """``keep_versions``: when set, versions this object committed are
+        deleted once that many newer versions exist (for tables refreshed every
+        micro-batch); versions written by anyone else are never touched."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.group_keys = list(group_keys) or list(keys)
+        self.keep_versions = keep_versions
+        self._committed: list[int] = []
 
     @property
     def _log_path(self) -> str:
@@ -108,8 +125,18 @@ class ServingTable:
             F.lit(str(fingerprint[1])).cast("decimal(38,0)").alias("digest"),
         )
         log_row.coalesce(1).write.mode("append").parquet(self._log_path)
+        self._committed.append(new_version)
+        self._prune(new_version)
         return new_version
 
+    def _prune(self, newest: int) -> None:
+        if not self.keep_versions:
+            return
+        stale = [v for v in self._committed if v <= newest - self.keep_versions]
+        for v in stale:
+            delete_tree(self.spark, self._version_path(v))
+            self._committed.remove(v)
+
     def replace_all(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table; returns the committed version."""
         return self._commit(rows, self.current_version())

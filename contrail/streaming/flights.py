@@ -41,7 +41,8 @@ class _Run:
         return self.topic.read_stream(self.spark, max_files_per_trigger=4)
 
     def table(self, name: str, keys: list[str], groups: list[str] | None = None) -> ServingTable:
-        return ServingTable(self.spark, f"{self.dir}/{name}", keys, groups or keys)
+        # Refreshed every micro-batch: keep the last few versions this run wrote.
+        return ServingTable(self.spark, f"{self.dir}/{name}", keys, groups or keys, keep_versions=3)
 
     def replay(self, start, order=None) -> None:
         replay(self.rows, self.topic, F.col("msg_offset") if order is None else order, start, DELIVERIES)

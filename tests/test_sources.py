@@ -81,3 +81,17 @@ def test_serving_table_versions_and_group_replacement(spark):
     assert sorted(map(tuple, table.read().collect())) == [("JFK", "DL", 70, 1), ("ORD", "UA", 95, 1)]
     assert sorted(map(tuple, table.read(1).collect())) == sorted(map(tuple, first.collect()))
     assert [tuple(r) for r in table.lookup(origin="JFK").collect()] == [("JFK", "DL", 70, 1)]
+
+
+def test_serving_table_prunes_only_its_own_old_versions(spark):
+    path = tempfile.mkdtemp(prefix="serving-")
+    writer = ServingTable(spark, path, ["k"], keep_versions=2)
+    for i in range(5):
+        writer.replace_all(spark.createDataFrame([(f"k{i}", i)], "k string, v int"))
+    assert writer.current_version() == 5
+    kept = sorted(d for d in os.listdir(path) if d.startswith("v="))
+    assert kept == ["v=000004", "v=000005"]
+    assert [tuple(r) for r in writer.read().collect()] == [("k4", 4)]
+    other = ServingTable(spark, path, ["k"], keep_versions=1)
+    other.replace_all(spark.createDataFrame([("k9", 9)], "k string, v int"))
+    assert sorted(d for d in os.listdir(path) if d.startswith("v=")) == ["v=000004", "v=000005", "v=000006"]
