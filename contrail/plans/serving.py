@@ -230,3 +230,54 @@ def incremental_refresh_top_carriers_by_origin(
         state.apply(ontime.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
     state.apply(ontime)
     return state.ranking.read()
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): lookups against the rankings and itineraries the
+# serving tables hold (each equal to its query's result).
+# --------------------------------------------------------------------------
+
+_REQUESTS = """
+r AS (SELECT request_id, kind, upper(trim(origin)) AS x, upper(trim(dest)) AS y, upper(trim(second_dest)) AS z,
+             CASE WHEN regexp_full_match(travel_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                   AND try_strptime(travel_date, '%d/%m/%Y') IS NOT NULL THEN travel_date END AS day
+      FROM lookup_requests)"""
+
+
+def _answers_sql() -> str:
+    return f"""WITH
+t1 AS ({punctuality.TOP_CARRIERS_BY_ORIGIN_SQL}),
+t2 AS ({punctuality.TOP_DESTINATIONS_BY_ORIGIN_SQL}),
+t3 AS ({punctuality.TOP_CARRIERS_BY_ROUTE_SQL}),
+it AS ({itineraries.BEST_TWO_LEG_ITINERARIES_SQL}),
+{_REQUESTS},
+ranked AS (
+  SELECT r.request_id, r.kind, t1.rank, t1.carrier AS member, t1.on_time_pct
+  FROM r JOIN t1 ON r.kind = 'carriers_by_origin' AND r.x = t1.origin
+  UNION ALL
+  SELECT r.request_id, r.kind, t2.rank, t2.dest, t2.on_time_pct
+  FROM r JOIN t2 ON r.kind = 'destinations_by_origin' AND r.x = t2.origin
+  UNION ALL
+  SELECT r.request_id, r.kind, t3.rank, t3.carrier, t3.on_time_pct
+  FROM r JOIN t3 ON r.kind = 'carriers_by_route' AND r.x = t3.origin AND r.y = t3.dest),
+itins AS (
+  SELECT r.request_id, it.* FROM r JOIN it
+    ON r.kind = 'itinerary' AND r.day = it.flight_date AND r.x = it.first_leg_origin
+   AND r.y = it.first_leg_dest AND r.z = it.second_leg_dest)"""
+
+
+ANSWER_RANKING_LOOKUPS_SQL = _answers_sql() + "\nSELECT * FROM ranked\n"
+
+ANSWER_ITINERARY_LOOKUPS_SQL = _answers_sql() + "\nSELECT * FROM itins\n"
+
+UNANSWERABLE_LOOKUP_REQUESTS_SQL = _answers_sql() + """
+SELECT request_id, kind FROM lookup_requests
+WHERE request_id NOT IN (SELECT request_id FROM ranked UNION SELECT request_id FROM itins)
+"""
+
+REFRESH_SERVING_TABLES_SQL = f"""
+SELECT 't1g2q1' AS table_name, COUNT(*) AS row_count FROM ({punctuality.TOP_CARRIERS_BY_ORIGIN_SQL})
+UNION ALL SELECT 't1g2q2', COUNT(*) FROM ({punctuality.TOP_DESTINATIONS_BY_ORIGIN_SQL})
+UNION ALL SELECT 't1g2q3', COUNT(*) FROM ({punctuality.TOP_CARRIERS_BY_ROUTE_SQL})
+UNION ALL SELECT 't1g3q2', COUNT(*) FROM ({itineraries.BEST_TWO_LEG_ITINERARIES_SQL})
+"""

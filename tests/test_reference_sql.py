@@ -34,6 +34,10 @@ BATCH = [
     (popularity.top_airports_by_market_rows_job, popularity.TOP_AIRPORTS_BY_MARKET_ROWS_SQL),
     (itineraries.best_two_leg_itineraries_job, itineraries.BEST_TWO_LEG_ITINERARIES_SQL),
     (serving.incremental_refresh_top_carriers_by_origin, punctuality.TOP_CARRIERS_BY_ORIGIN_SQL),
+    (serving.refresh_serving_tables, serving.REFRESH_SERVING_TABLES_SQL),
+    (serving.answer_ranking_lookups_job, serving.ANSWER_RANKING_LOOKUPS_SQL),
+    (serving.answer_itinerary_lookups_job, serving.ANSWER_ITINERARY_LOOKUPS_SQL),
+    (serving.unanswerable_lookup_requests_job, serving.UNANSWERABLE_LOOKUP_REQUESTS_SQL),
     (ingest.load_ontime, ingest.LOAD_ONTIME_SQL),
     (ingest.quarantine_ontime_rows, ingest.QUARANTINE_ONTIME_ROWS_SQL),
     (ingest.deduplicate_ontime_job, ingest.DEDUPLICATE_ONTIME_SQL),
