@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contrail.session import work_path
 from contrail.sinks.serving import ServingTable
-from contrail.sources.tables import MESSAGES, ONTIME, read_table
+from contrail.sources.tables import MESSAGES, read_table
 from contrail.streaming import jobs
 from contrail.streaming.replay import replay
 from contrail.streaming.state import BatchSnapshots

@@ -55,13 +55,13 @@ def ingest_ontime_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     flights, quarantine = f"{run_dir}/flights", f"{run_dir}/quarantine"
 
     def start() -> StreamingQuery:
-        stream = topic.read_stream(spark, max_files_per_trigger=2)
+        stream = topic.read_stream(spark, max_files_per_trigger=4)
         return start_ontime_ingest(
             stream, flights, quarantine, f"{run_dir}/checkpoint",
             state_partitions=spark.sparkContext.defaultParallelism,
         )
 
-    replay(rows, topic, F.unix_micros(F.col("loaded_at").cast("timestamp")), start, deliveries=3)
+    replay(rows, topic, F.unix_micros(F.col("loaded_at").cast("timestamp")), start, deliveries=2)
     return spark.read.parquet(flights).select(*FLIGHTS_COLUMNS)
 
 
