@@ -38,23 +38,21 @@ def build_session(master: str | None = None, app_name: str = "contrail", **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-    On a local session where it is unset, a new scratch folder is created and
-    registered as the checkpoint folder. On a cluster it must be set.
+    On a local session where neither is set, a new scratch folder is created
+    and registered as the checkpoint folder. On a cluster one must be set.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        existing = spark.sparkContext.getCheckpointDir()
-        if existing:
-            return existing.rstrip("/")
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="contrail-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if path:
+        return path.rstrip("/")
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, kind: str, source: str, *parts: str) -> str:
