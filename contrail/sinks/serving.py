@@ -66,13 +66,24 @@ class ServingTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
 
-    def current_version(self) -> int | None:
-        """Highest committed version, or None for a table never written."""
+    def _head(self) -> tuple[int | None, tuple[int, int] | None]:
+        """The latest committed version and its content digest, from one read of the log."""
         try:
-            row = self.spark.read.parquet(self._log_path).agg(F.max("version")).first()
+            log = self.spark.read.option("mergeSchema", "true").parquet(self._log_path)
         except AnalysisException:
-            return None
-        return None if row is None else row[0]
+            return None, None
+        cols = ["version"] + [c for c in ("rows", "digest") if c in log.columns]
+        row = log.orderBy(F.desc("version")).select(*cols).first()
+        if row is None:
+            return None, None
+        digest = None
+        if "digest" in cols and row["digest"] is not None:
+            digest = (int(row["rows"]), int(row["digest"]))
+        return int(row["version"]), digest
+
+    def current_version(self) -> int | None:
+        """Highest committed version, or None for a table never written."""
+        return self._head()[0]
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The rows of a committed version (default: the current one)."""
@@ -96,18 +107,12 @@ class ServingTable:
         row = digest.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("h"), F.lit(0)).alias("s")).first()
         return int(row["n"]), int(row["s"])
 
-    def _logged_fingerprint(self, version: int) -> tuple[int, int] | None:
-        log = self.spark.read.option("mergeSchema", "true").parquet(self._log_path)
-        if "digest" not in log.columns:
-            return None
-        row = log.where(F.col("version") == version).select("rows", "digest").first()
-        return None if row is None or row["digest"] is None else (int(row["rows"]), int(row["digest"]))
-
-    def _commit(self, rows: DataFrame, version: int | None) -> int:
+    def _commit(self, rows: DataFrame, head: tuple[int | None, tuple[int, int] | None]) -> int:
         # The candidate is written once to the next version folder and digested
         # from its files. Only a candidate whose digest differs from the current
         # version's is logged; an unlogged folder is invisible and is
         # overwritten by the next attempt.
+        version, current_digest = head
         new_version = (version or 0) + 1
         target = self._version_path(new_version)
         # Hash-cluster the version by its groups and sort each file by key, so a
@@ -116,7 +121,7 @@ class ServingTable:
             "overwrite"
         ).parquet(target)
         fingerprint = self._fingerprint(self.spark.read.parquet(target))
-        if version is not None and self._logged_fingerprint(version) == fingerprint:
+        if version is not None and current_digest == fingerprint:
             return version
         log_row = self.spark.range(1).select(
             F.lit(new_version).alias("version"),
@@ -139,7 +144,7 @@ class ServingTable:
 
     def replace_all(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table; returns the committed version."""
-        return self._commit(rows, self.current_version())
+        return self._commit(rows, self._head())
 
     def replace_groups(self, rows: DataFrame, base_version: int | None = None) -> int:
         """Replace every group present in ``rows`` by its new rows.
@@ -150,12 +155,12 @@ class ServingTable:
         must be repeatable bases every attempt on the same version), else
         from the current one.
         """
-        version = self.current_version()
-        base = version if base_version is None else base_version
+        head = self._head()
+        base = head[0] if base_version is None else base_version
         if base is None:
-            return self._commit(rows, version)
+            return self._commit(rows, head)
         current = self.read(base)
         touched = rows.select(*self.group_keys).distinct()
         kept = current.join(touched, self.group_keys, "left_anti")
         merged = kept.unionByName(rows.select(*current.columns))
-        return self._commit(merged, version)
+        return self._commit(merged, head)
