@@ -9,12 +9,12 @@ means a lost executor never sends a loop back to its start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import shared_dir
 
-CHECKPOINT_EVERY = 5
+STEPS_PER_CHECKPOINT = 10
 
 
 def _persist_state(df: DataFrame) -> DataFrame:
@@ -82,49 +82,66 @@ def shortest_hops(links: DataFrame) -> DataFrame:
         frontier = fresh
 
 
-def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000) -> DataFrame:
+def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
     """PageRank over weighted directed links; dangling nodes spread their score uniformly.
 
     ``weights`` has columns ``src``, ``dst`` and a positive weight ``w``.
-    Nodes are all ``src`` and ``dst`` values. Power iteration stops when the
-    L1 change over a step falls below ``tol``; the dangling mass enters each
-    step as a scalar subquery. Returns (node, score), scores summing to 1.
+    Nodes are all ``src`` and ``dst`` values. Each power-iteration step is
+    one join and one aggregation: every node also links to itself with
+    weight 0 (so every node gets a row), and dangling nodes send their score
+    to a virtual node whose inflow, the dangling mass, reaches every node
+    through a window over the per-node rows. A step therefore reads the
+    previous scores once, and ``STEPS_PER_CHECKPOINT`` steps chain into one
+    plan between reliable checkpoints. The map is a contraction with factor
+    ``damping`` in L1, so the distance to the fixed point is at most the
+    change over a block divided by (1 - damping ** block); iteration stops
+    when that bound falls below ``tol``. Returns (node, score), summing to 1.
     """
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    share = _persist_state(weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     nodes = _persist_state(
-        weights.select(F.col("src").alias("node"))
-        .union(weights.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    base = (1.0 - damping) / n
-    scores = _persist_state(nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")))
-    for i in range(1, max_iter + 1):
-        dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        inflow = (
-            scores.join(share, scores["node"] == share["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        )
-        step = nodes.join(inflow, "node", "left").select(
-            "node",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))).alias("score"),
+    dangling = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti")
+    share = _persist_state(
+        weights.join(out, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
+        .unionByName(
+            dangling.select(F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p"))
         )
-        # Each step reads the previous scores twice (links and dangling mass), so
-        # the state is checkpointed every step to keep the plan one scan deep.
-        previous, scores = scores, _persist_state(step)
-        if i % CHECKPOINT_EVERY == 0:
-            change = (
-                scores.join(previous.select("node", F.col("score").alias("old")), "node")
-                .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
-                .first()["d"]
+    )
+    base = (1.0 - damping) / n
+    everyone = Window.partitionBy()
+    scores = _persist_state(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    block_factor = 1.0 - damping**STEPS_PER_CHECKPOINT
+    steps = 0
+    while steps < max_iter:
+        start = scores
+        for _ in range(STEPS_PER_CHECKPOINT):
+            flows = (
+                scores.join(share, scores["node"] == share["src"])
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+            )
+            lost = F.sum(F.when(F.col("node").isNull(), F.col("inflow"))).over(everyone)
+            scores = (
+                flows.select("node", "inflow", lost.alias("lost"))
+                .where(F.col("node").isNotNull())
+                .select(
+                    "node",
+                    (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.coalesce("lost", F.lit(0.0)) / F.lit(float(n)))).alias("score"),
+                )
             )
-            if change < tol:
-                break
+        steps += STEPS_PER_CHECKPOINT
+        scores = _persist_state(scores)
+        change = (
+            scores.join(start.withColumnRenamed("score", "old"), "node")
+            .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
+            .first()["d"]
+        )
+        if change / block_factor < tol:
+            break
     return scores.select("node", "score")
