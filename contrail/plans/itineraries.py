@@ -114,23 +114,27 @@ def hub_connection_counts(
     inbound_routes counts origins with a morning leg into the airport that
     day, outbound_routes destinations with an afternoon leg out of it
     ``stopover_days`` later; their product is the number of itineraries
-    through it. Both sides are counted by aggregation, so no pair is ever
-    built. The sum of ``itineraries`` equals the row count of
+    through it. Both sides are counted by one aggregation over a single
+    scan, so no pair is ever built. The sum of ``itineraries`` equals the row count of
     :func:`best_two_leg_itineraries`; the largest values show where the
     itinerary join and its serving table are heaviest.
     """
-    legs = itinerary_legs(ontime, year)
-    inbound = (
-        legs.where(F.col("dep") < cutoff)
-        .groupBy(F.col("dest").alias("airport"), F.col("date").alias("flight_date"))
-        .agg(F.count_distinct("origin").alias("inbound_routes"))
+    legs = itinerary_legs(ontime, year).where(F.col("dep") != cutoff)
+    # Each leg meets the connection at one airport and first-leg day, in one role:
+    # a morning leg arrives there, an afternoon leg leaves it stopover_days later.
+    morning = F.col("dep") < cutoff
+    ends = legs.select(
+        F.when(morning, F.col("dest")).otherwise(F.col("origin")).alias("airport"),
+        F.when(morning, F.col("date")).otherwise(F.date_sub("date", stopover_days)).alias("flight_date"),
+        morning.alias("inbound"),
+        F.when(morning, F.col("origin")).otherwise(F.col("dest")).alias("partner"),
     )
-    outbound = (
-        legs.where(F.col("dep") > cutoff)
-        .groupBy(F.col("origin").alias("airport"), F.date_sub("date", stopover_days).alias("flight_date"))
-        .agg(F.count_distinct("dest").alias("outbound_routes"))
+    routes = ends.groupBy("airport", "flight_date", "inbound").agg(F.count_distinct("partner").alias("routes"))
+    counts = routes.groupBy("airport", "flight_date").agg(
+        F.max(F.when(F.col("inbound"), F.col("routes"))).alias("inbound_routes"),
+        F.max(F.when(~F.col("inbound"), F.col("routes"))).alias("outbound_routes"),
     )
-    return inbound.join(outbound, ["airport", "flight_date"]).select(
+    return counts.where(F.col("inbound_routes").isNotNull() & F.col("outbound_routes").isNotNull()).select(
         "airport",
         "flight_date",
         "inbound_routes",
