@@ -39,7 +39,13 @@ def itinerary_legs(ontime: DataFrame, year: int | None = 2008) -> DataFrame:
     )
     if year is not None:
         start, end = f"{year}-01-01", f"{year + 1}-01-01"
-        legs = legs.where((F.col("t_flight_date") >= F.lit(start).cast("date")) & (F.col("t_flight_date") < F.lit(end).cast("date")))
+        # The text prefix is implied by a real date in the year and reaches the
+        # Parquet scan, which skips row groups of other years by their statistics.
+        legs = legs.where(
+            F.col("flight_date").startswith(f"{year}-")
+            & (F.col("t_flight_date") >= F.lit(start).cast("date"))
+            & (F.col("t_flight_date") < F.lit(end).cast("date"))
+        )
     return legs.select(
         F.col("t_flight_date").alias("date"),
         "origin",

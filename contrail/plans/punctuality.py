@@ -117,12 +117,6 @@ def top_carriers_by_route(ontime: DataFrame, n: int = 10, carrier_col: str = "ai
     return ranked.select("origin", "dest", "carrier", "on_time_pct", "rank")
 
 
-def _listed(spark: SparkSession, values: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
-    rows = [tuple(v) for v in values]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names))
-    return df.select(*[normalise_code(c).alias(c) for c in names]).distinct()
-
-
 def busiest_origins(ontime: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` codes most often seen as origin (ties by code ascending)."""
     counts = ontime.groupBy("origin").count()
@@ -140,22 +134,33 @@ def top_destinations_for_airports(
 ) -> DataFrame:
     """``top_destinations_by_origin`` restricted to listed airports.
 
-    The list (given, or the three busiest origins) is bounded in size, so it
-    is broadcast and filters the flights before any aggregation.
+    The list (given, or the three busiest origins, which are computed and
+    brought back as three codes) is short, so it becomes an ``IN`` filter
+    that reaches the Parquet scan before any aggregation.
     """
-    spark = ontime.sparkSession
-    listed = busiest_origins(ontime) if airports is None else _listed(spark, [[a] for a in airports], ["origin"])
-    subset = ontime.join(F.broadcast(listed), ["origin"], "left_semi")
-    return top_destinations_by_origin(subset, n)
+    if airports is None:
+        codes = [r["origin"] for r in busiest_origins(ontime).collect()]
+    else:
+        codes = sorted({a.strip().upper() for a in airports if a is not None})
+    return top_destinations_by_origin(ontime.where(F.col("origin").isin(codes)), n)
 
 
 def top_carriers_for_routes(
     ontime: DataFrame, routes: Sequence[tuple[str, str]] | None = None, n: int = 10
 ) -> DataFrame:
-    """``top_carriers_by_route`` restricted to listed routes (default: the three busiest)."""
+    """``top_carriers_by_route`` restricted to listed routes (default: the three busiest).
+
+    Origins and destinations of the short list filter the scan with ``IN``;
+    the exact pairs then select the routes through a broadcast of the list.
+    """
     spark = ontime.sparkSession
-    listed = busiest_routes(ontime) if routes is None else _listed(spark, routes, ["origin", "dest"])
-    subset = ontime.join(F.broadcast(listed), ["origin", "dest"], "left_semi")
+    if routes is None:
+        pairs = [(r["origin"], r["dest"]) for r in busiest_routes(ontime).collect()]
+    else:
+        pairs = sorted({(o.strip().upper(), d.strip().upper()) for o, d in routes})
+    listed = spark.createDataFrame(pairs, "origin string, dest string")
+    coarse = ontime.where(F.col("origin").isin([o for o, _ in pairs]) & F.col("dest").isin([d for _, d in pairs]))
+    subset = coarse.join(F.broadcast(listed), ["origin", "dest"], "left_semi")
     return top_carriers_by_route(subset, n)
 
 

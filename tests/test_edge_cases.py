@@ -117,3 +117,18 @@ def test_weekday_is_iso(spark):
     rows = [{"flight_date": "2008-01-07"}, {"flight_date": "2008-01-13", "arr_del15": "1.00"}]
     got = {r["weekday"]: r["on_time_ratio"] for r in punctuality.rank_weekdays(make_ontime(spark, rows)).collect()}
     assert got == {1: 1.0, 7: 0.0}
+
+
+def test_listed_airports_and_routes_are_normalised(spark, small_dir):
+    from contrail.sources.tables import read_ontime
+
+    ontime = read_ontime(spark, small_dir)
+    full = punctuality.top_destinations_by_origin(ontime)
+    some = [r["origin"] for r in full.select("origin").distinct().limit(2).collect()]
+    listed = punctuality.top_destinations_for_airports(ontime, [f" {c.lower()} " for c in some] + ["ZZZ"])
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, full.where(full.origin.isin(some)).collect()))
+    routes = punctuality.top_carriers_by_route(ontime)
+    pair = routes.select("origin", "dest").first()
+    got = punctuality.top_carriers_for_routes(ontime, [(pair["origin"].lower(), f" {pair['dest']}"), ("ZZZ", "YYY")])
+    expected = routes.where((routes.origin == pair["origin"]) & (routes.dest == pair["dest"]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
