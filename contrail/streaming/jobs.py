@@ -73,12 +73,20 @@ def _start(
 def start_parse_messages(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append valid messages (typed), damaged messages, and per-batch counts.
 
-    Each micro-batch writes its own folder of each table, replacing an
-    earlier attempt of the same batch, so nothing is repeated on restart.
+    Counts of messages and dropped messages are reported twice: as the
+    ``message_quality`` observed metrics of every micro-batch's progress
+    event, and as a ``metrics`` table. Each micro-batch writes its own
+    folder of each table, replacing an earlier attempt of the same batch,
+    so nothing is repeated on restart.
     """
+    parsed_stream = with_parsed_fields(stream).observe(
+        "message_quality",
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~F.col("valid")).alias("dropped"),
+    )
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_fields(batch).persist()
+    def per_batch(parsed: DataFrame, batch_id: int) -> None:
+        parsed = parsed.persist()
         folder = f"batch_id={batch_id:012d}"
         parsed.where(F.col("valid")).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
             f"{out_dir}/parsed/{folder}"
@@ -94,7 +102,12 @@ def start_parse_messages(stream: DataFrame, out_dir: str, checkpoint: str, **tri
         log.info("batch %d: %d valid messages, %d dropped", batch_id, row["valid"], row["dropped"])
         parsed.unpersist()
 
-    return _start(stream, checkpoint, per_batch, **trigger)
+    return _start(parsed_stream, checkpoint, per_batch, **trigger)
+
+
+def dropped_per_batch(spark, out_dir: str) -> DataFrame:
+    """The per-batch counts written by :func:`start_parse_messages`."""
+    return spark.read.parquet(f"{out_dir}/metrics").select("batch_id", "valid", "dropped")
 
 
 # --------------------------------------------------------------------------

@@ -294,3 +294,24 @@ def test_incremental_ranking_survives_a_lost_run(spark, small_dir):
     sums = {(r["origin"], r["carrier"]): r["flights"] for r in state.sums.read().collect()}
     exact = {(r["origin"], r["carrier"]): r["flights"] for r in carrier_origin_sums(ontime).collect()}
     assert sums == exact
+
+
+def test_parse_stream_reports_dropped_messages_per_batch(spark, small_dir):
+    import tempfile
+
+    from contrail.streaming import jobs
+    from contrail.streaming.topics import FileTopic
+
+    messages = read_table(spark, small_dir, "flight_messages")
+    work = tempfile.mkdtemp(prefix="parse-")
+    topic = FileTopic(f"{work}/topic", messages.schema)
+    topic.publish(messages)
+    query = jobs.start_parse_messages(topic.read_stream(spark), work, f"{work}/checkpoint")
+    query.awaitTermination()
+    observed = [p["observedMetrics"]["message_quality"] for p in query.recentProgress if p.get("observedMetrics")]
+    per_batch = jobs.dropped_per_batch(spark, work).collect()
+    total_dropped = sum(r["dropped"] for r in per_batch)
+    assert sum(int(m["dropped"]) for m in observed) == total_dropped
+    assert sum(int(m["messages"]) for m in observed) == messages.count()
+    bad = duck(small_dir).execute(streams.STREAM_BAD_MESSAGES_SQL).fetchall()
+    assert total_dropped == len(bad)
