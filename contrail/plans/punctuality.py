@@ -29,6 +29,7 @@ from contrail.plans.stores import (
     DESTINATIONS_BY_ORIGIN_TABLE,
     serving_table,
 )
+from contrail.session import shared_dir
 from contrail.sources.tables import read_ontime
 
 
@@ -117,6 +118,43 @@ def top_carriers_by_route(ontime: DataFrame, n: int = 10, carrier_col: str = "ai
     return ranked.select("origin", "dest", "carrier", "on_time_pct", "rank")
 
 
+def per_group_rankings(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> dict[str, DataFrame]:
+    """The three per-group rankings from one scan of the flights.
+
+    One grouping-sets aggregation computes the departure and arrival flag
+    means for (origin, carrier), (origin, dest) and (origin, dest, carrier)
+    at once (each row is expanded three ways before the map-side partial
+    aggregation). The aggregated rows, one per group of each kind, are
+    checkpointed to the shared folder and ranked three times.
+    """
+    shared_dir(ontime.sparkSession)
+    flights = completed(ontime).select(
+        "origin", "dest", F.col(carrier_col).alias("carrier"), "t_dep_del15", "t_arr_del15"
+    )
+    sets = [["origin", "carrier"], ["origin", "dest"], ["origin", "dest", "carrier"]]
+    groups = (
+        flights.groupingSets(sets, "origin", "dest", "carrier")
+        .agg(
+            F.grouping_id().alias("gid"),
+            on_time_pct("t_dep_del15").alias("dep_pct"),
+            on_time_pct("t_arr_del15").alias("arr_pct"),
+        )
+        .checkpoint(eager=True)
+    )
+    # grouping_id bits follow (origin, dest, carrier); a 1 marks a column left out.
+    by_origin = groups.where(F.col("gid") == 2).select("origin", "carrier", F.col("dep_pct").alias("on_time_pct"))
+    dests = groups.where(F.col("gid") == 1).select("origin", "dest", F.col("dep_pct").alias("on_time_pct"))
+    by_route = groups.where(F.col("gid") == 0).select("origin", "dest", "carrier", F.col("arr_pct").alias("on_time_pct"))
+    return {
+        CARRIERS_BY_ORIGIN_TABLE: top_n_per_group(by_origin, ["origin"], [F.desc("on_time_pct"), F.asc("carrier")], n)
+        .select("origin", "carrier", "on_time_pct", "rank"),
+        DESTINATIONS_BY_ORIGIN_TABLE: top_n_per_group(dests, ["origin"], [F.desc("on_time_pct"), F.asc("dest")], n)
+        .select("origin", "dest", "on_time_pct", "rank"),
+        CARRIERS_BY_ROUTE_TABLE: top_n_per_group(by_route, ["origin", "dest"], [F.desc("on_time_pct"), F.asc("carrier")], n)
+        .select("origin", "dest", "carrier", "on_time_pct", "rank"),
+    }
+
+
 def busiest_origins(ontime: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` codes most often seen as origin (ties by code ascending)."""
     counts = ontime.groupBy("origin").count()

@@ -35,9 +35,7 @@ SERVING_TABLES = (CARRIERS_BY_ORIGIN_TABLE, DESTINATIONS_BY_ORIGIN_TABLE, CARRIE
 def serving_results(ontime: DataFrame) -> dict[str, DataFrame]:
     """The content of each serving table, computed from the landed flights."""
     return {
-        CARRIERS_BY_ORIGIN_TABLE: punctuality.top_carriers_by_origin(ontime),
-        DESTINATIONS_BY_ORIGIN_TABLE: punctuality.top_destinations_by_origin(ontime),
-        CARRIERS_BY_ROUTE_TABLE: punctuality.top_carriers_by_route(ontime),
+        **punctuality.per_group_rankings(ontime),
         ITINERARIES_TABLE: itineraries.best_two_leg_itineraries(ontime),
     }
 

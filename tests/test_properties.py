@@ -315,3 +315,17 @@ def test_parse_stream_reports_dropped_messages_per_batch(spark, small_dir):
     assert sum(int(m["messages"]) for m in observed) == messages.count()
     bad = duck(small_dir).execute(streams.STREAM_BAD_MESSAGES_SQL).fetchall()
     assert total_dropped == len(bad)
+
+
+def test_grouping_set_rankings_equal_the_separate_ones(spark, odd_dir):
+    from contrail.plans import punctuality as p
+    from contrail.plans.stores import CARRIERS_BY_ORIGIN_TABLE, CARRIERS_BY_ROUTE_TABLE, DESTINATIONS_BY_ORIGIN_TABLE
+
+    ontime = read_ontime(spark, odd_dir)
+    together = p.per_group_rankings(ontime)
+    for name, alone in (
+        (CARRIERS_BY_ORIGIN_TABLE, p.top_carriers_by_origin(ontime)),
+        (DESTINATIONS_BY_ORIGIN_TABLE, p.top_destinations_by_origin(ontime)),
+        (CARRIERS_BY_ROUTE_TABLE, p.top_carriers_by_route(ontime)),
+    ):
+        assert sorted(map(tuple, together[name].collect())) == sorted(map(tuple, alone.collect()))
