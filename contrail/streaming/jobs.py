@@ -132,8 +132,10 @@ def start_top_airports(stream: DataFrame, table: ServingTable, checkpoint: str,
     publish = _publish(table, f"top {n} airports", n)
 
     def per_batch(state: DataFrame, batch_id: int) -> None:
+        state = state.persist()
         ranked = top_n(state, [F.desc("flights"), F.desc("airport")], n).select("airport", "flights", "rank")
         publish(ranked, batch_id, state)
+        state.unpersist()
 
     return _start(counts, checkpoint, per_batch, mode="complete", **trigger)
 
@@ -146,8 +148,10 @@ def start_top_carriers(stream: DataFrame, table: ServingTable, checkpoint: str,
     publish = _publish(table, f"top {n} carriers", n)
 
     def per_batch(state: DataFrame, batch_id: int) -> None:
+        state = state.persist()
         ranked = top_n(state, [F.desc("on_time_ratio"), F.asc("carrier")], n).select("carrier", "on_time_ratio", "rank")
         publish(ranked, batch_id, state)
+        state.unpersist()
 
     return _start(ratios, checkpoint, per_batch, mode="complete", **trigger)
 
