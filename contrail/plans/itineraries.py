@@ -157,7 +157,8 @@ def best_two_leg_itineraries_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Find the 2008 itineraries and store them keyed by date and the three airports."""
     rows = best_two_leg_itineraries(read_ontime(spark, tables_dir))
     table = serving_table(spark, tables_dir, ITINERARIES_TABLE)
-    table.replace_groups(rows)
+    # The stored table is the search's whole result, keyed by date and airports.
+    table.replace_all(rows)
     return table.read().select(*ITINERARY_COLUMNS)
 
 

@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from contrail.session import shared_dir
 from contrail.sinks.files import delete_tree
 
 
 def _comparable(df: DataFrame) -> DataFrame:
-    """Maps become sorted entry arrays, so set operations can compare versions."""
+    """Maps become sorted entry arrays, so rows can be hashed for the content digest."""
     cols = [
         F.array_sort(F.map_entries(F.col(f.name))).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f.name)
         for f in df.schema.fields
@@ -159,6 +160,10 @@ class ServingTable:
         base = head[0] if base_version is None else base_version
         if base is None:
             return self._commit(rows, head)
+        # The new rows are used twice (which groups they touch, and the rows
+        # themselves): compute them once into the shared checkpoint folder.
+        shared_dir(self.spark)
+        rows = rows.checkpoint(eager=True)
         current = self.read(base)
         touched = rows.select(*self.group_keys).distinct()
         kept = current.join(touched, self.group_keys, "left_anti")
