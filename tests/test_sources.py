@@ -95,3 +95,11 @@ def test_serving_table_prunes_only_its_own_old_versions(spark):
     other = ServingTable(spark, path, ["k"], keep_versions=1)
     other.replace_all(spark.createDataFrame([("k9", 9)], "k string, v int"))
     assert sorted(d for d in os.listdir(path) if d.startswith("v=")) == ["v=000004", "v=000005", "v=000006"]
+
+
+def test_command_line_lists_every_job(capsys):
+    from contrail.__main__ import main
+    from contrail.jobs import JOBS
+
+    assert main(["--list"]) == 0
+    assert capsys.readouterr().out.split() == sorted(JOBS)
