@@ -130,8 +130,10 @@ def fit_popularity_distribution(markets: DataFrame) -> DataFrame:
 def _empirical_cdf(positive: DataFrame) -> DataFrame:
     """Distinct positive totals with the share of totals at or below and below each."""
     per_value = positive.groupBy("passengers").agg(F.count(F.lit(1)).alias("k"))
+    # A running sum in total order over the distinct totals: at most one row
+    # per airport, a number bounded by the airport code space, not by rows.
     running = Window.orderBy("passengers").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.sum("k").over(Window.partitionBy(F.lit(1)))
+    n = per_value.agg(F.sum("k")).scalar()
     cum = F.sum("k").over(running)
     return per_value.select(
         "passengers",
@@ -212,7 +214,8 @@ def choose_popularity_distribution(markets: DataFrame) -> DataFrame:
             )
         )
     )
-    best = Window.partitionBy(F.lit(1)).orderBy(F.asc_nulls_last("ks"), F.asc("model"))
+    # Three rows, one per law.
+    best = Window.orderBy(F.asc_nulls_last("ks"), F.asc("model"))
     return laws.withColumn("chosen", (F.row_number().over(best) == 1) & F.col("ks").isNotNull())
 
 
