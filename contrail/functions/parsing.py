@@ -66,7 +66,9 @@ def int_text(col: Column | str) -> Column:
 def strict_date(col: Column | str) -> Column:
     """Date of ``yyyy-MM-dd`` text when it is a real calendar date, else null."""
     c = _c(col)
-    return F.when(c.rlike(YMD_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    # Once the pattern holds, the plain cast parses exactly yyyy-MM-dd (and is
+    # null for days that do not exist), more cheaply than a formatter.
+    return F.when(c.rlike(YMD_TEXT), c.try_cast("date"))
 
 
 def strict_date_dmy(col: Column | str) -> Column:
