@@ -121,14 +121,16 @@ class ServingTable:
         rows.repartition(*self.group_keys).sortWithinPartitions(*self.keys).write.mode(
             "overwrite"
         ).parquet(target)
-        fingerprint = self._fingerprint(self.spark.read.parquet(target))
-        if version is not None and current_digest == fingerprint:
+        # A table refreshed every micro-batch (keep_versions set) changes on
+        # almost every commit; it skips the digest and always logs.
+        fingerprint = None if self.keep_versions else self._fingerprint(self.spark.read.parquet(target))
+        if version is not None and fingerprint is not None and current_digest == fingerprint:
             return version
         log_row = self.spark.range(1).select(
             F.lit(new_version).alias("version"),
             F.current_timestamp().alias("committed_at"),
-            F.lit(fingerprint[0]).cast("bigint").alias("rows"),
-            F.lit(str(fingerprint[1])).cast("decimal(38,0)").alias("digest"),
+            F.lit(None if fingerprint is None else fingerprint[0]).cast("bigint").alias("rows"),
+            F.lit(None if fingerprint is None else str(fingerprint[1])).cast("decimal(38,0)").alias("digest"),
         )
         log_row.coalesce(1).write.mode("append").parquet(self._log_path)
         self._committed.append(new_version)
