@@ -9,7 +9,7 @@ means a lost executor never sends a loop back to its start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import shared_dir
@@ -82,20 +82,20 @@ def shortest_hops(links: DataFrame) -> DataFrame:
         frontier = fresh
 
 
-def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 2000) -> DataFrame:
     """PageRank over weighted directed links; dangling nodes spread their score uniformly.
 
     ``weights`` has columns ``src``, ``dst`` and a positive weight ``w``.
-    Nodes are all ``src`` and ``dst`` values. Each power-iteration step is
-    one join and one aggregation: every node also links to itself with
-    weight 0 (so every node gets a row), and dangling nodes send their score
-    to a virtual node whose inflow, the dangling mass, reaches every node
-    through a window over the per-node rows. A step therefore reads the
-    previous scores once, and ``STEPS_PER_CHECKPOINT`` steps chain into one
-    plan between reliable checkpoints. The map is a contraction with factor
-    ``damping`` in L1, so the distance to the fixed point is at most the
-    change over a block divided by (1 - damping ** block); iteration stops
-    when that bound falls below ``tol``. Returns (node, score), summing to 1.
+    Nodes are all ``src`` and ``dst`` values. Dangling nodes (no outgoing
+    weight) send their score to a virtual node, which spreads what it holds
+    over every node on the next step; every node also links to itself with
+    weight 0 so it always gets a row. A step is then one join and one
+    aggregation with no global value, so ``STEPS_PER_CHECKPOINT`` steps
+    chain into one plan between reliable checkpoints. The one-step lag of
+    the dangling mass leaves the fixed point unchanged. Iteration stops
+    when the L1 change over a block of steps, divided by
+    (1 - damping ** block), falls below ``tol``. Returns (node, score),
+    summing to 1.
     """
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = _persist_state(
@@ -104,44 +104,45 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    dangling = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti")
+    dangling = _persist_state(nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti"))
+    pool = F.lit(None).cast("string")
     share = _persist_state(
         weights.join(out, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
-        .unionByName(
-            dangling.select(F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p"))
-        )
+        .unionByName(dangling.select(F.col("node").alias("src"), pool.alias("dst"), F.lit(1.0).alias("p")))
+        .unionByName(nodes.select(pool.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p")))
     )
     base = (1.0 - damping) / n
-    everyone = Window.partitionBy()
-    scores = _persist_state(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    start_pool = dangling.count() / n
+    scores = _persist_state(
+        nodes.select("node", F.lit(1.0 / n).alias("score")).unionByName(
+            nodes.limit(1).select(pool.alias("node"), F.lit(start_pool).alias("score"))
+        )
+    )
     block_factor = 1.0 - damping**STEPS_PER_CHECKPOINT
     steps = 0
     while steps < max_iter:
         start = scores
         for _ in range(STEPS_PER_CHECKPOINT):
-            flows = (
-                scores.join(share, scores["node"] == share["src"])
+            inflow = (
+                scores.join(share, scores["node"].eqNullSafe(share["src"]))
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
             )
-            lost = F.sum(F.when(F.col("node").isNull(), F.col("inflow"))).over(everyone)
-            scores = (
-                flows.select("node", "inflow", lost.alias("lost"))
-                .where(F.col("node").isNotNull())
-                .select(
-                    "node",
-                    (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.coalesce("lost", F.lit(0.0)) / F.lit(float(n)))).alias("score"),
-                )
+            scores = inflow.select(
+                "node",
+                F.when(F.col("node").isNull(), F.col("inflow"))
+                .otherwise(F.lit(base) + F.lit(damping) * F.col("inflow"))
+                .alias("score"),
             )
         steps += STEPS_PER_CHECKPOINT
         scores = _persist_state(scores)
         change = (
-            scores.join(start.withColumnRenamed("score", "old"), "node")
+            scores.join(start.withColumnRenamed("score", "old"), scores["node"].eqNullSafe(start["node"]))
             .agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("d"))
             .first()["d"]
         )
         if change / block_factor < tol:
             break
-    return scores.select("node", "score")
+    return scores.where(F.col("node").isNotNull()).select("node", "score")
