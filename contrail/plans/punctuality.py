@@ -89,33 +89,48 @@ def rank_weekdays(ontime: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def top_carriers_by_origin(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> DataFrame:
-    """Per origin, the ``n`` carriers with the best on-time departure percentage."""
-    scores = (
-        completed(ontime)
-        .groupBy("origin", F.col(carrier_col).alias("carrier"))
-        .agg(on_time_pct("t_dep_del15").alias("on_time_pct"))
-    )
-    ranked = top_n_per_group(scores, ["origin"], [F.desc("on_time_pct"), F.asc("carrier")], n)
-    return ranked.select("origin", "carrier", "on_time_pct", "rank")
+def _score(flag: str, metric: str):
+    """The group score: truncated percentage (``pct``) or exact on-time ratio (``ratio``)."""
+    if metric == "pct":
+        return on_time_pct(flag).alias("on_time_pct"), "on_time_pct"
+    if metric == "ratio":
+        return on_time_ratio(flag).alias("on_time_ratio"), "on_time_ratio"
+    raise ValueError(f"unknown metric {metric!r}; use 'pct' or 'ratio'")
 
 
-def top_destinations_by_origin(ontime: DataFrame, n: int = 10) -> DataFrame:
-    """Per origin, the ``n`` destinations with the best on-time departure percentage."""
-    scores = completed(ontime).groupBy("origin", "dest").agg(on_time_pct("t_dep_del15").alias("on_time_pct"))
-    ranked = top_n_per_group(scores, ["origin"], [F.desc("on_time_pct"), F.asc("dest")], n)
-    return ranked.select("origin", "dest", "on_time_pct", "rank")
+def top_carriers_by_origin(
+    ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id", metric: str = "pct"
+) -> DataFrame:
+    """Per origin, the ``n`` carriers with the best on-time departure score.
 
+    ``metric="pct"`` scores by the truncated percentage (ties are common and
+    broken by carrier); ``"ratio"`` by the exact ratio, as the streams do.
+    """
+    score, name = _score("t_dep_del15", metric)
+    scores = completed(ontime).groupBy("origin", F.col(carrier_col).alias("carrier")).agg(score)
+    ranked = top_n_per_group(scores, ["origin"], [F.desc(name), F.asc("carrier")], n)
+    return ranked.select("origin", "carrier", name, "rank")
 
-def top_carriers_by_route(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> DataFrame:
-    """Per directed route, the ``n`` carriers with the best on-time arrival percentage."""
-    scores = (
-        completed(ontime)
-        .groupBy("origin", "dest", F.col(carrier_col).alias("carrier"))
-        .agg(on_time_pct("t_arr_del15").alias("on_time_pct"))
-    )
-    ranked = top_n_per_group(scores, ["origin", "dest"], [F.desc("on_time_pct"), F.asc("carrier")], n)
-    return ranked.select("origin", "dest", "carrier", "on_time_pct", "rank")
+
+def top_destinations_by_origin(ontime: DataFrame, n: int = 10, metric: str = "pct") -> DataFrame:
+    """Per origin, the ``n`` destinations with the best on-time departure score (see ``metric``)."""
+    score, name = _score("t_dep_del15", metric)
+    scores = completed(ontime).groupBy("origin", "dest").agg(score)
+    ranked = top_n_per_group(scores, ["origin"], [F.desc(name), F.asc("dest")], n)
+    return ranked.select("origin", "dest", name, "rank")
+
+
+def top_carriers_by_route(
+    ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id", metric: str = "pct", flag: str = "arr_del15"
+) -> DataFrame:
+    """Per directed route, the ``n`` carriers with the best on-time score.
+
+    Scored on arrivals by default; ``flag="dep_del15"`` scores departures.
+    """
+    score, name = _score(f"t_{flag}", metric)
+    scores = completed(ontime).groupBy("origin", "dest", F.col(carrier_col).alias("carrier")).agg(score)
+    ranked = top_n_per_group(scores, ["origin", "dest"], [F.desc(name), F.asc("carrier")], n)
+    return ranked.select("origin", "dest", "carrier", name, "rank")
 
 
 def per_group_rankings(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> dict[str, DataFrame]:

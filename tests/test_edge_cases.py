@@ -132,3 +132,17 @@ def test_listed_airports_and_routes_are_normalised(spark, small_dir):
     got = punctuality.top_carriers_for_routes(ontime, [(pair["origin"].lower(), f" {pair['dest']}"), ("ZZZ", "YYY")])
     expected = routes.where((routes.origin == pair["origin"]) & (routes.dest == pair["dest"]))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_rankings_by_exact_ratio(spark):
+    # Made-up flights: 1 late of 3 for carrier 1, 1 late of 4 for carrier 2, at one airport.
+    rows = [{"airline_id": "1", "dep_del15": "1.00" if i == 0 else "0.00"} for i in range(3)]
+    rows += [{"airline_id": "2", "dep_del15": "1.00" if i == 0 else "0.00"} for i in range(4)]
+    df = make_ontime(spark, rows)
+    by_pct = punctuality.top_carriers_by_origin(df).orderBy("rank").collect()
+    by_ratio = punctuality.top_carriers_by_origin(df, metric="ratio").orderBy("rank").collect()
+    assert [(r["carrier"], r["on_time_pct"]) for r in by_pct] == [("2", 75), ("1", 66)]
+    assert [r["carrier"] for r in by_ratio] == ["2", "1"]
+    assert abs(by_ratio[1]["on_time_ratio"] - 2 / 3) < 1e-12
+    departures = punctuality.top_carriers_by_route(df, flag="dep_del15").orderBy("rank").collect()
+    assert [r["carrier"] for r in departures] == ["2", "1"]
