@@ -184,7 +184,9 @@ def choose_popularity_distribution(markets: DataFrame) -> DataFrame:
     it; the log-normal law gives its own. The Kolmogorov-Smirnov distance of
     each against the empirical distribution scores the law, and the smallest
     distance is chosen. One row per law: model, ks, r2 of the rank fit (null
-    for log-normal), n and ``chosen``.
+    for log-normal), n, the fitted parameters (slope and intercept of the
+    rank fits, where a Zipf slope near -1 is the classic law and a steeper
+    one a general power law; mu and sigma of the log-normal) and ``chosen``.
     """
     positive = airport_totals(markets).where(F.col("passengers") > 0)
     fits = fit_popularity_distribution(markets)
@@ -202,15 +204,21 @@ def choose_popularity_distribution(markets: DataFrame) -> DataFrame:
         return F.greatest(F.abs(F.col("ecdf_at") - model), F.abs(F.col("ecdf_below") - model))
 
     scored = _empirical_cdf(positive).agg(F.max(gap(zipf_cdf)).alias("zks"), F.max(gap(expo_cdf)).alias("eks"))
+    none = F.lit(None).cast("double")
+
+    def law(model, ks, r2, slope, intercept, mu, sigma):
+        return F.struct(
+            F.lit(model).alias("model"), ks.alias("ks"), r2.alias("r2"), n.alias("n"),
+            slope.alias("slope"), intercept.alias("intercept"), mu.alias("mu"), sigma.alias("sigma"),
+        )
+
     laws = scored.select(
         F.inline(
             F.array(
-                F.struct(F.lit("zipf").alias("model"), F.col("zks").alias("ks"),
-                         zipf.select("r2").scalar().alias("r2"), n.alias("n")),
-                F.struct(F.lit("exponential").alias("model"), F.col("eks").alias("ks"),
-                         expo.select("r2").scalar().alias("r2"), n.alias("n")),
-                F.struct(F.lit("lognormal").alias("model"), logn.select("ks").scalar().alias("ks"),
-                         F.lit(None).cast("double").alias("r2"), n.alias("n")),
+                law("zipf", F.col("zks"), zipf.select("r2").scalar(), zb, za, none, none),
+                law("exponential", F.col("eks"), expo.select("r2").scalar(), eb, ea, none, none),
+                law("lognormal", logn.select("ks").scalar(), none, none, none,
+                    logn.select("mu").scalar(), logn.select("sigma").scalar()),
             )
         )
     )
