@@ -146,3 +146,17 @@ def test_rankings_by_exact_ratio(spark):
     assert abs(by_ratio[1]["on_time_ratio"] - 2 / 3) < 1e-12
     departures = punctuality.top_carriers_by_route(df, flag="dep_del15").orderBy("rank").collect()
     assert [r["carrier"] for r in departures] == ["2", "1"]
+
+
+def test_lognormal_fit_degenerate_inputs(spark):
+    import math
+
+    from contrail.plans.popularity import fit_popularity_lognormal
+
+    schema = "passengers string, origin string, dest string"
+    none = fit_popularity_lognormal(spark.createDataFrame([("0.00", "AAA", "BBB")], schema)).first()
+    assert (none["n"], none["mu"], none["sigma"], none["ks"]) == (0, None, None, None)
+    one = fit_popularity_lognormal(spark.createDataFrame([("5.00", "AAA", "AAA")], schema)).first()
+    assert one["n"] == 1 and abs(one["mu"] - math.log(10)) < 1e-12 and one["sigma"] == 0.0 and one["ks"] is None
+    equal = fit_popularity_lognormal(spark.createDataFrame([("5.00", "AAA", "BBB")], schema)).first()
+    assert equal["n"] == 2 and equal["sigma"] == 0.0 and equal["ks"] is None
