@@ -160,3 +160,17 @@ def test_lognormal_fit_degenerate_inputs(spark):
     assert one["n"] == 1 and abs(one["mu"] - math.log(10)) < 1e-12 and one["sigma"] == 0.0 and one["ks"] is None
     equal = fit_popularity_lognormal(spark.createDataFrame([("5.00", "AAA", "BBB")], schema)).first()
     assert equal["n"] == 2 and equal["sigma"] == 0.0 and equal["ks"] is None
+
+
+def test_itinerary_legs_without_delay_never_win(spark):
+    # Made-up legs: the morning flight with no recorded delay must not be chosen.
+    rows = [
+        {"flight_date": "2008-05-01", "origin": "AAA", "dest": "HUB", "crs_dep_time": "0600", "arr_delay": None, "flight_num": "1"},
+        {"flight_date": "2008-05-01", "origin": "AAA", "dest": "HUB", "crs_dep_time": "0700", "arr_delay": "30.00", "flight_num": "2"},
+        {"flight_date": "2008-05-03", "origin": "HUB", "dest": "CCC", "crs_dep_time": "1500", "arr_delay": "-3.00", "flight_num": "3"},
+        {"flight_date": "2008-05-03", "origin": "HUB", "dest": "CCC", "crs_dep_time": "1600", "arr_delay": "-3.00", "flight_num": "4"},
+    ]
+    got = itineraries.best_two_leg_itineraries(make_ontime(spark, rows)).collect()
+    assert [(r["first_leg_flight_number"], r["first_leg_arr_delay"], r["second_leg_flight_number"]) for r in got] == [
+        ("2", 30, "3")
+    ]
