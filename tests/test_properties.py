@@ -329,3 +329,31 @@ def test_grouping_set_rankings_equal_the_separate_ones(spark, odd_dir):
         (CARRIERS_BY_ROUTE_TABLE, p.top_carriers_by_route(ontime)),
     ):
         assert sorted(map(tuple, together[name].collect())) == sorted(map(tuple, alone.collect()))
+
+
+def test_leaderboard_runs_continuously_until_stopped(spark, small_dir):
+    import tempfile
+
+    from contrail.sinks.serving import ServingTable
+    from contrail.streaming import jobs
+    from contrail.streaming.topics import FileTopic
+
+    messages = read_table(spark, small_dir, "flight_messages")
+    work = tempfile.mkdtemp(prefix="continuous-")
+    topic = FileTopic(f"{work}/topic", messages.schema)
+    topic.publish(messages)
+    table = ServingTable(spark, f"{work}/board", ["origin"], keep_versions=2)
+    query = jobs.start_group_leaderboard(
+        topic.read_stream(spark), table, f"{work}/checkpoint", ["origin"], "carrier", "dep_del15", "airlines",
+        available_now=False, processing_time="1 second", state_partitions=4,
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r["origin"]: dict(r["airlines"]) for r in table.read().collect()}
+    expected = {r[0]: dict(r[1]) for r in duck(small_dir).execute(streams.STREAM_TOP_CARRIERS_BY_ORIGIN_SQL).fetchall()}
+    assert got.keys() == expected.keys()
+    for origin, members in expected.items():
+        assert got[origin].keys() == members.keys()
+        assert all(abs(got[origin][k] - v) < 1e-12 for k, v in members.items())
