@@ -26,6 +26,8 @@ def on_time_pct(flag: str) -> Column:
 
 def late_pct(flag: str) -> Column:
     """100 x (rows with flag above 0) div (rows with a flag), rounded down."""
-    late = F.count_if(F.col(flag) > 0).cast("bigint")
+    late = F.count_if(F.col(flag) > 0).cast("bigint") * F.lit(100)
     total = F.count(F.col(flag))
-    return F.when(total > 0, F.floor(late * 100 / total).cast("int"))
+    # Integer arithmetic throughout: subtracting the remainder first makes the
+    # division exact, so no rounding can lift the result to the next integer.
+    return F.when(total > 0, ((late - late % total) / total).cast("int"))
