@@ -58,3 +58,27 @@ def test_itinerary_join_is_an_equi_join(ontime):
 def test_popularity_totals_stay_in_the_jvm(spark, small_dir):
     text = plan_text(popularity.airport_popularity(read_markets(spark, small_dir)))
     assert "EvalPython" not in text
+
+
+def test_itinerary_join_reads_checkpointed_legs_not_the_flights(ontime):
+    text = plan_text(itineraries.best_two_leg_itineraries(ontime))
+    assert "FileScan" not in text
+
+
+def test_hub_connections_scan_the_flights_once(ontime):
+    from contrail.plans.itineraries import hub_connection_counts
+
+    text = plan_text(hub_connection_counts(ontime))
+    assert text.count("FileScan parquet") == 1
+    assert "StringStartsWith(flight_date,2008-)" in text
+
+
+def test_shared_rankings_come_from_one_aggregation(ontime):
+    rankings = punctuality.per_group_rankings(ontime)
+    for df in rankings.values():
+        assert "FileScan" not in plan_text(df)
+
+
+def test_listed_airports_filter_reaches_the_scan(ontime):
+    text = plan_text(punctuality.top_destinations_for_airports(ontime, ["ORD", "atl"]))
+    assert "In(origin, [ATL,ORD]" in text and "PushedFilters" in text
