@@ -103,3 +103,28 @@ def test_command_line_lists_every_job(capsys):
 
     assert main(["--list"]) == 0
     assert capsys.readouterr().out.split() == sorted(JOBS)
+
+
+def test_zip_folder_round_trip(spark):
+    import zipfile
+
+    from contrail.sources.archives import audit_archives, parse_ontime_lines, read_archive_directory, read_archive_lines
+
+    folder = tempfile.mkdtemp(prefix="zips-")
+    os.makedirs(os.path.join(folder, "b001"))
+    header = ",".join(f"h{i}" for i in range(1, 47))
+    # Made-up deliveries: one good archive with a readme, one header-only, one corrupt file.
+    record = _ontime_line({6: '"2008-03-01"', 7: '"AA"', 8: "19805", 9: '"AA"', 11: "7", 12: '"ORD"', 18: '"LAX"',
+                           24: '"0930"', 28: "0.00", 37: "5.00", 38: "5.00", 39: "0.00", 42: "0.00", 44: "0.00"})
+    with zipfile.ZipFile(os.path.join(folder, "b001", "good.zip"), "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("flights.CSV", "\n".join([header, record, "", record]) + "\n")
+        z.writestr("readme.html", "<p>about</p>")
+    with zipfile.ZipFile(os.path.join(folder, "empty.zip"), "w") as z:
+        z.writestr("flights.csv", header + "\n")
+    with open(os.path.join(folder, "broken.zip"), "wb") as f:
+        f.write(b"PK\x03\x04 not really a zip")
+    archives = read_archive_directory(spark, folder)
+    rows = parse_ontime_lines(read_archive_lines(archives)).collect()
+    assert len(rows) == 2 and all(r["origin"] == "ORD" and r["crs_dep_time"] == 930 for r in rows)
+    audit = {os.path.basename(r["path"]): (r["ok"], r["csv_members"], r["records"]) for r in audit_archives(archives).collect()}
+    assert audit == {"good.zip": (True, 1, 2), "empty.zip": (True, 1, 0), "broken.zip": (False, None, None)}
