@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "top_carriers_for_routes": punctuality.top_carriers_for_routes_job,
     "mean_arrival_delay_by_route": punctuality.mean_arrival_delay_by_route_job,
     "on_time_by_departure_hour": punctuality.on_time_by_departure_hour_job,
+    "late_arrival_by_route_and_hour": punctuality.late_arrival_by_route_and_hour_job,
     "carrier_on_time_by_month": punctuality.carrier_on_time_by_month_job,
     "route_delay_summary": punctuality.route_delay_summary_job,
     "count_distinct_keys": punctuality.count_distinct_keys_job,

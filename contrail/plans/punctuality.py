@@ -239,6 +239,19 @@ def on_time_by_departure_hour(ontime: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_by_route_and_hour(ontime: DataFrame) -> DataFrame:
+    """Completed flights and late-arrival share per directed route and scheduled departure hour.
+
+    Finer than the per-airport hour view: it shows at which hours a given
+    route runs late. Flights need a valid ``hhmm`` departure; the hour is
+    its value divided by 100, rounded down (2400 gives 24).
+    """
+    flights = completed(ontime).where(F.col("t_hhmm").isNotNull())
+    return flights.groupBy("origin", "dest", F.floor(F.col("t_hhmm") / 100).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("t_arr_del15").alias("late_share")
+    )
+
+
 def carrier_on_time_by_month(ontime: DataFrame) -> DataFrame:
     """On-time arrival ratio of completed flights per carrier (airline_id) and month."""
     flights = completed(ontime).where(F.col("t_flight_date").isNotNull())
@@ -372,6 +385,10 @@ def on_time_by_departure_hour_job(spark: SparkSession, tables_dir: str) -> DataF
     return on_time_by_departure_hour(read_ontime(spark, tables_dir))
 
 
+def late_arrival_by_route_and_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_arrival_by_route_and_hour(read_ontime(spark, tables_dir))
+
+
 def carrier_on_time_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carrier_on_time_by_month(read_ontime(spark, tables_dir))
 
@@ -488,6 +505,11 @@ SELECT origin, CAST(t_hhmm // 100 AS INTEGER) AS hour, COUNT(*) AS flights, 1 -
 FROM ({COMPLETED}) WHERE t_hhmm IS NOT NULL GROUP BY 1, 2
 """
 
+LATE_ARRIVAL_BY_ROUTE_AND_HOUR_SQL = f"""
+SELECT origin, dest, CAST(t_hhmm // 100 AS INTEGER) AS hour, COUNT(*) AS flights, AVG(t_arr_del15) AS late_share
+FROM ({COMPLETED}) WHERE t_hhmm IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 CARRIER_ON_TIME_BY_MONTH_SQL = f"""
 SELECT airline_id AS carrier, strftime(t_flight_date, '%Y-%m') AS month, COUNT(*) AS flights,
        1 - AVG(t_arr_del15) AS on_time_ratio

@@ -26,6 +26,7 @@ BATCH = [
     (punctuality.route_delay_summary_job, punctuality.ROUTE_DELAY_SUMMARY_SQL),
     (punctuality.count_distinct_keys_job, punctuality.COUNT_DISTINCT_KEYS_SQL),
     (punctuality.route_on_time_by_month_job, punctuality.ROUTE_ON_TIME_BY_MONTH_SQL),
+    (punctuality.late_arrival_by_route_and_hour_job, punctuality.LATE_ARRIVAL_BY_ROUTE_AND_HOUR_SQL),
     (itineraries.hub_connection_counts_job, itineraries.HUB_CONNECTION_COUNTS_SQL),
     (popularity.load_markets_job, popularity.LOAD_MARKETS_SQL),
     (popularity.airport_popularity_job, popularity.AIRPORT_POPULARITY_SQL),
