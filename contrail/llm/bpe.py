@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.batches import text_slices
 from contrail.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -197,19 +198,6 @@ def _encoder(key: int, ranks) -> Encoder:
     return _encoders[key]
 
 
-def _slices(texts: pa.ChunkedArray | pa.Array, characters: int = 4_000_000) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about so many characters, with their first row; a long text is never cut."""
-    start, held, size = 0, [], 0
-    for row, text in enumerate(texts):
-        held.append(text.as_py() or "")
-        size += len(held[-1])
-        if size >= characters:
-            yield start, held
-            start, held, size = row + 1, [], 0
-    if held:
-        yield start, held
-
-
 def _with_results(df: DataFrame, text_col: str, ranks: dict[bytes, int], fields: list[T.StructField], result) -> DataFrame:
     """``df`` without its text and with ``fields``; ``result`` gives their values for the entries of one text."""
     kept = [f for f in df.schema.fields if f.name != text_col and f.name not in {x.name for x in fields}]
@@ -219,7 +207,7 @@ def _with_results(df: DataFrame, text_col: str, ranks: dict[bytes, int], fields:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(key, shared)
         for batch in batches:
-            for start, texts in _slices(batch.column(text_col)):
+            for start, texts in text_slices(batch.column(text_col)):
                 rows = [result(entries) for entries in encoder.encode(texts)]
                 columns = [pa.array(column, type=kind) for column, kind in zip(zip(*rows), arrow.types)]
                 rest = batch.slice(start, len(texts)).select([f.name for f in kept])
