@@ -41,12 +41,12 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-CACHED_PIECES = 400_000
+CACHED_WORDS = 800_000
 PIECES_PER_QUERY = 50_000
 
 # Positions take the low 31 bits of a packed (rank, position) key, so the
 # smallest key of a piece is its leftmost pair of lowest rank.
-ENCODE_PIECES_SQL = """
+ENCODE_SQL = """
 WITH RECURSIVE step(round, piece, pos, token) AS (
   SELECT 0, piece, pos, token FROM positions
   UNION ALL
@@ -60,15 +60,14 @@ WITH RECURSIVE step(round, piece, pos, token) AS (
     SELECT round + 1, piece, pos, CASE WHEN pos = (key & 2147483647) THEN (key >> 31)::INT ELSE token END
     FROM pairs JOIN best USING (piece)
     WHERE previous_pos IS DISTINCT FROM (key & 2147483647)))
-SELECT piece, list(token ORDER BY pos) AS ids
+SELECT piece, pos, token
 FROM step JOIN (SELECT piece, max(round) AS round FROM step GROUP BY piece) USING (piece, round)
-GROUP BY piece ORDER BY piece
 """
 
-# A piece of the vocabulary is text whose code points are its bytes.
-DECODE_IDS_SQL = """
-SELECT seq, string_agg(bytes, '' ORDER BY pos) AS bytes
-FROM ids JOIN vocabulary USING (token) GROUP BY seq
+# Ids and their bytes in order. The vocabulary holds a token as text whose code points are its bytes.
+DECODE_SQL = """
+SELECT piece, count(*) AS ids, string_agg(token, ',' ORDER BY pos) AS ids_text, string_agg(bytes, '' ORDER BY pos) AS bytes
+FROM {} JOIN vocabulary USING (token) GROUP BY piece ORDER BY piece
 """
 
 
@@ -107,8 +106,8 @@ class Codec:
         finally:
             self.con.unregister(name)
 
-    def encode(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of each non-empty piece."""
+    def encode(self, pieces: list[bytes]) -> Iterator[tuple[int, str, str]]:
+        """For each non-empty piece: number of ids, the ids as text, and the ids decoded again."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = np.cumsum(lengths) - lengths
         data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -117,26 +116,27 @@ class Codec:
             "pos": (np.arange(len(data)) - np.repeat(starts, lengths)).astype(np.int32),
             "token": self.byte_ids[data],
         })
-        return self._ask(ENCODE_PIECES_SQL, "positions", table)["ids"].to_pylist()
+        found = self._ask(DECODE_SQL.format(f"({ENCODE_SQL})"), "positions", table)
+        return zip(*(found[name].to_pylist() for name in ("ids", "ids_text", "bytes")))
 
     def decode(self, sequences: list[list[int]]) -> list[bytes]:
         """Bytes of each id sequence."""
         lengths = np.fromiter(map(len, sequences), np.int64, len(sequences))
         total = int(lengths.sum())
         table = pa.table({
-            "seq": np.repeat(np.arange(len(sequences), dtype=np.int32), lengths),
+            "piece": np.repeat(np.arange(len(sequences), dtype=np.int32), lengths),
             "pos": np.arange(total, dtype=np.int64),
             "token": np.fromiter(chain.from_iterable(sequences), np.int32, total),
         })
         out = [b""] * len(sequences)
-        found = self._ask(DECODE_IDS_SQL, "ids", table)
-        for seq, text in zip(found["seq"].to_pylist(), found["bytes"].to_pylist()):
-            out[seq] = text.encode("latin-1")
+        found = self._ask(DECODE_SQL.format("sequences"), "sequences", table)
+        for piece, text in zip(found["piece"].to_pylist(), found["bytes"].to_pylist()):
+            out[piece] = text.encode("latin-1")
         return out
 
 
 class Encoder:
-    """Encodes whole texts, word by word, keeping the words seen so far.
+    """Encodes whole texts, word by word, keeping the words and pieces seen so far.
 
     A space before a visible character always starts a new piece, so a text
     is the sequence of its words, each but the first with a space before it,
@@ -149,39 +149,38 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.codec = Codec(ranks)
-        self.words: dict[str, tuple[int, str, bytes]] = {}
+        self.words: dict[str, tuple[int, str, str]] = {}
+        self.pieces: dict[str, tuple[int, str, str]] = {}
 
     def split(self, text: str) -> list[str]:
         """The words of ``text``, which joined by spaces give it back."""
         return self._word_starts.split(text) if self._odd_space.search(text) else text.split(" ")
 
     def learn(self, words: set[str]) -> None:
-        """Add (number of ids, ids as text, decoded bytes) of new words to the cache."""
+        """Add what :meth:`Codec.encode` gives for new words to the cache."""
         new = list(words - self.words.keys())
         for start in range(0, len(new), PIECES_PER_QUERY):
             part = new[start : start + PIECES_PER_QUERY]
-            split = [self._split.findall(word) for word in part]
-            pieces = list(dict.fromkeys(chain.from_iterable(split)))
-            if not pieces:
-                self.words.update(dict.fromkeys(part, (0, "", b"")))
-                continue
-            ids = self.codec.encode([piece.encode() for piece in pieces])
-            decoded = self.codec.decode(ids)
-            known = {p: (len(i), ",".join(map(str, i)), d) for p, i, d in zip(pieces, ids, decoded)}
+            split = [[word] if word[1:].isalpha() and word[0] == " " else self._split.findall(word) for word in part]
+            pieces = list(set(chain.from_iterable(split)) - self.pieces.keys())
+            if pieces:
+                self.pieces.update(zip(pieces, self.codec.encode([piece.encode() for piece in pieces])))
             for word, own in zip(part, split):
-                found = [known[p] for p in own]
-                self.words[word] = (
-                    sum(f[0] for f in found), ",".join(f[1] for f in found), b"".join(f[2] for f in found)
-                )
+                if len(own) == 1:
+                    self.words[word] = self.pieces[own[0]]
+                else:
+                    sizes, texts, decoded = zip(*map(self.pieces.__getitem__, own)) if own else ((), (), ())
+                    self.words[word] = sum(sizes), ",".join(texts), "".join(decoded)
 
-    def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, bytes]]]:
+    def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:
         """For each text, its words' entries in order."""
         split = []
         for text in texts:
             first, *rest = self.split(text)
             split.append([first, *map(" ".__add__, rest)])
-        if len(self.words) > CACHED_PIECES:
+        if len(self.words) > CACHED_WORDS:
             self.words.clear()
+            self.pieces.clear()
         self.learn(set(chain.from_iterable(split)))
         for words in split:
             yield [entry for entry in map(self.words.__getitem__, words) if entry[0]]
@@ -269,7 +268,7 @@ def token_digests(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
 
     def result(entries):
         ids = hashlib.sha256(",".join([e[1] for e in entries]).encode())
-        decoded = hashlib.sha256(b"".join([e[2] for e in entries]))
+        decoded = hashlib.sha256("".join([e[2] for e in entries]).encode("latin-1"))
         return sum([e[0] for e in entries]), ids.hexdigest(), decoded.hexdigest()
 
     return _with_results(df, text_col, ranks, fields, result)

@@ -47,7 +47,7 @@ def encoder(ranks):
 def test_any_text_splits_and_encodes_like_the_library(encoder, library, text):
     entries = next(encoder.encode([text]))
     assert ",".join(e[1] for e in entries) == ",".join(map(str, library.encode_ordinary(text)))
-    assert b"".join(e[2] for e in entries) == text.encode()
+    assert "".join(e[2] for e in entries).encode("latin-1") == text.encode()
 
 
 def test_decoding_restores_texts_and_keeps_other_columns(spark, ranks):
