@@ -61,23 +61,29 @@ def settle_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def drop_exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay, with all their columns.
+def keep_rows(df: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` that ``decisions`` (id_col, text_sha256, kept) keeps, with all their columns.
 
-    Rows are matched by id and digest, so the copies of a frequent text
-    spread over the join by their ids.
+    There is one decision per row, at most one of them ``kept`` among equal rows. Only what
+    has to go is matched, by id and digest, so that the copies of a frequent text spread
+    over the join and few removals need no shuffle of texts. Of equal rows one is left.
     """
-    kept = (
-        settle_duplicates(df, id_col, text_col)
-        .where("kept")
-        .select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
+    keys = decisions.groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text")).agg(
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")
     )
+    touched = saved(keys.where("NOT _kept OR _rows > 1"))
     marked = df.withColumn("_digest", text_digest(text_col))
-    found = marked.join(
-        kept, marked[id_col].eqNullSafe(kept["_kept_id"]) & (marked["_digest"] == kept["_kept_digest"]), "left_semi"
-    )
-    repeated = Window.partitionBy(id_col, "_digest").orderBy("_digest")
-    return found.withColumn("_copy", F.row_number().over(repeated)).where("_copy = 1").select(*df.columns)
+
+    def match(keys: DataFrame, how: str) -> DataFrame:
+        return marked.join(keys, marked[id_col].eqNullSafe(keys["_id"]) & (marked["_digest"] == keys["_text"]), how)
+
+    repeated = match(touched.where("_kept"), "left_semi").dropDuplicates([id_col, "_digest"])
+    return match(touched, "left_anti").unionByName(repeated).select(*df.columns)
+
+
+def drop_exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` that stay, with all their columns."""
+    return keep_rows(df, settle_duplicates(df, id_col, text_col), id_col, text_col)
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

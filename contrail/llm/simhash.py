@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from contrail.llm.batches import text_slices
 from contrail.llm.components import components
+from contrail.llm.exact import keep_rows, text_digest
 from contrail.scratch import saved
 from contrail.sources.tables import read_table
 
@@ -65,17 +66,19 @@ def _fingerprints(texts: list[str], shingle: int) -> np.ndarray:
     return found.view(np.int64)
 
 
-def add_fingerprints(df: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fingerprint) of every row, the fingerprint as a signed 64-bit number."""
+def add_fingerprints(df: DataFrame, shingle: int = SHINGLE, text_col: str = "text") -> DataFrame:
+    """Replace the text by ``fingerprint``, a signed 64-bit number."""
+    kept = [f for f in df.schema.fields if f.name not in (text_col, "fingerprint")]
+    names = [f.name for f in kept]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(1)):
-                ids = batch.column(0).slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(_fingerprints(texts, shingle))], ["id", "fingerprint"])
+            for start, texts in text_slices(batch.column(text_col)):
+                rest = batch.slice(start, len(texts)).select(names)
+                found = pa.array(_fingerprints(texts, shingle))
+                yield pa.RecordBatch.from_arrays([*rest.columns, found], [*names, "fingerprint"])
 
-    schema = T.StructType([T.StructField("id", df.schema[id_col].dataType), T.StructField("fingerprint", T.LongType())])
-    return df.select(id_col, text_col).mapInArrow(work, schema)
+    return df.select(*names, text_col).mapInArrow(work, T.StructType([*kept, T.StructField("fingerprint", T.LongType())]))
 
 
 def _block_keys(blocks: int, max_bits: int):
@@ -116,16 +119,27 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Dat
 def near_duplicates(
     df: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per row of ``df``: id, fingerprint and component_id, the smallest id reachable over links."""
-    rows = saved(add_fingerprints(df, shingle, id_col, text_col))
+    """One row per row of ``df``: id, text_sha256, fingerprint and component_id, the smallest id reachable over links."""
+    texts = df.select(F.col(id_col).alias("id"), text_digest(text_col).alias("text_sha256"), F.col(text_col).alias("text"))
+    rows = saved(add_fingerprints(texts, shingle))
     nodes = saved(rows.groupBy("fingerprint").agg(F.min("id").alias("first")))
     groups = saved(components(close_fingerprints(nodes, max_bits)))
     joined = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    answers = saved(joined.join(smallest, "component").select("fingerprint", "component_id"))
-    return rows.join(answers, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    answers = saved(joined.join(smallest, "component").select("fingerprint", "component", "component_id"))
+    return rows.join(answers, "fingerprint").withColumnRenamed("id", id_col)
+
+
+def drop_near_duplicates(
+    df: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each component, that with the smallest id, with all its columns."""
+    found = saved(near_duplicates(df, shingle, max_bits, id_col, text_col))
+    key = F.struct(F.col(id_col).isNull(), id_col, "text_sha256")
+    first = found.groupBy("component").agg(F.min(key).alias("first"))
+    return keep_rows(df, found.join(first, "component").withColumn("kept", key == F.col("first")), id_col, text_col)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
