@@ -108,7 +108,15 @@ class Vocabulary:
 
     @classmethod
     def collect(cls, counts: DataFrame) -> Vocabulary:
-        top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
+        # Words are taken by classes of frequency, so that only the shared ones come to the driver.
+        frequency = F.floor(F.log2("n") * 8)
+        shared, lowest = 0, float("inf")
+        for row in sorted(counts.groupBy(frequency.alias("f")).count().collect(), reverse=True):
+            shared += row["count"]
+            if shared > SHARED_WORDS:
+                break
+            lowest = row["f"]
+        top = counts.where(frequency >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True])
         own = top[: recurrent.WORDS]
         tokens, words = np.zeros(recurrent.ENDING_CLASSES), np.zeros(recurrent.ENDING_CLASSES)
         for row in counts.groupBy("ending").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).collect():
