@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from contrail.jobs import JOBS
+from contrail.jobs import find_jobs
 from contrail.session import build_session
 
 
@@ -23,13 +23,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
+    jobs = find_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(jobs)))
         return 0
-    if args.job not in JOBS or not args.tables_dir:
+    if args.job not in jobs or not args.tables_dir:
         parser.error("give a known job name and the tables folder")
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

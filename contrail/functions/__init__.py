@@ -1,31 +1 @@
-"""Column expressions shared by all jobs (parsing, formatting, tokenising)."""
-
-from contrail.functions.parsing import (
-    decimal_int,
-    decimal_long,
-    is_decimal_text,
-    strict_date,
-    strict_date_dmy,
-    hhmm_value,
-    valid_hhmm,
-    digits_int,
-    pad_hhmm,
-    split_on_delimiters,
-    normalise_code,
-    int_text,
-)
-
-__all__ = [
-    "decimal_int",
-    "decimal_long",
-    "is_decimal_text",
-    "strict_date",
-    "strict_date_dmy",
-    "hhmm_value",
-    "valid_hhmm",
-    "digits_int",
-    "pad_hhmm",
-    "split_on_delimiters",
-    "normalise_code",
-    "int_text",
-]
+"""Column expressions: text parsing and statistics."""

@@ -18,6 +18,8 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 YMD_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A strict calendar date written dd/MM/yyyy.
 DMY_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+# What surrounds a code without being part of it.
+WHITE_SPACE = " \t\n\v\f\r"
 # Only digits.
 DIGITS_TEXT = r"^[0-9]+\z"
 # A scheduled time hhmm: one to four digits.
@@ -58,11 +60,6 @@ def decimal_long(col: Column | str) -> Column:
     return _truncated(_c(col), "bigint")
 
 
-def int_text(col: Column | str) -> Column:
-    """Decimal text re-written as an integer without decimals; null stays null."""
-    return decimal_int(col).cast("string")
-
-
 def strict_date(col: Column | str) -> Column:
     """Date of ``yyyy-MM-dd`` text when it is a real calendar date, else null."""
     c = _c(col)
@@ -102,7 +99,7 @@ def pad_hhmm(col: Column | str) -> Column:
 
 def normalise_code(col: Column | str) -> Column:
     """Airport code without surrounding white space, upper-cased."""
-    return F.upper(F.trim(_c(col)))
+    return F.upper(F.btrim(_c(col), F.lit(WHITE_SPACE)))
 
 
 def split_on_delimiters(col: Column | str, delimiters: str) -> Column:

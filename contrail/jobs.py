@@ -1,90 +1,27 @@
-"""Catalogue of the runnable jobs, each a function of (spark, tables_dir) -> DataFrame."""
+"""The runnable jobs: every public function of (spark, tables_dir) in the plans and streams that returns a table."""
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import approx, exports, ingest, itineraries, models, network, popularity, punctuality, serving
-from contrail.streaming import flights as streams
-from contrail.streaming import ingest as stream_ingest
+from contrail import plans, streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    # Landing and cleaning
-    "load_ontime": ingest.load_ontime,
-    "quarantine_ontime_rows": ingest.quarantine_ontime_rows,
-    "deduplicate_ontime": ingest.deduplicate_ontime_job,
-    "ontime_late_loads_by_month": ingest.ontime_late_loads_by_month_job,
-    "completed_flights": punctuality.completed_flights_job,
-    "load_markets": popularity.load_markets_job,
-    "ingest_ontime_archives": ingest.ingest_ontime_archives,
-    "audit_ontime_archives": ingest.audit_ontime_archives,
-    "ingest_ontime_incremental": stream_ingest.ingest_ontime_incremental,
-    # Punctuality
-    "top_airports_by_flights": punctuality.top_airports_by_flights_job,
-    "top_carriers_on_time": punctuality.top_carriers_on_time_job,
-    "most_delayed_carriers": punctuality.most_delayed_carriers_job,
-    "rank_weekdays": punctuality.rank_weekdays_job,
-    "top_carriers_by_origin": punctuality.top_carriers_by_origin_job,
-    "top_destinations_by_origin": punctuality.top_destinations_by_origin_job,
-    "top_carriers_by_route": punctuality.top_carriers_by_route_job,
-    "top_destinations_for_airports": punctuality.top_destinations_for_airports_job,
-    "top_carriers_for_routes": punctuality.top_carriers_for_routes_job,
-    "mean_arrival_delay_by_route": punctuality.mean_arrival_delay_by_route_job,
-    "on_time_by_departure_hour": punctuality.on_time_by_departure_hour_job,
-    "late_arrival_by_route_and_hour": punctuality.late_arrival_by_route_and_hour_job,
-    "carrier_on_time_by_month": punctuality.carrier_on_time_by_month_job,
-    "route_delay_summary": punctuality.route_delay_summary_job,
-    "count_distinct_keys": punctuality.count_distinct_keys_job,
-    "route_on_time_by_month": punctuality.route_on_time_by_month_job,
-    # Popularity
-    "airport_popularity": popularity.airport_popularity_job,
-    "popularity_rank_frequency": popularity.popularity_rank_frequency_job,
-    "fit_popularity_distribution": popularity.fit_popularity_distribution_job,
-    "fit_popularity_lognormal": popularity.fit_popularity_lognormal_job,
-    "choose_popularity_distribution": popularity.choose_popularity_distribution_job,
-    "top_airports_by_market_rows": popularity.top_airports_by_market_rows_job,
-    # Itineraries and serving
-    "best_two_leg_itineraries": itineraries.best_two_leg_itineraries_job,
-    "hub_connection_counts": itineraries.hub_connection_counts_job,
-    "refresh_serving_tables": serving.refresh_serving_tables,
-    "answer_ranking_lookups": serving.answer_ranking_lookups_job,
-    "answer_itinerary_lookups": serving.answer_itinerary_lookups_job,
-    "unanswerable_lookup_requests": serving.unanswerable_lookup_requests_job,
-    "incremental_refresh_top_carriers_by_origin": serving.incremental_refresh_top_carriers_by_origin,
-    # Extracts and messages
-    "export_stream_extract": exports.export_stream_extract,
-    "export_punctuality_extract": exports.export_punctuality_extract,
-    "export_itinerary_legs": exports.export_itinerary_legs,
-    "export_carrier_arrivals": exports.export_carrier_arrivals,
-    "export_market_pairs": exports.export_market_pairs,
-    "export_market_passengers": exports.export_market_passengers,
-    "export_status_lines": exports.export_status_lines,
-    "read_extract_files": exports.read_extract_files,
-    "tokenize_market_lines": exports.tokenize_market_lines,
-    "publish_flight_messages": stream_ingest.publish_flight_messages,
-    # Streams
-    "stream_parse_messages": streams.stream_parse_messages,
-    "stream_bad_messages": streams.stream_bad_messages,
-    "stream_top_airports": streams.stream_top_airports,
-    "stream_top_carriers": streams.stream_top_carriers,
-    "stream_top_carriers_by_origin": streams.stream_top_carriers_by_origin,
-    "stream_top_destinations_by_origin": streams.stream_top_destinations_by_origin,
-    "stream_top_carriers_by_route": streams.stream_top_carriers_by_route,
-    "stream_top_carriers_by_route_departure": streams.stream_top_carriers_by_route_departure,
-    "stream_distinct_keys": streams.stream_distinct_keys,
-    "stream_flights_by_route": streams.stream_flights_by_route,
-    "approx_stream_top_airports": streams.approx_stream_top_airports,
-    # Approximations, samples, network, models
-    "approx_distinct_routes_by_carrier": approx.approx_distinct_routes_by_carrier_job,
-    "approx_arrival_delay_quantiles_by_route": approx.approx_arrival_delay_quantiles_by_route_job,
-    "sample_flights_by_carrier": approx.sample_flights_by_carrier_job,
-    "route_network_components": network.route_network_components_job,
-    "fewest_legs_between_airports": network.fewest_legs_between_airports_job,
-    "airport_pagerank": network.airport_pagerank_job,
-    "predict_late_arrival": models.predict_late_arrival,
-    "predict_arrival_delay_minutes": models.predict_arrival_delay_minutes,
-}
+
+def find_jobs() -> dict[str, Job]:
+    """Jobs by name, which is the function's without a final ``_job``."""
+    found: dict[str, Job] = {}
+    for package in (plans, streaming):
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+                parameters = list(inspect.signature(function).parameters)[:2]
+                own = function.__module__ == info.name and not name.startswith("_")
+                if own and parameters == ["spark", "tables_dir"] and function.__annotations__.get("return") == "DataFrame":
+                    found[name.removesuffix("_job")] = function
+    return found

@@ -124,6 +124,23 @@ QUARANTINE_COLUMNS = (
 )
 
 
+def validated_rows(ontime: DataFrame) -> DataFrame:
+    """All landed rows from one validation: typed, and ``rejected`` with reason and source text where it fails."""
+    flagged = with_failure_reason(ontime)
+    day, rejected = strict_date("flight_date"), F.col("reason").isNotNull()
+    return flagged.select(
+        rejected.alias("rejected"),
+        "reason",
+        F.when(rejected, F.struct("flight_date", "crs_dep_time")).alias("source_text"),
+        day.alias("flight_date"),
+        F.year(day).alias("year"),
+        "unique_carrier", "airline_id", "carrier", "tail_num", "flight_num", "origin", "dest",
+        hhmm_value("crs_dep_time").alias("crs_dep_time"),
+        *[decimal_int(c).alias(c) for c in NUMERIC_FIELDS],
+        "loaded_at",
+    )
+
+
 def quarantined_rows(ontime: DataFrame) -> DataFrame:
     """Landed rows failing validation, with the first failing check as ``reason``."""
     return with_failure_reason(ontime).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)

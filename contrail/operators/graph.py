@@ -59,11 +59,12 @@ def shortest_hops(links: DataFrame) -> DataFrame:
     already known are removed. Returns (src, dst, hops) with src != dst.
     """
     links = _persist_state(links.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    known = _persist_state(links.select("src", "dst", F.lit(1).alias("hops")))
-    frontier = known
+    frontier = _persist_state(links.select("src", "dst", F.lit(1).alias("hops")))
+    known = frontier
     k = 1
     while True:
         k += 1
+        # Reached pairs are collapsed before the shuffle, so a hub sends each pair once per task.
         reached = (
             frontier.select("src", F.col("dst").alias("via"))
             .join(links.select(F.col("src").alias("via"), "dst"), "via")
@@ -71,15 +72,12 @@ def shortest_hops(links: DataFrame) -> DataFrame:
             .select("src", "dst")
             .distinct()
         )
-        fresh = _persist_state(
-            reached.join(known.select("src", "dst"), ["src", "dst"], "left_anti").select(
-                "src", "dst", F.lit(k).alias("hops")
-            )
-        )
-        if fresh.isEmpty():
+        fresh = reached.join(known.select("src", "dst"), ["src", "dst"], "left_anti")
+        frontier = _persist_state(fresh.select("src", "dst", F.lit(k).alias("hops")))
+        if frontier.isEmpty():
             return known
-        known = _persist_state(known.unionByName(fresh))
-        frontier = fresh
+        # Each round adds its own pairs; those of earlier rounds stay where they were written.
+        known = known.unionByName(frontier)
 
 
 def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 2000) -> DataFrame:
@@ -145,4 +143,6 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_
         )
         if change / block_factor < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
     return scores.where(F.col("node").isNotNull()).select("node", "score")

@@ -1,65 +1,50 @@
 """Stratified random sampling with per-stratum sizes close to n x fraction.
 
-Each row gets a pseudo-random key in [0, 1) from a seeded hash of its
-content, so the same seed and input always give the same sample. Following
-the scalable simple random sampling scheme (Meng, ICML 2013), each stratum
-has two thresholds around the fraction: rows below the lower one are
-accepted outright, rows above the upper one rejected, and only the small
-waitlist in between (of the order of the square root of the stratum's
-expected sample) is ranked to fill the stratum up to round(n x fraction).
-No stratum is ever sorted as a whole, so a stratum holding a large share of
-all rows costs no more than any other.
+Each row gets a pseudo-random number from a seeded hash of its place in the
+table's files, so the same seed and files always give the same sample and equal
+rows are drawn apart. Every stratum takes the rows with the smallest numbers. Its
+cut-off is found from counts: rows are counted by slice of the random numbers,
+which also tells in which slice the cut-off lies, and only that slice is ranked.
+No stratum is sorted as a whole, and the rows themselves are read once, with a
+filter, after the cut-offs are known from the stratum column alone.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.session import shared_dir
+from contrail.scratch import saved
 
-# Largest number of strata whose thresholds are broadcast to every task.
-MAX_BROADCAST_STRATA = 100_000
+SLICES = 4_096
 
 
-def row_uniform(df: DataFrame, seed: int) -> Column:
-    """A uniform value in [0, 1) per row from a seeded hash of all its columns."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
+def row_number_drawn(seed: int) -> Column:
+    """A random 52-bit number per row of a table read from files."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return F.shiftrightunsigned(place, 12)
 
 
-def stratified_sample(
-    df: DataFrame, stratum: str, fraction: float, seed: int = 42, failure: float = 1e-6
-) -> DataFrame:
-    """A sample of about ``fraction`` of each stratum, every row equally likely."""
-    cols = df.columns
-    keyed = df.withColumn("_u", row_uniform(df, seed))
-    sizes = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
-    log_eps = -math.log(failure)
-    n = F.col("_n").cast("double")
-    g1 = F.lit(log_eps) / n
-    g2 = F.lit(2.0 * log_eps / 3.0) / n
-    p = F.lit(float(fraction))
-    bounds = sizes.select(
-        stratum,
-        "_n",
-        F.least(F.lit(1.0), p + g1 + F.sqrt(g1 * g1 + F.lit(2.0) * g1 * p)).alias("_hi"),
-        F.greatest(F.lit(0.0), p + g2 - F.sqrt(g2 * g2 + F.lit(3.0) * g2 * p)).alias("_lo"),
-        F.round(n * p).cast("bigint").alias("_k"),
+def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int = 42) -> DataFrame:
+    """round(n x fraction) rows of each stratum of a table as read from files, every row equally likely."""
+    key = F.struct(stratum).alias("_stratum")
+    drawn = df.select(key, row_number_drawn(seed).alias("_drawn"))
+    slice_of = F.shiftrightunsigned("_drawn", 40).alias("_slice")
+    counts = saved(drawn.groupBy("_stratum", slice_of).agg(F.count(F.lit(1)).alias("_rows")))
+    whole, upto = Window.partitionBy("_stratum"), Window.partitionBy("_stratum").orderBy("_slice")
+    edges = (
+        counts.withColumn("_wanted", F.round(F.sum("_rows").over(whole) * F.lit(float(fraction))).cast("bigint"))
+        .withColumn("_before", F.sum("_rows").over(upto) - F.col("_rows"))
+        .where("_before < _wanted AND _before + _rows >= _wanted")
+        .select("_stratum", "_slice", (F.col("_wanted") - F.col("_before")).alias("_missing"))
     )
-    # One row per stratum, computed once; broadcast only when its size is
-    # checked to be small, else the join is left to adaptive execution.
-    shared_dir(df.sparkSession)
-    bounds = bounds.checkpoint(eager=True)
-    small = bounds.count() <= MAX_BROADCAST_STRATA
-    tagged = keyed.join(F.broadcast(bounds) if small else bounds, stratum)
-    accepted = tagged.where(F.col("_u") < F.col("_lo"))
-    waitlist = tagged.where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
-    taken = accepted.groupBy(stratum).agg(F.count(F.lit(1)).alias("_taken"))
-    ranked = waitlist.join(F.broadcast(taken) if small else taken, stratum, "left").withColumn(
-        "_r", F.row_number().over(Window.partitionBy(stratum).orderBy("_u"))
+    last = F.row_number().over(Window.partitionBy("_stratum").orderBy("_drawn"))
+    cuts = saved(
+        drawn.withColumn("_slice", slice_of)
+        .join(edges, ["_stratum", "_slice"])
+        .withColumn("_place", last)
+        .where("_place = _missing")
+        .select("_stratum", F.col("_drawn").alias("_cut"))
     )
-    filled = ranked.where(F.col("_r") <= F.col("_k") - F.coalesce(F.col("_taken"), F.lit(0)))
-    return accepted.select(*cols).unionByName(filled.select(*cols))
+    keyed = df.withColumn("_drawn", row_number_drawn(seed)).withColumn("_stratum", F.struct(stratum))
+    return keyed.join(cuts, "_stratum").where("_drawn <= _cut").select(*df.columns)

@@ -38,11 +38,6 @@ def approx_arrival_delay_quantiles_by_route(ontime: DataFrame, accuracy: int = 1
     )
 
 
-def sample_flights_by_carrier(ontime: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible sample of about ``fraction`` of each carrier's rows, columns unchanged."""
-    return stratified_sample(ontime, "unique_carrier", fraction, seed)
-
-
 def approx_distinct_routes_by_carrier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_routes_by_carrier(read_ontime(spark, tables_dir))
 
@@ -51,5 +46,8 @@ def approx_arrival_delay_quantiles_by_route_job(spark: SparkSession, tables_dir:
     return approx_arrival_delay_quantiles_by_route(read_ontime(spark, tables_dir))
 
 
-def sample_flights_by_carrier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_flights_by_carrier(read_ontime(spark, tables_dir))
+def sample_flights_by_carrier(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A reproducible sample of about ``fraction`` of each carrier's rows, columns unchanged."""
+    return stratified_sample(read_ontime(spark, tables_dir), "unique_carrier", fraction, seed)

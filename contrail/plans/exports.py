@@ -15,7 +15,13 @@ from contrail.operators.cleaning import completed
 from contrail.plans import sqltext as q
 from contrail.session import work_path
 from contrail.sinks.text import write_lines
-from contrail.sources.extracts import PUNCTUALITY_LAYOUT, read_extract, read_tokenized
+from contrail.sources.extracts import (
+    CARRIER_ARRIVALS_LAYOUT,
+    LEGS_LAYOUT,
+    PUNCTUALITY_LAYOUT,
+    read_extract,
+    read_tokenized,
+)
 from contrail.sources.tables import read_markets, read_ontime
 
 
@@ -111,6 +117,19 @@ def read_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_extract(spark, path, PUNCTUALITY_LAYOUT)
 
 
+def read_itinerary_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the legs extract of the on-time data, then read it back typed."""
+    export_itinerary_legs(spark, tables_dir)
+    return read_extract(spark, work_path(spark, "extracts", tables_dir, "legs"), LEGS_LAYOUT, empty_is_null=True)
+
+
+def read_carrier_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the extract of airline ids and arrival flags, then read it back typed."""
+    export_carrier_arrivals(spark, tables_dir)
+    path = work_path(spark, "extracts", tables_dir, "carrier_arrivals")
+    return read_extract(spark, path, CARRIER_ARRIVALS_LAYOUT, empty_is_null=True)
+
+
 def tokenize_market_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the market passenger lines, then split them into passengers and airports."""
     export_market_passengers(spark, tables_dir)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import strict_date
-from contrail.operators.cleaning import FLIGHTS_COLUMNS, QUARANTINE_COLUMNS, quarantined_rows, typed_flights
+from contrail.operators.cleaning import FLIGHTS_COLUMNS, quarantined_rows, validated_rows
 from contrail.plans import sqltext as q
+from contrail.scratch import saved
 from contrail.session import work_path
 from contrail.sinks.text import write_table
-from contrail.sources.archives import audit_archives, parse_ontime_lines, read_archive_lines
-from contrail.sources.tables import ARCHIVES, read_ontime, read_table
+from contrail.sources.archives import archive_lines, archive_status, parse_market_lines, parse_ontime_lines, read_archives
+from contrail.sources.tables import ARCHIVES, MARKET_ARCHIVES, read_ontime, read_table
 
 ARCHIVE_FLIGHT_COLUMNS = (
     "path", "flight_date", "unique_carrier", "airline_id", "carrier", "flight_num", "origin", "dest",
@@ -39,19 +40,18 @@ def quarantine_table_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def load_ontime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write valid rows as the typed flights table (by year) and invalid rows to quarantine."""
-    ontime = read_ontime(spark, tables_dir)
-    path = flights_table_path(spark, tables_dir)
-    write_table(typed_flights(ontime), path, partition_by=["year"])
-    write_table(quarantined_rows(ontime), quarantine_table_path(spark, tables_dir))
-    return spark.read.parquet(path).select(*FLIGHTS_COLUMNS)
+    """Write the typed flights table by year; rows that fail validation go to partitions of their own.
+
+    One validation and one write serve both. Readers of the flights skip the rejected partitions.
+    """
+    rows = validated_rows(read_ontime(spark, tables_dir))
+    table = write_table(rows, flights_table_path(spark, tables_dir), partition_by=["rejected", "year"])
+    return table.where("NOT rejected").select(*FLIGHTS_COLUMNS)
 
 
 def quarantine_ontime_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows failing validation, each with its first failing check, and return them."""
-    path = quarantine_table_path(spark, tables_dir)
-    write_table(quarantined_rows(read_ontime(spark, tables_dir)), path)
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    return write_table(quarantined_rows(read_ontime(spark, tables_dir)), quarantine_table_path(spark, tables_dir))
 
 
 def deduplicate_ontime(ontime: DataFrame) -> DataFrame:
@@ -81,24 +81,34 @@ def ontime_late_loads_by_month(ontime: DataFrame, late_days: int = 60) -> DataFr
     )
 
 
+def _ingest_archives(spark: SparkSession, tables_dir: str, source: str, name: str, parse, partition_by=None) -> DataFrame:
+    """Store the parsed records of intact archives, and beside them the status of the damaged ones."""
+    contents = saved(read_archives(read_table(spark, tables_dir, source)))
+    damaged = archive_status(contents).where("NOT ok")
+    write_table(damaged, work_path(spark, "tables", tables_dir, f"{name}_failures"))
+    return write_table(parse(archive_lines(contents)), work_path(spark, "tables", tables_dir, name), partition_by)
+
+
 def ingest_ontime_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turn every readable zip delivery into typed flight rows, written by year.
+    """Turn every intact zip delivery into typed flight rows, written by year.
 
-    Unreadable archives are skipped and written to the audit table of
-    failed deliveries.
+    Damaged archives are skipped as a whole and listed in the table of failed deliveries.
     """
-    archives = read_table(spark, tables_dir, ARCHIVES)
-    rows = parse_ontime_lines(read_archive_lines(archives))
-    path = work_path(spark, "tables", tables_dir, "archive_flights")
-    write_table(rows.withColumn("year", F.year("flight_date")), path, partition_by=["year"])
-    failed = audit_archives(archives).where(~F.col("ok"))
-    write_table(failed, work_path(spark, "tables", tables_dir, "archive_failures"))
-    return spark.read.parquet(path).select(*ARCHIVE_FLIGHT_COLUMNS)
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_ontime_lines(lines).withColumn("year", F.year("flight_date"))
+
+    return _ingest_archives(spark, tables_dir, ARCHIVES, "archive_flights", parse, ["year"]).select(*ARCHIVE_FLIGHT_COLUMNS)
+
+
+def ingest_market_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn every intact zip delivery of passenger traffic into typed market rows."""
+    return _ingest_archives(spark, tables_dir, MARKET_ARCHIVES, "archive_markets", parse_market_lines)
 
 
 def audit_ontime_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered archive: readable or not, its CSV members and record lines."""
-    return audit_archives(read_table(spark, tables_dir, ARCHIVES))
+    return archive_status(read_archives(read_table(spark, tables_dir, ARCHIVES)))
 
 
 def deduplicate_ontime_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from contrail.operators.cleaning import completed
 from contrail.operators.joins import connect_legs
 from contrail.operators.ranking import best_per_group
 from contrail.plans import sqltext as q
-from contrail.plans.stores import ITINERARIES_TABLE, serving_table
-from contrail.session import shared_dir
+from contrail.plans.stores import ITINERARIES_TABLE, store_result
+from contrail.scratch import saved
 from contrail.sources.tables import read_ontime
 
 ITINERARY_COLUMNS = (
@@ -88,10 +88,9 @@ def best_two_leg_itineraries(
     after it; Z may equal X. Dates are written ``dd/MM/yyyy`` and departure
     times as four digits.
     """
-    # Both join sides read the best legs; a reliable checkpoint in the shared
-    # folder computes them once (one scan and one shuffle of the flights).
-    shared_dir(ontime.sparkSession)
-    best = best_legs(itinerary_legs(ontime, year), cutoff).checkpoint(eager=True)
+    # Both join sides read the best legs, which are computed once, from one scan
+    # and one shuffle of the flights.
+    best = saved(best_legs(itinerary_legs(ontime, year), cutoff))
     first = _side(best, True, cutoff, "a_")
     second = _side(best, False, cutoff, "b_")
     pairs = connect_legs(first, second, stopover_days)
@@ -156,10 +155,7 @@ def hub_connection_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def best_two_leg_itineraries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the 2008 itineraries and store them keyed by date and the three airports."""
     rows = best_two_leg_itineraries(read_ontime(spark, tables_dir))
-    table = serving_table(spark, tables_dir, ITINERARIES_TABLE)
-    # The stored table is the search's whole result, keyed by date and airports.
-    table.replace_all(rows)
-    return table.read().select(*ITINERARY_COLUMNS)
+    return store_result(spark, tables_dir, ITINERARIES_TABLE, rows).select(*ITINERARY_COLUMNS)
 
 
 # Reference SQL (DuckDB): the same search with window functions.

@@ -19,9 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import completed
-from contrail.session import spread, work_path
+from contrail.session import work_path
 from contrail.sources.tables import read_ontime
 
+# Optimiser steps after which training counts as failed; it takes a few dozen.
+MAX_STEPS = 500
+
+# Flights that weigh as much as the next wider group when medians are blended.
+PRIOR_FLIGHTS = 2_000.0
+
 SPLIT_DATE = "2008-10-01"
 CATEGORICAL = ("unique_carrier", "origin", "dest", "weekday", "month", "hour")
 ID_COLUMNS = ("flight_date", "unique_carrier", "flight_num", "origin", "dest", "crs_dep_time")
@@ -61,27 +67,30 @@ def train_late_arrival(train: DataFrame, reg: float = 0.003) -> PipelineModel:
     """
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, standardization=False,
-        maxIter=30, tol=1e-7,
+        maxIter=MAX_STEPS, tol=1e-6,
     )
     data = train.where(F.col("arr_del15").isin(0, 1)).withColumn("label", F.col("arr_del15").cast("double"))
-    # Each optimiser step is a pass over the data: spread it over all cores and
-    # keep it cached for the length of the fit.
-    data = spread(data).persist()
+    # Each optimiser step is a pass over the data: deal it out evenly and keep
+    # it cached for the length of the fit.
+    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = data.repartition(tasks).persist()
     try:
-        return Pipeline(stages=[*_features(), lr]).fit(data)
+        model = Pipeline(stages=[*_features(), lr]).fit(data)
     finally:
         data.unpersist()
+    if model.stages[-1].summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"the regression has not converged after {MAX_STEPS} steps")
+    return model
 
 
 class MedianDelayModel:
-    """Conditional median arrival delay with back-off, learned by distributed aggregation.
-
-    Absolute error is minimised by the median, so the model predicts the
-    median delay of the flight's (carrier, departure hour) cell when the
-    training data holds at least ``cell_rows`` such flights, else its
-    carrier's median (at least ``carrier_rows`` flights), else the overall
-    median. Medians come from ``percentile_approx``; the fitted model is a
-    small table (one row per cell), saved and loaded as Parquet.
+    """Conditional median arrival delay, blended by weight from narrow to wide groups.
+
+    Absolute error is minimised by the median. The prediction starts from the
+    overall median, is drawn towards the carrier's and then towards that of the
+    carrier's departure hour, each with the weight of its flights against
+    ``prior`` flights, so every group counts as much as it is known. Medians come
+    from ``percentile_approx``; the model is a small table, one row per cell.
     """
 
     def __init__(self, cells: DataFrame, overall: DataFrame):
@@ -89,22 +98,13 @@ class MedianDelayModel:
         self.overall = overall
 
     @classmethod
-    def fit(cls, train: DataFrame, cell_rows: int = 500, carrier_rows: int = 30, accuracy: int = 10000):
+    def fit(cls, train: DataFrame, prior: float = PRIOR_FLIGHTS, accuracy: int = 10000):
         rows = train.where(F.col("arr_delay").isNotNull())
-        med = F.percentile_approx("arr_delay", 0.5, accuracy).cast("double")
-        by_cell = (
-            rows.groupBy("unique_carrier", "hour")
-            .agg(med.alias("median"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= cell_rows)
-        )
-        by_carrier = (
-            rows.groupBy("unique_carrier")
-            .agg(med.alias("median"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= carrier_rows)
-            .select("unique_carrier", F.lit(None).cast("string").alias("hour"), "median", "n")
-        )
-        overall = rows.agg(med.alias("median"), F.count(F.lit(1)).alias("n"))
-        return cls(by_cell.unionByName(by_carrier), overall)
+        median = F.percentile_approx("arr_delay", 0.5, accuracy).cast("double").alias("median")
+        weight = (F.count(F.lit(1)) / (F.count(F.lit(1)) + F.lit(prior))).alias("weight")
+        by_cell = rows.groupBy("unique_carrier", "hour").agg(median, weight)
+        by_carrier = rows.groupBy("unique_carrier").agg(median, weight).withColumn("hour", F.lit(None).cast("string"))
+        return cls(by_cell.unionByName(by_carrier), rows.agg(median))
 
     def save(self, path: str) -> None:
         self.cells.write.mode("overwrite").parquet(f"{path}/cells")
@@ -115,15 +115,19 @@ class MedianDelayModel:
         return cls(spark.read.parquet(f"{path}/cells"), spark.read.parquet(f"{path}/overall"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        cell = self.cells.where(F.col("hour").isNotNull()).select(
-            "unique_carrier", "hour", F.col("median").alias("_cell")
-        )
-        carrier = self.cells.where(F.col("hour").isNull()).select("unique_carrier", F.col("median").alias("_carrier"))
+        def level(cells: DataFrame, name: str) -> DataFrame:
+            return cells.withColumn(name, F.struct("median", "weight")).drop("median", "weight")
+
+        def towards(value, name: str):
+            return F.coalesce(value + F.col(f"{name}.weight") * (F.col(f"{name}.median") - value), value)
+
+        cell = level(self.cells.where(F.col("hour").isNotNull()), "_cell")
+        carrier = level(self.cells.where(F.col("hour").isNull()).drop("hour"), "_carrier")
         overall = self.overall.select("median").scalar()
         return (
             rows.join(cell, ["unique_carrier", "hour"], "left")
             .join(carrier, ["unique_carrier"], "left")
-            .withColumn("prediction", F.coalesce("_cell", "_carrier", overall))
+            .withColumn("prediction", towards(towards(overall, "_carrier"), "_cell"))
             .drop("_cell", "_carrier")
         )
 

@@ -242,8 +242,7 @@ def top_airports_by_market_rows(markets: DataFrame, n: int = 10) -> DataFrame:
 def load_markets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed markets table (partitioned by year) and return it."""
     path = work_path(spark, "tables", tables_dir, "markets")
-    write_table(typed_markets(read_markets(spark, tables_dir)), path, partition_by=["year"])
-    return spark.read.parquet(path).select(*MARKETS_COLUMNS)
+    return write_table(typed_markets(read_markets(spark, tables_dir)), path, partition_by=["year"]).select(*MARKETS_COLUMNS)
 
 
 def airport_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,12 +274,12 @@ def top_airports_by_market_rows_job(spark: SparkSession, tables_dir: str) -> Dat
 # --------------------------------------------------------------------------
 
 _TOTALS = f"""
-WITH m AS (SELECT {q.num('passengers', 'BIGINT')} AS p, upper(trim(origin)) AS o, upper(trim(dest)) AS d FROM markets),
+WITH m AS (SELECT {q.num('passengers', 'BIGINT')} AS p, {q.code('origin')} AS o, {q.code('dest')} AS d FROM markets),
 ends AS (SELECT o AS airport, p FROM m WHERE p IS NOT NULL UNION ALL SELECT d, p FROM m WHERE p IS NOT NULL),
 totals AS (SELECT airport, CAST(SUM(p) AS BIGINT) AS passengers FROM ends GROUP BY airport)"""
 
 LOAD_MARKETS_SQL = f"""
-SELECT {q.num('passengers', 'BIGINT')} AS passengers, upper(trim(origin)) AS origin, upper(trim(dest)) AS dest,
+SELECT {q.num('passengers', 'BIGINT')} AS passengers, {q.code('origin')} AS origin, {q.code('dest')} AS dest,
        unique_carrier, airline_id, year, month
 FROM markets
 """
@@ -308,7 +307,7 @@ SELECT 'exponential', CASE WHEN n >= 2 THEN es END, CASE WHEN n >= 2 THEN ei END
 """
 
 TOP_AIRPORTS_BY_MARKET_ROWS_SQL = """
-WITH ends AS (SELECT upper(trim(origin)) AS airport FROM markets UNION ALL SELECT upper(trim(dest)) FROM markets),
+WITH ends AS (SELECT {q.code('origin')} AS airport FROM markets UNION ALL SELECT {q.code('dest')} FROM markets),
 c AS (SELECT airport, COUNT(*) AS row_count FROM ends GROUP BY airport)
 SELECT airport, row_count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (ORDER BY row_count DESC, airport DESC) AS rank FROM c) WHERE rank <= 10

@@ -27,9 +27,9 @@ from contrail.plans.stores import (
     CARRIERS_BY_ORIGIN_TABLE,
     CARRIERS_BY_ROUTE_TABLE,
     DESTINATIONS_BY_ORIGIN_TABLE,
-    serving_table,
+    store_result,
 )
-from contrail.session import shared_dir
+from contrail.scratch import saved
 from contrail.sources.tables import read_ontime
 
 
@@ -136,37 +136,25 @@ def top_carriers_by_route(
 def per_group_rankings(ontime: DataFrame, n: int = 10, carrier_col: str = "airline_id") -> dict[str, DataFrame]:
     """The three per-group rankings from one scan of the flights.
 
-    One grouping-sets aggregation computes the departure and arrival flag
-    means for (origin, carrier), (origin, dest) and (origin, dest, carrier)
-    at once (each row is expanded three ways before the map-side partial
-    aggregation). The aggregated rows, one per group of each kind, are
-    checkpointed to the shared folder and ranked three times.
+    Flags are summed once per (origin, dest, carrier), and the other two
+    groupings add up those few rows.
     """
-    shared_dir(ontime.sparkSession)
-    flights = completed(ontime).select(
-        "origin", "dest", F.col(carrier_col).alias("carrier"), "t_dep_del15", "t_arr_del15"
-    )
-    sets = [["origin", "carrier"], ["origin", "dest"], ["origin", "dest", "carrier"]]
-    groups = (
-        flights.groupingSets(sets, "origin", "dest", "carrier")
-        .agg(
-            F.grouping_id().alias("gid"),
-            on_time_pct("t_dep_del15").alias("dep_pct"),
-            on_time_pct("t_arr_del15").alias("arr_pct"),
+    sums = saved(
+        completed(ontime).groupBy("origin", "dest", F.col(carrier_col).alias("carrier")).agg(
+            F.count(F.lit(1)).alias("flights"), F.sum("t_dep_del15").alias("dep"), F.sum("t_arr_del15").alias("arr")
         )
-        .checkpoint(eager=True)
     )
-    # grouping_id bits follow (origin, dest, carrier); a 1 marks a column left out.
-    by_origin = groups.where(F.col("gid") == 2).select("origin", "carrier", F.col("dep_pct").alias("on_time_pct"))
-    dests = groups.where(F.col("gid") == 1).select("origin", "dest", F.col("dep_pct").alias("on_time_pct"))
-    by_route = groups.where(F.col("gid") == 0).select("origin", "dest", "carrier", F.col("arr_pct").alias("on_time_pct"))
+
+    def ranked(group: list[str], member: str, late: str) -> DataFrame:
+        share = F.sum(late) / F.sum("flights")
+        scores = sums.groupBy(*group, member).agg(((F.lit(1.0) - share) * F.lit(100.0)).cast("int").alias("on_time_pct"))
+        best = top_n_per_group(scores, group, [F.desc("on_time_pct"), F.asc(member)], n)
+        return best.select(*group, member, "on_time_pct", "rank")
+
     return {
-        CARRIERS_BY_ORIGIN_TABLE: top_n_per_group(by_origin, ["origin"], [F.desc("on_time_pct"), F.asc("carrier")], n)
-        .select("origin", "carrier", "on_time_pct", "rank"),
-        DESTINATIONS_BY_ORIGIN_TABLE: top_n_per_group(dests, ["origin"], [F.desc("on_time_pct"), F.asc("dest")], n)
-        .select("origin", "dest", "on_time_pct", "rank"),
-        CARRIERS_BY_ROUTE_TABLE: top_n_per_group(by_route, ["origin", "dest"], [F.desc("on_time_pct"), F.asc("carrier")], n)
-        .select("origin", "dest", "carrier", "on_time_pct", "rank"),
+        CARRIERS_BY_ORIGIN_TABLE: ranked(["origin"], "carrier", "dep"),
+        DESTINATIONS_BY_ORIGIN_TABLE: ranked(["origin"], "dest", "dep"),
+        CARRIERS_BY_ROUTE_TABLE: ranked(["origin", "dest"], "carrier", "arr"),
     }
 
 
@@ -345,28 +333,22 @@ def rank_weekdays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_weekdays(read_ontime(spark, tables_dir))
 
 
-def _store_groups(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    table = serving_table(spark, tables_dir, name)
-    table.replace_groups(rows)
-    return table.read()
-
-
 def top_carriers_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank carriers per origin and store them, replacing each origin's whole group."""
+    """Rank carriers per origin and store them for lookup."""
     rows = top_carriers_by_origin(read_ontime(spark, tables_dir))
-    return _store_groups(spark, tables_dir, CARRIERS_BY_ORIGIN_TABLE, rows)
+    return store_result(spark, tables_dir, CARRIERS_BY_ORIGIN_TABLE, rows)
 
 
 def top_destinations_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank destinations per origin and store them, replacing each origin's whole group."""
+    """Rank destinations per origin and store them for lookup."""
     rows = top_destinations_by_origin(read_ontime(spark, tables_dir))
-    return _store_groups(spark, tables_dir, DESTINATIONS_BY_ORIGIN_TABLE, rows)
+    return store_result(spark, tables_dir, DESTINATIONS_BY_ORIGIN_TABLE, rows)
 
 
 def top_carriers_by_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank carriers per route and store them, replacing each route's whole group."""
+    """Rank carriers per route and store them for lookup."""
     rows = top_carriers_by_route(read_ontime(spark, tables_dir))
-    return _store_groups(spark, tables_dir, CARRIERS_BY_ROUTE_TABLE, rows)
+    return store_result(spark, tables_dir, CARRIERS_BY_ROUTE_TABLE, rows)
 
 
 def top_destinations_for_airports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,8 +402,8 @@ FROM ({COMPLETED})
 
 TOP_AIRPORTS_BY_FLIGHTS_SQL = """
 WITH ends AS (
-  SELECT upper(trim(origin)) AS airport FROM ontime
-  UNION ALL SELECT upper(trim(dest)) FROM ontime),
+  SELECT {q.code('origin')} AS airport FROM ontime
+  UNION ALL SELECT {q.code('dest')} FROM ontime),
 counts AS (SELECT airport, COUNT(*) AS flights FROM ends GROUP BY airport)
 SELECT airport, flights, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (ORDER BY flights DESC, airport DESC) AS rank FROM counts)

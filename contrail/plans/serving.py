@@ -9,7 +9,6 @@ listed as unanswerable.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +17,20 @@ from contrail.operators.cleaning import completed
 from contrail.operators.metrics import on_time_pct
 from contrail.operators.ranking import top_n_per_group
 from contrail.plans import itineraries, punctuality
+from contrail.plans import sqltext as q
 from contrail.plans.stores import (
     CARRIERS_BY_ORIGIN_TABLE,
     CARRIERS_BY_ROUTE_TABLE,
     DESTINATIONS_BY_ORIGIN_TABLE,
     ITINERARIES_TABLE,
     serving_table,
+    store_result,
 )
+from contrail.scratch import saved
 from contrail.session import work_path
+from contrail.sinks.files import input_stamp
 from contrail.sinks.serving import ServingTable
-from contrail.sources.tables import LOOKUPS, read_ontime, read_table
+from contrail.sources.tables import LOOKUPS, ONTIME, read_ontime, read_table, table_path
 
 SERVING_TABLES = (CARRIERS_BY_ORIGIN_TABLE, DESTINATIONS_BY_ORIGIN_TABLE, CARRIERS_BY_ROUTE_TABLE, ITINERARIES_TABLE)
 
@@ -48,18 +51,19 @@ def refresh_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ontime = read_ontime(spark, tables_dir)
     counts = []
     for name, rows in serving_results(ontime).items():
-        table = serving_table(spark, tables_dir, name)
-        table.replace_all(rows)
-        counts.append(table.read().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+        stored = store_result(spark, tables_dir, name, rows)
+        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)
     return result
 
 
-def _current_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def current_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The serving tables, refreshed when the on-time data has changed since they were built."""
     tables = {name: serving_table(spark, tables_dir, name) for name in SERVING_TABLES}
-    if any(t.current_version() is None for t in tables.values()):
+    stamp = input_stamp(spark, table_path(tables_dir, ONTIME))
+    if any(t.built_from() != stamp for t in tables.values()):
         refresh_serving_tables(spark, tables_dir)
     return {name: t.read() for name, t in tables.items()}
 
@@ -119,17 +123,17 @@ def unanswerable_lookup_requests(requests: DataFrame, tables: dict[str, DataFram
 
 
 def answer_ranking_lookups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = _current_tables(spark, tables_dir)
+    tables = current_tables(spark, tables_dir)
     return answer_ranking_lookups(read_table(spark, tables_dir, LOOKUPS), tables)
 
 
 def answer_itinerary_lookups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = _current_tables(spark, tables_dir)
+    tables = current_tables(spark, tables_dir)
     return answer_itinerary_lookups(read_table(spark, tables_dir, LOOKUPS), tables[ITINERARIES_TABLE])
 
 
 def unanswerable_lookup_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = _current_tables(spark, tables_dir)
+    tables = current_tables(spark, tables_dir)
     return unanswerable_lookup_requests(read_table(spark, tables_dir, LOOKUPS), tables)
 
 
@@ -157,65 +161,50 @@ def rank_carrier_sums(sums: DataFrame, n: int = 10) -> DataFrame:
 class IncrementalCarrierRanking:
     """Per-airport carrier ranking kept current from newly loaded rows.
 
-    It stores running sums per (origin, carrier) and the ranking, both as
-    serving tables, and a progress log of (load time applied through, sums
-    version). An update aggregates only the new rows, adds them to the sums
-    of the origins they touch, and re-ranks and replaces only those origins'
-    groups; the history is never re-read.
-
-    Every attempt starts from the sums version recorded with the last
-    progress mark, and progress is recorded last, so a job lost half-way is
-    simply redone: it rebuilds the same sums, commits nothing new if they
-    are already stored, and never counts a row twice.
+    It stores running sums per (origin, carrier) and the ranking as serving
+    tables. More rows may still arrive with the newest load time, so the sums
+    cover only what was loaded before it. That time is published in the same
+    step as the sums, and the next update reads the rows from it on again. A
+    job lost half-way is simply redone and never counts a row twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.sums = ServingTable(spark, f"{path}/sums", ["origin", "carrier"], ["origin"])
         self.ranking = ServingTable(spark, f"{path}/ranking", ["origin", "carrier"], ["origin"])
-        self.progress_path = f"{path}/_progress"
-
-    def progress(self) -> tuple[str, int] | None:
-        """(load time applied through, as text with microseconds; sums version) or None."""
-        try:
-            log = self.spark.read.option("mergeSchema", "true").parquet(self.progress_path)
-        except AnalysisException:
-            return None
-        if "sums_version" not in log.columns:
-            return None
-        log = log.where(F.col("sums_version").isNotNull())
-        row = log.orderBy(F.desc("loaded_through"), F.desc("sums_version")).select("loaded_through", "sums_version").first()
-        return None if row is None else (row["loaded_through"], int(row["sums_version"]))
-
-    def apply(self, new_rows: DataFrame) -> None:
-        """Fold rows loaded after the recorded progress into the sums and ranking."""
-        mark = self.progress()
-        base = None
-        if mark is not None:
-            through, base = mark
-            new_rows = new_rows.where(F.col("loaded_at") > F.lit(through).cast("timestamp_ntz"))
-        delta = carrier_origin_sums(new_rows)
-        touched = delta.select("origin").distinct()
-        if base is None:
-            # No progress yet: both tables start from these rows alone.
-            version = self.sums.replace_all(delta)
-            self.ranking.replace_all(rank_carrier_sums(self.sums.read(version)))
-        else:
-            old = self.sums.read(base).join(touched, "origin", "left_semi")
-            merged = (
-                old.unionByName(delta)
-                .groupBy("origin", "carrier")
-                .agg(F.sum("flights").alias("flights"), F.sum("late").alias("late"))
-            )
-            version = self.sums.replace_groups(merged, base_version=base)
-            stored = self.sums.read(version)
-            self.ranking.replace_groups(rank_carrier_sums(stored.join(touched, "origin", "left_semi")))
-        newest = new_rows.agg(F.max("loaded_at").alias("m")).where(F.col("m").isNotNull())
-        mark_row = newest.select(
-            F.date_format("m", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded_through"),
-            F.lit(version).cast("bigint").alias("sums_version"),
+
+    def progress(self) -> str | None:
+        """The load time before which all rows are in the sums, as text with microseconds."""
+        return self.sums.built_from()
+
+    def apply(self, rows: DataFrame) -> None:
+        """Bring the ranking up to date with ``rows``, of which only newly loaded ones are read."""
+        since = self.progress()
+        if since is not None:
+            rows = rows.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+        newest = rows.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        if newest is None:
+            if since is None:
+                self.ranking.replace_all(rank_carrier_sums(carrier_origin_sums(rows)))
+            return
+        settled = F.col("loaded_at") < F.lit(newest).cast("timestamp_ntz")
+        delta = saved(
+            carrier_origin_sums(rows.where(settled)).withColumn("settled", F.lit(True))
+            .unionByName(carrier_origin_sums(rows.where(~settled)).withColumn("settled", F.lit(False)))
         )
-        mark_row.coalesce(1).write.mode("append").parquet(self.progress_path)
+        touched = delta.select("origin").distinct()
+        closed = delta.where("settled").drop("settled")
+        if since is None:
+            self.sums.replace_all(closed, built_from=newest)
+        elif since != newest:
+            groups = closed.select("origin").distinct()
+            self.sums.replace_groups(_added(self.sums.read().join(groups, "origin", "left_semi"), closed), built_from=newest)
+        stored = self.sums.read().join(touched, "origin", "left_semi")
+        self.ranking.replace_groups(rank_carrier_sums(_added(stored, delta.where("NOT settled").drop("settled"))))
+
+
+def _added(sums: DataFrame, more: DataFrame) -> DataFrame:
+    both = sums.unionByName(more).groupBy("origin", "carrier")
+    return both.agg(F.sum("flights").alias("flights"), F.sum("late").alias("late"))
 
 
 def incremental_refresh_top_carriers_by_origin(
@@ -235,9 +224,9 @@ def incremental_refresh_top_carriers_by_origin(
 # serving tables hold (each equal to its query's result).
 # --------------------------------------------------------------------------
 
-_REQUESTS = """
-r AS (SELECT request_id, kind, upper(trim(origin)) AS x, upper(trim(dest)) AS y, upper(trim(second_dest)) AS z,
-             CASE WHEN regexp_full_match(travel_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+_REQUESTS = f"""
+r AS (SELECT request_id, kind, {q.code('origin')} AS x, {q.code('dest')} AS y, {q.code('second_dest')} AS z,
+             CASE WHEN regexp_full_match(travel_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
                    AND try_strptime(travel_date, '%d/%m/%Y') IS NOT NULL THEN travel_date END AS day
       FROM lookup_requests)"""
 

@@ -16,6 +16,11 @@ def num(col: str, typ: str = "INTEGER") -> str:
     )
 
 
+def code(col: str) -> str:
+    """An airport code without surrounding white space, upper-cased."""
+    return f"upper(trim({col}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+
+
 def ymd(col: str) -> str:
     """A real yyyy-MM-dd date, else NULL."""
     return f"(CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE) END)"

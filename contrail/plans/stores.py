@@ -7,10 +7,12 @@ what a refresh replaces as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import work_path
+from contrail.sinks.files import input_stamp
 from contrail.sinks.serving import ServingTable
+from contrail.sources.tables import ONTIME, table_path
 
 CARRIERS_BY_ORIGIN_TABLE = "t1g2q1"
 DESTINATIONS_BY_ORIGIN_TABLE = "t1g2q2"
@@ -29,6 +31,13 @@ LAYOUTS = {
 }
 
 
+def store_result(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows``, computed from the on-time data, the whole serving table and return it as stored."""
+    table = serving_table(spark, tables_dir, name)
+    table.replace_all(rows, built_from=input_stamp(spark, table_path(tables_dir, ONTIME)))
+    return table.read()
+
+
 def serving_table(spark: SparkSession, tables_dir: str, name: str, kind: str = "serving") -> ServingTable:
     """The serving table ``name`` kept for the landed tables in ``tables_dir``."""
     keys, groups = LAYOUTS[name]

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sketches of thousands of groups stay in a hash map instead of being sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -64,16 +66,3 @@ def work_path(spark: SparkSession, kind: str, source: str, *parts: str) -> str:
     """
     slug = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "contrail", kind, slug, *parts])
-
-
-def spread(df, key: str | None = None):
-    """``df`` over at least as many partitions as the session runs tasks at once.
-
-    For CPU-heavy or iterative work (model training, archive decompression)
-    on an input with few splits. An input that already has enough
-    partitions, as any large table does, is returned unchanged.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, key) if key else df.repartition(parallelism)

@@ -1,17 +1,64 @@
-"""File-system housekeeping through Hadoop's FileSystem API (works for any
-store Spark writes to: local disk, HDFS, object stores)."""
+"""Small files and folders through Hadoop's FileSystem API, which works for any
+store Spark writes to: local disk, HDFS, object stores."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
+def _open(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
 def delete_tree(spark: SparkSession, path: str) -> bool:
     """Delete a folder and its content; returns whether something was deleted.
 
     Callers pass only folders they created themselves.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.delete(hadoop_path, True))
+    fs, target = _open(spark, path)
+    return bool(fs.delete(target, True))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, target = _open(spark, path)
+    return bool(fs.exists(target) and fs.getFileStatus(target).isDirectory())
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; empty when there is no such folder."""
+    fs, target = _open(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(target)] if fs.exists(target) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, target = _open(spark, path)
+    stream = fs.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears complete or not at all."""
+    fs, target = _open(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.draft")
+    stream = fs.create(draft, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """What changes when a table's files change: their number, bytes and latest modification."""
+    fs, target = _open(spark, path)
+    files, size, latest = 0, 0, 0
+    listed = fs.listFiles(target, True)
+    while listed.hasNext():
+        status = listed.next()
+        files, size, latest = files + 1, size + status.getLen(), max(latest, status.getModificationTime())
+    return f"{files}:{size}:{latest}"

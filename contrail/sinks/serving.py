@@ -1,46 +1,49 @@
 """Versioned keyed serving tables for user lookups.
 
-A serving table is a folder of immutable versions (``v=000001``, ...) plus a
-small append-only ``_log`` table of committed version numbers. A writer
-builds a complete new version from the current one and the new rows, writes
-it to a fresh folder, and only then appends its number to the log. Readers
-take the highest logged version, so they see the previous or the new
-complete version, never a mix. Each logged version carries a content
-digest (row count and the sum of 64-bit row hashes); a write whose digest
-equals the current version's is not logged, so a rerun on the same input
-changes nothing, and no comparison ever shuffles the table.
-
-This assumes one writer per table at a time. Old versions are kept for
-readers still using them; a writer refreshing a table every micro-batch
-can ask to delete the versions it committed itself once enough newer ones
-exist (``keep_versions``). Reads of the log skip pruned versions, because
-only logged versions newer than the pruned ones are ever read.
+A serving table's rows lie in a fixed number of buckets by group key. A version
+is a small manifest that says where each bucket's files are. A writer stores
+new files only for the buckets it changes, points to the old files of all
+others, and then publishes the manifest under the next version number. Readers
+take the latest manifest, so they see the previous or the new complete version,
+never a mix, and no log has to be read or compacted.
+
+Each bucket has a content digest, taken while its rows are written: their number
+and the sum of their 64-bit hashes. Buckets that come out as they were keep
+their old files, and a write that changes nothing publishes nothing.
+
+One writer per table is assumed. Versions that this writer published itself are
+deleted once they have been replaced for ``expire_after`` seconds, which leaves
+readers time to finish.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
-from contrail.session import shared_dir
-from contrail.sinks.files import delete_tree
+from contrail.scratch import saved
+from contrail.sinks.files import delete_tree, file_names, publish_text, read_text
 
+BUCKETS = 16
+EXPIRE_AFTER = 3_600.0
 
-def _comparable(df: DataFrame) -> DataFrame:
-    """Maps become sorted entry arrays, so rows can be hashed for the content digest."""
-    cols = [
-        F.array_sort(F.map_entries(F.col(f.name))).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f.name)
-        for f in df.schema.fields
+
+def _row_hash(df: DataFrame) -> Column:
+    """Hash of a row; maps count as sorted entries."""
+    columns = [
+        F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name) for f in df.schema.fields
     ]
-    return df.select(*cols)
+    return F.xxhash64(*columns).cast("decimal(38,0)")
 
 
 class ServingTable:
-    """A keyed table stored as immutable versions under ``path``."""
+    """A keyed table stored as versions of buckets under ``path``."""
 
     def __init__(
         self,
@@ -48,126 +51,148 @@ class ServingTable:
         path: str,
         keys: Sequence[str],
         group_keys: Sequence[str] = (),
-        keep_versions: int | None = None,
+        expire_after: float = EXPIRE_AFTER,
     ):
-        """``keep_versions``: when set, versions this object committed are
-        deleted once that many newer versions exist (for tables refreshed every
-        micro-batch); versions written by anyone else are never touched."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.group_keys = list(group_keys) or list(keys)
-        self.keep_versions = keep_versions
-        self._committed: list[int] = []
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:06d}"
-
-    def _head(self) -> tuple[int | None, tuple[int, int] | None]:
-        """The latest committed version and its content digest, from one read of the log."""
-        try:
-            log = self.spark.read.option("mergeSchema", "true").parquet(self._log_path)
-        except AnalysisException:
-            return None, None
-        cols = ["version"] + [c for c in ("rows", "digest") if c in log.columns]
-        row = log.orderBy(F.desc("version")).select(*cols).first()
-        if row is None:
-            return None, None
-        digest = None
-        if "digest" in cols and row["digest"] is not None:
-            digest = (int(row["rows"]), int(row["digest"]))
-        return int(row["version"]), digest
+        self.expire_after = expire_after
+        self._published: dict[int, float] = {}
+        self._folders: list[str] = []
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.group_keys), F.lit(BUCKETS)).cast("int")
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:09d}.json"
+
+    def _versions(self) -> list[int]:
+        return sorted(int(n[:-5]) for n in file_names(self.spark, f"{self.path}/versions") if n.endswith(".json"))
+
+    def _manifest(self, version: int | None = None) -> dict | None:
+        version = version or self.current_version()
+        return None if version is None else json.loads(read_text(self.spark, self._manifest_path(version)))
 
     def current_version(self) -> int | None:
-        """Highest committed version, or None for a table never written."""
-        return self._head()[0]
+        """Highest published version, or None for a table never written."""
+        return max(self._versions(), default=None)
+
+    def built_from(self) -> str | None:
+        """What the writer of the current version said it was built from."""
+        manifest = self._manifest()
+        return manifest and manifest["built_from"]
+
+    def _read_buckets(self, manifest: dict, buckets: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self.path}/{manifest['buckets'][b]['folder']}/_bucket={b}" for b in buckets if b in manifest["buckets"]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The rows of a committed version (default: the current one)."""
-        v = self.current_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self._version_path(v))
+        """The rows of a published version (default: the current one)."""
+        manifest = self._manifest(version)
+        return None if manifest is None else self._read_buckets(manifest, list(manifest["buckets"]))
 
     def lookup(self, **key: str) -> DataFrame:
-        """Rows of the current version matching the given key values."""
-        df = self.read()
-        if df is None:
-            raise LookupError(f"serving table {self.path} has no committed version")
+        """Rows of the current version matching the given key values.
+
+        With a value for every group key, only the files of one bucket are read.
+        """
+        manifest = self._manifest()
+        if manifest is None:
+            raise LookupError(f"serving table {self.path} has no published version")
+        buckets = list(manifest["buckets"])
+        if set(self.group_keys) <= set(key):
+            group = self.spark.range(1).select(*[F.lit(key[name]).alias(name) for name in self.group_keys])
+            buckets = [str(group.select(self._bucket()).first()[0])]
+        rows = self._read_buckets(manifest, buckets)
         for name, value in key.items():
-            df = df.where(F.col(name) == value)
-        return df
-
-    def _fingerprint(self, df: DataFrame) -> tuple[int, int]:
-        """Order-independent content digest: row count and the exact sum of row hashes."""
-        digest = _comparable(df).select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h"))
-        row = digest.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("h"), F.lit(0)).alias("s")).first()
-        return int(row["n"]), int(row["s"])
-
-    def _commit(self, rows: DataFrame, head: tuple[int | None, tuple[int, int] | None]) -> int:
-        # The candidate is written once to the next version folder and digested
-        # from its files. Only a candidate whose digest differs from the current
-        # version's is logged; an unlogged folder is invisible and is
-        # overwritten by the next attempt.
-        version, current_digest = head
-        new_version = (version or 0) + 1
-        target = self._version_path(new_version)
-        # Hash-cluster the version by its groups and sort each file by key, so a
-        # group lives in one file and lookups skip row groups by key statistics.
-        rows.repartition(*self.group_keys).sortWithinPartitions(*self.keys).write.mode(
-            "overwrite"
-        ).parquet(target)
-        # A table refreshed every micro-batch (keep_versions set) changes on
-        # almost every commit; it skips the digest and always logs.
-        fingerprint = None if self.keep_versions else self._fingerprint(self.spark.read.parquet(target))
-        if version is not None and fingerprint is not None and current_digest == fingerprint:
-            return version
-        log_row = self.spark.range(1).select(
-            F.lit(new_version).alias("version"),
-            F.current_timestamp().alias("committed_at"),
-            F.lit(None if fingerprint is None else fingerprint[0]).cast("bigint").alias("rows"),
-            F.lit(None if fingerprint is None else str(fingerprint[1])).cast("decimal(38,0)").alias("digest"),
+            rows = rows.where(F.col(name) == value)
+        return rows
+
+    def _write(self, rows: DataFrame) -> dict[str, dict]:
+        """Store rows in a new folder; returns folder, row count and digest of each bucket that has any."""
+        folder = f"data/{uuid.uuid4().hex}"
+        self._folders.append(folder)
+        hashed, seen = _row_hash(rows), Observation()
+        placed = rows.withColumn("_bucket", self._bucket())
+        own = [F.when(F.col("_bucket") == b, hashed) for b in range(BUCKETS)]
+        metrics = [F.count(h).alias(f"rows_{b}") for b, h in enumerate(own)]
+        metrics += [F.sum(h).alias(f"digest_{b}") for b, h in enumerate(own)]
+        # Rebalancing gives a small table few files and splits a large bucket over tasks.
+        (
+            placed.observe(seen, *metrics)
+            .hint("rebalance", "_bucket")
+            .sortWithinPartitions("_bucket", *self.keys)
+            .write.partitionBy("_bucket")
+            .parquet(f"{self.path}/{folder}")
         )
-        log_row.coalesce(1).write.mode("append").parquet(self._log_path)
-        self._committed.append(new_version)
-        self._prune(new_version)
-        return new_version
-
-    def _prune(self, newest: int) -> None:
-        if not self.keep_versions:
-            return
-        stale = [v for v in self._committed if v <= newest - self.keep_versions]
-        for v in stale:
-            delete_tree(self.spark, self._version_path(v))
-            self._committed.remove(v)
-
-    def replace_all(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table; returns the committed version."""
-        return self._commit(rows, self._head())
-
-    def replace_groups(self, rows: DataFrame, base_version: int | None = None) -> int:
+        if not any(name.startswith("_bucket=") for name in file_names(self.spark, f"{self.path}/{folder}")):
+            return {}  # without rows there may be no metrics to wait for
+        found = seen.get
+        return {
+            str(b): {"folder": folder, "rows": found[f"rows_{b}"], "digest": str(found[f"digest_{b}"])}
+            for b in range(BUCKETS)
+            if found[f"rows_{b}"]
+        }
+
+    def _publish(self, base: dict | None, written: dict, replaced: set[str], schema: StructType, built_from: str | None) -> int:
+        """Publish ``base`` with the ``replaced`` buckets as ``written``, unless that changes nothing."""
+        old = base["buckets"] if base else {}
+        content = ("rows", "digest")
+        for bucket, entry in written.items():
+            if bucket in old and all(old[bucket][c] == entry[c] for c in content):
+                written[bucket] = old[bucket]
+        buckets = {b: e for b, e in old.items() if b not in replaced} | written
+        current = self._manifest()
+        fields = json.loads(schema.json())
+        if current and (current["buckets"], current["built_from"], current["schema"]) == (buckets, built_from, fields):
+            self._clean()
+            return current["version"]
+        version = (current["version"] if current else 0) + 1
+        manifest = {"version": version, "built_from": built_from, "schema": fields, "buckets": buckets}
+        publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
+        self._published[version] = time.time()
+        self._clean()
+        return version
+
+    def _clean(self) -> None:
+        """Delete own versions replaced long enough ago, and own files that no version needs."""
+        kept = self._versions()
+        for version, following in list(zip(kept, kept[1:])):
+            if version in self._published and time.time() - self._published.get(following, time.time()) >= self.expire_after:
+                delete_tree(self.spark, self._manifest_path(version))
+                del self._published[version]
+                kept.remove(version)
+        # Only versions of this writer can need its files.
+        own = [self._manifest(version) for version in kept if version in self._published]
+        needed = {entry["folder"] for manifest in own for entry in manifest["buckets"].values()}
+        for folder in [f for f in self._folders if f not in needed]:
+            delete_tree(self.spark, f"{self.path}/{folder}")
+            self._folders.remove(folder)
+
+    def replace_all(self, rows: DataFrame, built_from: str | None = None) -> int:
+        """Make ``rows`` the whole table; returns the current version afterwards."""
+        base = self._manifest()
+        return self._publish(base, self._write(rows), set(map(str, range(BUCKETS))), rows.schema, built_from)
+
+    def replace_groups(self, rows: DataFrame, base_version: int | None = None, built_from: str | None = None) -> int:
         """Replace every group present in ``rows`` by its new rows.
 
-        Groups absent from ``rows`` keep their stored rows untouched, and
-        members that dropped out of a replaced group disappear. The new
-        version is built from ``base_version`` when given (a writer that
-        must be repeatable bases every attempt on the same version), else
-        from the current one.
+        Groups absent from ``rows`` keep their stored rows, and members that
+        dropped out of a replaced group disappear. Only buckets that hold a
+        touched group are read and written. The new version is built from
+        ``base_version`` when given, else from the current one.
         """
-        head = self._head()
-        base = head[0] if base_version is None else base_version
+        base = self._manifest(base_version)
         if base is None:
-            return self._commit(rows, head)
-        # The new rows are used twice (which groups they touch, and the rows
-        # themselves): compute them once into the shared checkpoint folder.
-        shared_dir(self.spark)
-        rows = rows.checkpoint(eager=True)
-        current = self.read(base)
-        touched = rows.select(*self.group_keys).distinct()
-        kept = current.join(touched, self.group_keys, "left_anti")
-        merged = kept.unionByName(rows.select(*current.columns))
-        return self._commit(merged, head)
+            return self.replace_all(rows, built_from)
+        # The new rows say which groups they touch and are then stored.
+        rows = saved(rows)
+        touched = {str(r[0]) for r in rows.select(self._bucket()).distinct().collect()}
+        if not touched:
+            return self.current_version()
+        stored = self._read_buckets(base, sorted(touched))
+        kept = stored.join(rows.select(*self.group_keys).distinct(), self.group_keys, "left_anti")
+        merged = kept.select(*stored.columns).unionByName(rows.select(*stored.columns))
+        return self._publish(base, self._write(merged), touched, stored.schema, built_from)

@@ -17,9 +17,14 @@ def write_lines(lines: DataFrame, path: str, compression: str | None = None) ->
     writer.text(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a typed columnar (Parquet) table, replacing ``path``."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a typed columnar (Parquet) table, replacing ``path``, and return it as stored.
+
+    It is read back with the schema it was written with, so a table without
+    rows is still a table.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

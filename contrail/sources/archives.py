@@ -1,11 +1,13 @@
-"""Zip deliveries of on-time CSV files.
+"""Zip deliveries of on-time and passenger market CSV files.
 
 Archives arrive as rows of (path, content bytes): the ``binaryFile`` source
 gives exactly that shape for a folder of zip files, and a landed table of
 deliveries has it too. Python on the executors only opens each archive and
-streams its CSV members line by line (``mapInPandas``, in bounded batches);
-CSV parsing, typing and writing stay in Spark. An archive that cannot be
-opened yields no lines and is reported by :func:`audit_archives`.
+streams its CSV members line by line, in bounded batches; CSV parsing, typing
+and writing stay in Spark.
+
+An archive counts as a whole: every member is read to its end before the first
+line is given out, so a damaged archive yields no rows, only its status.
 """
 
 from __future__ import annotations
@@ -18,11 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.parsing import decimal_int, strict_date
-from contrail.session import spread
+from contrail.functions.parsing import decimal_int, decimal_long, normalise_code, strict_date
 
-LINES_SCHEMA = "path string, line string"
-AUDIT_SCHEMA = "path string, ok boolean, csv_members int, records bigint"
+# A row is a record's line, or an archive's status: readable, CSV members and records.
+CONTENT_SCHEMA = "path string, line string, ok boolean, csv_members int, records bigint"
 BATCH_LINES = 8192
 
 # 1-based positions of the on-time CSV layout that the jobs use.
@@ -34,89 +35,85 @@ ONTIME_CSV_POSITIONS = {
 ONTIME_CSV_FIELDS = 45
 NUMBER_FIELDS = ("crs_dep_time", "dep_del15", "arr_delay", "arr_delay_minutes", "arr_del15", "cancelled", "diverted")
 
+# 1-based positions of the market CSV layout that the jobs use. Deliveries have
+# 32 fields, older files 25; the used ones are at the same places.
+MARKET_CSV_POSITIONS = {"passengers": 1, "origin": 14, "dest": 21}
+MARKET_CSV_FIELDS = 32
+
 
 def _is_csv(name: str) -> bool:
     return name.lower().endswith(".csv")
 
 
+def _open_intact(content: bytes) -> zipfile.ZipFile | None:
+    """The archive, or None unless every member decompresses to its end with the right checksum."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for member in archive.infolist():
+            with archive.open(member) as raw:
+                while raw.read(1 << 20):
+                    pass
+    except Exception:  # damage can surface as almost any error of the decompressors
+        return None
+    return archive
+
+
 def _member_lines(archive: zipfile.ZipFile, name: str) -> Iterator[str]:
+    """The non-empty lines of a member after its header."""
     with archive.open(name) as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-        first = True
-        for line in text:
-            if first:
-                first = False
-                continue
+        lines = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+        next(lines, None)
+        for line in lines:
             line = line.rstrip("\r\n")
             if line:
                 yield line
 
 
-def _lines_of_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    paths: list[str] = []
-    lines: list[str] = []
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                names = [n for n in archive.namelist() if _is_csv(n)]
-                for name in names:
-                    for line in _member_lines(archive, name):
-                        paths.append(path)
-                        lines.append(line)
-                        if len(lines) >= BATCH_LINES:
-                            yield pd.DataFrame({"path": paths, "line": lines})
-                            paths, lines = [], []
-            except (zipfile.BadZipFile, OSError, EOFError, RuntimeError, ValueError):
-                # An unreadable archive contributes nothing; the audit reports it.
-                continue
-    if lines:
-        yield pd.DataFrame({"path": paths, "line": lines})
+def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "line", "ok", "csv_members", "records"]
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        kinds = {"ok": "boolean", "csv_members": "Int32", "records": "Int64"}
+        return pd.DataFrame(rows, columns=columns).astype(kinds)
 
-def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows: list[tuple] = []
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                members = archive.namelist()
-                records = 0
-                csv_members = 0
-                for name in members:
-                    if _is_csv(name):
-                        csv_members += 1
-                        records += sum(1 for _ in _member_lines(archive, name))
-                    else:
-                        with archive.open(name) as raw:
-                            while raw.read(1 << 20):
-                                pass
-                out.append((path, True, csv_members, records))
-            except (zipfile.BadZipFile, OSError, EOFError, RuntimeError, ValueError):
-                out.append((path, False, None, None))
-        yield pd.DataFrame(out, columns=["path", "ok", "csv_members", "records"]).astype(
-            {"csv_members": "Int32", "records": "Int64"}
-        )
-
-
-def spread_archives(archives: DataFrame) -> DataFrame:
-    """Archives spread over at least as many tasks as the session runs at once.
-
-    Opening archives is CPU work per archive; a landed table with few
-    splits (one large file) would otherwise open them all in one task. An
-    input that already has enough splits is left as it is.
+            archive = _open_intact(content)
+            if archive is None:
+                rows.append((path, None, False, None, None))
+                continue
+            names, records = [n for n in archive.namelist() if _is_csv(n)], 0
+            for name in names:
+                for line in _member_lines(archive, name):
+                    rows.append((path, line, None, None, None))
+                    records += 1
+                    if len(rows) >= BATCH_LINES:
+                        yield frame(rows)
+                        rows = []
+            rows.append((path, None, True, len(names), records))
+    if rows:
+        yield frame(rows)
+
+
+def read_archives(archives: DataFrame) -> DataFrame:
+    """Record lines and one status row per archive, from a single pass over the archives.
+
+    Opening archives is work per archive, whatever the splits of the table
+    that holds them, so they are dealt out by path first.
     """
-    return spread(archives.select("path", "content"), "path")
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path", "content").repartition(tasks, "path").mapInPandas(_contents, CONTENT_SCHEMA)
 
 
-def read_archive_lines(archives: DataFrame) -> DataFrame:
-    """(path, line) for every record line of every CSV member of readable archives."""
-    return spread_archives(archives).mapInPandas(_lines_of_archives, LINES_SCHEMA)
+def archive_lines(contents: DataFrame) -> DataFrame:
+    """(path, line) of every record in the contents of archives."""
+    return contents.where(F.col("ok").isNull()).select("path", "line")
 
 
-def audit_archives(archives: DataFrame) -> DataFrame:
+def archive_status(contents: DataFrame) -> DataFrame:
     """One row per archive: readable, its CSV members and its record lines."""
-    return spread_archives(archives).mapInPandas(_audit_batches, AUDIT_SCHEMA)
+    return contents.where(F.col("ok").isNotNull()).select("path", "ok", "csv_members", "records")
 
 
 def read_archive_directory(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
@@ -130,7 +127,7 @@ def read_archive_directory(spark: SparkSession, path: str, pattern: str = "*.zip
     )
 
 
-def _csv_schema(n: int = ONTIME_CSV_FIELDS + 1) -> str:
+def _csv_schema(n: int) -> str:
     return ", ".join(f"c{i} STRING" for i in range(1, n + 1))
 
 
@@ -138,7 +135,7 @@ def parse_ontime_lines(lines: DataFrame) -> DataFrame:
     """Typed flight rows from raw on-time CSV lines (quote-aware, doubled quotes)."""
     parsed = lines.select(
         "path",
-        F.from_csv("line", _csv_schema(), {"escape": '"', "mode": "PERMISSIVE"}).alias("r"),
+        F.from_csv("line", _csv_schema(ONTIME_CSV_FIELDS + 1), {"escape": '"', "mode": "PERMISSIVE"}).alias("r"),
     )
     pick = {name: F.col(f"r.c{pos}") for name, pos in ONTIME_CSV_POSITIONS.items()}
     return parsed.select(
@@ -147,3 +144,15 @@ def parse_ontime_lines(lines: DataFrame) -> DataFrame:
         *[pick[c].alias(c) for c in ("unique_carrier", "airline_id", "carrier", "flight_num", "origin", "dest")],
         *[decimal_int(pick[c]).alias(c) for c in NUMBER_FIELDS],
     )
+
+
+def parse_market_lines(lines: DataFrame) -> DataFrame:
+    """Passengers and normalised airport codes from raw market CSV lines."""
+    parsed = lines.select("path", F.from_csv("line", _csv_schema(MARKET_CSV_FIELDS + 1), {"escape": '"'}).alias("r"))
+    pick = {name: F.col(f"r.c{position}") for name, position in MARKET_CSV_POSITIONS.items()}
+    return parsed.select(
+        "path",
+        decimal_long(pick["passengers"]).alias("passengers"),
+        normalise_code(pick["origin"]).alias("origin"),
+        normalise_code(pick["dest"]).alias("dest"),
+    )

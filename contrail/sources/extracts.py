@@ -15,24 +15,37 @@ PUNCTUALITY_LAYOUT = (
     ("dep_del15", "int"), ("arr_del15", "int"),
 )
 
+# Layout of the legs extract that the itinerary search reads; two status fields follow.
+LEGS_LAYOUT = (
+    ("flight_date", "string"), ("carrier", "string"), ("flight_num", "string"), ("origin", "string"),
+    ("dest", "string"), ("crs_dep_time", "string"), ("arr_delay", "int"),
+)
+
+# Layout of the extract of airline ids and arrival flags.
+CARRIER_ARRIVALS_LAYOUT = (("airline_id", "string"), ("arr_del15", "int"))
+
 # Characters that separate tokens in free-form passenger market lines: space,
 # tab, and , ; . ? ! - : @ [ ] ( ) { } _ * /
 MARKET_LINE_DELIMITERS = " \t,;.?!-:@[](){}_*/"
 
 
 def read_extract(
-    spark: SparkSession, path: str, layout: Sequence[tuple[str, str]], sep: str = "\t"
+    spark: SparkSession, path: str, layout: Sequence[tuple[str, str]], sep: str = "\t",
+    empty_is_null: bool = False,
 ) -> DataFrame:
     """Typed columns of a headerless delimited extract, one row per non-empty line.
 
     Fields are taken by position; a missing field, or a number field that is
-    not decimal text, is null; fields beyond the layout are ignored.
+    not decimal text, is null, and so is an empty text with ``empty_is_null``.
+    Fields beyond the layout are ignored.
     """
     lines = spark.read.text(path).where(F.col("value") != "")
-    fields = F.split(F.col("value"), sep.replace("\t", "\\t") if sep == "\t" else sep, -1)
+    fields = F.split(F.col("value"), rf"\Q{sep}\E", -1)
     cols = []
     for i, (name, typ) in enumerate(layout):
         raw = F.get(fields, i)
+        if empty_is_null:
+            raw = F.nullif(raw, F.lit(""))
         if typ == "int":
             raw = decimal_int(raw)
         elif typ == "bigint":

@@ -1,89 +1,86 @@
 """Streaming questions over the completed-flight topic, run over landed messages.
 
-Each job replays the landed ``flight_messages`` table into a file topic in
-offset order (a few deliveries, the query stopped and restarted between
-them), then returns the final state of its result table. A fresh run folder
-is used per call, so repeated calls never count a message twice.
+Each job streams the landed ``flight_messages`` table itself until it has
+caught up, is stopped, and is started once more from its checkpoint. State and
+result tables lie in a fixed place per input folder, so a later call goes on
+where the last one stopped.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from contrail.session import work_path
 from contrail.sinks.serving import ServingTable
-from contrail.sources.tables import MESSAGES, read_table
+from contrail.sources.tables import MESSAGES, stream_table
 from contrail.streaming import jobs
-from contrail.streaming.replay import replay
 from contrail.streaming.state import BatchSnapshots
-from contrail.streaming.topics import FileTopic
 
-DELIVERIES = 2
+STARTS = 2
 
 
-class _Run:
+class LandedRun:
+    """A streaming job over a landed table, with its checkpoint and result tables."""
+
     def __init__(self, spark: SparkSession, tables_dir: str, name: str, source: str = MESSAGES):
         self.spark = spark
-        self.dir = work_path(spark, "streams", tables_dir, name, uuid.uuid4().hex)
-        self.rows = read_table(spark, tables_dir, source)
-        self.topic = FileTopic(f"{self.dir}/topic", self.rows.schema)
+        self.tables_dir = tables_dir
+        self.source = source
+        self.dir = work_path(spark, "streams", tables_dir, name)
         self.checkpoint = f"{self.dir}/checkpoint"
 
-    @property
-    def trigger(self) -> dict:
-        """Run until caught up, with running state over the session's parallelism."""
-        return {"available_now": True, "state_partitions": self.spark.sparkContext.defaultParallelism}
-
     def stream(self) -> DataFrame:
-        return self.topic.read_stream(self.spark, max_files_per_trigger=4)
+        return stream_table(self.spark, self.tables_dir, self.source)
 
     def table(self, name: str, keys: list[str], groups: list[str] | None = None) -> ServingTable:
-        # Refreshed every micro-batch: keep the last few versions this run wrote.
-        return ServingTable(self.spark, f"{self.dir}/{name}", keys, groups or keys, keep_versions=3)
+        return ServingTable(self.spark, f"{self.dir}/{name}", keys, groups or keys)
 
-    def replay(self, start, order=None) -> None:
-        replay(self.rows, self.topic, F.col("msg_offset") if order is None else order, start, DELIVERIES)
+    def catch_up(self, start: Callable[[], StreamingQuery]) -> None:
+        """Run the query until nothing is left to read, stop it, and restart it from its checkpoint."""
+        for _ in range(STARTS):
+            query = start()
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
 
 
 def stream_parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid messages as typed rows, after a replay with restarts."""
-    run = _Run(spark, tables_dir, "parse_messages")
-    run.replay(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint, **run.trigger))
-    return spark.read.parquet(f"{run.dir}/parsed").select(
-        "topic_partition", "msg_offset", "unique_carrier", "airline_id", "origin", "dest", "dep_del15", "arr_del15"
-    )
+    """Valid messages as typed rows, after a restart."""
+    run = LandedRun(spark, tables_dir, "parse_messages")
+    run.catch_up(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint))
+    return jobs.parsed_messages(spark, run.dir)
 
 
 def stream_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damaged messages kept apart for inspection."""
-    run = _Run(spark, tables_dir, "bad_messages")
-    run.replay(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint, **run.trigger))
-    return spark.read.parquet(f"{run.dir}/damaged").select("topic_partition", "msg_offset", "value")
+    run = LandedRun(spark, tables_dir, "bad_messages")
+    run.catch_up(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint))
+    return jobs.damaged_messages(spark, run.dir)
 
 
 def stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _Run(spark, tables_dir, "top_airports")
+    run = LandedRun(spark, tables_dir, "top_airports")
     table = run.table("top_airports", ["airport"])
-    run.replay(lambda: jobs.start_top_airports(run.stream(), table, run.checkpoint, **run.trigger))
+    run.catch_up(lambda: jobs.start_top_airports(run.stream(), table, run.checkpoint))
     return table.read()
 
 
 def stream_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _Run(spark, tables_dir, "top_carriers")
+    run = LandedRun(spark, tables_dir, "top_carriers")
     table = run.table("top_carriers", ["carrier"])
-    run.replay(lambda: jobs.start_top_carriers(run.stream(), table, run.checkpoint, **run.trigger))
+    run.catch_up(lambda: jobs.start_top_carriers(run.stream(), table, run.checkpoint))
     return table.read()
 
 
 def _group_board(spark, tables_dir, name, table_name, group, member, flag, map_name) -> DataFrame:
-    run = _Run(spark, tables_dir, name)
+    run = LandedRun(spark, tables_dir, name)
     table = run.table(table_name, group)
-    run.replay(
+    run.catch_up(
         lambda: jobs.start_group_leaderboard(
-            run.stream(), table, run.checkpoint, group, member, flag, map_name, **run.trigger
+            run.stream(), table, run.checkpoint, group, member, flag, map_name
         )
     )
     return table.read().select(*group, map_name)
@@ -114,23 +111,23 @@ def stream_top_carriers_by_route_departure(spark: SparkSession, tables_dir: str)
 
 
 def stream_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _Run(spark, tables_dir, "distinct_keys")
+    run = LandedRun(spark, tables_dir, "distinct_keys")
     table = run.table("distinct_keys", ["messages"])
-    run.replay(lambda: jobs.start_distinct_keys(run.stream(), table, run.checkpoint, **run.trigger))
+    run.catch_up(lambda: jobs.start_distinct_keys(run.stream(), table, run.checkpoint))
     return table.read().select("messages", "airports", "carriers", "routes")
 
 
 def stream_flights_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _Run(spark, tables_dir, "flights_by_route")
+    run = LandedRun(spark, tables_dir, "flights_by_route")
     table = run.table("flights_by_route", ["origin", "dest"])
-    run.replay(lambda: jobs.start_flights_by_route(run.stream(), table, run.checkpoint, **run.trigger))
+    run.catch_up(lambda: jobs.start_flights_by_route(run.stream(), table, run.checkpoint))
     return table.read().select("origin", "dest", "flights", "late_arrivals")
 
 
 def approx_stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _Run(spark, tables_dir, "approx_top_airports")
+    run = LandedRun(spark, tables_dir, "approx_top_airports")
     snapshots = BatchSnapshots(spark, f"{run.dir}/summary")
-    run.replay(lambda: jobs.start_approx_top_airports(run.stream(), snapshots, run.checkpoint, **run.trigger))
+    run.catch_up(lambda: jobs.start_approx_top_airports(run.stream(), snapshots, run.checkpoint))
     return jobs.approx_top_airports(snapshots)
 
 

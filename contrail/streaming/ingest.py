@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +10,9 @@ from contrail.operators.cleaning import FLIGHTS_COLUMNS, quarantined_rows, typed
 from contrail.plans.exports import EXPORT_STREAM_EXTRACT_SQL, stream_extract
 from contrail.session import work_path
 from contrail.sinks.text import write_lines
-from contrail.sources.tables import ONTIME, read_ontime, read_table
-from contrail.streaming.jobs import _start
-from contrail.streaming.replay import replay
-from contrail.streaming.topics import FileTopic
+from contrail.sources.tables import ONTIME, read_ontime
+from contrail.streaming.flights import LandedRun
+from contrail.streaming.jobs import start_batches
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> None:
@@ -41,28 +38,19 @@ def start_ontime_ingest(
         _write_batch(quarantined_rows(batch), quarantine_path, batch_id, [])
         batch.unpersist()
 
-    return _start(stream, checkpoint, per_batch, **trigger)
+    return start_batches(stream, checkpoint, per_batch, **trigger)
 
 
 def ingest_ontime_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the landed rows in load order through the incremental ingest, with restarts.
+    """Stream the landed rows through the incremental ingest, with a restart.
 
     Returns the flights table built by the stream; it equals the batch load.
     """
-    run_dir = work_path(spark, "streams", tables_dir, "ontime_ingest", uuid.uuid4().hex)
-    rows = read_table(spark, tables_dir, ONTIME)
-    topic = FileTopic(f"{run_dir}/landing", rows.schema)
-    flights, quarantine = f"{run_dir}/flights", f"{run_dir}/quarantine"
-
-    def start() -> StreamingQuery:
-        stream = topic.read_stream(spark, max_files_per_trigger=4)
-        return start_ontime_ingest(
-            stream, flights, quarantine, f"{run_dir}/checkpoint",
-            state_partitions=spark.sparkContext.defaultParallelism,
-        )
-
-    replay(rows, topic, F.unix_micros(F.col("loaded_at").cast("timestamp")), start, deliveries=2)
-    return spark.read.parquet(flights).select(*FLIGHTS_COLUMNS)
+    run = LandedRun(spark, tables_dir, "ontime_ingest", ONTIME)
+    flights, quarantine = f"{run.dir}/flights", f"{run.dir}/quarantine"
+    run.catch_up(lambda: start_ontime_ingest(run.stream(), flights, quarantine, run.checkpoint))
+    schema = typed_flights(read_ontime(spark, tables_dir)).schema
+    return spark.read.schema(schema).parquet(flights).select(*FLIGHTS_COLUMNS)
 
 
 def publish_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

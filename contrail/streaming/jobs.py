@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def _start(
+def start_batches(
     df: DataFrame,
     checkpoint: str,
     fn: BatchFn,
@@ -102,7 +102,17 @@ def start_parse_messages(stream: DataFrame, out_dir: str, checkpoint: str, **tri
         log.info("batch %d: %d valid messages, %d dropped", batch_id, row["valid"], row["dropped"])
         parsed.unpersist()
 
-    return _start(parsed_stream, checkpoint, per_batch, **trigger)
+    return start_batches(parsed_stream, checkpoint, per_batch, **trigger)
+
+
+def parsed_messages(spark, out_dir: str) -> DataFrame:
+    """The valid messages written by :func:`start_parse_messages`."""
+    return spark.read.parquet(f"{out_dir}/parsed").select(*PARSED_COLUMNS)
+
+
+def damaged_messages(spark, out_dir: str) -> DataFrame:
+    """The damaged messages written by :func:`start_parse_messages`."""
+    return spark.read.parquet(f"{out_dir}/damaged").select("topic_partition", "msg_offset", "value")
 
 
 def dropped_per_batch(spark, out_dir: str) -> DataFrame:
@@ -137,7 +147,7 @@ def start_top_airports(stream: DataFrame, table: ServingTable, checkpoint: str,
         publish(ranked, batch_id, state)
         state.unpersist()
 
-    return _start(counts, checkpoint, per_batch, mode="complete", **trigger)
+    return start_batches(counts, checkpoint, per_batch, mode="complete", **trigger)
 
 
 def start_top_carriers(stream: DataFrame, table: ServingTable, checkpoint: str, n: int = 10, **trigger) -> StreamingQuery:
@@ -153,7 +163,7 @@ def start_top_carriers(stream: DataFrame, table: ServingTable, checkpoint: str,
         publish(ranked, batch_id, state)
         state.unpersist()
 
-    return _start(ratios, checkpoint, per_batch, mode="complete", **trigger)
+    return start_batches(ratios, checkpoint, per_batch, mode="complete", **trigger)
 
 
 def start_group_leaderboard(
@@ -184,7 +194,7 @@ def start_group_leaderboard(
         table.replace_all(packed)
         log.info("batch %d: %s refreshed", batch_id, table.path)
 
-    return _start(ratios, checkpoint, per_batch, mode="complete", **trigger)
+    return start_batches(ratios, checkpoint, per_batch, mode="complete", **trigger)
 
 
 def start_distinct_keys(stream: DataFrame, table: ServingTable, checkpoint: str, **trigger) -> StreamingQuery:
@@ -216,7 +226,7 @@ def start_distinct_keys(stream: DataFrame, table: ServingTable, checkpoint: str,
         )
         table.replace_all(summary)
 
-    return _start(keys, checkpoint, per_batch, mode="complete", **trigger)
+    return start_batches(keys, checkpoint, per_batch, mode="complete", **trigger)
 
 
 def start_flights_by_route(stream: DataFrame, table: ServingTable, checkpoint: str, **trigger) -> StreamingQuery:
@@ -232,7 +242,7 @@ def start_flights_by_route(stream: DataFrame, table: ServingTable, checkpoint: s
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         table.replace_groups(changed.select("origin", "dest", "flights", "late_arrivals"))
 
-    return _start(totals, checkpoint, per_batch, mode="update", **trigger)
+    return start_batches(totals, checkpoint, per_batch, mode="update", **trigger)
 
 
 # --------------------------------------------------------------------------
@@ -244,18 +254,20 @@ def merge_heavy_hitters(summary: DataFrame | None, counts: DataFrame, capacity:
     """Merge exact batch counts into a Misra-Gries summary of at most ``capacity`` counters.
 
     The union is summed per airport; if more than ``capacity`` airports
-    remain, the (capacity + 1)-th largest count is subtracted from all and
-    non-positive counters dropped. Estimates never exceed the true count and
-    fall short of it by at most N / (capacity + 1) over N counted items.
+    remain, the (capacity + 1)-th largest count is subtracted from all of them.
+    Estimates never exceed the true count and fall short of it by at most
+    N / (capacity + 1) over N counted items. Counters that fall to 0 stay while
+    there is room, so a top list has entries even when all airports tie.
     """
     merged = counts if summary is None else summary.unionByName(counts)
     merged = merged.groupBy("airport").agg(F.sum("flights").cast("bigint").alias("flights"))
-    cut = merged.orderBy(F.desc("flights")).limit(capacity + 1)
-    threshold = cut.agg(F.count(F.lit(1)).alias("k"), F.min("flights").alias("t")).first()
-    if threshold["k"] <= capacity:
-        return merged
-    t = threshold["t"]
-    return merged.select("airport", (F.col("flights") - F.lit(t)).alias("flights")).where(F.col("flights") > 0)
+    largest = merged.orderBy(F.desc("flights"), F.desc("airport")).limit(capacity + 1)
+    place = F.row_number().over(Window.orderBy(F.desc("flights"), F.desc("airport")))
+    cut = largest.withColumn("place", place)
+    excess = F.coalesce(F.max(F.when(F.col("place") > capacity, F.col("flights"))).over(Window.partitionBy()), F.lit(0))
+    return cut.withColumn("excess", excess).where(F.col("place") <= capacity).select(
+        "airport", (F.col("flights") - F.col("excess")).alias("flights")
+    )
 
 
 def start_approx_top_airports(
@@ -273,9 +285,9 @@ def start_approx_top_airports(
         counts = airport_endpoints(valid_messages(batch)).groupBy("airport").agg(F.count(F.lit(1)).alias("flights"))
         previous = snapshots.latest(before=batch_id)
         summary = merge_heavy_hitters(previous, counts, capacity)
-        snapshots.write(batch_id, summary.coalesce(1))
+        snapshots.write(batch_id, summary)
 
-    return _start(stream, checkpoint, per_batch, **trigger)
+    return start_batches(stream, checkpoint, per_batch, **trigger)
 
 
 def approx_top_airports(snapshots: BatchSnapshots, n: int = 10) -> DataFrame:

@@ -1,16 +1,19 @@
 """Per-micro-batch snapshots kept by ``foreachBatch`` sinks.
 
-A snapshot for batch N is written to its own folder, replacing any earlier
-attempt at the same batch, and then logged. A replayed batch therefore
-rewrites the same folder (exactly-once results), and a restarted query
-continues from the last logged batch before it.
+The snapshot of batch N is written to its own folder, replacing any earlier
+attempt at the same batch. A replayed batch therefore rewrites the same folder
+(exactly-once results), and a restarted query continues from the last complete
+batch before it. Only the last batch can be replayed, so of the snapshots that a
+running query wrote the last two are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from contrail.sinks.files import delete_tree, file_names
+
+KEPT = 2
 
 
 class BatchSnapshots:
@@ -19,28 +22,21 @@ class BatchSnapshots:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id:012d}"
-
-    def latest_id(self, before: int | None = None) -> int | None:
-        try:
-            log = self.spark.read.parquet(f"{self.path}/_log")
-        except AnalysisException:
-            return None
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        row = log.agg(F.max("batch_id")).first()
-        return None if row is None else row[0]
-
-    def read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._folder(batch_id))
+        return f"{self.path}/batch_{batch_id:012d}"
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        batch_id = self.latest_id(before)
-        return None if batch_id is None else self.read(batch_id)
+        """The newest complete snapshot, or the newest of a batch before the given one."""
+        ids = sorted((int(n[6:]) for n in file_names(self.spark, self.path) if n.startswith("batch_")), reverse=True)
+        for batch_id in ids:
+            if (before is None or batch_id < before) and "_SUCCESS" in file_names(self.spark, self._folder(batch_id)):
+                return self.spark.read.parquet(self._folder(batch_id))
+        return None
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._folder(batch_id))
-        mark = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-        mark.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        self._written.append(batch_id)
+        while len(self._written) > KEPT:
+            delete_tree(self.spark, self._folder(self._written.pop(0)))

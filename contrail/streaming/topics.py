@@ -1,18 +1,9 @@
-"""Message topics: a Kafka topic, or a folder of files standing in for one.
-
-Both give the same streaming columns: topic_partition, msg_offset, ts and
-value (text). A file topic is what a deployment without a message broker
-uses: each published delivery is a set of new files, and the file source
-consumes them in arrival order.
-"""
+"""Kafka topics of flight messages, as columns topic_partition, msg_offset, ts and value (text)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-MESSAGE_COLUMNS = ("topic_partition", "msg_offset", "ts", "value")
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -43,22 +34,3 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
         .option("topic", topic)
         .save()
     )
-
-
-class FileTopic:
-    """A folder of Parquet files used as an append-only topic."""
-
-    def __init__(self, path: str, schema: StructType):
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def publish(self, rows: DataFrame) -> None:
-        """Append one delivery of rows as new files."""
-        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)
-
-    def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a streaming DataFrame, oldest files first."""
-        reader = spark.readStream.schema(self.schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.path)

@@ -53,7 +53,7 @@ def test_scheduled_times(spark):
 
 
 def test_codes_are_trimmed_and_upper_cased(spark):
-    got = one_column(spark, [" ord ", "7k2", "ATL"]).select(normalise_code("x")).collect()
+    got = one_column(spark, ["\t ord\r\n", "7k2", "ATL"]).select(normalise_code("x")).collect()
     assert [r[0] for r in got] == ["ORD", "7K2", "ATL"]
 
 

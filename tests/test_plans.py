@@ -60,9 +60,9 @@ def test_popularity_totals_stay_in_the_jvm(spark, small_dir):
     assert "EvalPython" not in text
 
 
-def test_itinerary_join_reads_checkpointed_legs_not_the_flights(ontime):
+def test_itinerary_join_reads_stored_legs_not_the_flights(ontime):
     text = plan_text(itineraries.best_two_leg_itineraries(ontime))
-    assert "FileScan" not in text
+    assert "ontime.parquet" not in text
 
 
 def test_hub_connections_scan_the_flights_once(ontime):
@@ -76,7 +76,7 @@ def test_hub_connections_scan_the_flights_once(ontime):
 def test_shared_rankings_come_from_one_aggregation(ontime):
     rankings = punctuality.per_group_rankings(ontime)
     for df in rankings.values():
-        assert "FileScan" not in plan_text(df)
+        assert "ontime.parquet" not in plan_text(df)
 
 
 def test_listed_airports_filter_reaches_the_scan(ontime):

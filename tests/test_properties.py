@@ -17,6 +17,7 @@ from contrail.plans import approx, ingest, network, popularity, serving
 from contrail.plans.sqltext import completed_cte
 from contrail.sources.tables import read_markets, read_ontime, read_table
 from contrail.streaming import flights as streams
+from tests.topic import FileTopic
 from tests.conftest import duck
 
 
@@ -91,10 +92,21 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
     assert max(abs(got[v] - x[idx[v]]) for v in nodes) < 1e-9
 
 
+def test_equal_rows_are_sampled_apart(spark):
+    import tempfile
+
+    from contrail.operators.sampling import stratified_sample
+
+    path = tempfile.mkdtemp(prefix="equal-") + "/rows"
+    spark.createDataFrame([("AA",)] * 20_000 + [("UA",)] * 300 + [(None,)] * 50, "carrier string").write.parquet(path)
+    taken = dict(stratified_sample(spark.read.parquet(path), "carrier", 0.1).groupBy("carrier").count().collect())
+    assert taken == {"AA": 2_000, "UA": 30, None: 5}
+
+
 def test_stratified_sample_bounds_and_reproducibility(spark, medium_dir):
     ontime = read_ontime(spark, medium_dir)
-    sample = approx.sample_flights_by_carrier(ontime, 0.01, seed=7)
-    again = approx.sample_flights_by_carrier(ontime, 0.01, seed=7)
+    sample = approx.sample_flights_by_carrier(spark, medium_dir, 0.01, seed=7)
+    again = approx.sample_flights_by_carrier(spark, medium_dir, 0.01, seed=7)
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
     sizes = dict(ontime.groupBy("unique_carrier").count().collect())
     taken = dict(sample.groupBy("unique_carrier").count().collect())
@@ -270,43 +282,76 @@ def test_hub_connection_counts_sum_to_itineraries(spark, small_dir):
     assert total == best_two_leg_itineraries(ontime).count()
 
 
-def test_incremental_ranking_survives_a_lost_run(spark, small_dir):
+def test_incremental_ranking_takes_deliveries_with_one_load_time(spark, small_dir):
     import tempfile
 
     from contrail.plans.punctuality import top_carriers_by_origin
-    from contrail.plans.serving import IncrementalCarrierRanking, carrier_origin_sums
+    from contrail.plans.serving import IncrementalCarrierRanking
+
+    # Every row has the same load time, and the second half arrives later.
+    ontime = read_ontime(spark, small_dir).withColumn("loaded_at", F.lit("2008-11-05 00:00:00").cast("timestamp_ntz"))
+    first = F.pmod(F.xxhash64("flight_num", "origin"), F.lit(2)) == 0
+    state = IncrementalCarrierRanking(spark, tempfile.mkdtemp(prefix="incremental-"))
+    for rows in (ontime.where(first), ontime, ontime):
+        state.apply(rows)
+    expected = sorted(map(tuple, top_carriers_by_origin(ontime).collect()))
+    assert sorted(map(tuple, state.ranking.read().select("origin", "carrier", "on_time_pct", "rank").collect())) == expected
+
+
+def test_incremental_ranking_writes_nothing_without_new_rows(spark, small_dir):
+    import tempfile
+
+    from contrail.plans.punctuality import top_carriers_by_origin
+    from contrail.plans.serving import IncrementalCarrierRanking
 
     ontime = read_ontime(spark, small_dir)
-    cutoff = F.lit("2008-10-01 00:00:00").cast("timestamp_ntz")
     state = IncrementalCarrierRanking(spark, tempfile.mkdtemp(prefix="incremental-"))
-    state.apply(ontime.where(F.col("loaded_at") < cutoff))
-    # A run that updated the sums and was lost before recording its progress.
-    through, base = state.progress()
-    newer = ontime.where(F.col("loaded_at") > F.lit(through).cast("timestamp_ntz"))
-    partial = carrier_origin_sums(newer).unionByName(state.sums.read(base)).groupBy("origin", "carrier").agg(
-        F.sum("flights").alias("flights"), F.sum("late").alias("late")
-    )
-    state.sums.replace_groups(partial, base_version=base)
-    state.apply(ontime)
+    state.apply(ontime.where(F.col("loaded_at") < F.lit("2008-10-01 00:00:00").cast("timestamp_ntz")))
     state.apply(ontime)
+    versions = state.sums.current_version(), state.ranking.current_version()
+    # A run that was lost after storing the sums is simply repeated.
+    IncrementalCarrierRanking(spark, state.sums.path.removesuffix("/sums")).apply(ontime)
+    assert (state.sums.current_version(), state.ranking.current_version()) == versions
     expected = sorted(map(tuple, top_carriers_by_origin(ontime).collect()))
     assert sorted(map(tuple, state.ranking.read().select("origin", "carrier", "on_time_pct", "rank").collect())) == expected
-    sums = {(r["origin"], r["carrier"]): r["flights"] for r in state.sums.read().collect()}
-    exact = {(r["origin"], r["carrier"]): r["flights"] for r in carrier_origin_sums(ontime).collect()}
-    assert sums == exact
+
+
+def test_stored_rankings_and_lookups_follow_the_flights(spark, small_dir):
+    import shutil
+    import tempfile
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from contrail.plans import punctuality
+
+    folder = tempfile.mkdtemp(prefix="changing-")
+    for name in ("ontime", "lookup_requests"):
+        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+    punctuality.top_carriers_by_origin_job(spark, folder).count()
+    before = serving.answer_ranking_lookups_job(spark, folder).count()
+    hub = read_ontime(spark, small_dir).groupBy("origin").count().orderBy(F.desc("count")).first()["origin"]
+    flights = pq.read_table(f"{small_dir}/ontime.parquet")
+    pq.write_table(flights.filter(pc.equal(flights["origin"], hub)), f"{folder}/ontime.parquet")
+    spark.catalog.refreshByPath(folder)
+    answered = serving.answer_ranking_lookups_job(spark, folder)
+    assert 0 < answered.count() < before
+    for job in (
+        punctuality.top_carriers_by_origin_job, punctuality.top_destinations_by_origin_job, punctuality.top_carriers_by_route_job
+    ):
+        assert {r["origin"] for r in job(spark, folder).collect()} == {hub}
 
 
 def test_parse_stream_reports_dropped_messages_per_batch(spark, small_dir):
     import tempfile
 
     from contrail.streaming import jobs
-    from contrail.streaming.topics import FileTopic
 
     messages = read_table(spark, small_dir, "flight_messages")
     work = tempfile.mkdtemp(prefix="parse-")
-    topic = FileTopic(f"{work}/topic", messages.schema)
+    topic = FileTopic(f"{work}/topic", messages)
     topic.publish(messages)
-    query = jobs.start_parse_messages(topic.read_stream(spark), work, f"{work}/checkpoint")
+    query = jobs.start_parse_messages(topic.stream(spark), work, f"{work}/checkpoint")
     query.awaitTermination()
     observed = [p["observedMetrics"]["message_quality"] for p in query.recentProgress if p.get("observedMetrics")]
     per_batch = jobs.dropped_per_batch(spark, work).collect()
@@ -336,15 +381,14 @@ def test_leaderboard_runs_continuously_until_stopped(spark, small_dir):
 
     from contrail.sinks.serving import ServingTable
     from contrail.streaming import jobs
-    from contrail.streaming.topics import FileTopic
 
     messages = read_table(spark, small_dir, "flight_messages")
     work = tempfile.mkdtemp(prefix="continuous-")
-    topic = FileTopic(f"{work}/topic", messages.schema)
+    topic = FileTopic(f"{work}/topic", messages)
     topic.publish(messages)
-    table = ServingTable(spark, f"{work}/board", ["origin"], keep_versions=2)
+    table = ServingTable(spark, f"{work}/board", ["origin"])
     query = jobs.start_group_leaderboard(
-        topic.read_stream(spark), table, f"{work}/checkpoint", ["origin"], "carrier", "dep_del15", "airlines",
+        topic.stream(spark), table, f"{work}/checkpoint", ["origin"], "carrier", "dep_del15", "airlines",
         available_now=False, processing_time="1 second", state_partitions=4,
     )
     try:

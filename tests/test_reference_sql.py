@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.plans import exports, ingest, itineraries, network, popularity, punctuality, serving
+from contrail.plans import delays, exports, ingest, itineraries, network, popularity, punctuality, serving, trips
 from contrail.streaming import flights as streams
 from contrail.streaming import ingest as stream_ingest
+from contrail.streaming import reports
 from tests.conftest import as_multiset, duck
 
 BATCH = [
@@ -55,6 +56,11 @@ BATCH = [
     (stream_ingest.publish_flight_messages, stream_ingest.PUBLISH_FLIGHT_MESSAGES_SQL),
     (network.route_network_components_job, network.ROUTE_NETWORK_COMPONENTS_SQL),
     (network.fewest_legs_between_airports_job, network.FEWEST_LEGS_BETWEEN_AIRPORTS_SQL),
+    (delays.carrier_delay_trend_by_route_job, delays.CARRIER_DELAY_TREND_BY_ROUTE_SQL),
+    (delays.carrier_on_time_against_routes_job, delays.CARRIER_ON_TIME_AGAINST_ROUTES_SQL),
+    (delays.late_aircraft_knock_on_job, delays.LATE_AIRCRAFT_KNOCK_ON_SQL),
+    (delays.late_passengers_by_route_job, delays.LATE_PASSENGERS_BY_ROUTE_SQL),
+    (trips.answer_trip_requests_job, trips.ANSWER_TRIP_REQUESTS_SQL),
 ]
 
 STREAMS = [
@@ -69,6 +75,8 @@ STREAMS = [
     (streams.stream_distinct_keys, streams.STREAM_DISTINCT_KEYS_SQL),
     (streams.stream_flights_by_route, streams.STREAM_FLIGHTS_BY_ROUTE_SQL),
     (stream_ingest.ingest_ontime_incremental, ingest.LOAD_ONTIME_SQL),
+    (reports.stream_daily_top_airports, reports.STREAM_DAILY_TOP_AIRPORTS_SQL),
+    (reports.stream_delay_episodes, reports.STREAM_DELAY_EPISODES_SQL),
 ]
 
 

@@ -52,7 +52,7 @@ def test_markets_csv(spark):
     with open(os.path.join(folder, "m.csv"), "w") as f:
         f.write(",".join(f"h{i}" for i in range(26)) + "\n" + ",".join(cells) + "\n")
     row = read_markets_csv(spark, folder).first()
-    assert (row["passengers"], row["origin"], row["dest"]) == (120, "ORD", "ATL")
+    assert (row["passengers"], row["origin"], row["dest"]) == (120, " ord ", "ATL")
 
 
 def test_extract_round_trip(spark):
@@ -83,32 +83,53 @@ def test_serving_table_versions_and_group_replacement(spark):
     assert [tuple(r) for r in table.lookup(origin="JFK").collect()] == [("JFK", "DL", 70, 1)]
 
 
-def test_serving_table_prunes_only_its_own_old_versions(spark):
+def test_serving_table_keeps_untouched_buckets_and_empty_tables(spark):
+    table = ServingTable(spark, tempfile.mkdtemp(prefix="serving-"), ["k", "m"], ["k"])
+    schema = "k string, m string, v map<string,int>"
+    assert table.replace_all(spark.createDataFrame([], schema)) == 1
+    assert table.read().collect() == [] and table.read().columns == ["k", "m", "v"]
+    table.replace_all(spark.createDataFrame([(f"k{n}", "a", {"x": n}) for n in range(200)], schema))
+    before = table._manifest()["buckets"]
+    table.replace_groups(spark.createDataFrame([("k7", "b", {"x": 1})], schema))
+    after = table._manifest()["buckets"]
+    assert len(before) == len(after) == 16 and sum(before[b] != after[b] for b in before) == 1
+    version = table.current_version()
+    assert table.replace_groups(spark.createDataFrame([("k7", "b", {"x": 1})], schema)) == version
+    assert table.replace_groups(spark.createDataFrame([], schema)) == version
+    assert [tuple(r) for r in table.lookup(k="k7").collect()] == [("k7", "b", {"x": 1})]
+
+
+def test_serving_table_expires_only_its_own_old_versions(spark):
     path = tempfile.mkdtemp(prefix="serving-")
-    writer = ServingTable(spark, path, ["k"], keep_versions=2)
-    for i in range(5):
-        writer.replace_all(spark.createDataFrame([(f"k{i}", i)], "k string, v int"))
-    assert writer.current_version() == 5
-    kept = sorted(d for d in os.listdir(path) if d.startswith("v="))
-    assert kept == ["v=000004", "v=000005"]
-    assert [tuple(r) for r in writer.read().collect()] == [("k4", 4)]
-    other = ServingTable(spark, path, ["k"], keep_versions=1)
-    other.replace_all(spark.createDataFrame([("k9", 9)], "k string, v int"))
-    assert sorted(d for d in os.listdir(path) if d.startswith("v=")) == ["v=000004", "v=000005", "v=000006"]
+
+    def rows(i):
+        return spark.createDataFrame([(f"k{i}", i)], "k string, v int")
+
+    ServingTable(spark, path, ["k"]).replace_all(rows(0))
+    writer = ServingTable(spark, path, ["k"], expire_after=0)
+    for i in range(1, 8):
+        writer.replace_all(rows(i))
+    assert writer.current_version() == 8
+    assert sorted(os.listdir(f"{path}/versions"), key=len)[0].endswith(".json")
+    assert len([n for n in os.listdir(f"{path}/versions") if n.endswith(".json") and not n.startswith(".")]) <= 3
+    assert len(os.listdir(f"{path}/data")) <= 3
+    assert [tuple(r) for r in writer.read().collect()] == [("k7", 7)]
+    assert [tuple(r) for r in writer.read(1).collect()] == [("k0", 0)]
 
 
 def test_command_line_lists_every_job(capsys):
     from contrail.__main__ import main
-    from contrail.jobs import JOBS
 
     assert main(["--list"]) == 0
-    assert capsys.readouterr().out.split() == sorted(JOBS)
+    listed = capsys.readouterr().out.split()
+    assert {"top_carriers_by_origin", "load_ontime", "stream_top_airports"} <= set(listed)
+    assert "flights_table_path" not in listed
 
 
 def test_zip_folder_round_trip(spark):
     import zipfile
 
-    from contrail.sources.archives import audit_archives, parse_ontime_lines, read_archive_directory, read_archive_lines
+    from contrail.sources.archives import archive_lines, archive_status, parse_ontime_lines, read_archive_directory, read_archives
 
     folder = tempfile.mkdtemp(prefix="zips-")
     os.makedirs(os.path.join(folder, "b001"))
@@ -123,8 +144,33 @@ def test_zip_folder_round_trip(spark):
         z.writestr("flights.csv", header + "\n")
     with open(os.path.join(folder, "broken.zip"), "wb") as f:
         f.write(b"PK\x03\x04 not really a zip")
-    archives = read_archive_directory(spark, folder)
-    rows = parse_ontime_lines(read_archive_lines(archives)).collect()
+    # An intact member comes first in each damaged archive: a broken block, a wrong checksum, a cut file.
+    stored = {}
+    for name, method in (("block", zipfile.ZIP_DEFLATED), ("checksum", zipfile.ZIP_STORED), ("cut", zipfile.ZIP_DEFLATED)):
+        path = os.path.join(folder, f"{name}.zip")
+        with zipfile.ZipFile(path, "w", method) as z:
+            z.writestr("a.csv", header + "\n" + record + "\n")
+            z.writestr("b.csv", "".join(f"{header}{i}\n" for i in range(300)))
+            at = z.getinfo("b.csv").header_offset + 60
+        with open(path, "rb") as f:
+            content = bytearray(f.read())
+        stored[name] = content[: len(content) // 2] if name == "cut" else content
+        if name != "cut":
+            stored[name][at : at + 20] = b"\xff" * 20
+        with open(path, "wb") as f:
+            f.write(stored[name])
+    contents = read_archives(read_archive_directory(spark, folder))
+    rows = parse_ontime_lines(archive_lines(contents)).collect()
     assert len(rows) == 2 and all(r["origin"] == "ORD" and r["crs_dep_time"] == 930 for r in rows)
-    audit = {os.path.basename(r["path"]): (r["ok"], r["csv_members"], r["records"]) for r in audit_archives(archives).collect()}
-    assert audit == {"good.zip": (True, 1, 2), "empty.zip": (True, 1, 0), "broken.zip": (False, None, None)}
+    audit = {os.path.basename(r["path"]): (r["ok"], r["csv_members"], r["records"]) for r in archive_status(contents).collect()}
+    assert audit == {"good.zip": (True, 1, 2), "empty.zip": (True, 1, 0), "broken.zip": (False, None, None)} | {
+        f"{name}.zip": (False, None, None) for name in stored
+    }
+
+
+def test_extract_separator_is_plain_text_and_empty_fields_can_be_null(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="extract-"), "piped")
+    write_lines(spark.createDataFrame([("19805|ORD|LAX",), ("|.|",)], "line string"), folder)
+    layout = (("carrier", "string"), ("origin", "string"), ("dest", "string"))
+    assert sorted(map(tuple, read_extract(spark, folder, layout, sep="|").collect())) == [("", ".", ""), ("19805", "ORD", "LAX")]
+    assert (None, ".", None) in set(map(tuple, read_extract(spark, folder, layout, sep="|", empty_is_null=True).collect()))
