@@ -76,8 +76,11 @@ def shortest_hops(links: DataFrame) -> DataFrame:
         frontier = _persist_state(fresh.select("src", "dst", F.lit(k).alias("hops")))
         if frontier.isEmpty():
             return known
-        # Each round adds its own pairs; those of earlier rounds stay where they were written.
+        # Each round adds its own pairs; those of earlier rounds stay where they
+        # were written and are only now and then put together.
         known = known.unionByName(frontier)
+        if k % STEPS_PER_CHECKPOINT == 0:
+            known = _persist_state(known)
 
 
 def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 2000) -> DataFrame:

@@ -306,7 +306,7 @@ UNION ALL
 SELECT 'exponential', CASE WHEN n >= 2 THEN es END, CASE WHEN n >= 2 THEN ei END, CASE WHEN n >= 2 THEN er END, n FROM f
 """
 
-TOP_AIRPORTS_BY_MARKET_ROWS_SQL = """
+TOP_AIRPORTS_BY_MARKET_ROWS_SQL = f"""
 WITH ends AS (SELECT {q.code('origin')} AS airport FROM markets UNION ALL SELECT {q.code('dest')} FROM markets),
 c AS (SELECT airport, COUNT(*) AS row_count FROM ends GROUP BY airport)
 SELECT airport, row_count, CAST(rank AS INTEGER) AS rank FROM (

@@ -400,7 +400,7 @@ SELECT t_flight_date AS flight_date, unique_carrier, airline_id, carrier, flight
 FROM ({COMPLETED})
 """
 
-TOP_AIRPORTS_BY_FLIGHTS_SQL = """
+TOP_AIRPORTS_BY_FLIGHTS_SQL = f"""
 WITH ends AS (
   SELECT {q.code('origin')} AS airport FROM ontime
   UNION ALL SELECT {q.code('dest')} FROM ontime),
