@@ -165,22 +165,27 @@ class IncrementalCarrierRanking:
     tables. More rows may still arrive with the newest load time, so the sums
     cover only what was loaded before it. That time is published in the same
     step as the sums, and the next update reads the rows from it on again. A
-    job lost half-way is simply redone and never counts a row twice.
+    job lost half-way is simply redone and never counts a row twice. The number
+    of rows behind the sums is kept too: when the history no longer has as many,
+    it was replaced, and the ranking is built anew.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.sums = ServingTable(spark, f"{path}/sums", ["origin", "carrier"], ["origin"])
         self.ranking = ServingTable(spark, f"{path}/ranking", ["origin", "carrier"], ["origin"])
 
-    def progress(self) -> str | None:
-        """The load time before which all rows are in the sums, as text with microseconds."""
-        return self.sums.built_from()
+    def progress(self) -> tuple[str, int] | None:
+        """The load time (text with microseconds) before which all rows are in the sums, and their number."""
+        since, _, rows = (self.sums.built_from() or "").partition("|")
+        return (since, int(rows)) if rows else None
 
     def apply(self, rows: DataFrame) -> None:
         """Bring the ranking up to date with ``rows``, of which only newly loaded ones are read."""
-        since = self.progress()
-        if since is not None:
-            rows = rows.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+        mark, since = self.progress(), None
+        if mark is not None:
+            before = F.col("loaded_at") < F.lit(mark[0]).cast("timestamp_ntz")
+            if rows.where(before).count() == mark[1]:
+                since, rows = mark[0], rows.where(~before)
         newest = rows.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
         if newest is None:
             if since is None:
@@ -193,13 +198,18 @@ class IncrementalCarrierRanking:
         )
         touched = delta.select("origin").distinct()
         closed = delta.where("settled").drop("settled")
+        open_rows = delta.where("NOT settled").drop("settled")
+        behind = rows.where(settled).count() + (mark[1] if since else 0)
         if since is None:
-            self.sums.replace_all(closed, built_from=newest)
-        elif since != newest:
+            self.sums.replace_all(closed, built_from=f"{newest}|{behind}")
+            self.ranking.replace_all(rank_carrier_sums(_added(self.sums.read(), open_rows)))
+            return
+        if since != newest:
             groups = closed.select("origin").distinct()
-            self.sums.replace_groups(_added(self.sums.read().join(groups, "origin", "left_semi"), closed), built_from=newest)
+            sums = _added(self.sums.read().join(groups, "origin", "left_semi"), closed)
+            self.sums.replace_groups(sums, built_from=f"{newest}|{behind}")
         stored = self.sums.read().join(touched, "origin", "left_semi")
-        self.ranking.replace_groups(rank_carrier_sums(_added(stored, delta.where("NOT settled").drop("settled"))))
+        self.ranking.replace_groups(rank_carrier_sums(_added(stored, open_rows)))
 
 
 def _added(sums: DataFrame, more: DataFrame) -> DataFrame:

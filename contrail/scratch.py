@@ -10,11 +10,18 @@ from __future__ import annotations
 import atexit
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import shared_dir
 
-_made: list[tuple[object, str]] = []
+_made: list[tuple[SparkSession, str]] = []
+
+
+def new_folder(spark: SparkSession) -> str:
+    """Path of a new folder below the shared folder that is removed when the program ends."""
+    path = f"{shared_dir(spark)}/contrail/scratch/{uuid.uuid4().hex}"
+    _made.append((spark, path))
+    return path
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -24,8 +31,7 @@ def saved(df: DataFrame) -> DataFrame:
     ends, because the returned frame and everything derived from it read it.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/contrail/scratch/{uuid.uuid4().hex}"
-    _made.append((spark, path))
+    path = new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -50,11 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
-        return existing.rstrip("/")
+        # The context adds a folder with a random name, which a later session would not find.
+        return existing.rstrip("/").rpartition("/")[0]
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def work_path(spark: SparkSession, kind: str, source: str, *parts: str) -> str:

@@ -2,8 +2,8 @@
 
 Each job streams the landed ``flight_messages`` table itself until it has
 caught up, is stopped, and is started once more from its checkpoint. State and
-result tables lie in a fixed place per input folder, so a later call goes on
-where the last one stopped.
+result tables of such a run are removed when the program ends; a deployment
+gives lasting folders to the functions in :mod:`contrail.streaming.jobs`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.session import work_path
+from contrail.scratch import new_folder
 from contrail.sinks.serving import ServingTable
 from contrail.sources.tables import MESSAGES, stream_table
 from contrail.streaming import jobs
@@ -25,11 +25,11 @@ STARTS = 2
 class LandedRun:
     """A streaming job over a landed table, with its checkpoint and result tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, name: str, source: str = MESSAGES):
+    def __init__(self, spark: SparkSession, tables_dir: str, source: str = MESSAGES):
         self.spark = spark
         self.tables_dir = tables_dir
         self.source = source
-        self.dir = work_path(spark, "streams", tables_dir, name)
+        self.dir = new_folder(spark)
         self.checkpoint = f"{self.dir}/checkpoint"
 
     def stream(self) -> DataFrame:
@@ -49,34 +49,34 @@ class LandedRun:
 
 def stream_parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages as typed rows, after a restart."""
-    run = LandedRun(spark, tables_dir, "parse_messages")
+    run = LandedRun(spark, tables_dir)
     run.catch_up(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint))
     return jobs.parsed_messages(spark, run.dir)
 
 
 def stream_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damaged messages kept apart for inspection."""
-    run = LandedRun(spark, tables_dir, "bad_messages")
+    run = LandedRun(spark, tables_dir)
     run.catch_up(lambda: jobs.start_parse_messages(run.stream(), run.dir, run.checkpoint))
     return jobs.damaged_messages(spark, run.dir)
 
 
 def stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = LandedRun(spark, tables_dir, "top_airports")
+    run = LandedRun(spark, tables_dir)
     table = run.table("top_airports", ["airport"])
     run.catch_up(lambda: jobs.start_top_airports(run.stream(), table, run.checkpoint))
     return table.read()
 
 
 def stream_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = LandedRun(spark, tables_dir, "top_carriers")
+    run = LandedRun(spark, tables_dir)
     table = run.table("top_carriers", ["carrier"])
     run.catch_up(lambda: jobs.start_top_carriers(run.stream(), table, run.checkpoint))
     return table.read()
 
 
-def _group_board(spark, tables_dir, name, table_name, group, member, flag, map_name) -> DataFrame:
-    run = LandedRun(spark, tables_dir, name)
+def _group_board(spark, tables_dir, table_name, group, member, flag, map_name) -> DataFrame:
+    run = LandedRun(spark, tables_dir)
     table = run.table(table_name, group)
     run.catch_up(
         lambda: jobs.start_group_leaderboard(
@@ -88,44 +88,44 @@ def _group_board(spark, tables_dir, name, table_name, group, member, flag, map_n
 
 def stream_top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin, map of the ten carriers with the best on-time departure ratio (top_ten_airlines)."""
-    return _group_board(spark, tables_dir, "carriers_by_origin", "top_ten_airlines", ["origin"], "carrier", "dep_del15", "airlines")
+    return _group_board(spark, tables_dir, "top_ten_airlines", ["origin"], "carrier", "dep_del15", "airlines")
 
 
 def stream_top_destinations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin, map of the ten destinations with the best on-time departure ratio (top_ten_airports)."""
-    return _group_board(spark, tables_dir, "destinations_by_origin", "top_ten_airports", ["origin"], "dest", "dep_del15", "airports")
+    return _group_board(spark, tables_dir, "top_ten_airports", ["origin"], "dest", "dep_del15", "airports")
 
 
 def stream_top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route, map of the ten carriers with the best on-time arrival ratio (top_ten_airlines_per_xy)."""
     return _group_board(
-        spark, tables_dir, "carriers_by_route", "top_ten_airlines_per_xy", ["origin", "dest"], "carrier", "arr_del15", "airlines"
+        spark, tables_dir, "top_ten_airlines_per_xy", ["origin", "dest"], "carrier", "arr_del15", "airlines"
     )
 
 
 def stream_top_carriers_by_route_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The route ranking scored by departure flags instead of arrival flags."""
     return _group_board(
-        spark, tables_dir, "carriers_by_route_departure", "top_ten_airlines_per_xy", ["origin", "dest"], "carrier", "dep_del15", "airlines"
+        spark, tables_dir, "top_ten_airlines_per_xy", ["origin", "dest"], "carrier", "dep_del15", "airlines"
     )
 
 
 def stream_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = LandedRun(spark, tables_dir, "distinct_keys")
+    run = LandedRun(spark, tables_dir)
     table = run.table("distinct_keys", ["messages"])
     run.catch_up(lambda: jobs.start_distinct_keys(run.stream(), table, run.checkpoint))
     return table.read().select("messages", "airports", "carriers", "routes")
 
 
 def stream_flights_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = LandedRun(spark, tables_dir, "flights_by_route")
+    run = LandedRun(spark, tables_dir)
     table = run.table("flights_by_route", ["origin", "dest"])
     run.catch_up(lambda: jobs.start_flights_by_route(run.stream(), table, run.checkpoint))
     return table.read().select("origin", "dest", "flights", "late_arrivals")
 
 
 def approx_stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = LandedRun(spark, tables_dir, "approx_top_airports")
+    run = LandedRun(spark, tables_dir)
     snapshots = BatchSnapshots(spark, f"{run.dir}/summary")
     run.catch_up(lambda: jobs.start_approx_top_airports(run.stream(), snapshots, run.checkpoint))
     return jobs.approx_top_airports(snapshots)

@@ -46,7 +46,7 @@ def ingest_ontime_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
 
     Returns the flights table built by the stream; it equals the batch load.
     """
-    run = LandedRun(spark, tables_dir, "ontime_ingest", ONTIME)
+    run = LandedRun(spark, tables_dir, ONTIME)
     flights, quarantine = f"{run.dir}/flights", f"{run.dir}/quarantine"
     run.catch_up(lambda: start_ontime_ingest(run.stream(), flights, quarantine, run.checkpoint))
     schema = typed_flights(read_ontime(spark, tables_dir)).schema

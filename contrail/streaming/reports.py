@@ -140,7 +140,7 @@ def read_delay_episodes(spark: SparkSession, out_dir: str, gap: str = "60 minute
 
 def stream_daily_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboards of all days of departure after the last landed report."""
-    run = LandedRun(spark, tables_dir, "daily_top_airports", REPORTS)
+    run = LandedRun(spark, tables_dir, REPORTS)
     counts, board = run.table("flights_by_day", ["day", "airport"]), run.table("board", ["day", "airport"], ["day"])
     run.catch_up(lambda: start_daily_top_airports(run.stream(), counts, board, run.checkpoint))
     return board.read()
@@ -148,7 +148,7 @@ def stream_daily_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_delay_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Episodes of late departures after the last landed report."""
-    run = LandedRun(spark, tables_dir, "delay_episodes", REPORTS)
+    run = LandedRun(spark, tables_dir, REPORTS)
     run.catch_up(lambda: start_delay_episodes(run.stream(), run.dir, run.checkpoint))
     return read_delay_episodes(spark, run.dir)
 

@@ -329,6 +329,7 @@ def test_stored_rankings_and_lookups_follow_the_flights(spark, small_dir):
     for name in ("ontime", "lookup_requests"):
         shutil.copy(f"{small_dir}/{name}.parquet", folder)
     punctuality.top_carriers_by_origin_job(spark, folder).count()
+    serving.incremental_refresh_top_carriers_by_origin(spark, folder)
     before = serving.answer_ranking_lookups_job(spark, folder).count()
     hub = read_ontime(spark, small_dir).groupBy("origin").count().orderBy(F.desc("count")).first()["origin"]
     flights = pq.read_table(f"{small_dir}/ontime.parquet")
@@ -337,7 +338,8 @@ def test_stored_rankings_and_lookups_follow_the_flights(spark, small_dir):
     answered = serving.answer_ranking_lookups_job(spark, folder)
     assert 0 < answered.count() < before
     for job in (
-        punctuality.top_carriers_by_origin_job, punctuality.top_destinations_by_origin_job, punctuality.top_carriers_by_route_job
+        punctuality.top_carriers_by_origin_job, punctuality.top_destinations_by_origin_job,
+        punctuality.top_carriers_by_route_job, serving.incremental_refresh_top_carriers_by_origin,
     ):
         assert {r["origin"] for r in job(spark, folder).collect()} == {hub}
 
