@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
-def text_slices(texts: pa.Array, characters: int = 4_000_000) -> Iterator[tuple[int, list[str]]]:
+def text_slices(texts: pa.Array, characters: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
     """First row and texts of runs of about so many characters; a text is never cut and null counts as empty."""
     start, held, size = 0, [], 0
     for row, text in enumerate(texts):

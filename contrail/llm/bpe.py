@@ -41,8 +41,9 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-CACHED_WORDS = 800_000
-PIECES_PER_QUERY = 50_000
+# Words kept by a worker: so many recent ones, and as many from before.
+CACHED_WORDS = 240_000
+PIECES_PER_QUERY = 30_000
 
 # Positions take the low 31 bits of a packed (rank, position) key, so the
 # smallest key of a piece is its leftmost pair of lowest rank.
@@ -82,7 +83,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "160MB"})
         rows = [
             (ranks[token[:i]], ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -136,7 +137,7 @@ class Codec:
 
 
 class Encoder:
-    """Encodes whole texts, word by word, keeping the words and pieces seen so far.
+    """Encodes whole texts, word by word, keeping the words seen lately.
 
     A space before a visible character always starts a new piece, so a text
     is the sequence of its words, each but the first with a space before it,
@@ -150,26 +151,32 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.codec = Codec(ranks)
         self.words: dict[str, tuple[int, str, str]] = {}
-        self.pieces: dict[str, tuple[int, str, str]] = {}
+        self.earlier: dict[str, tuple[int, str, str]] = {}
 
     def split(self, text: str) -> list[str]:
         """The words of ``text``, which joined by spaces give it back."""
         return self._word_starts.split(text) if self._odd_space.search(text) else text.split(" ")
 
     def learn(self, words: set[str]) -> None:
-        """Add what :meth:`Codec.encode` gives for new words to the cache."""
-        new = list(words - self.words.keys())
+        """Have what :meth:`Codec.encode` gives for all of ``words`` at hand, from earlier texts where possible."""
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.earlier = {}, self.words
+        missing = words - self.words.keys()
+        known = missing & self.earlier.keys()
+        self.words.update(zip(known, map(self.earlier.__getitem__, known)))
+        new = list(missing - known)
         for start in range(0, len(new), PIECES_PER_QUERY):
             part = new[start : start + PIECES_PER_QUERY]
             split = [[word] if word[1:].isalpha() and word[0] == " " else self._split.findall(word) for word in part]
-            pieces = list(set(chain.from_iterable(split)) - self.pieces.keys())
+            entries = {p: self.words[p] for p in set(chain.from_iterable(split)) & self.words.keys()}
+            pieces = list(set(chain.from_iterable(split)) - entries.keys())
             if pieces:
-                self.pieces.update(zip(pieces, self.codec.encode([piece.encode() for piece in pieces])))
+                entries.update(zip(pieces, self.codec.encode([piece.encode() for piece in pieces])))
+            # A piece is a word too, and often the same word without its punctuation.
+            self.words.update(entries)
             for word, own in zip(part, split):
-                if len(own) == 1:
-                    self.words[word] = self.pieces[own[0]]
-                else:
-                    sizes, texts, decoded = zip(*map(self.pieces.__getitem__, own)) if own else ((), (), ())
+                if len(own) != 1:
+                    sizes, texts, decoded = zip(*map(entries.__getitem__, own)) if own else ((), (), ())
                     self.words[word] = sum(sizes), ",".join(texts), "".join(decoded)
 
     def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:
@@ -178,9 +185,6 @@ class Encoder:
         for text in texts:
             first, *rest = self.split(text)
             split.append([first, *map(" ".__add__, rest)])
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
         self.learn(set(chain.from_iterable(split)))
         for words in split:
             yield [entry for entry in map(self.words.__getitem__, words) if entry[0]]
