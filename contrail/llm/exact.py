@@ -64,9 +64,9 @@ def settle_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_rows(df: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``df`` that ``decisions`` (id_col, text_sha256, kept) keeps, with all their columns.
 
-    There is one decision per row, at most one of them ``kept`` among equal rows. Only what
-    has to go is matched, by id and digest, so that the copies of a frequent text spread
-    over the join and few removals need no shuffle of texts. Of equal rows one is left.
+    There is one decision per row, at most one of them ``kept`` among equal rows. Rows are
+    matched by id and digest, so the copies of a frequent text spread over the join. What has
+    to go grows with the table, so it is merged and never broadcast. Of equal rows one is left.
     """
     keys = decisions.groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text")).agg(
         F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")
@@ -75,10 +75,14 @@ def keep_rows(df: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_
     marked = df.withColumn("_digest", text_digest(text_col))
 
     def match(keys: DataFrame, how: str) -> DataFrame:
-        return marked.join(keys, marked[id_col].eqNullSafe(keys["_id"]) & (marked["_digest"] == keys["_text"]), how)
-
-    repeated = match(touched.where("_kept"), "left_semi").dropDuplicates([id_col, "_digest"])
-    return match(touched, "left_anti").unionByName(repeated).select(*df.columns)
+        same = marked[id_col].eqNullSafe(keys["_id"]) & (marked["_digest"] == keys["_text"])
+        return marked.join(keys.hint("merge"), same, how)
+
+    left = match(touched, "left_anti")
+    repeated = touched.where("_kept")
+    if not repeated.isEmpty():
+        left = left.unionByName(match(repeated, "left_semi").dropDuplicates([id_col, "_digest"]))
+    return left.select(*df.columns)
 
 
 def drop_exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
