@@ -1,9 +1,8 @@
 """Log-likelihood of whole documents under word counts and a recurrent language model.
 
-Counts cover every word of every training document. The recurrent model is fitted
-on a fixed share of the training documents, so what it learns from grows with the
-corpus. Tasks train copies of the model on their own documents, and the copies
-are averaged, round after round.
+Counts and the recurrent model both learn from every word of every training
+document. Tasks train copies of the model on their own documents, and the copies
+are averaged, round after round; each document belongs to one round.
 
 Words are compared as 64-bit hashes. The most frequent ones, a fixed number, are
 sent to every task; each document's other words find their counts by a join.
@@ -15,6 +14,7 @@ scores. Without training documents all words are unknown.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,11 +35,8 @@ from contrail.sources.tables import read_table
 # Words whose counts every task holds.
 SHARED_WORDS = 1 << 18
 
-# Share of the training documents the recurrent model is fitted on in each
-# round. A small corpus uses more, up to so many documents.
+# Rounds of training, and about how many documents one copy of the model learns from in each.
 ROUNDS = 2
-ROUND_SHARE = 1 / 32
-ROUND_DOCUMENTS = 2_000
 DOCUMENTS_PER_TASK = 1_000
 
 END = b"\n"  # no word can be white space
@@ -159,9 +156,8 @@ def fit_model(training: DataFrame, documents: int, vocabulary: Vocabulary) -> re
     """Rounds of training in parallel; ``training`` has (id, text) of so many documents."""
     spark = training.sparkSession
     model = recurrent.Model.start(vocabulary.top_counts, vocabulary.ending_tokens)
-    share = min(1 / ROUNDS, max(ROUND_SHARE, ROUND_DOCUMENTS / max(documents, 1)))
-    tasks = max(1, round(documents * share / DOCUMENTS_PER_TASK))
-    chance = F.pmod(F.xxhash64(F.lit(9), "id"), F.lit(1_000_000)) / 1_000_000
+    tasks = max(1, round(documents / ROUNDS / DOCUMENTS_PER_TASK))
+    own_round = F.pmod(F.xxhash64(F.lit(9), "id"), F.lit(ROUNDS))
     known = spark.sparkContext.broadcast(vocabulary)
     for number in range(ROUNDS):
         start = spark.sparkContext.broadcast(model.flat())
@@ -183,9 +179,10 @@ def fit_model(training: DataFrame, documents: int, vocabulary: Vocabulary) -> re
             if copies:
                 yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([copies])], ["model", "copies"])
 
-        chosen = training.where((chance >= number * share) & (chance < (number + 1) * share)).select("text")
+        chosen = training.where(own_round == number).select("text")
         copies = chosen.repartition(tasks).mapInArrow(learn, "model binary, copies long")
-        sums = copies.repartition(4).mapInArrow(add, "model binary, copies long").collect()
+        # Neither a task nor the driver holds more than about the square root of all copies.
+        sums = copies.repartition(math.isqrt(tasks) + 1).mapInArrow(add, "model binary, copies long").collect()
         if sums:
             total = sum(np.frombuffer(row["model"], np.float32) for row in sums)
             model = recurrent.Model.from_flat(total / sum(row["copies"] for row in sums))
