@@ -4,7 +4,9 @@ Besides assigned passwords and tokens, access keys and long hex strings, a value
 after words such as "passphrase" or "pwd" counts as a secret when guessing it is
 expensive. The cost is that of the cheapest way to put the value together
 from common words, dates, repeats, keyboard walks and brute-forced characters,
-found by dynamic programming. So "password is required" is left alone.
+found by dynamic programming. So "password is required" is left alone. Common
+words are the most frequent ones of the scanned texts, counted outside the places
+where a credential is expected, so that a repeated secret never becomes one.
 
 Every text is searched as a whole. Null texts count as empty and hold nothing;
 repeated rows get equal answers, and an empty table gives no rows.
@@ -12,6 +14,7 @@ repeated rows get equal answers, and an empty table gives no rows.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from datetime import date
@@ -42,7 +45,7 @@ CONTEXT = re.compile(
 )
 
 # A value is a secret from this cost on, in powers of ten of guesses.
-SECRET_COST = 12.0
+SECRET_COST = 7.5
 
 # Words and names that people often build passwords from, the most frequent first.
 COMMON_WORDS = [
@@ -57,7 +60,10 @@ COMMON_WORDS = [
     "false", "none", "unknown", "hidden", "redacted", "optional", "field", "the", "your", "this", "and", "must",
 ]
 WORD_COST = {word: 0.5 + 2 * (rank + 1) / len(COMMON_WORDS) for rank, word in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+
+# So many of the texts' most frequent words are known besides, up to this length.
+TEXT_WORDS = 50_000
+LONGEST_WORD = 24
 
 # Rows of keys, and runs that are typed in order.
 KEY_ROWS = ["`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz"]
@@ -92,13 +98,13 @@ def _is_date(match: re.Match) -> bool:
     return True
 
 
-def _segments(value: str, lower: str, start: int) -> Iterator[tuple[int, float]]:
+def _segments(value: str, lower: str, start: int, words: dict[str, float]) -> Iterator[tuple[int, float]]:
     """(end, cost) of every guessable piece of ``value`` that begins at ``start``."""
     yield start + 1, _character_cost(value[start])
     for end in range(start + 3, min(len(value), start + LONGEST_WORD) + 1):
-        if lower[start:end] in WORD_COST:
+        if lower[start:end] in words:
             mixed = 0.0 if value[start:end] == lower[start:end] else 0.5
-            yield end, WORD_COST[lower[start:end]] + mixed
+            yield end, words[lower[start:end]] + mixed
     for pattern, cost in DATES:
         match = pattern.match(value, start)
         if match and _is_date(match):
@@ -121,17 +127,27 @@ def _segments(value: str, lower: str, start: int) -> Iterator[tuple[int, float]]
             yield end, 1.7 + 0.1 * (end - start)
 
 
-def guess_cost(value: str) -> float:
+def word_costs(df: DataFrame, text_col: str = "text") -> dict[str, float]:
+    """Cost of each common word: the logarithm of its rank among the words of all texts, or less if it is in :data:`COMMON_WORDS`."""
+    prose = F.regexp_replace(F.lower(text_col), CONTEXT.pattern, " ")
+    words = df.select(F.explode(F.regexp_extract_all(prose, F.lit(r"\p{L}+(?:['-]\p{L}+)*"), F.lit(0))).alias("word"))
+    counts = words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").count()
+    ranked = counts.orderBy(F.desc("count"), "word").limit(TEXT_WORDS).collect()
+    costs = {row["word"]: max(0.5, math.log10(rank)) for rank, row in enumerate(ranked, 1)}
+    return costs | {word: min(cost, costs.get(word, cost)) for word, cost in WORD_COST.items()}
+
+
+def guess_cost(value: str, words: dict[str, float] = WORD_COST) -> float:
     """Logarithm to base 10 of the guesses that the cheapest construction of ``value`` takes."""
     lower = value.lower() if len(value.lower()) == len(value) else value
     best = [0.0, *[float("inf")] * len(value)]
     for start in range(len(value)):
-        for end, cost in _segments(value, lower, start):
+        for end, cost in _segments(value, lower, start, words):
             best[end] = min(best[end], best[start] + cost)
     return best[-1]
 
 
-def find_secrets(text: str) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, words: dict[str, float] = WORD_COST) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, in order of start and then of :data:`KINDS`."""
     found = [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
@@ -143,7 +159,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         for match in CONTEXT.finditer(text):
             value = match[1].rstrip(".,;:!?)")
             end = match.start(1) + len(value)
-            if end not in known and guess_cost(value) >= SECRET_COST:
+            if end not in known and guess_cost(value, words) >= SECRET_COST:
                 found.append((match.start(1), end, "guess"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
@@ -152,14 +168,6 @@ SPANS = "array<struct<start:int,end:int,kind:string>>"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, texts in text_slices(batch.column(batch.num_columns - 1)):
-            spans = [[{"start": a, "end": b, "kind": kind} for a, b, kind in find_secrets(text)] for text in texts]
-            rest = batch.slice(start, len(texts)).select(batch.schema.names[:-1])
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(spans, _ARROW_SPANS)], [*rest.schema.names, "secrets"])
-
-
 def scan_secrets(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace the text by ``secrets``, the code point ranges and kinds of what was found.
 
@@ -167,7 +175,18 @@ def scan_secrets(df: DataFrame, text_col: str = "text") -> DataFrame:
     """
     kept = [f for f in df.schema.fields if f.name not in (text_col, "secrets")]
     schema = T.StructType([*kept, T.StructField("secrets", T._parse_datatype_string(SPANS))])
-    return df.select(*[f.name for f in kept], text_col).mapInArrow(_scan, schema)
+    words = df.sparkSession.sparkContext.broadcast(word_costs(df, text_col))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in text_slices(batch.column(batch.num_columns - 1)):
+                spans = [
+                    [{"start": a, "end": b, "kind": kind} for a, b, kind in find_secrets(text, words.value)] for text in texts
+                ]
+                rest = batch.slice(start, len(texts)).select(batch.schema.names[:-1])
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(spans, _ARROW_SPANS)], [*rest.schema.names, "secrets"])
+
+    return df.select(*[f.name for f in kept], text_col).mapInArrow(scan, schema)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
