@@ -37,10 +37,10 @@ ASSIGN_LENGTH = 8
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-# Words that announce a credential, and the value that follows them.
+# Words that announce a credential, also at the end of a longer name, and the value that follows them.
 CONTEXT_WORDS = ["password", "passwd", "passphrase", "passcode", "pwd", "secret", "token", "apikey", "api_key", "api key", "credential"]
 CONTEXT = re.compile(
-    r"(?<![A-Za-z])(?:" + "|".join(CONTEXT_WORDS) + r""")s?["']?(?:\x20*[:=]|\x20+is)\x20*["']?([^\s"'<>]{6,})""",
+    r"(?:" + "|".join(CONTEXT_WORDS) + r""")s?["']?(?:\x20*[:=]|\x20+is)\x20*["']?([^\s"'<>]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 
