@@ -28,10 +28,11 @@ from contrail.sources.tables import read_table
 
 UNDETERMINED = "und"
 
-# The character model is fitted on about so many labelled documents per
-# language, for at most so many languages (those with the most documents).
+# The character model is fitted on about so many labelled documents per language.
 DOCUMENTS_PER_LANGUAGE = 4_000
-MAX_LANGUAGES = 64
+
+# Languages whose counts a task holds at a time.
+HELD_LANGUAGES = 32
 
 # Cost of changing language between two words, in natural log units.
 SWITCH_PENALTY = 12.0
@@ -154,7 +155,7 @@ def best_languages(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWI
         reached = (entry[own - 1][:, :, None] + best[own - 1]).max(axis=1)
         entry[own] = reached - reached.max(axis=1, keepdims=True)
 
-    previous = np.empty((BLOCK, total, count), dtype=np.int8)
+    previous = np.empty((BLOCK, total, count), dtype=np.int32)
     state, stay = entry, np.arange(count)
     for t, now in enumerate(padded):
         top = state.argmax(axis=1)[:, None]
@@ -174,7 +175,7 @@ def best_languages(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWI
         own = first[blocks > k] + k
         end[own - 1] = came[own, end[own]]
 
-    labels = np.empty((BLOCK, total), dtype=np.int8)
+    labels = np.empty((BLOCK, total), dtype=np.int32)
     rows = np.arange(total)
     for t in range(BLOCK - 1, -1, -1):
         labels[t] = end
@@ -183,8 +184,14 @@ def best_languages(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWI
 
 
 def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per language of a partition: its trigram and script counts as bytes."""
+    """Trigram and script counts of a partition's languages as bytes, sent on whenever many languages are held."""
     held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def flush() -> pd.DataFrame:
+        rows = [(language, t.tobytes(), s.tobytes()) for language, (t, s) in held.items()]
+        held.clear()
+        return pd.DataFrame(rows, columns=["lang", "trigrams", "scripts"])
+
     for batch in batches:
         for language, texts in batch.groupby("lang")["text"]:
             trigrams, scripts = held.setdefault(
@@ -194,29 +201,27 @@ def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 found, _, script = _words(text.lower().split())
                 trigrams += np.bincount(found, minlength=SYMBOLS**3)
                 scripts += np.bincount(script[script >= 0], minlength=len(SCRIPT_NAMES))
+            if len(held) >= HELD_LANGUAGES:
+                yield flush()
     if held:
-        rows = [(language, t.tobytes(), s.tobytes()) for language, (t, s) in held.items()]
-        yield pd.DataFrame(rows, columns=["lang", "trigrams", "scripts"])
+        yield flush()
 
 
 def learn_languages(
     labelled: DataFrame,
     id_col: str = "doc_id",
     documents: int = DOCUMENTS_PER_LANGUAGE,
-    languages: int = MAX_LANGUAGES,
     tasks: int = 12,
 ) -> LanguageModel:
-    """Fit the character models on a bounded sample of the rows with ``text`` and ``lang``.
+    """Fit a character model of every ``lang`` on a bounded sample of its rows with ``text``.
 
     Rows are chosen by a hash of their id, about ``documents`` per language.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col(id_col).alias("id"), "text", "lang")
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    if not sizes:
-        return LanguageModel.fit({})
-    share = F.create_map(*[F.lit(v) for r in sizes for v in (r["lang"], min(1.0, documents / r["count"]))])
+    sizes = usable.groupBy("lang").count()
     chance = F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(1_000_000)) / 1_000_000
-    sample = usable.where(chance < F.try_element_at(share, F.col("lang"))).select("lang", "text").repartition(tasks)
+    chosen = usable.join(F.broadcast(sizes), "lang").where(chance < F.lit(documents) / F.col("count"))
+    sample = chosen.select("lang", "text").repartition(tasks)
     counted = sample.mapInPandas(_count_trigrams, "lang string, trigrams binary, scripts binary")
     counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for row in counted.toLocalIterator():
@@ -277,10 +282,12 @@ def predict_languages(df: DataFrame, model: LanguageModel, text_col: str = "text
     added = ["lang_pred", "score", "lang_spans"]
     kept = [f for f in df.schema.fields if f.name not in added]
     shared = df.sparkSession.sparkContext.broadcast(model)
+    # Labelling takes memory by the square of the number of languages, so many languages get shorter runs of texts.
+    characters = int(2_000_000 * min(1.0, (16 / max(1, len(model.languages))) ** 2))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(text_col)):
+            for start, texts in text_slices(batch.column(text_col), characters):
                 language, score, spans = zip(*_predict(shared.value, texts))
                 rest = batch.slice(start, len(texts))
                 columns = [pa.array(language), pa.array(score), pa.array(spans, _ARROW_SPANS)]
