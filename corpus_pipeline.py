@@ -23,8 +23,14 @@ from contrail.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; texts without any are dropped."""
-    found = predict_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Set ``lang`` to the predicted language; texts without any are dropped.
+
+    If no document has a language to learn from, all texts with letters stay as they are.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

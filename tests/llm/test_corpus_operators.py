@@ -190,3 +190,8 @@ def test_operators_bear_empty_tables(spark):
     assert sharding.shard_documents(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
     assert mixing.repeat_to_mix(empty).count() == 0
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "some text", None)]
