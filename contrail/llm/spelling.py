@@ -178,7 +178,9 @@ def _likely_edits(vocabulary: DataFrame, alphabet: str) -> DataFrame:
                     found = batch.take(pa.array(sources))
                     yield pa.RecordBatch.from_arrays([*found.columns, pa.array(edits)], ["word", "n", "edit"])
 
-    return vocabulary.select("word", "n").mapInArrow(probe, "word string, n long, edit string")
+    # Words of one length lie together, so that a task needs few filters.
+    ranged = vocabulary.select("word", "n").repartitionByRange(F.length("word"), "word")
+    return ranged.mapInArrow(probe, "word string, n long, edit string")
 
 
 def near_words(vocabulary: DataFrame, alphabet: str = LETTERS) -> DataFrame:
@@ -220,8 +222,7 @@ def spelling_variants(
     """One row per distinct ``word`` that is long and frequent enough: its form, root, count and near words."""
     long_enough = words.where(F.length("word") >= max(shortest, 1))
     counts = long_enough.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
-    # Neighbouring lengths lie together, so that a task needs few filters.
-    vocabulary = saved(counts.repartitionByRange(F.length("word"), "word"))
+    vocabulary = saved(counts)
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), F.col("other").alias("word"))).alias("best")
     near = near_words(vocabulary, alphabet).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     usual = -F.col("best.rank") >= form_ratio * F.col("n")
