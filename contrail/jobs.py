@@ -20,8 +20,8 @@ def find_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)[:2]
+                needed = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
                 own = function.__module__ == info.name and not name.startswith("_")
-                if own and parameters == ["spark", "tables_dir"] and function.__annotations__.get("return") == "DataFrame":
+                if own and needed == ["spark", "tables_dir"] and function.__annotations__.get("return") == "DataFrame":
                     found[name.removesuffix("_job")] = function
     return found

@@ -1,7 +1,7 @@
 """Serving: refresh the four lookup tables and answer users' lookups from them.
 
-Refreshing replaces whole tables as new versions (readers never see a mix);
-lookups join the requests with the current versions. Requests are
+Refreshing replaces whole tables (readers never see a mix); lookups join the
+requests with the current ones. Requests are
 normalised (trimmed, upper-cased codes; strict ``dd/MM/yyyy`` dates) before
 matching. Every request is answered by exactly one of the answer jobs or
 listed as unanswerable.
@@ -9,6 +9,8 @@ listed as unanswerable.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ from contrail.plans.stores import (
     CARRIERS_BY_ROUTE_TABLE,
     DESTINATIONS_BY_ORIGIN_TABLE,
     ITINERARIES_TABLE,
-    serving_table,
     store_result,
+    stored_table,
 )
 from contrail.scratch import saved
 from contrail.session import work_path
-from contrail.sinks.files import input_stamp
-from contrail.sinks.serving import ServingTable
+from contrail.sinks.files import file_states, input_stamp
+from contrail.sinks.stored import PartitionedTable, WholeTable
 from contrail.sources.tables import LOOKUPS, ONTIME, read_ontime, read_table, table_path
 
 SERVING_TABLES = (CARRIERS_BY_ORIGIN_TABLE, DESTINATIONS_BY_ORIGIN_TABLE, CARRIERS_BY_ROUTE_TABLE, ITINERARIES_TABLE)
@@ -61,7 +63,7 @@ def refresh_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The serving tables, refreshed when the on-time data has changed since they were built."""
-    tables = {name: serving_table(spark, tables_dir, name) for name in SERVING_TABLES}
+    tables = {name: stored_table(spark, tables_dir, name) for name in SERVING_TABLES}
     stamp = input_stamp(spark, table_path(tables_dir, ONTIME))
     if any(t.built_from() != stamp for t in tables.values()):
         refresh_serving_tables(spark, tables_dir)
@@ -158,58 +160,63 @@ def rank_carrier_sums(sums: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _digest(states: list[tuple[int, str, int]]) -> str:
+    return hashlib.sha1(repr(states).encode()).hexdigest()[:16]
+
+
 class IncrementalCarrierRanking:
     """Per-airport carrier ranking kept current from newly loaded rows.
 
-    It stores running sums per (origin, carrier) and the ranking as serving
-    tables. More rows may still arrive with the newest load time, so the sums
-    cover only what was loaded before it. That time is published in the same
-    step as the sums, and the next update reads the rows from it on again. A
-    job lost half-way is simply redone and never counts a row twice. The number
-    of rows behind the sums is kept too: when the history no longer has as many,
-    it was replaced, and the ranking is built anew.
+    It stores running sums per (origin, carrier), and the ranking with a
+    partition per origin, of which only changed ones are written. More rows may
+    still arrive with the newest load time, so the sums cover only what was
+    loaded before it. That time is part of the name under which the sums are
+    stored, and the next update reads the rows from it on again. A job lost
+    half-way is simply redone and never counts a row twice.
+
+    The files behind the sums are remembered too. New deliveries come as newer
+    files; if an older file has changed or is gone, the history was replaced, and
+    the ranking is built anew.
     """
 
+    TIME = "yyyy_MM_dd_HH_mm_ss_SSSSSS"
+
     def __init__(self, spark: SparkSession, path: str):
-        self.sums = ServingTable(spark, f"{path}/sums", ["origin", "carrier"], ["origin"])
-        self.ranking = ServingTable(spark, f"{path}/ranking", ["origin", "carrier"], ["origin"])
+        self.spark = spark
+        self.sums = WholeTable(spark, f"{path}/sums")
+        self.ranking = PartitionedTable(
+            spark, f"{path}/ranking", "origin string, carrier string, on_time_pct int, rank int", "origin"
+        )
 
-    def progress(self) -> tuple[str, int] | None:
-        """The load time (text with microseconds) before which all rows are in the sums, and their number."""
-        since, _, rows = (self.sums.built_from() or "").partition("|")
-        return (since, int(rows)) if rows else None
+    def summed_until(self, states: list[tuple[int, str, int]]) -> str | None:
+        """The load time before which all rows are in the sums; None if there are none or the history was replaced."""
+        until, files, digest = ((self.sums.built_from() or "") + "--").split("-")[:3]
+        return until if until and digest == _digest(states[: int(files)]) else None
 
     def apply(self, rows: DataFrame) -> None:
         """Bring the ranking up to date with ``rows``, of which only newly loaded ones are read."""
-        mark, since = self.progress(), None
-        if mark is not None:
-            before = F.col("loaded_at") < F.lit(mark[0]).cast("timestamp_ntz")
-            if rows.where(before).count() == mark[1]:
-                since, rows = mark[0], rows.where(~before)
-        newest = rows.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        if newest is None:
-            if since is None:
-                self.ranking.replace_all(rank_carrier_sums(carrier_origin_sums(rows)))
+        states = file_states(self.spark, rows)
+        since = self.summed_until(states)
+        if since is not None:
+            rows = rows.where(F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(since), F.lit(self.TIME)))
+        newest = rows.agg(F.date_format(F.max("loaded_at"), self.TIME)).first()[0]
+        if newest is None and since is not None:
             return
-        settled = F.col("loaded_at") < F.lit(newest).cast("timestamp_ntz")
+        settled = F.col("loaded_at") < F.to_timestamp_ntz(F.lit(newest), F.lit(self.TIME))
         delta = saved(
             carrier_origin_sums(rows.where(settled)).withColumn("settled", F.lit(True))
             .unionByName(carrier_origin_sums(rows.where(~settled)).withColumn("settled", F.lit(False)))
         )
-        touched = delta.select("origin").distinct()
         closed = delta.where("settled").drop("settled")
-        open_rows = delta.where("NOT settled").drop("settled")
-        behind = rows.where(settled).count() + (mark[1] if since else 0)
+        if since is None or since != newest:
+            sums = closed if since is None else _added(self.sums.read(), closed)
+            self.sums.replace(sums, built_from=f"{newest or ''}-{len(states)}-{_digest(states)}")
+        current = _added(self.sums.read(), delta.where("NOT settled").drop("settled"))
         if since is None:
-            self.sums.replace_all(closed, built_from=f"{newest}|{behind}")
-            self.ranking.replace_all(rank_carrier_sums(_added(self.sums.read(), open_rows)))
-            return
-        if since != newest:
-            groups = closed.select("origin").distinct()
-            sums = _added(self.sums.read().join(groups, "origin", "left_semi"), closed)
-            self.sums.replace_groups(sums, built_from=f"{newest}|{behind}")
-        stored = self.sums.read().join(touched, "origin", "left_semi")
-        self.ranking.replace_groups(rank_carrier_sums(_added(stored, open_rows)))
+            self.ranking.replace_all(rank_carrier_sums(current))
+        else:
+            touched = current.join(delta.select("origin").distinct(), "origin", "left_semi")
+            self.ranking.replace(rank_carrier_sums(touched))
 
 
 def _added(sums: DataFrame, more: DataFrame) -> DataFrame:
@@ -223,7 +230,7 @@ def incremental_refresh_top_carriers_by_origin(
     """Build the ranking from rows loaded before ``cutoff``, then fold in the later loads."""
     ontime = read_ontime(spark, tables_dir)
     state = IncrementalCarrierRanking(spark, work_path(spark, "incremental", tables_dir, "carriers_by_origin"))
-    if state.progress() is None:
+    if state.summed_until(file_states(spark, ontime)) is None:
         state.apply(ontime.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
     state.apply(ontime)
     return state.ranking.read()

@@ -1,8 +1,7 @@
-"""The serving tables that user lookups read, and where they are kept.
+"""The tables that user lookups read, and where they are kept.
 
-Each is a :class:`~contrail.sinks.serving.ServingTable` below the shared
-folder, one set per input folder. Keys are those of the lookups; groups are
-what a refresh replaces as a whole.
+Each is a :class:`~contrail.sinks.stored.WholeTable` below the shared folder, one
+set per input folder. It remembers the state of the on-time data it was built from.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import work_path
 from contrail.sinks.files import input_stamp
-from contrail.sinks.serving import ServingTable
+from contrail.sinks.stored import WholeTable
 from contrail.sources.tables import ONTIME, table_path
 
 CARRIERS_BY_ORIGIN_TABLE = "t1g2q1"
@@ -19,26 +18,27 @@ DESTINATIONS_BY_ORIGIN_TABLE = "t1g2q2"
 CARRIERS_BY_ROUTE_TABLE = "t1g2q3"
 ITINERARIES_TABLE = "t1g3q2"
 
-# name -> (key columns, group columns replaced as a whole)
-LAYOUTS = {
-    CARRIERS_BY_ORIGIN_TABLE: (["origin", "carrier"], ["origin"]),
-    DESTINATIONS_BY_ORIGIN_TABLE: (["origin", "dest"], ["origin"]),
-    CARRIERS_BY_ROUTE_TABLE: (["origin", "dest", "carrier"], ["origin", "dest"]),
-    ITINERARIES_TABLE: (
-        ["flight_date", "first_leg_origin", "first_leg_dest", "second_leg_dest"],
-        ["flight_date", "first_leg_origin", "first_leg_dest", "second_leg_dest"],
-    ),
+# The column that every lookup in the table names.
+LOOKED_UP_BY = {
+    CARRIERS_BY_ORIGIN_TABLE: "origin",
+    DESTINATIONS_BY_ORIGIN_TABLE: "origin",
+    CARRIERS_BY_ROUTE_TABLE: "origin",
+    ITINERARIES_TABLE: "flight_date",
 }
 
 
-def store_result(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows``, computed from the on-time data, the whole serving table and return it as stored."""
-    table = serving_table(spark, tables_dir, name)
-    table.replace_all(rows, built_from=input_stamp(spark, table_path(tables_dir, ONTIME)))
-    return table.read()
+def stored_table(spark: SparkSession, tables_dir: str, name: str) -> WholeTable:
+    """The table ``name`` kept for the landed tables in ``tables_dir``."""
+    return WholeTable(spark, work_path(spark, "lookups", tables_dir, name), LOOKED_UP_BY[name])
 
 
-def serving_table(spark: SparkSession, tables_dir: str, name: str, kind: str = "serving") -> ServingTable:
-    """The serving table ``name`` kept for the landed tables in ``tables_dir``."""
-    keys, groups = LAYOUTS[name]
-    return ServingTable(spark, work_path(spark, kind, tables_dir, name), keys, groups)
+def store_result(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows``, computed from the on-time data, and return them as stored.
+
+    While the on-time data stays the same, the stored table does too, and ``rows`` are not computed again.
+    """
+    table = stored_table(spark, tables_dir, name)
+    stamp = input_stamp(spark, table_path(tables_dir, ONTIME))
+    if table.built_from() != stamp:
+        table.replace(rows, built_from=stamp)
+    return table.read()

@@ -3,7 +3,7 @@ store Spark writes to: local disk, HDFS, object stores."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -31,28 +31,6 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(target)] if fs.exists(target) else []
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The whole text of a small file."""
-    fs, target = _open(spark, path)
-    stream = fs.open(target)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that appears complete or not at all."""
-    fs, target = _open(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.draft")
-    stream = fs.create(draft, True)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    if not fs.rename(draft, target):
-        fs.delete(draft, False)
-        raise FileExistsError(path)
-
-
 def input_stamp(spark: SparkSession, path: str) -> str:
     """What changes when a table's files change: their number, bytes and latest modification."""
     fs, target = _open(spark, path)
@@ -61,4 +39,15 @@ def input_stamp(spark: SparkSession, path: str) -> str:
     while listed.hasNext():
         status = listed.next()
         files, size, latest = files + 1, size + status.getLen(), max(latest, status.getModificationTime())
-    return f"{files}:{size}:{latest}"
+    return f"{files}-{size}-{latest}"
+
+
+def file_states(spark: SparkSession, df: DataFrame) -> list[tuple[int, str, int]]:
+    """(modification time, path, bytes) of every file that ``df`` reads, the oldest first."""
+    states = []
+    for uri in df.inputFiles():
+        target = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+        fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        status = fs.getFileStatus(target)
+        states.append((status.getModificationTime(), uri, status.getLen()))
+    return sorted(states)

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.scratch import new_folder
-from contrail.sinks.serving import ServingTable
+from contrail.sinks.stored import PartitionedTable, WholeTable
 from contrail.sources.tables import MESSAGES, stream_table
 from contrail.streaming import jobs
-from contrail.streaming.state import BatchSnapshots
 
 STARTS = 2
 
@@ -35,8 +34,11 @@ class LandedRun:
     def stream(self) -> DataFrame:
         return stream_table(self.spark, self.tables_dir, self.source)
 
-    def table(self, name: str, keys: list[str], groups: list[str] | None = None) -> ServingTable:
-        return ServingTable(self.spark, f"{self.dir}/{name}", keys, groups or keys)
+    def table(self, name: str) -> WholeTable:
+        return WholeTable(self.spark, f"{self.dir}/{name}")
+
+    def partitioned(self, name: str, schema: str, partition: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.dir}/{name}", schema, partition)
 
     def catch_up(self, start: Callable[[], StreamingQuery]) -> None:
         """Run the query until nothing is left to read, stop it, and restart it from its checkpoint."""
@@ -63,21 +65,21 @@ def stream_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = LandedRun(spark, tables_dir)
-    table = run.table("top_airports", ["airport"])
+    table = run.table("top_airports")
     run.catch_up(lambda: jobs.start_top_airports(run.stream(), table, run.checkpoint))
     return table.read()
 
 
 def stream_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = LandedRun(spark, tables_dir)
-    table = run.table("top_carriers", ["carrier"])
+    table = run.table("top_carriers")
     run.catch_up(lambda: jobs.start_top_carriers(run.stream(), table, run.checkpoint))
     return table.read()
 
 
 def _group_board(spark, tables_dir, table_name, group, member, flag, map_name) -> DataFrame:
     run = LandedRun(spark, tables_dir)
-    table = run.table(table_name, group)
+    table = run.table(table_name)
     run.catch_up(
         lambda: jobs.start_group_leaderboard(
             run.stream(), table, run.checkpoint, group, member, flag, map_name
@@ -112,23 +114,23 @@ def stream_top_carriers_by_route_departure(spark: SparkSession, tables_dir: str)
 
 def stream_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = LandedRun(spark, tables_dir)
-    table = run.table("distinct_keys", ["messages"])
+    table = run.table("distinct_keys")
     run.catch_up(lambda: jobs.start_distinct_keys(run.stream(), table, run.checkpoint))
     return table.read().select("messages", "airports", "carriers", "routes")
 
 
 def stream_flights_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = LandedRun(spark, tables_dir)
-    table = run.table("flights_by_route", ["origin", "dest"])
+    table = run.table("flights_by_route")
     run.catch_up(lambda: jobs.start_flights_by_route(run.stream(), table, run.checkpoint))
-    return table.read().select("origin", "dest", "flights", "late_arrivals")
+    return table.read()
 
 
 def approx_stream_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = LandedRun(spark, tables_dir)
-    snapshots = BatchSnapshots(spark, f"{run.dir}/summary")
-    run.catch_up(lambda: jobs.start_approx_top_airports(run.stream(), snapshots, run.checkpoint))
-    return jobs.approx_top_airports(snapshots)
+    table = run.table("summary")
+    run.catch_up(lambda: jobs.start_approx_top_airports(run.stream(), table, run.checkpoint))
+    return jobs.approx_top_airports(table.read())
 
 
 # --------------------------------------------------------------------------

@@ -5,8 +5,8 @@ Each ``start_*`` function takes a streaming DataFrame of messages
 folder, and starts the query. Running totals live in Spark's state store
 and are checkpointed, so a restarted query resumes exactly where it
 stopped. Rankings are recomputed in ``foreachBatch`` over the aggregated
-state (one row per key, never per message) and published as versioned
-serving tables, so a replayed micro-batch rewrites the same content.
+state (one row per key, never per message) and stored under the micro-batch's
+id, so a replayed one rewrites the same content.
 
 Triggers: ``available_now=True`` processes what has arrived and stops (a
 periodic deployment or a backfill); otherwise ``processing_time`` sets the
@@ -24,9 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.endpoints import airport_endpoints
 from contrail.operators.ranking import pack_top_map, top_n, top_n_per_group
-from contrail.sinks.serving import ServingTable
+from contrail.sinks.stored import WholeTable
 from contrail.streaming.messages import PARSED_COLUMNS, valid_messages, with_parsed_fields
-from contrail.streaming.state import BatchSnapshots
 
 log = logging.getLogger(__name__)
 
@@ -125,9 +124,9 @@ def dropped_per_batch(spark, out_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _publish(table: ServingTable, title: str, n: int) -> Callable[[DataFrame, int, DataFrame], None]:
+def _publish(table: WholeTable, title: str, n: int) -> Callable[[DataFrame, int, DataFrame], None]:
     def publish(ranked: DataFrame, batch_id: int, state: DataFrame) -> None:
-        table.replace_all(ranked)
+        table.replace(ranked, batch_id)
         seen = state.count()
         log.info("batch %d: %s, %d keys seen", batch_id, title, seen)
         print(f"--- {title} after batch {batch_id}: {seen} seen")
@@ -136,7 +135,7 @@ def _publish(table: ServingTable, title: str, n: int) -> Callable[[DataFrame, in
     return publish
 
 
-def start_top_airports(stream: DataFrame, table: ServingTable, checkpoint: str, n: int = 10, **trigger) -> StreamingQuery:
+def start_top_airports(stream: DataFrame, table: WholeTable, checkpoint: str, n: int = 10, **trigger) -> StreamingQuery:
     """Running busiest airports: each valid message counts for its origin and its dest."""
     counts = airport_endpoints(valid_messages(stream)).groupBy("airport").agg(F.count(F.lit(1)).alias("flights"))
     publish = _publish(table, f"top {n} airports", n)
@@ -150,7 +149,7 @@ def start_top_airports(stream: DataFrame, table: ServingTable, checkpoint: str,
     return start_batches(counts, checkpoint, per_batch, mode="complete", **trigger)
 
 
-def start_top_carriers(stream: DataFrame, table: ServingTable, checkpoint: str, n: int = 10, **trigger) -> StreamingQuery:
+def start_top_carriers(stream: DataFrame, table: WholeTable, checkpoint: str, n: int = 10, **trigger) -> StreamingQuery:
     """Running carriers (unique_carrier) with the best exact on-time arrival ratio."""
     ratios = valid_messages(stream).groupBy(F.col("unique_carrier").alias("carrier")).agg(
         (F.lit(1.0) - F.avg("arr_del15")).alias("on_time_ratio")
@@ -168,7 +167,7 @@ def start_top_carriers(stream: DataFrame, table: ServingTable, checkpoint: str,
 
 def start_group_leaderboard(
     stream: DataFrame,
-    table: ServingTable,
+    table: WholeTable,
     checkpoint: str,
     group: list[str],
     member: str,
@@ -181,7 +180,7 @@ def start_group_leaderboard(
 
     Every member keeps its running ratio in the state (an idle member can be
     promoted when others fall); each micro-batch ranks every group and
-    replaces each group's whole map in the serving table.
+    stores all maps anew.
     """
     member_col = "unique_carrier" if member == "carrier" else member
     ratios = valid_messages(stream).groupBy(*group, F.col(member_col).alias(member)).agg(
@@ -191,13 +190,13 @@ def start_group_leaderboard(
     def per_batch(state: DataFrame, batch_id: int) -> None:
         ranked = top_n_per_group(state, group, [F.desc("ratio"), F.asc(member)], n)
         packed = pack_top_map(ranked, group, member, "ratio").withColumnRenamed("entries", map_name)
-        table.replace_all(packed)
+        table.replace(packed, batch_id)
         log.info("batch %d: %s refreshed", batch_id, table.path)
 
     return start_batches(ratios, checkpoint, per_batch, mode="complete", **trigger)
 
 
-def start_distinct_keys(stream: DataFrame, table: ServingTable, checkpoint: str, **trigger) -> StreamingQuery:
+def start_distinct_keys(stream: DataFrame, table: WholeTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Running counts of valid messages and of distinct airports, carriers and routes.
 
     The state holds one row per distinct key (tagged by kind), not per message.
@@ -224,12 +223,12 @@ def start_distinct_keys(stream: DataFrame, table: ServingTable, checkpoint: str,
             F.count_if(F.col("tag") == "c").alias("carriers"),
             F.count_if(F.col("tag") == "r").alias("routes"),
         )
-        table.replace_all(summary)
+        table.replace(summary, batch_id)
 
     return start_batches(keys, checkpoint, per_batch, mode="complete", **trigger)
 
 
-def start_flights_by_route(stream: DataFrame, table: ServingTable, checkpoint: str, **trigger) -> StreamingQuery:
+def start_flights_by_route(stream: DataFrame, table: WholeTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Running flights and late arrivals per directed route, upserting only changed routes.
 
     Update mode emits just the routes a micro-batch touched, with their
@@ -240,7 +239,7 @@ def start_flights_by_route(stream: DataFrame, table: ServingTable, checkpoint: s
     )
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
-        table.replace_groups(changed.select("origin", "dest", "flights", "late_arrivals"))
+        table.upsert(changed, ["origin", "dest"], batch_id)
 
     return start_batches(totals, checkpoint, per_batch, mode="update", **trigger)
 
@@ -271,7 +270,7 @@ def merge_heavy_hitters(summary: DataFrame | None, counts: DataFrame, capacity:
 
 
 def start_approx_top_airports(
-    stream: DataFrame, snapshots: BatchSnapshots, checkpoint: str, capacity: int = 1000, **trigger
+    stream: DataFrame, table: WholeTable, checkpoint: str, capacity: int = 1000, **trigger
 ) -> StreamingQuery:
     """Approximate running airport counts kept in a summary of at most ``capacity`` rows.
 
@@ -283,15 +282,13 @@ def start_approx_top_airports(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = airport_endpoints(valid_messages(batch)).groupBy("airport").agg(F.count(F.lit(1)).alias("flights"))
-        previous = snapshots.latest(before=batch_id)
-        summary = merge_heavy_hitters(previous, counts, capacity)
-        snapshots.write(batch_id, summary)
+        summary = merge_heavy_hitters(table.read(before=batch_id), counts, capacity)
+        table.replace(summary, batch_id)
 
     return start_batches(stream, checkpoint, per_batch, **trigger)
 
 
-def approx_top_airports(snapshots: BatchSnapshots, n: int = 10) -> DataFrame:
+def approx_top_airports(summary: DataFrame, n: int = 10) -> DataFrame:
     """The current top ``n`` airports of the summary, with their estimates."""
-    summary = snapshots.latest()
     ranked = top_n(summary, [F.desc("flights"), F.desc("airport")], n)
     return ranked.select("airport", F.col("flights").alias("flights_estimate"), "rank")

@@ -7,19 +7,21 @@ also tells when nothing can change a day any more and its state can go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.ranking import top_n_per_group
-from contrail.sinks.serving import ServingTable
+from contrail.sinks.stored import PartitionedTable
 from contrail.sources.tables import REPORTS
 from contrail.streaming.flights import LandedRun
 from contrail.streaming.jobs import start_batches
-from contrail.streaming.state import BatchSnapshots
 
 OPEN_DAYS = 3
 
+DAILY_FLIGHTS = "day date, airport string, flights long"
+DAILY_BOARD = f"{DAILY_FLIGHTS}, rank int"
+
 
 def _plausible() -> Column:
     return F.coalesce(F.col("departed_at") <= F.col("received_at"), F.lit(False))
@@ -37,7 +39,7 @@ def usable_reports(stream: DataFrame, open_days: int = OPEN_DAYS) -> DataFrame:
 
 
 def start_daily_top_airports(
-    stream: DataFrame, counts: ServingTable, board: ServingTable, checkpoint: str, n: int = 10, **trigger
+    stream: DataFrame, counts: PartitionedTable, board: PartitionedTable, checkpoint: str, n: int = 10, **trigger
 ) -> StreamingQuery:
     """The ``n`` busiest airports of every day of departure, from distinct flights.
 
@@ -58,101 +60,23 @@ def start_daily_top_airports(
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         day = F.date_sub(F.to_date("closes_at"), OPEN_DAYS).alias("day")
         changed = changed.select(day, "airport", "flights").persist()
-        counts.replace_groups(changed)
-        today = counts.read().join(changed.select("day").distinct(), "day", "left_semi")
+        counts.upsert(changed, ["day", "airport"])
+        today = counts.read().join(F.broadcast(changed.select("day").distinct()), "day", "left_semi")
         ranked = top_n_per_group(today, ["day"], [F.desc("flights"), F.desc("airport")], n)
-        board.replace_groups(ranked.select("day", "airport", "flights", "rank"))
+        board.replace(ranked.select("day", "airport", "flights", "rank"))
         changed.unpersist()
 
     return start_batches(totals, checkpoint, per_batch, mode="update", **trigger)
 
 
-def _runs(df: DataFrame, group: list[str], gap: str) -> DataFrame:
-    """Join rows (started_at, ended_at, late_flights) of a group that begin less than ``gap`` after the one before."""
-    order = Window.partitionBy(*group).orderBy("started_at")
-    apart = F.col("started_at") >= F.lag("ended_at").over(order) + F.expr(f"INTERVAL {gap}")
-    marked = df.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
-    return (
-        marked.withColumn("_run", F.sum("_new").over(order))
-        .groupBy(*group, "_run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("late_flights").cast("bigint").alias("late_flights"),
-        )
-        .drop("_run")
-    )
-
-
-def delay_episodes(departures: DataFrame, gap: str = "60 minutes") -> DataFrame:
-    """Longest runs of late departures (origin, departed_at, flight_id) per origin.
-
-    Runs are formed within each day first and then joined over midnight, so a
-    busy airport's departures are spread over their days.
-    """
-    single = departures.select(
-        "origin", F.to_date("departed_at").alias("day"), F.col("departed_at").alias("started_at"),
-        F.col("departed_at").alias("ended_at"), F.lit(1).alias("late_flights"),
-    )
-    return _runs(_runs(single, ["origin", "day"], gap).drop("day"), ["origin"], gap)
-
-
-def start_delay_episodes(
-    stream: DataFrame, out_dir: str, checkpoint: str, gap: str = "60 minutes", **trigger
-) -> StreamingQuery:
-    """Keep the late departures of open episodes, and write episodes out once they can no longer change.
-
-    An episode is final when it ended at least ``gap`` before the earliest
-    departure that a coming report can still have.
-    """
-    late = usable_reports(stream).where("dep_del15 = 1").select("flight_id", "origin", "departed_at", "received_at")
-    snapshots = BatchSnapshots(stream.sparkSession, f"{out_dir}/open")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        departures = batch.groupBy("flight_id", "origin", "departed_at").agg(F.max("received_at").alias("received_at"))
-        held = snapshots.latest(before=batch_id)
-        if held is not None:
-            both = departures.unionByName(held)
-            departures = both.groupBy("flight_id", "origin", "departed_at").agg(F.max("received_at").alias("received_at"))
-        departures = departures.persist()
-        newest = departures.agg(F.to_date(F.max("received_at"))).first()[0]
-        earliest = F.date_sub(F.lit(newest).cast("date"), OPEN_DAYS - 1).cast(batch.schema["departed_at"].dataType)
-        episodes = delay_episodes(departures, gap)
-        final = F.col("ended_at") + F.expr(f"INTERVAL {gap}") <= earliest
-        done = episodes.where(final).persist()
-        done.write.mode("overwrite").parquet(f"{out_dir}/final/batch_id={batch_id:012d}")
-        # A departure belongs to the last episode of its origin that began by then.
-        closed = done.groupBy("origin").agg(F.max("ended_at").alias("closed_until"))
-        still = departures.join(closed, "origin", "left").where("closed_until IS NULL OR departed_at > closed_until")
-        snapshots.write(batch_id, still.drop("closed_until"))
-        done.unpersist()
-        departures.unpersist()
-
-    return start_batches(late, checkpoint, per_batch, **trigger)
-
-
-def read_delay_episodes(spark: SparkSession, out_dir: str, gap: str = "60 minutes") -> DataFrame:
-    """All episodes so far: the final ones, and the open ones as they stand."""
-    columns = ["origin", "started_at", "ended_at", "late_flights"]
-    current = delay_episodes(BatchSnapshots(spark, f"{out_dir}/open").latest(), gap).select(*columns)
-    return spark.read.parquet(f"{out_dir}/final").select(*columns).unionByName(current)
-
-
 def stream_daily_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboards of all days of departure after the last landed report."""
     run = LandedRun(spark, tables_dir, REPORTS)
-    counts, board = run.table("flights_by_day", ["day", "airport"]), run.table("board", ["day", "airport"], ["day"])
+    counts, board = run.partitioned("flights_by_day", DAILY_FLIGHTS, "day"), run.partitioned("board", DAILY_BOARD, "day")
     run.catch_up(lambda: start_daily_top_airports(run.stream(), counts, board, run.checkpoint))
     return board.read()
 
 
-def stream_delay_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Episodes of late departures after the last landed report."""
-    run = LandedRun(spark, tables_dir, REPORTS)
-    run.catch_up(lambda: start_delay_episodes(run.stream(), run.dir, run.checkpoint))
-    return read_delay_episodes(spark, run.dir)
-
-
 # Reference SQL (DuckDB)
 _USABLE = "departed_at <= received_at AND date_diff('day', CAST(departed_at AS DATE), CAST(received_at AS DATE)) < 3"
 
@@ -162,12 +86,3 @@ c AS (SELECT day, airport, COUNT(*) AS flights FROM (SELECT day, origin AS airpo
 SELECT day, airport, flights, CAST(place AS INTEGER) AS rank
 FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY flights DESC, airport DESC) AS place FROM c) WHERE place <= 10
 """
-
-STREAM_DELAY_EPISODES_SQL = f"""
-WITH d AS (SELECT DISTINCT flight_id, origin, departed_at FROM flight_reports WHERE {_USABLE} AND dep_del15 = 1),
-m AS (SELECT *, CASE WHEN departed_at - lag(departed_at) OVER w < INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS fresh
-      FROM d WINDOW w AS (PARTITION BY origin ORDER BY departed_at)),
-e AS (SELECT *, SUM(fresh) OVER (PARTITION BY origin ORDER BY departed_at ROWS UNBOUNDED PRECEDING) AS episode FROM m)
-SELECT origin, MIN(departed_at) AS started_at, MAX(departed_at) AS ended_at, COUNT(*) AS late_flights
-FROM e GROUP BY origin, episode
-"""

@@ -195,13 +195,13 @@ def test_archive_ingest_matches_python_csv(spark, small_dir):
 
 
 def test_serving_rerun_changes_nothing(spark, small_dir):
-    from contrail.plans.stores import CARRIERS_BY_ORIGIN_TABLE, serving_table
+    from contrail.plans.stores import CARRIERS_BY_ORIGIN_TABLE, stored_table
 
     serving.refresh_serving_tables(spark, small_dir).collect()
-    table = serving_table(spark, small_dir, CARRIERS_BY_ORIGIN_TABLE)
-    before = table.current_version()
+    table = stored_table(spark, small_dir, CARRIERS_BY_ORIGIN_TABLE)
+    before = table.number()
     counts = {r["table_name"]: r["row_count"] for r in serving.refresh_serving_tables(spark, small_dir).collect()}
-    assert table.current_version() == before
+    assert table.number() == before
     assert counts[CARRIERS_BY_ORIGIN_TABLE] == table.read().count()
 
 
@@ -308,10 +308,10 @@ def test_incremental_ranking_writes_nothing_without_new_rows(spark, small_dir):
     state = IncrementalCarrierRanking(spark, tempfile.mkdtemp(prefix="incremental-"))
     state.apply(ontime.where(F.col("loaded_at") < F.lit("2008-10-01 00:00:00").cast("timestamp_ntz")))
     state.apply(ontime)
-    versions = state.sums.current_version(), state.ranking.current_version()
+    before = state.sums.number(), sorted(state.ranking.read().inputFiles())
     # A run that was lost after storing the sums is simply repeated.
     IncrementalCarrierRanking(spark, state.sums.path.removesuffix("/sums")).apply(ontime)
-    assert (state.sums.current_version(), state.ranking.current_version()) == versions
+    assert (state.sums.number(), sorted(state.ranking.read().inputFiles())) == before
     expected = sorted(map(tuple, top_carriers_by_origin(ontime).collect()))
     assert sorted(map(tuple, state.ranking.read().select("origin", "carrier", "on_time_pct", "rank").collect())) == expected
 
@@ -327,7 +327,7 @@ def test_stored_rankings_and_lookups_follow_the_flights(spark, small_dir):
 
     folder = tempfile.mkdtemp(prefix="changing-")
     for name in ("ontime", "lookup_requests"):
-        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
     punctuality.top_carriers_by_origin_job(spark, folder).count()
     serving.incremental_refresh_top_carriers_by_origin(spark, folder)
     before = serving.answer_ranking_lookups_job(spark, folder).count()
@@ -381,14 +381,14 @@ def test_grouping_set_rankings_equal_the_separate_ones(spark, odd_dir):
 def test_leaderboard_runs_continuously_until_stopped(spark, small_dir):
     import tempfile
 
-    from contrail.sinks.serving import ServingTable
+    from contrail.sinks.stored import WholeTable
     from contrail.streaming import jobs
 
     messages = read_table(spark, small_dir, "flight_messages")
     work = tempfile.mkdtemp(prefix="continuous-")
     topic = FileTopic(f"{work}/topic", messages)
     topic.publish(messages)
-    table = ServingTable(spark, f"{work}/board", ["origin"])
+    table = WholeTable(spark, f"{work}/board")
     query = jobs.start_group_leaderboard(
         topic.stream(spark), table, f"{work}/checkpoint", ["origin"], "carrier", "dep_del15", "airlines",
         available_now=False, processing_time="1 second", state_partitions=4,

@@ -7,7 +7,7 @@ import gzip
 import os
 import tempfile
 
-from contrail.sinks.serving import ServingTable
+from contrail.sinks.stored import PartitionedTable, WholeTable
 from contrail.sinks.text import write_lines
 from contrail.sources.csv_files import read_flights_csv, read_markets_csv
 from contrail.sources.extracts import PUNCTUALITY_LAYOUT, read_extract
@@ -70,51 +70,57 @@ def test_extract_round_trip(spark):
     assert read_extract(spark, folder, PUNCTUALITY_LAYOUT).count() == 1
 
 
-def test_serving_table_versions_and_group_replacement(spark):
-    table = ServingTable(spark, tempfile.mkdtemp(prefix="serving-"), ["origin", "carrier"], ["origin"])
-    first = spark.createDataFrame([("ORD", "AA", 90, 1), ("ORD", "UA", 80, 2), ("JFK", "DL", 70, 1)],
-                                  "origin string, carrier string, on_time_pct int, rank int")
-    assert table.replace_all(first) == 1
-    assert table.replace_all(first) == 1
-    update = spark.createDataFrame([("ORD", "UA", 95, 1)], "origin string, carrier string, on_time_pct int, rank int")
-    assert table.replace_groups(update) == 2
-    assert sorted(map(tuple, table.read().collect())) == [("JFK", "DL", 70, 1), ("ORD", "UA", 95, 1)]
-    assert sorted(map(tuple, table.read(1).collect())) == sorted(map(tuple, first.collect()))
-    assert [tuple(r) for r in table.lookup(origin="JFK").collect()] == [("JFK", "DL", 70, 1)]
-
-
-def test_serving_table_keeps_untouched_buckets_and_empty_tables(spark):
-    table = ServingTable(spark, tempfile.mkdtemp(prefix="serving-"), ["k", "m"], ["k"])
-    schema = "k string, m string, v map<string,int>"
-    assert table.replace_all(spark.createDataFrame([], schema)) == 1
-    assert table.read().collect() == [] and table.read().columns == ["k", "m", "v"]
-    table.replace_all(spark.createDataFrame([(f"k{n}", "a", {"x": n}) for n in range(200)], schema))
-    before = table._manifest()["buckets"]
-    table.replace_groups(spark.createDataFrame([("k7", "b", {"x": 1})], schema))
-    after = table._manifest()["buckets"]
-    assert len(before) == len(after) == 16 and sum(before[b] != after[b] for b in before) == 1
-    version = table.current_version()
-    assert table.replace_groups(spark.createDataFrame([("k7", "b", {"x": 1})], schema)) == version
-    assert table.replace_groups(spark.createDataFrame([], schema)) == version
-    assert [tuple(r) for r in table.lookup(k="k7").collect()] == [("k7", "b", {"x": 1})]
-
-
-def test_serving_table_expires_only_its_own_old_versions(spark):
-    path = tempfile.mkdtemp(prefix="serving-")
-
-    def rows(i):
-        return spark.createDataFrame([(f"k{i}", i)], "k string, v int")
-
-    ServingTable(spark, path, ["k"]).replace_all(rows(0))
-    writer = ServingTable(spark, path, ["k"], expire_after=0)
-    for i in range(1, 8):
-        writer.replace_all(rows(i))
-    assert writer.current_version() == 8
-    assert sorted(os.listdir(f"{path}/versions"), key=len)[0].endswith(".json")
-    assert len([n for n in os.listdir(f"{path}/versions") if n.endswith(".json") and not n.startswith(".")]) <= 3
-    assert len(os.listdir(f"{path}/data")) <= 3
-    assert [tuple(r) for r in writer.read().collect()] == [("k7", 7)]
-    assert [tuple(r) for r in writer.read(1).collect()] == [("k0", 0)]
+def test_whole_table_is_replaced_and_keeps_the_last_two(spark):
+    path = f"{tempfile.mkdtemp(prefix='stored-')}/table"
+
+    def rows(*values):
+        return spark.createDataFrame([(f"k{v}", v) for v in values], "k string, v int")
+
+    table = WholeTable(spark, path, sort_by="k")
+    assert table.read() is None and table.number() is None and table.built_from() is None
+    WholeTable(spark, path).replace(rows(0), built_from="a-b")
+    assert (table.number(), table.built_from()) == (1, "a-b")
+    for number in range(2, 6):
+        table.replace(rows(number))
+    # Another writer's table stays, and of this one's the last two.
+    assert [int(name[:12]) for name in sorted(os.listdir(path))] == [1, 4, 5]
+    assert [tuple(r) for r in table.read().collect()] == [("k5", 5)]
+    assert [tuple(r) for r in table.read(before=5).collect()] == [("k4", 4)]
+    # A write that was lost half-way is not seen.
+    os.mkdir(f"{path}/000000000006-")
+    assert table.number() == 5
+    # Repeating a batch gives what it gave before.
+    for _ in range(2):
+        table.upsert(spark.createDataFrame([("k5", 7), ("k6", 6)], "k string, v int"), ["k"], 6)
+    assert sorted(map(tuple, table.read().collect())) == [("k5", 7), ("k6", 6)]
+    table.replace(rows())
+    assert table.read().collect() == []
+
+
+def test_partitioned_table_writes_only_changed_partitions(spark):
+    path = f"{tempfile.mkdtemp(prefix='stored-')}/table"
+    table = PartitionedTable(spark, path, "origin string, carrier string, rank int", "origin")
+
+    def rows(*values):
+        return spark.createDataFrame(values, "origin string, carrier string, rank int")
+
+    def files():
+        return {name: sorted(os.listdir(f"{path}/{name}")) for name in os.listdir(path) if name.startswith("origin=")}
+
+    assert table.read().collect() == []
+    table.replace(rows())
+    table.replace(rows(("007", "AA", 1), ("ORD", "AA", 1), ("ORD", "UA", 2), ("JFK", "DL", 1)))
+    before = files()
+    table.replace(rows(("ORD", "UA", 1), ("JFK", "DL", 1)))
+    assert {name for name, own in files().items() if own != before[name]} == {"origin=ORD"}
+    assert sorted(map(tuple, table.read().collect())) == [("007", "AA", 1), ("JFK", "DL", 1), ("ORD", "UA", 1)]
+    table.upsert(rows(("ORD", "AA", 3), ("ORD", "UA", 4), ("SFO", "UA", 1)), ["origin", "carrier"])
+    table.upsert(rows(("ORD", "UA", 5)), ["origin", "carrier"])
+    assert sorted(map(tuple, table.read().where("origin IN ('ORD', 'SFO')").collect())) == [
+        ("ORD", "AA", 3), ("ORD", "UA", 5), ("SFO", "UA", 1)
+    ]
+    table.replace_all(rows(("ORD", "AA", 1)))
+    assert [tuple(r) for r in table.read().collect()] == [("ORD", "AA", 1)]
 
 
 def test_command_line_lists_every_job(capsys):
