@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from contrail.plans import delays, exports, ingest, punctuality, trips
-from contrail.streaming.reports import delay_episodes
+from contrail.plans.connections import earliest_arrivals
+from contrail.plans.effects import carrier_and_airport_delay_effects
+from contrail.plans.tails import fit_popularity_tail, fit_tail
+from contrail.streaming.episodes import MINUTE, settle_episodes
 from tests.conftest import make_ontime
 
 CANCELLED = {"cancelled": "1.00", "dep_del15": None, "arr_del15": None, "arr_delay": None, "arr_delay_minutes": None}
@@ -111,8 +118,97 @@ def test_trip_requests(spark):
     assert got == {1: (last, "SLC", -1), 2: (first, "DEN", 2)}
 
 
-def test_delay_episodes_end_after_an_hour_and_pass_midnight(spark):
-    at = [dt.datetime(2009, 3, 1, 23, 30), dt.datetime(2009, 3, 2, 0, 29, 59), dt.datetime(2009, 3, 2, 1, 29, 59)]
-    df = spark.createDataFrame([("ORD", t, n) for n, t in enumerate(at)], "origin string, departed_at timestamp, flight_id long")
-    got = sorted((r["started_at"], r["ended_at"], r["late_flights"]) for r in delay_episodes(df).collect())
-    assert got == [(at[0], at[1], 2), (at[2], at[2], 1)]
+def test_delay_episodes_end_after_an_hour_and_are_final_an_hour_later():
+    at = [minute * MINUTE for minute in (5, 64, 124, 124)]
+    late = pd.DataFrame({"flight_id": range(4), "at": at})
+    episodes, held = settle_episodes(late, until=183 * MINUTE, gap=60 * MINUTE)
+    assert episodes.values.tolist() == [[at[0], at[1], 2]] and held["at"].tolist() == at[2:]
+    episodes, held = settle_episodes(late, until=184 * MINUTE, gap=60 * MINUTE)
+    assert episodes.values.tolist() == [[at[0], at[1], 2], [at[2], at[2], 2]] and held.empty
+
+
+def test_earliest_arrivals_keep_change_times_and_pass_midnight(spark):
+    def leg(origin, dest, leaves, arrives, day="2008-01-07", **more):
+        return {"origin": origin, "dest": dest, "crs_dep_time": leaves, "crs_arr_time": arrives, "flight_date": day, **more}
+
+    flights = make_ontime(spark, [
+        leg("A", "B", "900", "1000"),
+        leg("B", "C", "1044", "1100"),  # one minute short of the time to change
+        leg("B", "C", "1045", "1200"),
+        leg("A", "C", "0600", "1200"),  # as early as by way of B, with fewer legs
+        leg("C", "D", "2330", "0015"),
+        leg("D", "E", "0059", "0200", "2008-01-08"),
+        leg("D", "E", "0100", "0100", "2008-01-08"),  # a whole day on its way
+        leg("B", "A", "1100", "1130"),
+        leg("A", "F", "0500", "2400", "2008-01-08"),  # reached by coming back to A
+        leg("A", "G", "0975", "1000"),  # no clock shows such a time
+        leg("A", "H", "1000", "1100", cancelled="1.00"),
+    ])
+    got = {
+        (r["origin"], r["dest"]): (str(r["arrival_date"])[5:], r["arrival_time"], r["legs"])
+        for r in earliest_arrivals(flights).where("flight_date = '2008-01-07'").collect()
+    }
+    assert got == {
+        ("A", "B"): ("01-07", "1000", 1), ("A", "C"): ("01-07", "1200", 1), ("A", "D"): ("01-08", "0015", 2),
+        ("A", "E"): ("01-09", "0100", 3), ("A", "F"): ("01-09", "0000", 3), ("B", "A"): ("01-07", "1130", 1),
+        ("B", "C"): ("01-07", "1100", 1), ("B", "D"): ("01-08", "0015", 2), ("B", "E"): ("01-09", "0100", 3),
+        ("B", "F"): ("01-09", "0000", 2), ("C", "D"): ("01-08", "0015", 1), ("C", "E"): ("01-09", "0100", 2),
+    }
+    assert earliest_arrivals(flights.limit(0)).count() == 0
+
+
+def test_delay_effects_equal_least_squares(spark):
+    rng = np.random.default_rng(2)
+    pairs = [(c, a) for c in range(5) for a in range(7) if rng.random() < 0.5] + [(5, 7), (6, 7), (6, 8)]
+    flights = [pairs[i] for i in rng.integers(0, len(pairs), 300)] + pairs
+    delays = [int(10 * c - 3 * a + rng.integers(-9, 99)) for c, a in flights]
+    rows = [{"airline_id": f"c{c}", "origin": f"a{a}", "dep_delay": f"{d}.00"} for (c, a), d in zip(flights, delays)]
+    rows += [{"airline_id": "c9", "dep_delay": None}, {"airline_id": "c9", "dep_delay": "5.00", "cancelled": "1"}]
+    got = {(r["kind"], r["code"]): r for r in carrier_and_airport_delay_effects(make_ontime(spark, rows)).collect()}
+
+    # Unknowns are 7 carriers and 9 airports; the last rows set each part's weighted sum of airport effects to 0.
+    design = np.zeros((len(flights) + 2, 16))
+    for row, (c, a) in enumerate(flights):
+        design[row, [c, 7 + a]] = 1
+        design[len(flights) + (a > 6), 7 + a] += 1
+    wanted = np.concatenate([np.array(delays) - np.mean(delays), [0, 0]])
+    effects, _, rank, _ = np.linalg.lstsq(design, wanted)
+    names = [("carrier", f"c{c}") for c in range(7)] + [("airport", f"a{a}") for a in range(9)]
+    assert rank == 16 and got.keys() == set(names)
+    for name, effect in zip(names, effects):
+        assert got[name]["effect_minutes"] == pytest.approx(effect, abs=1e-9)
+        assert got[name]["flights"] == sum(f"{name[0][0]}{pair[name[0] == 'airport']}" == name[1] for pair in flights)
+
+
+def test_tail_fit_recovers_a_power_law_and_rejects_another_shape(spark):
+    rng = np.random.default_rng(4)
+
+    def fitted(totals):
+        rows = [(str(int(total)), f"A{n}", "HUB", "AA", "1", 2008, 1) for n, total in enumerate(totals)]
+        rows += [("n/a", "X", "HUB", "AA", "1", 2008, 1), ("0.00", "Y", "Z", "AA", "1", 2008, 1)]
+        columns = "passengers string, origin string, dest string, unique_carrier string, airline_id string, year int, month int"
+        return fit_popularity_tail(spark.createDataFrame(rows, columns), samples=200).first()
+
+    law = fitted(1e6 * (1 - rng.random(1_500)) ** (-1 / 1.5))
+    assert law["n"] == 1_501 and abs(law["alpha"] - 2.5) < 0.3 and law["p_value"] > 0.1
+    # Even totals have no tail worth the name.
+    even = fitted(rng.integers(1_000, 2_000, 1_500))
+    assert even["n_tail"] < 500 or even["p_value"] < 0.1
+    assert tuple(fitted([])) == (0, None, None, None, None, None)
+
+
+def test_tail_fit_equals_trying_every_cut_off():
+    rng = np.random.default_rng(6)
+    for _ in range(30):
+        values = np.sort(rng.integers(1, 30, rng.integers(1, 40))).astype(float)
+        best = None
+        for cut in np.unique(values):
+            tail = values[values >= cut]
+            if len(np.unique(tail)) < 2:
+                continue
+            alpha = 1 + len(tail) / np.log(tail / cut).sum()
+            gaps = [abs(share - (1 - (x / cut) ** (1 - alpha))) for x in tail for share in ((tail <= x).mean(), (tail < x).mean())]
+            if best is None or max(gaps) < best[3] - 1e-12:
+                best = (cut, len(tail), alpha, max(gaps))
+        fit = fit_tail(values)
+        assert fit is None if best is None else fit == pytest.approx(best)
