@@ -1,4 +1,4 @@
-"""Journeys of any number of connecting flights: the earliest arrival between airports on every day."""
+"""Ways to get there: the earliest arrival with any number of connecting flights, and the next flight after a cancelled one."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import hhmm_value
-from contrail.operators.cleaning import completed
+from contrail.operators.cleaning import completed, is_completed, typed_view
 from contrail.plans import sqltext as q
 from contrail.scratch import saved
 from contrail.sources.tables import read_ontime
@@ -117,6 +117,45 @@ def earliest_arrivals(ontime: DataFrame, change_minutes: int = CHANGE_MINUTES) -
     )
 
 
+def next_flight_after_cancellation(ontime: DataFrame) -> DataFrame:
+    """For every cancelled flight, the completed flight on its route that leaves next, and the minutes until then.
+
+    Cancelled and completed flights of a route lie in one line by departure, of
+    which each minute holds one completed flight, so a single pass finds the next ones.
+    """
+    number = F.col("flight_num").try_cast("int")
+    rows = typed_view(ontime).select(
+        "t_flight_date", "origin", "dest", "airline_id", "flight_num",
+        F.when(_clock_minutes("crs_dep_time").isNotNull(), F.col("t_hhmm")).alias("crs_dep_time"),
+        (F.unix_date("t_flight_date").cast("long") * DAY_MINUTES + _clock_minutes("crs_dep_time")).alias("leaves"),
+        is_completed().alias("flown"),
+        (F.col("t_cancelled") == 1).alias("cancelled"),
+    ).where("leaves IS NOT NULL")
+    place = ["origin", "dest", "leaves"]
+    named = F.struct("leaves", "airline_id", number.alias("number"), "flight_num")
+    flown = rows.where("flown").groupBy(*place).agg(F.min(named).alias("flight"))
+    flight = ["t_flight_date", "airline_id", "flight_num", "crs_dep_time"]
+    cancelled = rows.where("cancelled").select(*place, F.struct(*flight).alias("cancelled")).distinct()
+    later = Window.partitionBy("origin", "dest").orderBy(F.desc("leaves")).rangeBetween(Window.unboundedPreceding, -1)
+    line = flown.unionByName(cancelled, allowMissingColumns=True)
+    found = line.withColumn("next", F.last("flight", ignorenulls=True).over(later)).where("cancelled IS NOT NULL")
+    return found.select(
+        F.col("cancelled.t_flight_date").alias("flight_date"),
+        "cancelled.airline_id",
+        "cancelled.flight_num",
+        "origin",
+        "dest",
+        "cancelled.crs_dep_time",
+        F.col("next.airline_id").alias("next_airline_id"),
+        F.col("next.flight_num").alias("next_flight_num"),
+        (F.col("next.leaves") - F.col("leaves")).alias("wait_minutes"),
+    )
+
+
+def next_flight_after_cancellation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_flight_after_cancellation(read_ontime(spark, tables_dir))
+
+
 def earliest_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return earliest_arrivals(read_ontime(spark, tables_dir))
 
@@ -145,3 +184,15 @@ SELECT day AS flight_date, origin, dest, day + CAST(arrives // 1440 AS INTEGER)
 FROM (SELECT *, row_number() OVER (PARTITION BY day, origin, dest ORDER BY arrives, legs) AS place FROM j WHERE origin <> dest)
 WHERE place = 1
 """
+
+NEXT_FLIGHT_AFTER_CANCELLATION_SQL = f"""
+WITH t AS (
+  SELECT *, {q.ymd('flight_date')} AS day, {q.hhmm('crs_dep_time')} AS hhmm, {_minutes_sql('crs_dep_time')} AS minutes FROM ontime),
+a AS (SELECT *, date_diff('day', DATE '1970-01-01', day) * 1440 + minutes AS leaves FROM t WHERE day IS NOT NULL AND minutes IS NOT NULL),
+c AS (SELECT DISTINCT day, airline_id, flight_num, origin, dest, hhmm, leaves FROM a WHERE {q.num('cancelled')} = 1),
+f AS (SELECT origin, dest, leaves, airline_id, flight_num FROM ({q.completed_cte('a')})
+      QUALIFY row_number() OVER (PARTITION BY origin, dest, leaves ORDER BY airline_id, TRY_CAST(flight_num AS INTEGER)) = 1)
+SELECT c.day AS flight_date, c.airline_id, c.flight_num, c.origin, c.dest, c.hhmm AS crs_dep_time,
+       f.airline_id AS next_airline_id, f.flight_num AS next_flight_num, f.leaves - c.leaves AS wait_minutes
+FROM c ASOF LEFT JOIN f ON c.origin = f.origin AND c.dest = f.dest AND c.leaves < f.leaves
+"""

@@ -6,6 +6,10 @@ graph the size of the route map, however many flights there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from contrail.operators.graph import connected_components, pagerank, shortest_ho
 from contrail.plans import sqltext as q
 from contrail.sources.tables import read_ontime
 
+STARTS_PER_TASK = 64
+
 
 def route_network_components(ontime: DataFrame) -> DataFrame:
     """Per airport, its component (smallest code reachable over links in either direction) and size."""
@@ -45,6 +51,56 @@ def airport_pagerank(ontime: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(weights, damping).select(F.col("node").alias("airport"), "score")
 
 
+def _dependence(links: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """What each airport adds to shortest paths from ``sources``, all levels of legs at once per step.
+
+    Going out, shortest paths are counted level by level; coming back, every airport
+    hands its share to those before it in proportion to their paths.
+    """
+    rows = np.arange(len(sources))
+    paths = np.zeros((len(sources), len(links)))
+    paths[rows, sources] = 1
+    levels = [paths > 0]
+    reached, front = levels[0].copy(), paths
+    while front.any():
+        front = np.where(reached, 0, front @ links)
+        paths = paths + front
+        levels.append(front > 0)
+        reached |= levels[-1]
+    share = np.zeros(paths.shape)
+    for level, before in zip(levels[:0:-1], levels[-2::-1]):
+        handed = np.divide(1 + share, paths, out=np.zeros(paths.shape), where=level)
+        share = share + np.where(before, paths * (handed @ links.T), 0)
+    share[rows, sources] = 0
+    return share.sum(axis=0)
+
+
+def airport_betweenness(ontime: DataFrame) -> DataFrame:
+    """Per airport, the share of shortest connections between other airports that pass through it, summed over all pairs.
+
+    Tasks take a block of starting airports each. They hold the route map, which grows with airports, not with flights.
+    """
+    spark = ontime.sparkSession
+    routes = completed(ontime).select("origin", "dest").distinct().toPandas()
+    codes, airports = pd.factorize(pd.concat([routes["origin"], routes["dest"]]), sort=True)
+    if not len(airports):
+        return spark.createDataFrame([], "airport string, betweenness double")
+    links = np.zeros((len(airports), len(airports)), np.float32)
+    links[codes[: len(routes)], codes[len(routes) :]] = 1
+    np.fill_diagonal(links, 0)
+    shared = spark.sparkContext.broadcast((links, airports))
+
+    def through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        links, airports = shared.value
+        for batch in batches:
+            yield pd.DataFrame({"airport": airports, "betweenness": _dependence(links.astype(float), batch["id"].to_numpy())})
+
+    starts = spark.range(0, len(airports), 1, len(airports) // STARTS_PER_TASK + 1)
+    return starts.mapInPandas(through, "airport string, betweenness double").groupBy("airport").agg(
+        F.sum("betweenness").alias("betweenness")
+    )
+
+
 def route_network_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_network_components(read_ontime(spark, tables_dir))
 
@@ -57,6 +113,10 @@ def airport_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return airport_pagerank(read_ontime(spark, tables_dir))
 
 
+def airport_betweenness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airport_betweenness(read_ontime(spark, tables_dir))
+
+
 # Reference SQL (DuckDB): connected components and breadth-first search as recursive queries.
 ROUTE_NETWORK_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (

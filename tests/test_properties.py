@@ -8,6 +8,7 @@ import math
 import zipfile
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from contrail.plans.sqltext import completed_cte
 from contrail.sources.tables import read_markets, read_ontime, read_table
 from contrail.streaming import flights as streams
 from tests.topic import FileTopic
-from tests.conftest import duck
+from tests.conftest import as_multiset, duck
 
 
 def positive_totals(con):
@@ -194,6 +195,32 @@ def test_archive_ingest_matches_python_csv(spark, small_dir):
     assert any(not ok for ok, _, _ in audit.values())
 
 
+def test_questions_from_archives_equal_sql_over_their_records(spark, small_dir):
+    from contrail.plans import punctuality, questions
+
+    names = {
+        5: "flight_date", 6: "unique_carrier", 7: "airline_id", 8: "carrier", 10: "flight_num", 11: "origin", 17: "dest",
+        23: "crs_dep_time", 27: "dep_del15", 36: "arr_delay", 38: "arr_del15", 41: "cancelled", 43: "diverted",
+    }
+    records = [[fields[position] for position in names] for _, fields in brute_force_archive_records(small_dir)[0]]
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE ontime ({', '.join(f'{name} VARCHAR' for name in names.values())})")
+    con.executemany(f"INSERT INTO ontime VALUES ({', '.join('?' * len(names))})", records)
+    expected = []
+    for question, columns in {
+        "top_airports_by_flights": "NULL, NULL, airport, rank, flights",
+        "top_carriers_on_time": "NULL, NULL, carrier, rank, on_time_pct",
+        "rank_weekdays": "NULL, NULL, CAST(weekday AS VARCHAR), rank, on_time_ratio",
+        "top_carriers_by_origin": "origin, NULL, carrier, rank, on_time_pct",
+        "top_destinations_by_origin": "origin, NULL, dest, rank, on_time_pct",
+        "top_carriers_by_route": "origin, dest, carrier, rank, on_time_pct",
+        "mean_arrival_delay_by_route": "origin, dest, NULL, NULL, mean_arr_delay",
+    }.items():
+        rows = con.execute(f"SELECT {columns} FROM ({getattr(punctuality, f'{question.upper()}_SQL')})").fetchall()
+        expected += [(question, *row[:-1], float(row[-1])) for row in rows]
+    assert as_multiset(questions.answer_questions_from_archives(spark, small_dir).collect()) == as_multiset(expected)
+
+
 def test_serving_rerun_changes_nothing(spark, small_dir):
     from contrail.plans.stores import CARRIERS_BY_ORIGIN_TABLE, stored_table
 

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.plans import delays, exports, ingest, itineraries, network, popularity, punctuality, serving, trips
+from contrail.plans import (
+    connections,
+    delays,
+    exports,
+    ingest,
+    itineraries,
+    network,
+    popularity,
+    punctuality,
+    serving,
+    trips,
+)
+from contrail.streaming import episodes, reports
 from contrail.streaming import flights as streams
 from contrail.streaming import ingest as stream_ingest
-from contrail.streaming import reports
 from tests.conftest import as_multiset, duck
 
 BATCH = [
@@ -61,6 +72,8 @@ BATCH = [
     (delays.late_aircraft_knock_on_job, delays.LATE_AIRCRAFT_KNOCK_ON_SQL),
     (delays.late_passengers_by_route_job, delays.LATE_PASSENGERS_BY_ROUTE_SQL),
     (trips.answer_trip_requests_job, trips.ANSWER_TRIP_REQUESTS_SQL),
+    (connections.earliest_arrivals_job, connections.EARLIEST_ARRIVALS_SQL),
+    (connections.next_flight_after_cancellation_job, connections.NEXT_FLIGHT_AFTER_CANCELLATION_SQL),
 ]
 
 STREAMS = [
@@ -76,7 +89,9 @@ STREAMS = [
     (streams.stream_flights_by_route, streams.STREAM_FLIGHTS_BY_ROUTE_SQL),
     (stream_ingest.ingest_ontime_incremental, ingest.LOAD_ONTIME_SQL),
     (reports.stream_daily_top_airports, reports.STREAM_DAILY_TOP_AIRPORTS_SQL),
-    (reports.stream_delay_episodes, reports.STREAM_DELAY_EPISODES_SQL),
+    (reports.stream_delay_spread, reports.STREAM_DELAY_SPREAD_SQL),
+    (episodes.stream_delay_episodes, episodes.STREAM_DELAY_EPISODES_SQL),
+    (episodes.stream_carrier_recovery, episodes.STREAM_CARRIER_RECOVERY_SQL),
 ]
 
 
