@@ -42,9 +42,13 @@ SPLIT_PATTERN = (
 )
 
 # Words kept by a worker: so many recent ones, and as many from before.
-CACHED_WORDS = 240_000
+CACHED_WORDS = 320_000
 PIECES_PER_QUERY = 30_000
 
+# Pieces from so many bytes on are encoded one by one; a query for one keeps about so many rows.
+LONG_PIECE = 500
+ROWS_PER_QUERY = 2_000_000
+
 # Positions take the low 31 bits of a packed (rank, position) key, so the
 # smallest key of a piece is its leftmost pair of lowest rank.
 ENCODE_SQL = """
@@ -53,8 +57,9 @@ WITH RECURSIVE step(round, piece, pos, token) AS (
   UNION ALL
   SELECT * FROM (
     WITH pairs AS MATERIALIZED (
-      SELECT round, piece, pos, token, lead(token) OVER w AS next_token, lag(pos) OVER w AS previous_pos
-      FROM step WINDOW w AS (PARTITION BY piece ORDER BY pos)),
+      SELECT round, piece, pos, token, CASE WHEN lead(piece) OVER w = piece THEN lead(token) OVER w END AS next_token,
+             CASE WHEN lag(piece) OVER w = piece THEN lag(pos) OVER w END AS previous_pos
+      FROM step WINDOW w AS (ORDER BY piece, pos)),
     best AS (
       SELECT piece, min((merged::BIGINT << 31) + pos) AS key
       FROM pairs JOIN merges ON token = merges.first AND next_token = merges.second GROUP BY piece)
@@ -65,6 +70,30 @@ SELECT piece, pos, token
 FROM step JOIN (SELECT piece, max(round) AS round FROM step GROUP BY piece) USING (piece, round)
 """
 
+# The same for one long piece, by whole rounds: all pairs of the lowest rank are contracted at once, in a run of
+# equal tokens every other one. If the new token could take part in a pair of a still lower rank ("early"), only
+# the leftmost pair is. The query stops after some rounds, as it keeps the rows of each, and goes on from the last.
+ENCODE_LONG_SQL = """
+WITH RECURSIVE step(round, pos, token) AS (
+  SELECT 0, pos, token FROM positions
+  UNION ALL
+  SELECT * FROM (
+    WITH pairs AS (
+      SELECT round, pos, token, lead(token) OVER w AS next_token, row_number() OVER w AS place FROM step WINDOW w AS (ORDER BY pos)),
+    ranked AS MATERIALIZED (
+      SELECT pairs.*, merged, early FROM pairs LEFT JOIN merges ON token = merges.first AND next_token = merges.second),
+    best AS (
+      SELECT merged AS lowest, min(place) AS leftmost FROM ranked WHERE merged IS NOT NULL GROUP BY merged ORDER BY merged LIMIT 1),
+    runs AS (
+      SELECT *, place - coalesce(max(CASE WHEN merged IS DISTINCT FROM lowest THEN place END) OVER (ORDER BY place), 0) AS along
+      FROM ranked CROSS JOIN best),
+    chosen AS (SELECT *, along % 2 = 1 AND (place = leftmost OR NOT early) AS contracted FROM runs)
+    SELECT round + 1, pos, CASE WHEN contracted THEN lowest ELSE token END
+    FROM (SELECT *, lag(contracted, 1, false) OVER (ORDER BY place) AS gone FROM chosen)
+    WHERE NOT gone AND round < {}))
+SELECT pos, token, round FROM step WHERE round = (SELECT max(round) FROM step) ORDER BY pos
+"""
+
 # Ids and their bytes in order. The vocabulary holds a token as text whose code points are its bytes.
 DECODE_SQL = """
 SELECT piece, count(*) AS ids, string_agg(token, ',' ORDER BY pos) AS ids_text, string_agg(bytes, '' ORDER BY pos) AS bytes
@@ -83,15 +112,17 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "160MB"})
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "160MB", "temp_directory": ""})
         rows = [
             (ranks[token[:i]], ranks[token[i:]], rank)
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        first, second, merged = (pa.array(column, pa.int32()) for column in zip(*rows))
-        self._keep("merges", pa.table({"first": first, "second": second, "merged": merged}))
+        first, second, merged = np.array(rows, np.int32).T
+        parts_of_lower = np.unique(np.concatenate([first[merged < first], second[merged < second]]))
+        early = np.isin(merged, parts_of_lower)
+        self._keep("merges", pa.table({"first": first, "second": second, "merged": merged, "early": early}))
         tokens = pa.array(ranks.values(), pa.int32())
         self._keep("vocabulary", pa.table({"token": tokens, "bytes": [t.decode("latin-1") for t in ranks]}))
 
@@ -109,6 +140,24 @@ class Codec:
 
     def encode(self, pieces: list[bytes]) -> Iterator[tuple[int, str, str]]:
         """For each non-empty piece: number of ids, the ids as text, and the ids decoded again."""
+        short = self._encode_short([piece for piece in pieces if len(piece) < LONG_PIECE])
+        for piece in pieces:
+            yield next(short) if len(piece) < LONG_PIECE else self._encode_long(piece)
+
+    def _encode_long(self, piece: bytes) -> tuple[int, str, str]:
+        tokens, rounds, done = self.byte_ids[np.frombuffer(piece, np.uint8)], 0, -1
+        while done == -1 or done == rounds:
+            rounds = max(1, ROWS_PER_QUERY // len(tokens))
+            positions = pa.table({"pos": np.arange(len(tokens), dtype=np.int32), "token": tokens})
+            found = self._ask(ENCODE_LONG_SQL.format(rounds), "positions", positions)
+            tokens, done = found["token"].to_numpy(), found["round"][0].as_py()
+        table = pa.table({"piece": np.zeros(len(tokens), np.int32), "pos": np.arange(len(tokens)), "token": tokens})
+        found = self._ask(DECODE_SQL.format("sequences"), "sequences", table)
+        return found["ids"][0].as_py(), found["ids_text"][0].as_py(), found["bytes"][0].as_py()
+
+    def _encode_short(self, pieces: list[bytes]) -> Iterator[tuple[int, str, str]]:
+        if not pieces:
+            return iter(())
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = np.cumsum(lengths) - lengths
         data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -167,16 +216,14 @@ class Encoder:
         new = list(missing - known)
         for start in range(0, len(new), PIECES_PER_QUERY):
             part = new[start : start + PIECES_PER_QUERY]
-            split = [[word] if word[1:].isalpha() and word[0] == " " else self._split.findall(word) for word in part]
-            entries = {p: self.words[p] for p in set(chain.from_iterable(split)) & self.words.keys()}
-            pieces = list(set(chain.from_iterable(split)) - entries.keys())
-            if pieces:
-                entries.update(zip(pieces, self.codec.encode([piece.encode() for piece in pieces])))
+            whole = {word for word in part if word[1:].isalpha() and word[0] == " "}
+            split = {word: self._split.findall(word) for word in part if word not in whole}
+            pieces = list(whole.union(chain.from_iterable(split.values())) - self.words.keys())
             # A piece is a word too, and often the same word without its punctuation.
-            self.words.update(entries)
-            for word, own in zip(part, split):
+            self.words.update(zip(pieces, self.codec.encode([piece.encode() for piece in pieces])))
+            for word, own in split.items():
                 if len(own) != 1:
-                    sizes, texts, decoded = zip(*map(entries.__getitem__, own)) if own else ((), (), ())
+                    sizes, texts, decoded = zip(*map(self.words.__getitem__, own)) if own else ((), (), ())
                     self.words[word] = sum(sizes), ",".join(texts), "".join(decoded)
 
     def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:

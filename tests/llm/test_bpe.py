@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import pytest
 import tiktoken
@@ -50,6 +51,30 @@ def test_any_text_splits_and_encodes_like_the_library(encoder, library, text):
     assert "".join(e[2] for e in entries).encode("latin-1") == text.encode()
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefghijklmnopqrstuvwxyz", "eé東", "e"])
+def test_long_unbroken_words_encode_like_the_library(encoder, library, monkeypatch, alphabet):
+    # Few rows per query, so that the encoder has to go on from where a query stopped.
+    monkeypatch.setattr(bpe, "ROWS_PER_QUERY", 40_000)
+    rng = random.Random(alphabet)
+    for length in (500, 1_501, 4_000):
+        word = "".join(rng.choice(alphabet) for _ in range(length))
+        entries = next(encoder.encode([word]))
+        assert ",".join(e[1] for e in entries) == ",".join(map(str, library.encode_ordinary(word)))
+        assert "".join(e[2] for e in entries).encode("latin-1") == word.encode()
+
+
+def test_a_token_that_begins_a_pair_of_lower_rank_is_not_contracted_everywhere_at_once():
+    # Made-up ranks: once "ab" (259) stands next to "c", "abc" (257) comes before the other "ab".
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 257, b"ca": 258, b"ab": 259}
+    pattern = r"[a-z]+"
+    library = tiktoken.Encoding("made_up", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    codec = bpe.Codec(ranks)
+    rng = random.Random(3)
+    for _ in range(20):
+        word = "".join(rng.choice("abc") for _ in range(60))
+        assert codec._encode_long(word.encode())[1] == ",".join(map(str, library.encode_ordinary(word)))
+
+
 def test_decoding_restores_texts_and_keeps_other_columns(spark, ranks):
     df = spark.createDataFrame([(n, t, "old", 7) for n, t in enumerate(TEXTS)], "n int, text string, ids string, size int")
     back = bpe.decode_ids(bpe.encode_texts(df, ranks), ranks)
