@@ -112,6 +112,8 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.neighbours = np.zeros((256, 256), bool)
+        self.neighbours[tuple(zip(*{pair for token in ranks for pair in zip(token, token[1:])}))] = True
         self.con = duckdb.connect(config={"threads": 1, "memory_limit": "160MB", "temp_directory": ""})
         rows = [
             (ranks[token[:i]], ranks[token[i:]], rank)
@@ -145,7 +147,13 @@ class Codec:
             yield next(short) if len(piece) < LONG_PIECE else self._encode_long(piece)
 
     def _encode_long(self, piece: bytes) -> tuple[int, str, str]:
-        tokens, rounds, done = self.byte_ids[np.frombuffer(piece, np.uint8)], 0, -1
+        data = np.frombuffer(piece, np.uint8)
+        # Bytes that are neighbours in no token are never joined, so a piece falls apart between them.
+        cuts = (np.flatnonzero(~self.neighbours[data[:-1], data[1:]]) + 1).tolist()
+        if cuts:
+            sizes, texts, decoded = zip(*self.encode([piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]))
+            return sum(sizes), ",".join(texts), "".join(decoded)
+        tokens, rounds, done = self.byte_ids[data], 0, -1
         while done == -1 or done == rounds:
             rounds = max(1, ROWS_PER_QUERY // len(tokens))
             positions = pa.table({"pos": np.arange(len(tokens), dtype=np.int32), "token": tokens})

@@ -20,11 +20,12 @@ from collections.abc import Iterator
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.llm.batches import text_slices
+from contrail.scratch import saved
 from contrail.sources.tables import read_table
 
 KINDS = ["assign", "access", "hex", "guess"]
@@ -61,7 +62,7 @@ COMMON_WORDS = [
 ]
 WORD_COST = {word: 0.5 + 2 * (rank + 1) / len(COMMON_WORDS) for rank, word in enumerate(COMMON_WORDS)}
 
-# So many of the texts' most frequent words are known besides, up to this length.
+# At most so many of the texts' most frequent words are known besides, up to this length.
 TEXT_WORDS = 50_000
 LONGEST_WORD = 24
 
@@ -131,9 +132,14 @@ def word_costs(df: DataFrame, text_col: str = "text") -> dict[str, float]:
     """Cost of each common word: the logarithm of its rank among the words of all texts, or less if it is in :data:`COMMON_WORDS`."""
     prose = F.regexp_replace(F.lower(text_col), CONTEXT.pattern, " ")
     words = df.select(F.explode(F.regexp_extract_all(prose, F.lit(r"\p{L}+(?:['-]\p{L}+)*"), F.lit(0))).alias("word"))
-    counts = words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").count()
-    ranked = counts.orderBy(F.desc("count"), "word").limit(TEXT_WORDS).collect()
-    costs = {row["word"]: max(0.5, math.log10(rank)) for rank, row in enumerate(ranked, 1)}
+    counts = saved(words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").count())
+    # Only words above the last count that all fit with are sent to the program, not every task's best.
+    sizes = counts.groupBy("count").agg(F.count(F.lit(1)).alias("words"))
+    running = F.sum("words").over(Window.orderBy(F.desc("count")))
+    over = sizes.withColumn("running", running).where(F.col("running") > TEXT_WORDS).agg(F.max("count")).first()[0]
+    frequent = counts.where(F.col("count") > (over or 0)).collect()
+    frequent.sort(key=lambda row: (-row["count"], row["word"]))
+    costs = {row["word"]: max(0.5, math.log10(rank)) for rank, row in enumerate(frequent, 1)}
     return costs | {word: min(cost, costs.get(word, cost)) for word, cost in WORD_COST.items()}
 
 
@@ -202,7 +208,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     fixed = F.filter("secrets", lambda s: s["kind"] != "guess")
     return found.select(
         "doc_id",
-        *[count(kind) for kind in KINDS],
+        *[count(kind) for kind in KINDS[:-1]],
         F.sha2(listed(fixed), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        count(KINDS[-1]),
     )
