@@ -1 +1 @@
-"""Writers: text extracts, typed tables and versioned serving tables."""
+"""Writers: text extracts, typed tables and stored result tables."""
