@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.parsing import normalise_code, strict_date_dmy
 from contrail.operators.cleaning import completed
-from contrail.operators.metrics import on_time_pct
 from contrail.operators.ranking import top_n_per_group
 from contrail.plans import itineraries, punctuality
 from contrail.plans import sqltext as q
