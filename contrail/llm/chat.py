@@ -3,10 +3,12 @@
 A conversation is cut into windows of a token budget at its turns. Half the
 budget is for new turns; a quarter each is for what a window repeats: the
 system turn that opens the conversation, and the last turns before the window.
-Prefix sums of the turns' tokens alone decide where the windows lie, so a
-conversation of any length is cut in parallel: the running total is divided
-into stretches of the new turns' share, turns inside one stretch make a
-window, and a turn that reaches over a stretch's end is a window of its own.
+Prefix sums of the turns' tokens decide where the windows lie: a window ends
+only where the next turn does not fit. So that a conversation of any length is
+cut in parallel, it is divided by its running total into sections of
+:data:`SECTION_WINDOWS` full windows, and each section is cut by itself. The
+last window of a section then takes in the first of the next if both fit into
+one, so no two neighbours are left that would.
 
 Only assistant texts that are new in their window count for the loss, so every
 one counts exactly once. Control strings inside roles and texts are escaped
@@ -39,6 +41,10 @@ HISTORY_TURNS = 3
 # What a turn costs besides its words.
 TURN_TOKENS = 4
 
+# Full windows of new turns in a section. With three or more, a section that is a
+# single short window can never be joined with both of its neighbours.
+SECTION_WINDOWS = 16
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 _TURNS = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -59,6 +65,46 @@ def parse_window(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(body)) for role, body in _TURNS.findall(text)]
 
 
+def assign_windows(turns: DataFrame, share: int) -> DataFrame:
+    """Add first_turn, the place of the first turn in each turn's window of up to ``share`` new tokens.
+
+    ``turns`` has conversation, place, begin (tokens before the turn) and tokens.
+    """
+    turns = turns.withColumn("section", F.floor(F.col("begin") / (SECTION_WINDOWS * share)))
+    end = (F.col("begin") + F.col("tokens")).alias("end")
+    own = F.sort_array(F.collect_list(F.struct("place", "begin", end)))
+    starts = F.aggregate(
+        "own",
+        F.slice("own", 1, 1),
+        lambda found, turn: F.when(
+            turn["end"] - F.element_at(found, -1)["begin"] > share, F.concat(found, F.array(turn))
+        ).otherwise(found),
+    )
+    sections = saved(
+        turns.groupBy("conversation", "section")
+        .agg(own.alias("own"))
+        .withColumn("starts", starts)
+        .select(
+            "conversation",
+            "section",
+            "starts.place",
+            F.coalesce(F.get("starts", F.lit(1))["begin"], F.element_at("own", -1)["end"]).alias("first_end"),
+            F.element_at("starts", -1).alias("last"),
+        )
+        .withColumnRenamed("place", "starts")
+    )
+    before = sections.select("conversation", (F.col("section") + 1).alias("section"), F.col("last").alias("open"))
+    joined = F.col("first_end") - F.col("open.begin") <= share
+    rest = F.slice("starts", F.lit(2), F.size("starts"))
+    cuts = sections.join(before, ["conversation", "section"], "left").select(
+        "conversation",
+        "section",
+        F.when(joined, F.concat(F.array("open.place"), rest)).otherwise(F.col("starts")).alias("starts"),
+    )
+    first_turn = F.array_max(F.filter("starts", lambda start: start <= F.col("place")))
+    return turns.join(cuts, ["conversation", "section"]).withColumn("first_turn", first_turn).drop("section", "starts")
+
+
 def format_conversations(df: DataFrame, budget: int = BUDGET, history_turns: int = HISTORY_TURNS) -> DataFrame:
     """Windows of the conversations in ``df`` (conv_id, turn, role, text).
 
@@ -76,24 +122,20 @@ def format_conversations(df: DataFrame, budget: int = BUDGET, history_turns: int
         (word_count("text") + TURN_TOKENS).alias("tokens"),
         F.lit(1).alias("one"),
     )
-    turns = saved(
-        running_totals(turns, ["turn"], {"begin": "tokens", "place": "one"}, ["conversation"])
-        .withColumn("from_stretch", F.floor(F.col("begin") / new_share))
-        .withColumn("to_stretch", F.floor((F.col("begin") + F.col("tokens") - 1) / new_share))
-        .drop("turn", "one")
-    )
-    window = ["conversation", "from_stretch", "to_stretch"]
-    windows = saved(turns.groupBy(*window).agg(F.min("place").alias("first_turn"), F.min("begin").alias("window_begin")))
+    placed = running_totals(turns, ["turn"], {"begin": "tokens", "place": "one"}, ["conversation"]).drop("turn", "one")
+    new = saved(assign_windows(saved(placed), new_share))
+    turns = new.drop("first_turn")
     content = ["conversation", "first_turn", "place", "repeated", "role", "text"]
 
-    new = turns.join(windows, window).withColumn("repeated", F.lit(False)).select(*content)
     opening = turns.where((F.col("place") == 0) & (F.col("role") == "system") & (F.col("tokens") <= repeated_share))
-    later = windows.where("first_turn > 0")
-    system = later.join(opening.drop("from_stretch", "to_stretch"), "conversation").withColumn("repeated", F.lit(True))
+    later = new.where("place = first_turn AND place > 0").select(
+        "conversation", "first_turn", F.col("begin").alias("window_begin")
+    )
+    system = later.join(opening, "conversation").withColumn("repeated", F.lit(True))
     back = F.sequence(F.greatest(F.col("first_turn") - history_turns, F.lit(0)), F.col("first_turn") - 1)
     history = (
         later.select("conversation", "first_turn", "window_begin", F.explode(back).alias("place"))
-        .join(turns.drop("from_stretch", "to_stretch"), ["conversation", "place"])
+        .join(turns, ["conversation", "place"])
         .where(F.col("window_begin") - F.col("begin") <= repeated_share)
         .where((F.col("place") > 0) | (F.col("role") != "system"))
         .withColumn("repeated", F.lit(True))
@@ -102,7 +144,9 @@ def format_conversations(df: DataFrame, budget: int = BUDGET, history_turns: int
     in_window = Window.partitionBy("conversation", "first_turn").orderBy("place")
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT))
     pieces = (
-        new.unionByName(system.select(*content))
+        new.withColumn("repeated", F.lit(False))
+        .select(*content)
+        .unionByName(system.select(*content))
         .unionByName(history.select(*content))
         .select(*content[:4], "role", head.alias("head"), escaped(F.col("text")).alias("body"))
         .withColumn("piece", F.concat("head", "body", F.lit(END)))

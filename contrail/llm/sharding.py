@@ -1,36 +1,42 @@
-"""Packing documents into shards of near equal size.
+"""Packing documents into shards: near equal ones, or the fewest of a fixed capacity.
 
 Documents with equal text belong together and are never split. The groups are
 packed best-fit-decreasing: by falling size, each goes to the shard with the
 least room that still holds it, found in a balanced tree of the shards' free
-space. The capacity is the smallest, by bisection, at which the wanted number
-of shards is enough.
+space.
 
-Packing is sequential, so it sees a number of items that depends on the shards
-alone: a group as large as a hundredth of a shard is an item of its own, and
-smaller groups are dealt by digest into :data:`ITEMS_PER_SHARD` bundles per shard.
+Groups of one size are interchangeable, and once a shard is the tightest that
+holds such a group it stays the tightest until it is full. So packing needs only
+the number of groups of each size, and takes them by the run. A table of ``b``
+bytes has at most ``sqrt(2 b)`` different group sizes, however many groups it
+has. Spark counts the sizes, numbers the groups of each size, and gives every
+group the shard that its number falls to.
 
 Null texts count as empty with no bytes. An empty table gives no rows. A group
-larger than a fair share gets a shard of its own.
+larger than a fair share, or than the capacity, gets a shard of its own.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.exact import text_digest
+from contrail.llm.ordering import running_totals
 from contrail.scratch import saved
 from contrail.sources.tables import read_table
 
 SHARDS = 40
-ITEMS_PER_SHARD = 100
 OVERHEAD = 16
 
-# Slots within an item are numbered in cells of about so many rows.
-CELL_ROWS = 4_096
+# Groups with at least this share of all bytes find their shard by a broadcast
+# table, which so has at most 4,000 rows; their copies may be very many.
+LARGE_SHARE = 1 / 4_000
+
+# Near equal shards are sought first at a capacity so little above the average.
+SPARE = 1 / 20_000
 
 
 class FreeSpace:
@@ -78,45 +84,57 @@ class FreeSpace:
         return found
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """The shard of each size, opening as few shards as the rule needs; sizes come in falling order."""
-    tree, shards, opened = FreeSpace(), [], 0
-    for size in sizes:
-        found = tree.take_tightest(size)
-        if found is None:
-            found, opened = (capacity, opened), opened + 1
-        tree.add(found[0] - size, found[1])
-        shards.append(found[1])
-    return shards
-
-
-def pack(sizes: list[int], shards: int) -> list[int]:
-    """Shard of each size (falling order), at the smallest capacity found that needs no more than ``shards``."""
-    alone, rest = 0, sum(sizes)
-    while alone < min(len(sizes), shards - 1) and sizes[alone] * (shards - alone) >= rest:
-        rest -= sizes[alone]
-        alone += 1
-    others, left = sizes[alone:], shards - alone
+def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """Pack groups, given as (size, number of groups) by falling size, into shards opened as needed.
+
+    Returns (size, shard, number of groups) in the order of packing.
+    """
+    tree, placed, opened = FreeSpace(), [], 0
+    for size, groups in sizes:
+        while groups:
+            found = tree.take_tightest(size)
+            if found is None:
+                found, opened = (max(capacity, size), opened), opened + 1
+            free, shard = found
+            fitting = min(groups, free // size)
+            placed.append((size, shard, fitting))
+            tree.add(free - fitting * size, shard)
+            groups -= fitting
+    return placed
+
+
+def pack_evenly(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Like :func:`best_fit_decreasing`, at the least capacity tried that needs no more than ``shards``."""
+    alone, others, rest = [], list(sizes), sum(size * groups for size, groups in sizes)
+    while others and len(alone) < shards - 1 and others[0][0] * (shards - len(alone)) >= rest:
+        size, groups = others[0]
+        alone.append((size, len(alone), 1))
+        others[:1] = [(size, groups - 1)] if groups > 1 else []
+        rest -= size
     if not others:
-        return list(range(alone))
-    low = max(-(-rest // left), others[0])
-    high = low + others[0]
-    best = best_fit_decreasing(others, high)
-    while max(best) >= left:
-        high += others[0]
-        best = best_fit_decreasing(others, high)
-    while high - low > max(1, high // 20_000):
-        middle = (low + high) // 2
-        tried = best_fit_decreasing(others, middle)
-        if max(tried) < left:
-            best, high = tried, middle
-        else:
-            low = middle + 1
-    return [*range(alone), *(alone + shard for shard in best)]
-
-
-def shard_documents(df: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``df``: id, size, text_crc32, shard and slot, gapless from 0 within the shard."""
+        return alone
+    left = shards - len(alone)
+    fair = max(-(-rest // left), others[0][0])
+    spare = max(1, int(fair * SPARE))
+    placed = best_fit_decreasing(others, fair)
+    while max(shard for _, shard, _ in placed) >= left:
+        placed = best_fit_decreasing(others, fair + spare)
+        spare *= 2
+    return alone + [(size, len(alone) + shard, groups) for size, shard, groups in placed]
+
+
+def shard_documents(
+    df: DataFrame,
+    shards: int = SHARDS,
+    capacity: int | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row per row of ``df``: id, size, text_crc32, shard and slot, gapless from 0 within the shard.
+
+    With a ``capacity`` in bytes, as few shards of that capacity as best-fit-decreasing
+    needs are filled; otherwise ``shards`` near equal ones.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = saved(
         df.select(
@@ -124,40 +142,30 @@ def shard_documents(df: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
             (F.octet_length(text) + OVERHEAD).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.unhex(text_digest(text_col)).alias("digest"),
-            F.monotonically_increasing_id().alias("row"),
         )
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    bundles = shards * ITEMS_PER_SHARD
-    # At most `bundles` groups are this large, which bounds the broadcast.
-    large = saved(
-        rows.groupBy("digest").agg(F.sum("size").alias("size")).where(F.col("size") >= total / bundles).select("digest")
-    )
-    in_bundle = F.pmod(F.xxhash64("digest"), F.lit(bundles)).cast("string")
-    marked = rows.join(F.broadcast(large.withColumn("large", F.lit(True))), "digest", "left").select(
-        "id", "size", "text_crc32", "row", F.when(F.col("large"), F.hex("digest")).otherwise(in_bundle).alias("item")
-    )
-    items = marked.groupBy("item").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
-    items.sort(key=lambda item: (-item["size"], item["item"]))
-    filled, plan = [0] * shards, []
-    for item, shard in zip(items, pack([item["size"] for item in items], shards)):
-        plan.append((item["item"], shard, filled[shard], item["rows"] // CELL_ROWS + 1))
-        filled[shard] += item["rows"]
-    places = df.sparkSession.createDataFrame(plan, "item string, shard int, first_slot long, cells long")
-    placed = marked.join(F.broadcast(places), "item").withColumn("cell", F.pmod(F.xxhash64("row"), F.col("cells")))
-    before = Window.partitionBy("item").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (
-        placed.groupBy("item", "cell")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("item", "cell", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first_in_item"))
+    groups = saved(rows.groupBy("digest").agg(F.sum("size").alias("group_size")).withColumn("one", F.lit(1)))
+    counted = groups.groupBy("group_size").count().orderBy(F.desc("group_size")).collect()
+    sizes = [(size, count) for size, count in counted]
+    total = sum(size * count for size, count in sizes)
+
+    numbered, plan = {}, []
+    for size, shard, count in best_fit_decreasing(sizes, capacity) if capacity else pack_evenly(sizes, shards):
+        first = numbered.get(size, 0)
+        numbered[size] = first + count
+        plan.append((size, first, first + count, shard))
+    plan = df.sparkSession.createDataFrame(plan, "group_size long, first long, after long, shard int")
+    homes = saved(
+        running_totals(groups, ["digest"], {"number": "one"}, ["group_size"])
+        .join(F.broadcast(plan), "group_size")
+        .where((F.col("number") >= F.col("first")) & (F.col("number") < F.col("after")))
+        .select("digest", "shard", (F.col("group_size") >= total * LARGE_SHARE).alias("large"))
     )
-    within = F.row_number().over(Window.partitionBy("item", "cell").orderBy("row")) - 1
-    return placed.join(cells, ["item", "cell"]).select(
-        F.col("id").alias(id_col),
-        "size",
-        "text_crc32",
-        "shard",
-        (F.col("first_slot") + F.col("first_in_item") + within).alias("slot"),
+    large = F.broadcast(homes.where("large").select("digest", "shard"))
+    small = homes.where("NOT large").select("digest", "shard")
+    placed = rows.join(large, "digest").unionByName(rows.join(large, "digest", "left_anti").join(small, "digest"))
+    return running_totals(placed.withColumn("one", F.lit(1)), ["digest"], {"slot": "one"}, ["shard"]).select(
+        F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot"
     )
 
 

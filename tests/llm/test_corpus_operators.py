@@ -105,19 +105,44 @@ def test_frequent_and_rare_copies_are_settled_alike(spark, monkeypatch):
     assert {r["doc_id"]: r["keep_id"] for r in got} == {n: last[text] for n, text, _ in rows}
 
 
-def test_best_fit_takes_the_tightest_shard():
-    assert sharding.best_fit_decreasing([7, 6, 4, 3, 2, 1], 10) == [0, 1, 1, 0, 2, 2]
-    random.seed(4)
-    sizes = sorted((random.randint(1, 400) for _ in range(500)), reverse=True)
-    free, expected = [], []
-    for size in sizes:
+def plain_best_fit(sizes, capacity):
+    """The shard of each size, trying every open shard."""
+    free, shards = [], []
+    for size in sorted(sizes, reverse=True):
         fitting = [(room, n) for n, room in enumerate(free) if room >= size]
         if not fitting:
-            free.append(1_000)
-            fitting = [(1_000, len(free) - 1)]
-        expected.append(min(fitting)[1])
-        free[expected[-1]] -= size
-    assert sharding.best_fit_decreasing(sizes, 1_000) == expected
+            free.append(max(capacity, size))
+            fitting = [(free[-1], len(free) - 1)]
+        shards.append(min(fitting)[1])
+        free[shards[-1]] -= size
+    return shards
+
+
+def test_best_fit_takes_the_tightest_shard():
+    def packed(sizes, capacity):
+        runs = sorted(Counter(sizes).items(), reverse=True)
+        return [shard for _, shard, groups in sharding.best_fit_decreasing(runs, capacity) for _ in range(groups)]
+
+    assert packed([7, 6, 4, 3, 2, 1], 10) == [0, 1, 1, 0, 2, 2]
+    random.seed(4)
+    for most in (400, 30, 1_500):
+        sizes = [random.randint(1, most) for _ in range(500)]
+        assert packed(sizes, 1_000) == plain_best_fit(sizes, 1_000)
+
+
+def test_shards_of_fixed_capacity_are_those_of_plain_best_fit(spark):
+    random.seed(8)
+    rows = [(n, f"{n % 300} " + "x" * random.Random(n % 300).randint(0, 200), "a") for n in range(400)]
+    got = sharding.shard_documents(documents(spark, rows), capacity=1_000).collect()
+    texts, loads, sizes = dict((n, t) for n, t, _ in rows), defaultdict(Counter), Counter()
+    for row in got:
+        loads[row["shard"]][texts[row["doc_id"]]] += row["size"]
+    for _, text, _ in rows:
+        sizes[text] += len(text) + 16
+    expected = defaultdict(list)
+    for size, shard in zip(sorted(sizes.values(), reverse=True), plain_best_fit(sizes.values(), 1_000)):
+        expected[shard].append(size)
+    assert {shard: sorted(own.values(), reverse=True) for shard, own in loads.items()} == expected
 
 
 def test_shards_are_even_gapless_and_keep_groups(spark):
