@@ -24,6 +24,14 @@ CLASSES = FREQUENT_CLASSES + ENDING_CLASSES
 # Words after which gradients are cut; the state is carried on.
 WINDOW = 32
 
+# Updates that a copy of the model should at least get, and bounds of the number of
+# streams it reads at once; more streams cost less time a word but leave fewer updates.
+UPDATES = 150
+FEWEST_STREAMS, MOST_STREAMS = 32, 512
+
+# Words whose probabilities are computed at once, few enough for a processor's cache.
+BLOCK = 4_096
+
 SHAPES = {
     "inputs": (WORDS + ENDING_CLASSES, 3 * UNITS),
     "recur": (UNITS, 3 * UNITS),
@@ -34,9 +42,23 @@ SHAPES = {
 }
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _log_softmax_at(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-probability of each row's target; overwrites ``logits``."""
+    logits -= logits.max(axis=1, keepdims=True)
+    wanted = logits[np.arange(len(target)), target]
+    return wanted - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
+def _softmax_error(logits: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
+    """Summed negative log-probability of each row's target, and its gradient by the logits."""
+    rows = np.arange(len(target))
+    logits -= logits.max(axis=1, keepdims=True)
+    wanted = logits[rows, target]
+    error = np.exp(logits, out=logits)
+    total = error.sum(axis=1)
+    error /= total[:, None]
+    error[rows, target] -= 1
+    return float((np.log(total) - wanted).sum()), error
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -88,16 +110,18 @@ class Model:
 
     def log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log of each symbol's probability given the state before it."""
-        classes = symbol_classes(symbols)
-        found = _log_softmax(states @ self.values["classes"] + self.values["class_bias"])
-        result = found[np.arange(len(symbols)), classes]
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(FREQUENT_CLASSES + 1))
-        for k in range(FREQUENT_CLASSES):
-            own = order[bounds[k] : bounds[k + 1]]
-            if len(own):
-                within = _log_softmax(states[own] @ self.values["words"][k] + self.values["word_bias"][k])
-                result[own] += within[np.arange(len(own)), symbols[own] % CLASS_WORDS]
+        order = np.argsort(symbols, kind="stable")
+        result = np.empty(len(symbols))
+        for start in range(0, len(order), BLOCK):
+            block = order[start : start + BLOCK]
+            own, target = states[block], symbols[block]
+            found = _log_softmax_at(own @ self.values["classes"] + self.values["class_bias"], symbol_classes(target))
+            bounds = np.searchsorted(target, np.arange(FREQUENT_CLASSES + 1) * CLASS_WORDS)
+            for k in np.flatnonzero(np.diff(bounds)):
+                rows = slice(bounds[k], bounds[k + 1])
+                logits = own[rows] @ self.values["words"][k] + self.values["word_bias"][k]
+                found[rows] += _log_softmax_at(logits, target[rows] % CLASS_WORDS)
+            result[block] = found
         return result
 
     def gradients(self, state: np.ndarray, symbols: np.ndarray, fresh: np.ndarray) -> tuple[float, dict, np.ndarray]:
@@ -113,26 +137,26 @@ class Model:
             state, needed = self.step(state, symbols[t])
             kept.append(needed)
 
-        flat, target = states.reshape(-1, UNITS), symbols.ravel()
-        classes, rows = symbol_classes(target), np.arange(target.size)
+        # Sorted by symbol, the words of a class are neighbours, as are the places of a word.
+        order = np.argsort(symbols.ravel(), kind="stable")
+        target = symbols.ravel()[order]
+        flat, classes = states.reshape(-1, UNITS)[order], symbol_classes(target)
         gradient = {name: np.zeros(shape, np.float32) for name, shape in SHAPES.items()}
-        logs = _log_softmax(flat @ self.values["classes"] + self.values["class_bias"])
-        loss = -logs[rows, classes].sum()
-        error = np.exp(logs)
-        error[rows, classes] -= 1
+        loss, error = _softmax_error(flat @ self.values["classes"] + self.values["class_bias"], classes)
         gradient["classes"] = flat.T @ error
         gradient["class_bias"] = error.sum(axis=0)
         toward = error @ self.values["classes"].T
-        for k in np.unique(classes[classes < FREQUENT_CLASSES]):
-            own = np.flatnonzero(classes == k)
-            logs = _log_softmax(flat[own] @ self.values["words"][k] + self.values["word_bias"][k])
-            place = np.arange(len(own)), target[own] % CLASS_WORDS
-            loss -= logs[place].sum()
-            error = np.exp(logs)
-            error[place] -= 1
+        bounds = np.searchsorted(target, np.arange(FREQUENT_CLASSES + 1) * CLASS_WORDS)
+        for k in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[k], bounds[k + 1])
+            logits = flat[own] @ self.values["words"][k] + self.values["word_bias"][k]
+            missed, error = _softmax_error(logits, target[own] % CLASS_WORDS)
+            loss += missed
             gradient["words"][k] = flat[own].T @ error
             gradient["word_bias"][k] = error.sum(axis=0)
             toward[own] += error @ self.values["words"][k].T
+        sorted_toward, toward = toward, np.empty_like(toward)
+        toward[order] = sorted_toward
         toward = toward.reshape(time, width, UNITS)
 
         back = np.zeros((width, UNITS), np.float32)
@@ -142,28 +166,34 @@ class Model:
             to_new = back * (1 - keep) * (1 - new * new)
             to_keep = back * (before - new) * keep * (1 - keep)
             to_reset = to_new * held * reset * (1 - reset)
-            given[t] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-            to_held = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
+            given[t, :, :UNITS], given[t, :, UNITS : 2 * UNITS], given[t, :, 2 * UNITS :] = to_keep, to_reset, to_new
+            to_held = given[t].copy()
+            to_held[:, 2 * UNITS :] *= reset
             gradient["recur"] += before.T @ to_held
             back = back * keep + to_held @ self.values["recur"].T + toward[t]
             back[fresh[t]] = 0
-        np.add.at(gradient["inputs"], target, given.reshape(-1, 3 * UNITS))
-        return float(loss), gradient, state
+        first = np.flatnonzero(np.diff(target, prepend=-1))
+        gradient["inputs"][target[first]] = np.add.reduceat(given.reshape(-1, 3 * UNITS)[order], first, axis=0)
+        return loss, gradient, state
 
 
 def symbol_classes(symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols < WORDS, symbols // CLASS_WORDS, symbols - WORDS + FREQUENT_CLASSES)
 
 
-def train(model: Model, texts: list[np.ndarray], rate: float = 0.01, width: int = 32) -> Model:
-    """One pass over the symbols of ``texts`` with Adam, in ``width`` parallel streams."""
+def train(model: Model, texts: list[np.ndarray], rate: float = 0.04) -> Model:
+    """One pass over the symbols of ``texts`` with Adam, in parallel streams.
+
+    There are as many streams as leave :data:`UPDATES` updates, within bounds.
+    The last stream is filled up with words from the beginning.
+    """
     symbols = np.concatenate(texts)
     fresh = np.zeros(len(symbols), bool)
     fresh[np.cumsum([0, *map(len, texts[:-1])])] = True
-    width = max(1, min(width, len(symbols) // WINDOW))
-    length = len(symbols) // width
-    symbols = symbols[: length * width].reshape(width, length).T
-    fresh = fresh[: length * width].reshape(width, length).T
+    width = min(max(len(symbols) // (WINDOW * UPDATES), FEWEST_STREAMS), MOST_STREAMS, -(-len(symbols) // WINDOW))
+    length = -(-len(symbols) // width)
+    symbols = np.resize(symbols, (width, length)).T
+    fresh = np.resize(fresh, (width, length)).T
     fresh[0] = True
     values = {name: value.copy() for name, value in model.values.items()}
     model = Model(values)

@@ -35,9 +35,9 @@ from contrail.sources.tables import read_table
 # Words whose counts every task holds.
 SHARED_WORDS = 1 << 18
 
-# Rounds of training, and about how many documents one copy of the model learns from in each.
+# Rounds of training, and about how many words one copy of the model learns from in each.
 ROUNDS = 2
-DOCUMENTS_PER_TASK = 1_000
+WORDS_PER_TASK = 3_000_000
 
 END = b"\n"  # no word can be white space
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?|"))
@@ -152,11 +152,11 @@ def _symbols(vocabulary: Vocabulary, texts: list[str]) -> tuple[list[np.ndarray]
     )
 
 
-def fit_model(training: DataFrame, documents: int, vocabulary: Vocabulary) -> recurrent.Model:
-    """Rounds of training in parallel; ``training`` has (id, text) of so many documents."""
+def fit_model(training: DataFrame, vocabulary: Vocabulary) -> recurrent.Model:
+    """Rounds of training in parallel; ``training`` has (id, text) of the vocabulary's documents."""
     spark = training.sparkSession
     model = recurrent.Model.start(vocabulary.top_counts, vocabulary.ending_tokens)
-    tasks = max(1, round(documents / ROUNDS / DOCUMENTS_PER_TASK))
+    tasks = max(1, round(vocabulary.tokens / ROUNDS / WORDS_PER_TASK))
     own_round = F.pmod(F.xxhash64(F.lit(9), "id"), F.lit(ROUNDS))
     known = spark.sparkContext.broadcast(vocabulary)
     for number in range(ROUNDS):
@@ -231,7 +231,7 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     training = rows.where("NOT held_out")
     counts = count_words(training.select("text"))
     vocabulary = Vocabulary.collect(counts)
-    model = fit_model(training.select("id", "text"), training.select("id").count(), vocabulary)
+    model = fit_model(training.select("id", "text"), vocabulary)
     shared = df.sparkSession.sparkContext.broadcast(vocabulary), df.sparkSession.sparkContext.broadcast(model.flat())
     kind = rows.schema["id"].dataType.simpleString()
     scored = saved(
