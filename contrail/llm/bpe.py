@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.batches import text_slices
+from contrail.llm.batches import by_name, map_in_arrow, text_slices
 from contrail.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -271,8 +271,8 @@ def _with_results(df: DataFrame, text_col: str, ranks: dict[bytes, int], fields:
                 rest = batch.slice(start, len(texts)).select([f.name for f in kept])
                 yield pa.RecordBatch.from_arrays([*rest.columns, *columns], [*rest.schema.names, *arrow.names])
 
-    source = df.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{text_col}`"))
-    return source.mapInArrow(encode, T.StructType([*kept, *fields]))
+    source = df.select(*by_name(*[f.name for f in kept], text_col))
+    return map_in_arrow(source, encode, T.StructType([*kept, *fields]))
 
 
 _ARROW = {"array<int>": pa.list_(pa.int32()), "bigint": pa.int64(), "string": pa.string()}
@@ -309,8 +309,8 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", tex
                 rest = part.select([f.name for f in kept])
                 yield pa.RecordBatch.from_arrays([*rest.columns, text], [*rest.schema.names, text_col])
 
-    source = df.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{ids_col}`"))
-    return source.mapInArrow(decode, T.StructType([*kept, T.StructField(text_col, T.StringType())]))
+    source = df.select(*by_name(*[f.name for f in kept], ids_col))
+    return map_in_arrow(source, decode, T.StructType([*kept, T.StructField(text_col, T.StringType())]))
 
 
 def token_digests(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.batches import text_slices
+from contrail.llm.batches import by_name, map_in_arrow, text_slices
 from contrail.scratch import saved
 from contrail.sources.tables import read_table
 
@@ -192,7 +192,7 @@ def scan_secrets(df: DataFrame, text_col: str = "text") -> DataFrame:
                 rest = batch.slice(start, len(texts)).select(batch.schema.names[:-1])
                 yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(spans, _ARROW_SPANS)], [*rest.schema.names, "secrets"])
 
-    return df.select(*[f.name for f in kept], text_col).mapInArrow(scan, schema)
+    return map_in_arrow(df.select(*by_name(*[f.name for f in kept], text_col)), scan, schema)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def text_digest(text_col: str = "text"):
     return F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
 
 
-def settle_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``df``: ``id_col``, keep_id, group_size, kept and text_sha256."""
+def find_frequent(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Id and digest of every row of ``df``, and the winners and group sizes of at most FREQUENT copied texts."""
     rows = saved(
         df.select(
             F.col(id_col).alias("id"),
@@ -38,27 +38,36 @@ def settle_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     top = rows.agg(F.expr(f"approx_top_k(text_sha256, {FREQUENT}, {TRACKED})").alias("top"))
     candidates = top.select(F.inline("top")).select(F.col("item").alias("text_sha256"))
-    last = F.max(F.struct("id", "row"))
-    size = F.count(F.lit(1))
-    winners = saved(
+    winners = (
         rows.join(F.broadcast(candidates), "text_sha256", "left_semi")
         .groupBy("text_sha256")
-        .agg(last.alias("last"), size.alias("group_size"))
+        .agg(F.max(F.struct("id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size"))
     )
-    frequent = rows.join(F.broadcast(winners), "text_sha256")
+    return rows, saved(winners)
+
+
+def _settle(rows: DataFrame, winners: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Decisions on the copies of frequent texts, and on all other rows."""
     same_text = Window.partitionBy("text_sha256")
     others = (
         rows.join(F.broadcast(winners), "text_sha256", "left_anti")
-        .withColumn("last", last.over(same_text))
-        .withColumn("group_size", size.over(same_text))
+        .withColumn("last", F.max(F.struct("id", "row")).over(same_text))
+        .withColumn("group_size", F.count(F.lit(1)).over(same_text))
     )
-    return frequent.unionByName(others).select(
+    decision = [
         F.col("id").alias(id_col),
         F.col("last.id").alias("keep_id"),
         "group_size",
         (F.col("row") == F.col("last.row")).alias("kept"),
         "text_sha256",
-    )
+    ]
+    return rows.join(F.broadcast(winners), "text_sha256").select(*decision), others.select(*decision)
+
+
+def settle_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``df``: ``id_col``, keep_id, group_size, kept and text_sha256."""
+    frequent, others = _settle(*find_frequent(df, id_col, text_col), id_col)
+    return frequent.unionByName(others)
 
 
 def keep_rows(df: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -68,26 +77,39 @@ def keep_rows(df: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_
     matched by id and digest, so the copies of a frequent text spread over the join. What has
     to go grows with the table, so it is merged and never broadcast. Of equal rows one is left.
     """
-    keys = decisions.groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text")).agg(
-        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")
+    keys = decisions.groupBy(F.col(id_col).alias("of_id"), F.col("text_sha256").alias("of_text")).agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")
     )
-    touched = saved(keys.where("NOT _kept OR _rows > 1"))
-    marked = df.withColumn("_digest", text_digest(text_col))
+    touched = saved(keys.where("NOT kept OR rows > 1"))
+    # Packed into one column, the table's own columns can have any name.
+    packed = df.select(F.struct("*").alias("packed"), F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
 
     def match(keys: DataFrame, how: str) -> DataFrame:
-        same = marked[id_col].eqNullSafe(keys["_id"]) & (marked["_digest"] == keys["_text"])
-        return marked.join(keys.hint("merge"), same, how)
+        same = packed["id"].eqNullSafe(keys["of_id"]) & (packed["digest"] == keys["of_text"])
+        return packed.join(keys.hint("merge"), same, how)
 
     left = match(touched, "left_anti")
-    repeated = touched.where("_kept")
+    repeated = touched.where("kept")
     if not repeated.isEmpty():
-        left = left.unionByName(match(repeated, "left_semi").dropDuplicates([id_col, "_digest"]))
-    return left.select(*df.columns)
+        left = left.unionByName(match(repeated, "left_semi").dropDuplicates(["id", "digest"]))
+    return left.select("packed.*")
 
 
 def drop_exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay, with all their columns."""
-    return keep_rows(df, settle_duplicates(df, id_col, text_col), id_col, text_col)
+    """The rows of ``df`` that stay, with all their columns.
+
+    Copies of frequent texts go where they lie; only what is left is matched with the other decisions.
+    """
+    rows, winners = find_frequent(df, id_col, text_col)
+    frequent, others = _settle(rows, winners, id_col)
+    packed = df.select(F.struct("*").alias("packed"), F.col(id_col).alias("id"), text_digest(text_col).alias("text_sha256"))
+    left = (
+        packed.join(F.broadcast(winners.select("text_sha256", "last")), "text_sha256", "left")
+        .where(F.col("last").isNull() | F.col("id").eqNullSafe(F.col("last.id")))
+        .select("packed.*")
+    )
+    winning = frequent.where(F.col(id_col).eqNullSafe(F.col("keep_id")))
+    return keep_rows(left, winning.unionByName(others), id_col, text_col)
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

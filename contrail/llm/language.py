@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.batches import text_slices
+from contrail.llm.batches import by_name, map_in_arrow, text_slices
 from contrail.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -295,7 +295,7 @@ def predict_languages(df: DataFrame, model: LanguageModel, text_col: str = "text
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     schema = T.StructType([*kept, *fields, T.StructField("lang_spans", SPANS)])
-    return df.select(*[f.name for f in kept]).mapInArrow(predict, schema)
+    return map_in_arrow(df.select(*by_name(*[f.name for f in kept])), predict, schema)
 
 
 def id_remainder(id_col: str, divisor: int):

@@ -137,13 +137,10 @@ def _with_plan(documents: DataFrame, plan: DataFrame) -> DataFrame:
 def repeat_to_mix(df: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The rows of ``df``, each as often as the mix takes it."""
     _, plan = mix_documents(df, max_epochs, seed)
-    plan = plan.select("source", F.struct("whole", "cut").alias("_plan"))
-    copies = _copies("_place", "_plan.whole", "_plan.cut").cast("int")
-    return (
-        _with_plan(df.withColumn("_place", _place(seed, "doc_id", "text")), plan)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        .select(*df.columns)
-    )
+    # Packed into one column, the table's own columns can have any name.
+    packed = df.select(F.struct("*").alias("packed"), "source", _place(seed, "doc_id", "text").alias("place"))
+    copies = F.array_repeat(F.lit(True), _copies().cast("int"))
+    return _with_plan(packed, plan).select("packed", F.explode(copies)).select("packed.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.batches import text_slices
+from contrail.llm.batches import by_name, map_in_arrow, text_slices
 from contrail.llm.components import components
 from contrail.llm.exact import keep_rows, text_digest
 from contrail.scratch import saved
@@ -78,7 +78,7 @@ def add_fingerprints(df: DataFrame, shingle: int = SHINGLE, text_col: str = "tex
                 found = pa.array(_fingerprints(texts, shingle))
                 yield pa.RecordBatch.from_arrays([*rest.columns, found], [*names, "fingerprint"])
 
-    return df.select(*names, text_col).mapInArrow(work, T.StructType([*kept, T.StructField("fingerprint", T.LongType())]))
+    return map_in_arrow(df.select(*by_name(*names, text_col)), work, T.StructType([*kept, T.StructField("fingerprint", T.LongType())]))
 
 
 def _block_keys(blocks: int, max_bits: int):

@@ -209,6 +209,28 @@ def test_pipeline_bears_odd_and_empty_tables(spark):
         assert docs.count() == 0
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    docs = odd_documents(spark)
+    names = ["a.b", "c`d", "_digest", "_place", "_copy", "_plan", "packed", "id", "digest", "last", "place", "whole", "fingerprint"]
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.coalesce(F.col("doc_id"), F.lit(0))))
+    for title, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        rows = docs.collect()
+        assert rows and all(row[name] == f"{name}{row['doc_id'] or 0}" for row in rows for name in names), title
+
+
+def test_copies_of_frequent_texts_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(exact, "FREQUENT", 2)
+    monkeypatch.setattr(exact, "TRACKED", 16)
+    rows = [(n // 2, f"text {n % 50 if n % 3 else 0}", "a") for n in range(600)] + [(299, "text 0", "a")] * 5
+    kept = exact.drop_exact_duplicates(documents(spark, rows)).collect()
+    last = {}
+    for n, text, _ in rows:
+        last[text] = max(n, last.get(text, 0))
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted(last.items())
+
+
 def test_operators_bear_empty_tables(spark):
     empty = no_documents(spark)
     assert exact.settle_duplicates(empty).count() == 0
