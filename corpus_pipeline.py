@@ -30,8 +30,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # No other column may share a name with those of the prediction.
+    plain = docs.toDF(*[name if name in ("text", "lang") else f"column_{n}" for n, name in enumerate(docs.columns)])
+    found = predict_languages(plain, model).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.col("lang_pred")).select(*plain.columns).toDF(*docs.columns)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
