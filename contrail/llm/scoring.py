@@ -53,11 +53,12 @@ def describe(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash and ending class of each distinct word.
 
     The ending is the last two bytes before a closing punctuation mark, together
-    with whether there is one.
+    with whether there is one. It depends on the word alone: shorter words are
+    filled up with spaces, so that a word has one ending in every task.
     """
     hashes = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=0), words), np.uint64, len(words)).view(np.int64)
-    data = np.frombuffer(b"  " + b"".join(words), np.uint8).astype(np.int64)
-    last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) + 1
+    data = np.frombuffer(b"  " + b"  ".join(words), np.uint8).astype(np.int64)
+    last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 2) - 1
     closed = _PUNCTUATION[data[last]].astype(np.int64)
     last = last - closed
     half = recurrent.ENDING_CLASSES // 2
