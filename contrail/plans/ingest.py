@@ -30,6 +30,10 @@ DEDUP_COLUMNS = (
     "cancellation_code", "diverted", "distance",
 )
 
+# Records compared by one task, and the most tasks: rows for up to 200 go straight
+# to files by Spark's default settings, rows for more are first held in memory.
+RECORDS_PER_TASK, MOST_TASKS = 100_000, 200
+
 
 def flights_table_path(spark: SparkSession, tables_dir: str) -> str:
     return work_path(spark, "tables", tables_dir, "flights")
@@ -57,10 +61,12 @@ def quarantine_ontime_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicate_ontime(ontime: DataFrame) -> DataFrame:
     """One row per delivered record (equal in all columns but loaded_at), first load time kept.
 
-    Grouping treats nulls as equal; the partial aggregation collapses copies
-    that land in the same task before the shuffle.
+    Grouping treats nulls as equal. Nearly all records differ, so rows go to
+    their record's task before anything is grouped; a task that reads a large
+    file would otherwise hold all its records in memory.
     """
-    return ontime.groupBy(*DEDUP_COLUMNS).agg(
+    tasks = min(ontime.count() // RECORDS_PER_TASK + 1, MOST_TASKS)
+    return ontime.repartition(tasks, *DEDUP_COLUMNS).groupBy(*DEDUP_COLUMNS).agg(
         F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies")
     )
 

@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import delays, exports, ingest, punctuality, trips
 from contrail.plans.connections import earliest_arrivals
@@ -212,3 +213,9 @@ def test_tail_fit_equals_trying_every_cut_off():
                 best = (cut, len(tail), alpha, max(gaps))
         fit = fit_tail(values)
         assert fit is None if best is None else fit == pytest.approx(best)
+
+
+def test_records_are_not_grouped_before_they_meet(spark, capsys):
+    ingest.deduplicate_ontime(make_ontime(spark, [{}, {}])).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan.partition("Exchange")[2]
