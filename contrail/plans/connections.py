@@ -6,7 +6,7 @@ import itertools
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +19,12 @@ from contrail.sources.tables import read_ontime
 DAY_MINUTES = 24 * 60
 CHANGE_MINUTES = 45
 ORIGINS_PER_TASK = 500
+
+# Legs tried at once, few enough for a processor's cache.
+LEGS_AT_ONCE = 256
+
+# Timetables searched by one task, and the most tasks.
+DAYS_PER_TASK, MOST_TASKS = 8, 2_000
 NEVER = np.int32(1 << 30)
 
 
@@ -46,24 +52,33 @@ def scheduled_legs(ontime: DataFrame) -> DataFrame:
 def _search(change_minutes: int):
     """Search of one day's timetable for the journeys of a block of origins."""
 
-    def search(key: tuple, legs: pd.DataFrame) -> pd.DataFrame:
-        day, block, blocks = key[0], int(key[1]), int(key[2])
-        legs = legs.sort_values("leaves")
-        codes, airports = pd.factorize(pd.concat([legs["origin"], legs["dest"]]))
+    def search(key: tuple[pa.Scalar, ...], legs: pa.Table) -> pa.Table:
+        day, block, blocks = key[0], key[1].as_py(), key[2].as_py()
+        legs = legs.sort_by("dest")
+        places = pa.chunked_array([*legs["origin"].chunks, *legs["dest"].chunks]).combine_chunks().dictionary_encode()
+        airports, codes = places.dictionary, places.indices.to_numpy()
         starts, ends = codes[: len(legs)], codes[len(legs) :]
+        leaves, arrival = legs["leaves"].to_numpy(), legs["arrives"].to_numpy()
         # arrives[a, o]: the earliest arrival at airport a from the block's o-th origin with the legs so far.
-        own = np.flatnonzero([zlib.crc32(code.encode()) % blocks == block for code in airports])
+        own = np.flatnonzero([zlib.crc32(code.encode()) % blocks == block for code in airports.to_pylist()])
         column = np.full(len(airports), -1)
         column[own] = np.arange(len(own))
         arrives = np.full((len(airports), len(own)), NEVER)
-        first = (~legs["next_day"] & (column[starts] >= 0)).to_numpy()
-        np.minimum.at(arrives, (ends[first], column[starts[first]]), legs["arrives"].to_numpy()[first])
-        count = (arrives < NEVER).astype(np.int32)
+        first = ~legs["next_day"].to_numpy() & (column[starts] >= 0)
+        np.minimum.at(arrives, (ends[first], column[starts[first]]), arrival[first])
+        faster = arrives < NEVER
+        count = faster.astype(np.int32)
         for rounds in itertools.count(2):
             longer = arrives.copy()
-            for start, end, leaves, arrival in zip(starts, ends, legs["leaves"], legs["arrives"]):
-                caught = arrives[start] <= leaves - change_minutes
-                longer[end, caught] = np.minimum(longer[end, caught], arrival)
+            # Only legs from airports that were reached earlier in the last round can lead to anything new.
+            useful = np.flatnonzero(faster.any(axis=1)[starts])
+            for some in np.split(useful, range(LEGS_AT_ONCE, len(useful), LEGS_AT_ONCE)):
+                caught = arrives[starts[some]] <= leaves[some, None] - change_minutes
+                reached = np.where(caught, arrival[some, None], NEVER)
+                groups = np.flatnonzero(np.diff(ends[some], prepend=-1))
+                if len(groups):
+                    to = ends[some[groups]]
+                    longer[to] = np.minimum(longer[to], np.minimum.reduceat(reached, groups, axis=0))
             faster = longer < arrives
             if not faster.any():
                 break
@@ -72,8 +87,8 @@ def _search(change_minutes: int):
         # A journey may come back to its origin, to leave from there on the next day.
         arrives[own, np.arange(len(own))] = NEVER
         dest, origin = np.nonzero(arrives < NEVER)
-        return pd.DataFrame({
-            "day": day, "origin": airports[own[origin]], "dest": airports[dest],
+        return pa.table({
+            "day": pa.repeat(day, len(dest)), "origin": airports.take(pa.array(own[origin])), "dest": airports.take(pa.array(dest)),
             "arrives": arrives[dest, origin], "legs": count[dest, origin],
         })
 
@@ -94,14 +109,18 @@ def earliest_arrivals(ontime: DataFrame, change_minutes: int = CHANGE_MINUTES) -
         F.date_sub("day", 1).alias("day"), "origin", "dest",
         (F.col("leaves") + DAY_MINUTES).alias("leaves"), (F.col("arrives") + DAY_MINUTES).alias("arrives"),
     )
-    blocks = legs.select("origin").distinct().count() // ORIGINS_PER_TASK + 1
+    size = legs.agg(F.count_distinct("origin").alias("origins"), F.count_distinct("day").alias("days")).first()
+    blocks = size["origins"] // ORIGINS_PER_TASK + 1
+    # Timetables are small beside the work they cause, so tasks are cut by days, not by bytes.
+    tasks = min(size["days"] * blocks // DAYS_PER_TASK + 1, MOST_TASKS)
     timetable = (
         legs.withColumn("next_day", F.lit(False))
         .unionByName(next_day.withColumn("next_day", F.lit(True)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("blocks", F.lit(blocks))
+        .repartition(tasks, "day", "block", "blocks")
     )
-    found = timetable.groupBy("day", "block", "blocks").applyInPandas(
+    found = timetable.groupBy("day", "block", "blocks").applyInArrow(
         _search(change_minutes), "day date, origin string, dest string, arrives int, legs int"
     )
     return found.select(

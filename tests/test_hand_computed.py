@@ -215,6 +215,12 @@ def test_tail_fit_equals_trying_every_cut_off():
         assert fit is None if best is None else fit == pytest.approx(best)
 
 
+def test_days_are_searched_by_several_tasks(spark):
+    days = [{"flight_date": f"2008-0{month}-{day:02}"} for month in (1, 3) for day in range(1, 31)]
+    found = earliest_arrivals(make_ontime(spark, days)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 60 and len({r["task"] for r in found}) > 1
+
+
 def test_records_are_not_grouped_before_they_meet(spark, capsys):
     ingest.deduplicate_ontime(make_ontime(spark, [{}, {}])).explain()
     plan = capsys.readouterr().out
