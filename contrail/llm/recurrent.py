@@ -42,27 +42,37 @@ SHAPES = {
 }
 
 
-def _log_softmax_at(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log-probability of each row's target; overwrites ``logits``."""
-    logits -= logits.max(axis=1, keepdims=True)
+# Sums of weights up to which exponentials of 32-bit logits can neither overflow nor all vanish.
+SAFE_WEIGHTS = 40
+
+
+def _softmax_parts(logits: np.ndarray, target: np.ndarray, safe: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of each row's target, exponentials of the row, and their sum; overwrites ``logits``.
+
+    ``safe`` tells that no row is far from zero, so that its greatest value need not be taken off first.
+    """
+    if not safe:
+        logits -= logits.max(axis=1, keepdims=True)
     wanted = logits[np.arange(len(target)), target]
-    return wanted - np.log(np.exp(logits, out=logits).sum(axis=1))
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    return wanted - np.log(total), logits, total
 
 
-def _softmax_error(logits: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
+def _softmax_error(logits: np.ndarray, target: np.ndarray, safe: bool) -> tuple[float, np.ndarray]:
     """Summed negative log-probability of each row's target, and its gradient by the logits."""
-    rows = np.arange(len(target))
-    logits -= logits.max(axis=1, keepdims=True)
-    wanted = logits[rows, target]
-    error = np.exp(logits, out=logits)
-    total = error.sum(axis=1)
-    error /= total[:, None]
-    error[rows, target] -= 1
-    return float((np.log(total) - wanted).sum()), error
+    found, error, total = _softmax_parts(logits, target, safe)
+    error *= (1 / total)[:, None]
+    error[np.arange(len(target)), target] -= 1
+    return -float(found.sum()), error
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """Logistic function; overwrites ``x``."""
+    np.negative(x, out=x)
+    np.exp(np.minimum(x, 80, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 @dataclass
@@ -100,27 +110,46 @@ class Model:
         return cls(values)
 
     def step(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The state after one more symbol of each sequence, and what its gradient needs."""
-        given = self.values["inputs"][symbols]
-        held = state @ self.values["recur"]
-        gates = _sigmoid(given[:, : 2 * UNITS] + held[:, : 2 * UNITS])
-        keep, reset = gates[:, :UNITS], gates[:, UNITS:]
-        new = np.tanh(given[:, 2 * UNITS :] + reset * held[:, 2 * UNITS :])
-        return new + keep * (state - new), (state, keep, reset, new, held[:, 2 * UNITS :])
+        """The state after one more symbol of each sequence, and what its gradient needs.
+
+        Inside, each unit's values lie side by side, which makes the many small steps faster.
+        """
+        state = state.T
+        given = np.ascontiguousarray(self.values["inputs"].take(symbols, axis=0).T)
+        held = self.values["recur"].T @ state
+        gates = _sigmoid(given[: 2 * UNITS] + held[: 2 * UNITS])
+        keep, reset, held = gates[:UNITS], gates[UNITS:], held[2 * UNITS :]
+        new = reset * held
+        new += given[2 * UNITS :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after.T, (state, keep, reset, new, held)
+
+    def _biases(self) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Biases of classes and words with the greatest at zero, and whether all logits stay near them."""
+        classes, words = self.values["class_bias"], self.values["word_bias"]
+        reach = max(np.abs(self.values["classes"]).sum(axis=0).max(), np.abs(self.values["words"]).sum(axis=1).max())
+        return classes - classes.max(), words - words.max(axis=1, keepdims=True), bool(reach < SAFE_WEIGHTS)
 
     def log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log of each symbol's probability given the state before it."""
-        order = np.argsort(symbols, kind="stable")
+        class_bias, word_bias, safe = self._biases()
+        order = np.argsort(symbols.astype(np.int16), kind="stable")
         result = np.empty(len(symbols))
         for start in range(0, len(order), BLOCK):
             block = order[start : start + BLOCK]
-            own, target = states[block], symbols[block]
-            found = _log_softmax_at(own @ self.values["classes"] + self.values["class_bias"], symbol_classes(target))
+            own, target = states.take(block, axis=0), symbols[block]
+            logits = own @ self.values["classes"]
+            logits += class_bias
+            found = _softmax_parts(logits, symbol_classes(target), safe)[0]
             bounds = np.searchsorted(target, np.arange(FREQUENT_CLASSES + 1) * CLASS_WORDS)
             for k in np.flatnonzero(np.diff(bounds)):
                 rows = slice(bounds[k], bounds[k + 1])
-                logits = own[rows] @ self.values["words"][k] + self.values["word_bias"][k]
-                found[rows] += _log_softmax_at(logits, target[rows] % CLASS_WORDS)
+                logits = own[rows] @ self.values["words"][k]
+                logits += word_bias[k]
+                found[rows] += _softmax_parts(logits, target[rows] % CLASS_WORDS, safe)[0]
             result[block] = found
         return result
 
@@ -132,48 +161,62 @@ class Model:
         time, width = symbols.shape
         kept, states = [], np.empty((time, width, UNITS), np.float32)
         for t in range(time):
-            state = np.where(fresh[t][:, None], np.float32(0), state)
+            if fresh[t].any():
+                state = state.copy(order="K")
+                state[fresh[t]] = 0
             states[t] = state
             state, needed = self.step(state, symbols[t])
             kept.append(needed)
 
         # Sorted by symbol, the words of a class are neighbours, as are the places of a word.
-        order = np.argsort(symbols.ravel(), kind="stable")
+        class_bias, word_bias, safe = self._biases()
+        order = np.argsort(symbols.ravel().astype(np.int16), kind="stable")
         target = symbols.ravel()[order]
-        flat, classes = states.reshape(-1, UNITS)[order], symbol_classes(target)
+        flat, classes = states.reshape(-1, UNITS).take(order, axis=0), symbol_classes(target)
         gradient = {name: np.zeros(shape, np.float32) for name, shape in SHAPES.items()}
-        loss, error = _softmax_error(flat @ self.values["classes"] + self.values["class_bias"], classes)
-        gradient["classes"] = flat.T @ error
-        gradient["class_bias"] = error.sum(axis=0)
-        toward = error @ self.values["classes"].T
+        loss, toward = 0.0, np.empty_like(flat)
+        for start in range(0, len(order), BLOCK):
+            block = slice(start, start + BLOCK)
+            logits = flat[block] @ self.values["classes"]
+            logits += class_bias
+            missed, error = _softmax_error(logits, classes[block], safe)
+            loss += missed
+            gradient["classes"] += flat[block].T @ error
+            gradient["class_bias"] += np.ones(len(error), np.float32) @ error
+            np.matmul(error, self.values["classes"].T, out=toward[block])
         bounds = np.searchsorted(target, np.arange(FREQUENT_CLASSES + 1) * CLASS_WORDS)
         for k in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[k], bounds[k + 1])
-            logits = flat[own] @ self.values["words"][k] + self.values["word_bias"][k]
-            missed, error = _softmax_error(logits, target[own] % CLASS_WORDS)
+            logits = flat[own] @ self.values["words"][k]
+            logits += word_bias[k]
+            missed, error = _softmax_error(logits, target[own] % CLASS_WORDS, safe)
             loss += missed
             gradient["words"][k] = flat[own].T @ error
-            gradient["word_bias"][k] = error.sum(axis=0)
+            gradient["word_bias"][k] = np.ones(len(error), np.float32) @ error
             toward[own] += error @ self.values["words"][k].T
         sorted_toward, toward = toward, np.empty_like(toward)
         toward[order] = sorted_toward
         toward = toward.reshape(time, width, UNITS)
 
-        back = np.zeros((width, UNITS), np.float32)
+        back = np.zeros((UNITS, width), np.float32)
         given = np.empty((time, width, 3 * UNITS), np.float32)
+        to_given = np.empty((3 * UNITS, width), np.float32)
         for t in range(time - 1, -1, -1):
             before, keep, reset, new, held = kept[t]
-            to_new = back * (1 - keep) * (1 - new * new)
-            to_keep = back * (before - new) * keep * (1 - keep)
-            to_reset = to_new * held * reset * (1 - reset)
-            given[t, :, :UNITS], given[t, :, UNITS : 2 * UNITS], given[t, :, 2 * UNITS :] = to_keep, to_reset, to_new
-            to_held = given[t].copy()
-            to_held[:, 2 * UNITS :] *= reset
-            gradient["recur"] += before.T @ to_held
-            back = back * keep + to_held @ self.values["recur"].T + toward[t]
-            back[fresh[t]] = 0
+            kept_back = back * keep
+            to_new = (back - kept_back) * (1 - new * new)
+            to_given[:UNITS] = kept_back * (before - new) * (1 - keep)
+            to_given[UNITS : 2 * UNITS] = to_new * held * reset * (1 - reset)
+            to_given[2 * UNITS :] = to_new
+            given[t] = to_given.T
+            to_given[2 * UNITS :] *= reset
+            gradient["recur"] += before @ to_given.T
+            back = self.values["recur"] @ to_given
+            back += kept_back
+            back += toward[t].T
+            back[:, fresh[t]] = 0
         first = np.flatnonzero(np.diff(target, prepend=-1))
-        gradient["inputs"][target[first]] = np.add.reduceat(given.reshape(-1, 3 * UNITS)[order], first, axis=0)
+        gradient["inputs"][target[first]] = np.add.reduceat(given.reshape(-1, 3 * UNITS).take(order, axis=0), first, axis=0)
         return loss, gradient, state
 
 

@@ -14,14 +14,15 @@ scores. Without training documents all words are unknown.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ SHARED_WORDS = 1 << 18
 ROUNDS = 2
 WORDS_PER_TASK = 3_000_000
 
+# Characters of text split at once.
+SLICE = 8_000_000
+
 END = b"\n"  # no word can be white space
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?|"))
 LOG10 = np.log(10)
@@ -49,6 +53,20 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
+def split_texts(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """What :func:`words_of` gives for many texts: distinct words, the number of each token's word, and tokens per text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+    coded = split.flatten().dictionary_encode()
+    found, codes = coded.dictionary, coded.indices.to_numpy()
+    bounds = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1).tolist() if len(found) else [0]
+    data = found.buffers()[2].to_pybytes() if bounds[-1] else b""
+    words = [data[start:end] for start, end in itertools.pairwise(bounds)]
+    # White space at either end of a text leaves an empty string there, which is no word.
+    real = codes != (words.index(b"") if b"" in words else -1)
+    ends = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()]
+    return [*words, END], np.insert(codes[real], ends[1:], len(words)), np.diff(ends) + 1
+
+
 def describe(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash and ending class of each distinct word.
 
@@ -66,23 +84,14 @@ def describe(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of a partition, sent on whenever many distinct words are held."""
-    held: Counter[bytes] = Counter()
-
-    def flush() -> pa.RecordBatch:
-        hashes, endings = describe(list(held))
-        counts = np.fromiter(held.values(), np.int64, len(held))
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes, endings, counts)], ["word", "ending", "n"])
-
+    """Word counts of each run of texts."""
     for batch in batches:
-        for _, texts in text_slices(batch.column(0)):
-            for text in texts:
-                held.update(words_of(text))
-            if len(held) > 1_000_000:
-                yield flush()
-    if held:
-        yield flush()
+        for _, texts in text_slices(batch.column(0), SLICE):
+            words, tokens, _ = split_texts(texts)
+            counts = np.bincount(tokens, minlength=len(words))
+            used = counts > 0
+            columns = [*describe(words), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c[used]) for c in columns], ["word", "ending", "n"])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -140,11 +149,8 @@ class Vocabulary:
 
 def _symbols(vocabulary: Vocabulary, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Symbols of each text; and of all tokens in a row: text, hash, count and ending (-1 for own symbols)."""
-    number: dict[bytes, int] = {}
-    split = [[number.setdefault(word, len(number)) for word in words_of(text)] for text in texts]
-    lengths = np.fromiter(map(len, split), np.int64, len(split))
-    token = np.fromiter((n for words in split for n in words), np.int64, int(lengths.sum()))
-    hashes, endings = describe(list(number))
+    words, token, lengths = split_texts(texts)
+    hashes, endings = describe(words)
     counts, own = vocabulary.look_up(hashes)
     symbols = np.where(own >= 0, own, recurrent.WORDS + endings).astype(np.int32)[token]
     text = np.repeat(np.arange(len(texts)), lengths)
@@ -165,7 +171,7 @@ def fit_model(training: DataFrame, vocabulary: Vocabulary) -> recurrent.Model:
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             texts = [
-                symbols for batch in batches for _, part in text_slices(batch.column(0)) for symbols in _symbols(known.value, part)[0]
+                symbols for batch in batches for _, part in text_slices(batch.column(0), SLICE) for symbols in _symbols(known.value, part)[0]
             ]
             if texts:
                 trained = recurrent.train(recurrent.Model.from_flat(start.value), texts).flat()
@@ -198,7 +204,7 @@ def _scorer(vocabulary, model):
         all_words = np.log10(known.tokens + 0.5 * (known.distinct + 1))
         of_ending = np.log10(known.ending_tokens + 0.5 * (known.ending_words + 1))
         for batch in batches:
-            for start, texts in text_slices(batch.column("text"), 8_000_000):
+            for start, texts in text_slices(batch.column("text"), SLICE):
                 symbols, text, hashes, counts, endings = _symbols(known, texts)
                 rare, size = counts < 0, len(texts)
                 logs = np.where(rare, 0.0, np.log10(np.maximum(counts, 0) + 0.5))
